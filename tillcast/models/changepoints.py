@@ -61,10 +61,10 @@ def find_knots(
     variation = (y - y[trains.argmax(axis=1), None]) * trains
     size = np.linalg.norm(variation, axis=1, keepdims=True)
     pulls = times_hinges(unexplained(variation / np.where(size > 0, size, 1))) * unit
-    chosen, sizes = _lasso(pulls, overlaps, np.maximum(how.strength * np.abs(pulls).max(axis=1), NEGLIGIBLE))
+    chosen, coef = _lasso(pulls, overlaps, np.maximum(how.strength * np.abs(pulls).max(axis=1), NEGLIGIBLE))
 
-    rank = np.argsort(np.argsort(-sizes, axis=1), axis=1)
-    is_kept = (sizes > 0) & (rank < (candidates <= latest).sum(axis=1, keepdims=True) // 4)
+    rank = np.argsort(np.argsort(-np.abs(coef), axis=1), axis=1)
+    is_kept = (coef != 0) & (rank < (candidates <= latest).sum(axis=1, keepdims=True) // 4)
     return np.sort(np.where(is_kept, candidates[chosen], np.inf), axis=1)[:, : is_kept.sum(axis=1).max()]
 
 
@@ -99,7 +99,7 @@ def _residual_maker(
 def _lasso(
     pulls: np.ndarray, overlaps: Callable[[np.ndarray], np.ndarray], penalty: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Solve one lasso per split by the active-set method; returns the columns tried and their final sizes.
+    """Solve one lasso per split by the active-set method; returns the columns tried and their coefficients.
 
     `pulls` holds the products of the columns with the target, and `overlaps(chosen)` their products with one
     chosen column per split. The column that pulls hardest enters; one whose size would cross 0 leaves, which
@@ -131,4 +131,4 @@ def _lasso(
             sizes = (sizes + nearest * (goal - sizes)) * np.abs(signs)
             if not leaves.any():
                 break
-    return chosen, sizes
+    return chosen, signs * sizes

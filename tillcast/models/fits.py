@@ -116,9 +116,10 @@ class Fits:
         slack = 1 - np.vecdot(weighted, influence(weighted, self.penalty)[0].mT)
         counts = (self.trains > 0) & (slack > 1e-6)
         errors = np.sort(np.where(counts, residuals / slack, np.inf), axis=1)
-        last = np.maximum(counts.sum(axis=1) - 1, 0)
-        outside = (last * (1 - coverage) / 2).astype(np.int64)
-        ends = np.take_along_axis(errors, np.column_stack([outside, last - outside]), axis=1)
+        # A new error falls beyond the k-th most extreme of n with chance k / (n + 1).
+        n = counts.sum(axis=1)
+        k = np.maximum((n + 1) * (1 - coverage) / 2, 1).astype(np.int64)
+        ends = np.take_along_axis(errors, np.column_stack([k - 1, n - k]), axis=1)
         return np.where(np.isfinite(ends), ends, 0)
 
     def _terms(self, weeks: np.ndarray, lag_mean: np.ndarray | None) -> np.ndarray:

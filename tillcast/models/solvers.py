@@ -79,7 +79,7 @@ def gamma(design: np.ndarray, target: np.ndarray, counts: np.ndarray) -> tuple[n
         terms, n = (design, counts) if todo.size == len(design) else (design[todo], counts[todo])
         predictor = np.where(n > 0, np.matvec(terms, coef[todo]), 1 / target)
         ratio = target * predictor
-        step = least_squares(terms, predictor * (1 - ratio), np.sqrt(n) / predictor)
+        step = least_squares(terms, predictor * (2 - ratio), np.sqrt(n) / predictor) - coef[todo]
         change = np.where(n > 0, np.matvec(terms, step) / predictor, 0)
         is_converged[todo] = np.abs(change).max(axis=1) < NEWTON_TOLERANCE
         length = np.ones((todo.size, 1))

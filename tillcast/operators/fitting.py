@@ -179,7 +179,8 @@ def _fit(histories: DataFrame, task: FitTask, keys: Sequence[str], carry: Sequen
         _per_config({config.name: config.algorithm for config in configs}).alias("algorithm"),
     )
     if "knots" in task.figures:
-        fits = fits.withColumn("knots", F.transform("knots", lambda day: F.date_from_unix_date(day.cast("int"))))
+        dates = F.transform("knots", lambda day: F.date_from_unix_date(day.cast("int")))
+        fits = fits.withColumn("knots", F.coalesce(dates, F.array()))
     if "coef" in task.figures:
         terms = F.split(_per_config({config.name: " ".join(config.terms) for config in configs}), " ")
         hinges = F.transform("knots", lambda knot: F.concat(F.lit("hinge_"), knot.cast("string")))

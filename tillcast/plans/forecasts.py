@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.sales import weekly_totals
-from tillcast.operators.series import mask_period, sales_values
+from tillcast.operators.series import apply_anomaly_windows, current_values, mask_period, sales_values
 from tillcast.operators.trend import trend_forecasts
 from tillcast.plans.inputs import Inputs
 from tillcast.settings import AS_OF, SURGE_WEEKS, TWELVE_WEEKS, SalesScope
 
 
+def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-week trend forecasts for every reported series with two values, also those too short to backtest."""
+    inputs = Inputs(spark, data_dir)
+    weeks = apply_anomaly_windows(current_values(inputs.read("weekly_series")), inputs.read("anomaly_windows"))
+    return trend_forecasts(weeks, TWELVE_WEEKS.horizon).where("n_weeks >= 2")
+
+
 def site_department_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Twelve-week trend forecasts for every store and department. Weeks without sales count as unknown."""
     inputs, scope, keys = Inputs(spark, data_dir), SalesScope(as_of), ["site_num", "mch_2_desc"]

@@ -31,7 +31,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.schema(CSV_SCHEMA)
         .options(**CSV_OPTIONS)
-        .csv(folder)
+        .csv(str(folder))
         .select(
             file_id.alias("file_id"),
             file_name.alias("file_name"),

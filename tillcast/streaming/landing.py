@@ -20,7 +20,7 @@ FILES_PER_BATCH = 1_000
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
 def start_batches(
