@@ -87,7 +87,7 @@ def test_series_are_shuffled_to_combine_loads_and_once_more_to_gather_them(
 ):
     plan = plan_of(query(spark, awkward_dir))
     shuffled_columns = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
-    assert sum(bool(re.search(r" (y|value|actual)#", columns)) for columns in shuffled_columns) == n_shuffles
+    assert sum(bool(re.search(r" (y|value\w*|actual)#", columns)) for columns in shuffled_columns) == n_shuffles
     assert count_steps(plan, "MapInArrow") == n_python_steps
 
 
