@@ -13,7 +13,7 @@ from tests import brute_force as slow
 from tillcast.models import solvers
 from tillcast.models.changepoints import _lasso, find_knots
 from tillcast.models.configs import LIGHT, NORMAL, SEASONAL, Changepoints, ModelConfig
-from tillcast.models.design import calendar_terms
+from tillcast.models.design import Design, calendar_terms
 
 DAYS = np.datetime64("2018-01-06").astype(int) + 7 * np.arange(219)
 YEARS = (DAYS - DAYS[0]) / 365.25
@@ -27,44 +27,59 @@ def quiet_numpy():
         yield
 
 
-def random_problem(seed: int, n_weeks: int = 30, n_terms: int = 6):
-    """Three splits of a design that has an idle term, and in half of the cases a repeated one."""
+def random_problem(seed: int, n_weeks: int = 30, n_terms: int = 6) -> tuple[Design, np.ndarray]:
+    """Splits of a design with an idle term, a term that one split lacks and, in half the cases, a repeated one.
+
+    The first split has about as few weeks as there are terms, or fewer.
+    """
     random = np.random.default_rng(seed)
     x = np.column_stack([np.ones(n_weeks), random.normal(size=(n_weeks, n_terms - 2)), np.zeros(n_weeks)])
     if seed % 2:
         x[:, 2] = x[:, 1]
-    trains = (random.random((3, n_weeks)) < [[0.15], [0.7], [1.1]]) | (np.arange(n_weeks) < 2)
-    return np.broadcast_to(x, (3, *x.shape)), random.gamma(2, 500, n_weeks), trains
+    start, stop = np.array([0, 4, 0, 0]), np.array([random.integers(2, 10), 25, n_weeks, n_weeks])
+    uses = np.ones((4, n_terms), dtype=bool)
+    uses[3, 3] = False
+    return Design(x, start, stop, uses), random.gamma(2, 500, n_weeks)
+
+
+def each_split(design: Design, y: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Every split's own terms and values, with zeros for the terms that it lacks."""
+    return [(design.terms[rows] * uses, y[rows]) for rows, uses in zip(design.rows, design.uses)]
+
+
+def all_weeks(terms: np.ndarray) -> Design:
+    return Design(terms, np.array([0]), np.array([len(terms)]))
 
 
 def knots_of(y: np.ndarray, how: Changepoints = LIGHT) -> list[int]:
     """The weeks at which the trend of a whole series is found to bend."""
     known = ~np.isnan(y)
-    knots = find_knots(DAYS[known], y[known], np.ones((1, known.sum())), DAYS[0], DAYS[-1:], how)
-    return [int(day - DAYS[0]) // 7 for day in knots[0]]
+    knots, _ = find_knots(DAYS[known], y[known], DAYS[0], DAYS[:1], DAYS[-1:], how)
+    return [int(day - DAYS[0]) // 7 for day in knots]
 
 
 @settings(deadline=None, derandomize=True)
 @given(SEEDS)
 def test_least_squares_gives_the_shortest_solution(seed):
-    design, y, trains = random_problem(seed)
-    expected = [np.linalg.lstsq(design[0][weeks], y[weeks])[0] for weeks in trains]
-    np.testing.assert_allclose(solvers.least_squares(design, y, trains.astype(float)), expected, rtol=1e-8, atol=1e-8)
+    design, y = random_problem(seed)
+    expected = [np.linalg.lstsq(*split)[0] for split in each_split(design, y)]
+    np.testing.assert_allclose(solvers.least_squares(design, y), expected, rtol=1e-8, atol=1e-8)
 
 
 @settings(deadline=None, derandomize=True)
 @given(SEEDS)
 def test_gamma_gives_the_shortest_maximum_of_the_likelihood(seed):
-    design, y, trains = random_problem(seed)
-    coef, is_converged = solvers.gamma(design, y, trains.astype(float))
+    design, y = random_problem(seed)
+    coef, is_converged = solvers.gamma(design, y)
     assert is_converged.all()
-    np.testing.assert_allclose(coef, [slow.gamma_coef(design[0][weeks], y[weeks]) for weeks in trains], rtol=1e-7, atol=1e-12)
+    expected = [slow.gamma_coef(*split) for split in each_split(design, y)]
+    np.testing.assert_allclose(coef, expected, rtol=1e-7, atol=1e-12)
 
 
 def test_gamma_recovers_its_coefficients_over_nine_orders_of_magnitude():
-    design = np.column_stack([np.ones(219), YEARS])[None]
+    design = all_weeks(np.column_stack([np.ones(219), YEARS]))
     truth = np.array([1e-7, 25.0])
-    coef, is_converged = solvers.gamma(design, 1 / (design[0] @ truth), np.ones((1, 219)))
+    coef, is_converged = solvers.gamma(design, 1 / (design.terms @ truth))
     assert is_converged.all()
     np.testing.assert_allclose(coef[0], truth, rtol=1e-8)
 
@@ -72,20 +87,20 @@ def test_gamma_recovers_its_coefficients_over_nine_orders_of_magnitude():
 @settings(deadline=None, derandomize=True, max_examples=10)
 @given(SEEDS)
 def test_ridge_errors_are_those_of_really_leaving_each_week_out(seed):
-    design, y, trains = random_problem(seed)
-    coef, penalty, loo_rmse = solvers.ridge(design[1:2], y, trains[1:2].astype(float))
-    x, y = design[0][trains[1]], y[trains[1]]
-    for power, error in zip(range(-5, 6), loo_rmse[0]):
+    design, y = random_problem(seed)
+    coef, penalty, loo_rmse = solvers.ridge(design, y)
+    x, y = each_split(design, y)[1]
+    for power, error in zip(range(-5, 6), loo_rmse[1]):
         left_out = [x[i] @ slow.ridge_coef(np.delete(x, i, 0), np.delete(y, i), 10.0**power) for i in range(len(y))]
         assert error == pytest.approx(slow.rmse(y, np.array(left_out)), rel=1e-8)
-    np.testing.assert_allclose(coef[0], slow.ridge_coef(x, y, penalty[0]), rtol=1e-7, atol=1e-7)
+    np.testing.assert_allclose(coef[1], slow.ridge_coef(x, y, penalty[1]), rtol=1e-7, atol=1e-7)
 
 
 def test_a_constant_series_is_fitted_without_any_error():
-    design, y, trains = calendar_terms(SEASONAL, DAYS, np.zeros(219, int))[None], np.full(219, 0.1), np.ones((1, 219))
+    design, y = all_weeks(calendar_terms(SEASONAL, DAYS, DAYS[0], np.zeros(219, int))), np.full(219, 0.1)
     flat = [[0.1] + [0] * 35]
-    assert solvers.least_squares(design, y, trains).tolist() == flat
-    coef, penalty, loo_rmse = solvers.ridge(design, y, trains)
+    assert solvers.least_squares(design, y).tolist() == flat
+    coef, penalty, loo_rmse = solvers.ridge(design, y)
     assert (coef.tolist(), penalty[0], loo_rmse.max()) == (flat, pytest.approx(1e-5), 0)
 
 
@@ -116,10 +131,10 @@ def test_knots_do_not_depend_on_the_unit_and_full_strength_keeps_none(seed, how)
 def test_a_split_finds_the_knots_of_its_own_weeks_alone(seed, how):
     y = 900 + SEASON + np.random.default_rng(seed).normal(0, 9, 219).cumsum()
     stops = np.array([130, 175, 219])
-    together = find_knots(DAYS, y, (np.arange(219) < stops[:, None]).astype(float), DAYS[0], DAYS[stops - 1], how)
-    for stop, knots in zip(stops, together):
-        alone = find_knots(DAYS[:stop], y[:stop], np.ones((1, stop)), DAYS[0], DAYS[[stop - 1]], how)
-        assert knots[np.isfinite(knots)].tolist() == alone[0].tolist()
+    together, is_kept = find_knots(DAYS, y, DAYS[0], DAYS[[0, 0, 0]], DAYS[stops - 1], how)
+    for stop, kept in zip(stops, is_kept):
+        alone, _ = find_knots(DAYS[:stop], y[:stop], DAYS[0], DAYS[:1], DAYS[[stop - 1]], how)
+        assert together[kept].tolist() == alone.tolist()
 
 
 @settings(deadline=None, derandomize=True)

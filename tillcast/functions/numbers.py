@@ -1,16 +1,14 @@
-"""Null-aware arithmetic on numbers and on short arrays of numbers."""
+"""Null-aware arithmetic on numbers, on money and on short arrays of numbers. Columns are given by name."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
 def at_least_zero(value: Column) -> Column:
@@ -18,10 +16,25 @@ def at_least_zero(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
-def scan_number(code: Column | str) -> Column:
+def scan_number(code: str) -> Column:
     """A scanned code as a bigint; null unless it is all digits, surrounding spaces aside, and fits."""
-    trimmed = F.trim(code)
-    return F.when(trimmed.rlike(r"\A[0-9]+\z"), trimmed.try_cast("bigint"))
+    return F.when(F.rlike(code, F.lit(r"\A *[0-9]+ *\z")), F.expr(f"try_cast({code} AS bigint)"))
+
+
+def money_sum(amount: str) -> Column:
+    """The exact sum of amounts with two decimals; null if all are null.
+
+    Spark adds decimals of up to eight digits as plain integers, several times faster than wider ones, so
+    only the rare amounts of a million or more are summed in full width.
+    """
+    narrow = f"try_cast({amount} AS decimal(8, 2))"
+    small, large = f"sum({narrow})", f"sum({amount}) FILTER (WHERE {narrow} IS NULL AND {amount} IS NOT NULL)"
+    return F.expr(f"coalesce({small} + {large}, {small}, {large})")
+
+
+def money_times(amount: str, count: str) -> Column:
+    """An amount taken `count` times. The count is nearly always 1, which spares a slow decimal product."""
+    return F.expr(f"if({count} = 1, {amount}, {amount} * {count})")
 
 
 def counting_numbers(n: Column) -> Column:
@@ -39,13 +52,13 @@ def array_mean(values: Column | str) -> Column:
     return F.try_divide(array_sum(values), F.array_size(values))
 
 
-def array_root_mean_square(values: Column | str) -> Column:
+def array_root_mean_square(values: str) -> Column:
     """The root of the mean square of an array without nulls; null if it is empty."""
-    squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    squares = F.expr(f"aggregate({values}, 0D, (total, value) -> total + value * value)")
     return F.sqrt(F.try_divide(squares, F.array_size(values)))
 
 
-def array_median(values: Column | str) -> Column:
+def array_median(values: str) -> Column:
     """The exact median of an array without nulls; null if it is empty."""
-    ordered, n = F.sort_array(values), F.array_size(values)
-    return (F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))) / 2
+    ordered, n = f"sort_array({values})", f"array_size({values})"
+    return F.expr(f"(get({ordered}, int(({n} - 1) / 2)) + get({ordered}, int({n} / 2))) / 2")

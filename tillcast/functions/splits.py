@@ -5,43 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import counting_numbers
 from tillcast.settings import SplitPlan
 
 
-def split_count(n_weeks: Column, plan: SplitPlan) -> Column:
+def split_count(n_weeks: str, plan: SplitPlan) -> Column:
     """How many splits a series of that many weeks allows."""
-    spare = n_weeks - (plan.min_train + plan.gap + plan.horizon)
-    return F.when(spare < 0, 0).otherwise(F.least(F.lit(plan.max_splits), (spare / plan.step).cast("int") + 1))
+    fitting = f"int(({n_weeks} - {plan.shortest_series}) / {plan.step}) + 1"
+    return F.expr(f"if({n_weeks} < {plan.shortest_series}, 0, least({fitting}, {plan.max_splits}))")
 
 
-def first_train_stop(n_weeks: Column, plan: SplitPlan) -> Column:
-    """The position just after the training weeks of split 0. Each further split stops a step later."""
+def outer_train_stops(n_weeks: str, plan: SplitPlan) -> tuple[Column, Column]:
+    """The positions just after the training weeks of the first and the last split; in reverse if there is none."""
+    span = (split_count(n_weeks, plan) - 1) * plan.step
     if not plan.most_recent:
-        return F.lit(plan.min_train)
-    return n_weeks - (plan.gap + plan.horizon) - (split_count(n_weeks, plan) - 1) * plan.step
+        return F.lit(plan.min_train), span + plan.min_train
+    last = F.expr(f"{n_weeks} - {plan.gap + plan.horizon}")
+    return last - span, last
 
 
-def splits(n_weeks: Column, plan: SplitPlan) -> Column:
-    """A series' splits as an array. Each trains on the positions from `train_start` up to `train_stop`."""
-    count, first_stop = split_count(n_weeks, plan), first_train_stop(n_weeks, plan)
-
-    def describe(ordinal: Column, split_num: Column) -> Column:
-        stop = first_stop + split_num * plan.step
-        return _split(split_num, F.lit(0) if plan.expanding else stop - plan.min_train, stop, ordinal == count)
-
-    return F.transform(counting_numbers(count), describe)
-
-
-def whole_history(n_weeks: Column) -> Column:
-    """An array of one split that trains on every week."""
-    return F.array(_split(F.lit(0), F.lit(0), n_weeks, F.lit(True)))
-
-
-def _split(split_num: Column, start: Column, stop: Column, is_latest: Column) -> Column:
-    return F.struct(
-        split_num.alias("split_num"),
-        start.alias("train_start"),
-        stop.alias("train_stop"),
-        is_latest.alias("is_latest"),
-    )
+def train_stops(n_weeks: str, plan: SplitPlan) -> Column:
+    """The array of the positions just after the training weeks of each split; null for too short a series."""
+    first, last = outer_train_stops(n_weeks, plan)
+    return F.when(first <= last, F.sequence(first, last, F.lit(plan.step)))

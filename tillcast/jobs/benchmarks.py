@@ -97,17 +97,18 @@ def discount_benchmark_job(
     scaled = scale_to_peak(_sum_series(inputs, out, discount_scope(as_of), "discount"))
     weeks = mask_period(scaled, SURGE_WEEKS, "y_scaled")
     histories = collect_histories(weeks, inputs.events(), also=["lag_mean"])
-    figures = ["coef", "knots", "penalty", "std_err", "p_value"]
-    folds = _rank(out, weeks, backtest(histories, configs, EIGHT_WEEKS, figures=figures), "test_rmse")
+    figures = ["terms", "coef", "penalty", "std_err", "p_value"]
+    tested = backtest(histories, configs, EIGHT_WEEKS, figures=figures, summarised_split=split_num)
+    folds = _rank(out, weeks, tested, "test_rmse")
 
     winner, is_summarised = folds.where("is_best"), (F.col("split_num") == split_num) & F.expr(HAS_FIT)
-    summarised = winner.where(is_summarised).select("config_name", *SPLIT, "n_train", "terms", *figures)
+    summarised = winner.where(is_summarised).select("config_name", *SPLIT, "n_train", *figures)
     written = out.write_all(
         winner=winner.groupBy("config_name", "mean_rmse", "mean_mape").agg(
             F.count("*").alias("n_splits"), F.bool_or(is_summarised).alias("has_summary")
         ),
         winner_forecasts=with_errors(rolling_forecasts(winner, also=["config_name"])),
-        winner_coefficients=coefficient_rows(summarised).drop("knots"),
+        winner_coefficients=coefficient_rows(summarised),
     )
     if written["winner_coefficients"].isEmpty():
         logger.warning("No coefficients to summarise: the winning model has no fit for split %d", split_num)

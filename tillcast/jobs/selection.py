@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.splits import split_count
 from tillcast.models.configs import LEAST_SQUARES_MODELS, MARKET_CONFIGS, ModelConfig, enabled_configs
 from tillcast.operators.fitting import backtest, history_extras
 from tillcast.operators.metrics import WORSENING_RATIO, mean_errors, split_metrics, with_test_metrics
@@ -78,9 +77,8 @@ def select_models(
     folds, registry, choice = metrics.read(), registry_table(out, keys), fingerprint(run, metric)
     errors = mean_errors(folds, keys)
     if not registry.has(choice):
-        lengths = series.select(*keys, F.array_size("y_adj").alias("n_weeks"))
         out.write_all(
-            too_short_series=lengths.where(split_count(F.col("n_weeks"), TWELVE_WEEKS) == 0),
+            too_short_series=series.select(*keys, "n_weeks").where(F.col("n_weeks") < TWELVE_WEEKS.shortest_series),
             troubled_fits=folds.where("status != 'fitted'").select(*keys, "config_name", "split_num", "n_train", "status"),
         )
         registry.replace(registry_rows(errors, keys, metric), choice)

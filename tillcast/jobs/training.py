@@ -101,14 +101,13 @@ def train_models(
 
 def series_left_out(histories: DataFrame, registry: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The series that have no row in `results`, with their length and the `reason`."""
-    n_weeks = F.array_size("y_adj")
     reason = (
         F.when(F.col("config_name").isNotNull(), "fit_failed")
-        .when(n_weeks < TWELVE_WEEKS.min_train + TWELVE_WEEKS.horizon, "too_short")
+        .when(F.col("n_weeks") < TWELVE_WEEKS.shortest_series, "too_short")
         .otherwise("no_config_chosen")
     )
     return (
         histories.join(results, list(keys), "left_anti")
         .join(registry, list(keys), "left")
-        .select(*keys, n_weeks.alias("n_weeks"), reason.alias("reason"))
+        .select(*keys, "n_weeks", reason.alias("reason"))
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 
 from tillcast.models.configs import DAYS_PER_YEAR, Changepoints
-from tillcast.models.design import season_terms
+from tillcast.models.design import Design, season_terms, within
 
 # A single year's departure from the common season is held back as if by this many weeks that show none.
 # Left free, it would absorb every bend within that year.
@@ -24,17 +24,19 @@ MAX_LASSO_STEPS = 100
 
 
 def find_knots(
-    days: np.ndarray, y: np.ndarray, trains: np.ndarray, first_day: int, train_end: np.ndarray, how: Changepoints
-) -> np.ndarray:
-    """The changepoints of every split as days, ascending and padded with infinity.
+    days: np.ndarray, y: np.ndarray, first_day: int, train_start: np.ndarray, train_end: np.ndarray, how: Changepoints
+) -> tuple[np.ndarray, np.ndarray]:
+    """The days, ascending, that any split keeps as changepoints, and by split whether it keeps each of them.
 
-    `days` and `y` are a series' weeks with a value, and `trains` tells by split which of them it may use.
-    At most a quarter of a split's candidates are kept.
+    `days` and `y` are a series' weeks with a value. A split sees those from its `train_start` through its
+    `train_end`, and keeps at most a quarter of its candidates.
     """
     latest = train_end[:, None] - how.tail_days
     candidates = np.arange(first_day + how.spacing_days, latest.max() + 1, how.spacing_days)
     if not candidates.size:
-        return np.empty((len(trains), 0))
+        return candidates, np.zeros((len(train_end), 0), dtype=bool)
+    start, stop = np.searchsorted(days, train_start), np.searchsorted(days, train_end, side="right")
+    trains = within(np.arange(len(days)), start, stop)
     time, bends = (days - days[0]) / DAYS_PER_YEAR, (candidates - days[0]) / DAYS_PER_YEAR
     n_after = len(days) - np.searchsorted(days, candidates, side="right")
 
@@ -51,25 +53,26 @@ def find_knots(
     is_usable = (candidates <= latest) & (whole - along_line > 1e-10 * whole)
     unit = np.where(is_usable, (whole - along_line) ** -0.5, 0)
 
-    unexplained = _residual_maker(days, time, trains, first_day, how)
+    unexplained = _residual_maker(days, time, start, stop, first_day, how)
     splits = np.arange(len(trains))
 
     def overlaps(chosen: np.ndarray) -> np.ndarray:
         hinge = np.maximum(time - bends[chosen, None], 0) * unit[splits, chosen, None]
         return times_hinges(unexplained(hinge)) * unit
 
-    variation = (y - y[trains.argmax(axis=1), None]) * trains
+    variation = (y - y[start, None]) * trains
     size = np.linalg.norm(variation, axis=1, keepdims=True)
     pulls = times_hinges(unexplained(variation / np.where(size > 0, size, 1))) * unit
     chosen, coef = _lasso(pulls, overlaps, np.maximum(how.strength * np.abs(pulls).max(axis=1), NEGLIGIBLE))
 
     rank = np.argsort(np.argsort(-np.abs(coef), axis=1), axis=1)
     is_kept = (coef != 0) & (rank < (candidates <= latest).sum(axis=1, keepdims=True) // 4)
-    return np.sort(np.where(is_kept, candidates[chosen], np.inf), axis=1)[:, : is_kept.sum(axis=1).max()]
+    kept_by_any = np.unique(chosen[is_kept])
+    return candidates[kept_by_any], (np.where(is_kept, chosen, -1)[:, :, None] == kept_by_any).any(axis=1)
 
 
 def _residual_maker(
-    days: np.ndarray, time: np.ndarray, trains: np.ndarray, first_day: int, how: Changepoints
+    days: np.ndarray, time: np.ndarray, start: np.ndarray, stop: np.ndarray, first_day: int, how: Changepoints
 ) -> Callable[[np.ndarray], np.ndarray]:
     """A function that takes line and season out of one vector of values per split."""
     season = season_terms(days, how.yearly_order)
@@ -86,12 +89,12 @@ def _residual_maker(
         parts = [values[:, weeks] @ (factor if back else factor.T) for weeks, factor in years]
         return np.concatenate(parts, axis=1) if parts else values
 
-    free = whiten(np.vstack([np.ones(len(days)), time, season.T]))
-    inverse = np.linalg.inv((free * trains[:, None, :]) @ free.T + 1e-7 * np.eye(len(free)))
+    free = Design(whiten(np.vstack([np.ones(len(days)), time, season.T])).T, start, stop)
+    inverse = np.linalg.inv(free.gram() + 1e-7 * np.eye(free.terms.shape[1]))
 
     def unexplained(values: np.ndarray) -> np.ndarray:
-        white = whiten(values * trains) * trains
-        return whiten(white - np.matvec(inverse, white @ free.T) @ free * trains, back=True)
+        white = whiten(values * free.trains) * free.trains
+        return whiten(white - np.matvec(inverse, white @ free.terms) @ free.terms.T * free.trains, back=True)
 
     return unexplained
 

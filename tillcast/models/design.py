@@ -6,11 +6,50 @@ every week. `tillcast.functions.terms` states the same terms as column expressio
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from tillcast.models.configs import DAYS_PER_YEAR, HOLIDAYS, SEASONS, ModelConfig
 
 
+class Design:
+    """The terms of one series by week, of which each split trains on the rows from its `start` to its `stop`.
+
+    The splits share the one matrix, whose first term is the intercept. `uses` tells by split and term which
+    terms a split has; it has all of them unless the splits differ in their hinges.
+    """
+
+    def __init__(self, terms: np.ndarray, start: np.ndarray, stop: np.ndarray, uses: np.ndarray | None = None) -> None:
+        self.terms, self.start, self.stop = terms, start, stop
+        self.uses = np.ones((len(start), terms.shape[1]), dtype=bool) if uses is None else uses
+        self.rows = list(map(slice, start, stop))
+        self.trains = within(np.arange(len(terms)), start, stop)
+
+    def gram(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """The products of all pairs of terms over each split's weeks, with optional weights by split and week.
+
+        Splits share most of their weeks, so without weights each stretch of weeks is multiplied out only once.
+        """
+        if weights is not None:
+            parts = ((self.terms[rows], by_week[rows]) for rows, by_week in zip(self.rows, weights))
+            return np.stack([terms.T * by_week @ terms for terms, by_week in parts])
+        edges = np.union1d(self.start, self.stop)
+        stretches = np.stack([self.terms[first:last].T @ self.terms[first:last] for first, last in pairwise(edges)])
+        return np.tensordot(within(edges[:-1], self.start, self.stop), stretches, axes=1)
+
+    def of_split(self, split: int) -> tuple[np.ndarray, np.ndarray]:
+        """One split's own matrix, and which terms it holds: those it uses that are not 0 on all its weeks."""
+        terms = self.terms[self.rows[split]]
+        is_active = self.uses[split] & terms.any(axis=0)
+        return terms[:, is_active], is_active
+
+
+def within(positions: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """By split and position: 1 from the split's start up to its stop, and 0 elsewhere."""
+    return ((positions >= start[:, None]) & (positions < stop[:, None])).astype(float)
+
+
 def season_terms(days: np.ndarray, order: int, season: str = "year") -> np.ndarray:
     """Columns sin 1, cos 1, sin 2, cos 2 and so on, of how far each day is into its season."""
     months = SEASONS[season].months
@@ -26,9 +65,9 @@ def holiday_terms(holiday_bits: np.ndarray) -> np.ndarray:
     return (holiday_bits[:, None] >> np.arange(len(HOLIDAYS))) & 1
 
 
-def calendar_terms(config: ModelConfig, days: np.ndarray, holiday_bits: np.ndarray) -> np.ndarray:
-    """A config's terms for all weeks of a series, except the lag mean and the hinges."""
-    columns = [np.ones(len(days)), (days - days[0]) / DAYS_PER_YEAR]
+def calendar_terms(config: ModelConfig, days: np.ndarray, first_day: int, holiday_bits: np.ndarray) -> np.ndarray:
+    """A config's terms for some weeks of a series, except the lag mean and the hinges."""
+    columns = [np.ones(len(days)), (days - first_day) / DAYS_PER_YEAR]
     if config.holidays:
         columns.append(holiday_terms(holiday_bits))
     columns += [season_terms(days, order, season) for season, order in config.season_orders.items() if order]
@@ -36,5 +75,5 @@ def calendar_terms(config: ModelConfig, days: np.ndarray, holiday_bits: np.ndarr
 
 
 def hinge_terms(days: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    """Years since each knot, by split, week and knot. Knots at infinity pad a split's list and give zeros."""
-    return np.maximum(days[..., None] - knots[:, None, :], 0) / DAYS_PER_YEAR
+    """One column per knot: the years since it, and 0 before it."""
+    return np.maximum(days[:, None] - knots, 0) / DAYS_PER_YEAR

@@ -4,141 +4,161 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
 from tillcast.models.changepoints import find_knots
-from tillcast.models.configs import Changepoints, ModelConfig
-from tillcast.models.design import calendar_terms, hinge_terms
+from tillcast.models.configs import LAG_WEEKS, Changepoints, ModelConfig
+from tillcast.models.design import Design, calendar_terms, hinge_terms
 from tillcast.models.solvers import gamma, influence, least_squares, ridge
 
 
 @dataclass
 class History:
-    """A series on its regular grid, NaN where it has no value, and the positions its splits train on."""
+    """A series on its regular grid, NaN where it has no value. Splits are ranges of its positions."""
 
-    days: np.ndarray
+    first_day: int
     y: np.ndarray
     holiday_bits: np.ndarray
-    lag_mean: np.ndarray | None
-    train_start: np.ndarray
-    train_stop: np.ndarray
-    known_knots: dict[Changepoints, np.ndarray] = field(default_factory=dict)
-
-    def training_weeks(self, is_usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The usable positions that any split trains on, and by split whether it does, as 0 or 1."""
-        weeks = np.flatnonzero(is_usable[: self.train_stop.max()])
-        weeks = weeks[weeks >= self.train_start.min()]
-        return weeks, ((weeks >= self.train_start[:, None]) & (weeks < self.train_stop[:, None])).astype(float)
-
-    def usable_by(self, config: ModelConfig) -> np.ndarray:
-        """Which weeks a config can learn from."""
-        is_usable = np.isfinite(self.y)
-        if config.algorithm == "gamma":
-            is_usable &= self.y > 0
-        if config.lag_mean:
-            is_usable &= np.isfinite(self.lag_mean)
-        return is_usable
-
-    def knots(self, how: Changepoints) -> np.ndarray:
-        """The changepoints of every split. Configs with the same setting share them."""
-        if how not in self.known_knots:
-            weeks, trains = self.training_weeks(np.isfinite(self.y))
-            train_end = self.days[self.train_stop - 1]
-            self.known_knots[how] = find_knots(self.days[weeks], self.y[weeks], trains, self.days[0], train_end, how)
-        return self.known_knots[how]
+    lag_mean: np.ndarray | None = None
+    known_knots: dict = field(default_factory=dict)
+
+    def day(self, position: np.ndarray) -> np.ndarray:
+        """The days of the weeks at some positions."""
+        return self.first_day + 7 * position
+
+    def usable_weeks(self, config: ModelConfig) -> np.ndarray:
+        """The positions of the weeks that a config can learn from."""
+        is_usable = self.y > 0 if config.algorithm == "gamma" else np.isfinite(self.y)
+        return np.flatnonzero(is_usable & np.isfinite(self.lag_mean) if config.lag_mean else is_usable)
+
+    def recent(self, stop: np.ndarray) -> np.ndarray:
+        """By split, the last values before its `stop`, from which the lag mean of the next week follows."""
+        weeks = stop[:, None] + np.arange(-LAG_WEEKS, 0)
+        return np.where(weeks < 0, np.nan, self.y[weeks.clip(0)])
+
+    def knots(self, how: Changepoints | None, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The changepoints of some splits, as `find_knots` gives them. Configs with one setting share the search."""
+        if how is None:
+            return np.zeros(0, dtype=np.int64), np.zeros((len(stop), 0), dtype=bool)
+        search = (how, start.tobytes(), stop.tobytes())
+        if search not in self.known_knots:
+            weeks = np.flatnonzero(np.isfinite(self.y[: stop.max()]))
+            spans = (self.first_day, self.day(start), self.day(stop - 1))
+            self.known_knots[search] = find_knots(self.day(weeks), self.y[weeks], *spans, how)
+        return self.known_knots[search]
 
 
 class Fits:
-    """A config fitted to those of a history's splits that `splits` lists. Figures have one row per split."""
-
-    def __init__(self, history: History, config: ModelConfig, splits: np.ndarray) -> None:
-        self.history, self.config, self.splits = history, config, splits
-        self.calendar = calendar_terms(config, history.days, history.holiday_bits)
-        self.knots = history.knots(config.changepoints)[splits] if config.changepoints else np.empty((len(splits), 0))
-        weeks, trains = history.training_weeks(history.usable_by(config))
-        self.y, self.trains = history.y[weeks], trains[splits]
-        self.design = self._terms(weeks, history.lag_mean[weeks] if config.lag_mean else None)
+    """A config fitted to a history once per split, on the positions from the split's `start` up to its `stop`."""
+
+    def __init__(self, history: History, config: ModelConfig, start: np.ndarray, stop: np.ndarray) -> None:
+        self.history, self.config, self.stop = history, config, stop
+        self.knot_days, self.keeps_knot = history.knots(config.changepoints, start, stop)
+        weeks = history.usable_weeks(config)
+        weeks = weeks[(weeks >= start.min()) & (weeks < stop.max())]
+        terms = self._terms(weeks, history.lag_mean[weeks] if config.lag_mean else None)
+        self.n_named = terms.shape[1] - len(self.knot_days)
+        uses = np.column_stack([np.ones((len(stop), self.n_named), dtype=bool), self.keeps_knot])
+        self.design = Design(terms, np.searchsorted(weeks, start), np.searchsorted(weeks, stop), uses)
+        self.y = history.y[weeks]
+
         self.penalty = self.loo_rmse = None
-        self.is_converged = np.ones(len(splits), dtype=bool)
+        self.is_converged = np.ones(len(stop), dtype=bool)
         if config.algorithm == "ridge":
-            self.coef, self.penalty, self.loo_rmse = ridge(self.design, self.y, self.trains)
+            self.coef, self.penalty, self.loo_rmse = ridge(self.design, self.y)
         elif config.algorithm == "gamma":
-            self.coef, self.is_converged = gamma(self.design, self.y, self.trains)
+            self.coef, self.is_converged = gamma(self.design, self.y)
         else:
-            self.coef = least_squares(self.design, self.y, self.trains)
+            self.coef = least_squares(self.design, self.y)
         if not np.isfinite(self.coef).all():
             raise np.linalg.LinAlgError("The coefficients are not finite")
 
-    def predictors(self, weeks_ahead: int) -> np.ndarray:
-        """The linear predictor in the weeks after training, without what the lag mean adds to it."""
-        weeks = self.history.train_stop[self.splits, None] + np.arange(weeks_ahead)
-        return np.matvec(self._terms(weeks, np.zeros(weeks.shape) if self.config.lag_mean else None), self.coef)
-
-    def lag_coef(self) -> np.ndarray | None:
-        """The coefficient of the lag mean, if the config has one."""
-        return self.coef[:, self.calendar.shape[1]] if self.config.lag_mean else None
-
-    def without_padding(self, values: np.ndarray) -> list[np.ndarray]:
-        """Values by knot or by term, without those of the knots that only pad a split's list."""
-        return [row[: len(row) - n] for row, n in zip(values, np.isinf(self.knots).sum(axis=1))]
+    def forecasts(self, weeks_ahead: int) -> np.ndarray:
+        """By split, the forecasts of the weeks after training. A lag mean is fed with the forecasts before it."""
+        weeks, steps = np.arange(self.stop.min(), self.stop.max() + weeks_ahead), np.arange(weeks_ahead)
+        without_lag = self.coef @ self._terms(weeks, np.zeros(len(weeks)) if self.config.lag_mean else None).T
+        predictors = np.take_along_axis(without_lag, self.stop[:, None] - weeks[0] + steps, axis=1)
+        if not self.config.lag_mean:
+            return self._expected(predictors)
+        known, lag_coef = self.history.recent(self.stop), self.coef[:, self.n_named - 1]
+        for step in steps:
+            lag_mean = np.nansum(known[:, step:], axis=1) / np.isfinite(known[:, step:]).sum(axis=1)
+            known = np.column_stack([known, self._expected(predictors[:, step] + lag_coef * lag_mean)])
+        return known[:, LAG_WEEKS:]
 
     def train_rmse(self) -> np.ndarray:
-        """The root mean square error over the training weeks."""
-        return np.sqrt(np.square(self._train_errors()).sum(axis=1) / self.trains.sum(axis=1))
+        """By split, the root mean square error over the training weeks."""
+        return np.sqrt(np.square(self._train_errors).sum(axis=1) / self.design.trains.sum(axis=1))
 
     def train_mape(self) -> np.ndarray:
-        """The mean absolute percent error over the training weeks whose value is not 0."""
+        """By split, the mean absolute percent error over the training weeks whose value is not 0."""
         counts = self.y != 0
-        return 100 * np.abs(self._train_errors()[:, counts] / self.y[counts]).sum(axis=1) / (self.trains @ counts)
-
-    def standard_errors(self) -> np.ndarray:
-        """The coefficients' standard errors; NaN for idle terms, collinear terms and exhausted freedom."""
-        weighted, residuals = self._linearised()
-        moves, is_collinear = influence(weighted, self.penalty)
-        recovered = moves @ weighted
-        n_parameters = 2 * np.einsum("sii->s", recovered) - np.einsum("sij,sji->s", recovered, recovered)
-        freedom = self.trains.sum(axis=1) - n_parameters
-        variance = np.where((freedom > 0.5) & ~is_collinear, np.vecdot(residuals, residuals) / freedom, np.nan)
-        return np.where(weighted.any(axis=1), np.sqrt(variance[:, None] * np.vecdot(moves, moves)), np.nan)
-
-    def p_values(self) -> np.ndarray:
+        shares = np.abs(self._train_errors[:, counts] / self.y[counts])
+        return 100 * shares.sum(axis=1) / (self.design.trains @ counts)
+
+    def knots(self, split: int) -> list[int]:
+        """The days on which one split's trend bends."""
+        return self.knot_days[self.keeps_knot[split]].tolist()
+
+    def term_names(self, split: int) -> list[str]:
+        """The names of one split's terms: the config's, then a hinge for each of its knots."""
+        return [*self.config.terms, *(f"hinge_{np.datetime64(day, 'D')}" for day in self.knots(split))]
+
+    def coefficients(self, split: int) -> np.ndarray:
+        """One split's coefficients, in the order of its term names."""
+        return self.coef[split, self.design.uses[split]]
+
+    def standard_errors(self, split: int) -> np.ndarray:
+        """Their standard errors; NaN for idle terms, for collinear terms and where no freedom is left."""
+        terms, is_active, residuals = self._linearised(split)
+        moves, is_collinear = influence(terms, self._penalty_of(split))
+        recovered = moves @ terms
+        freedom = len(terms) - 2 * np.trace(recovered) + np.sum(recovered * recovered.T)
+        errors = np.full(len(is_active), np.nan)
+        if freedom > 0.5 and not is_collinear:
+            errors[is_active] = np.sqrt(residuals @ residuals / freedom * np.vecdot(moves, moves))
+        return errors[self.design.uses[split]]
+
+    def p_values(self, split: int) -> list[float]:
         """The two-sided chance, by the normal approximation, of so large a coefficient without an effect."""
-        return np.vectorize(math.erfc)(np.abs(self.coef) / self.standard_errors() / math.sqrt(2))
+        return [math.erfc(abs(z) / math.sqrt(2)) for z in self.coefficients(split) / self.standard_errors(split)]
 
-    def error_quantiles(self, coverage: float) -> np.ndarray:
-        """The ends of the middle `coverage` of the jackknife errors.
+    def error_quantiles(self, split: int, coverage: float) -> np.ndarray:
+        """The ends of the middle `coverage` of one split's jackknife errors.
 
         A week's jackknife error is the one made by the fit to all other weeks. Unlike a plain residual it is
         not shrunk by the fit having seen the week. A week that alone decides a term has none.
         """
-        weighted, residuals = self._linearised()
-        slack = 1 - np.vecdot(weighted, influence(weighted, self.penalty)[0].mT)
-        counts = (self.trains > 0) & (slack > 1e-6)
-        errors = np.sort(np.where(counts, residuals / slack, np.inf), axis=1)
+        terms, _, residuals = self._linearised(split)
+        if self.config.algorithm == "gamma":
+            residuals = self._train_errors[split, self.design.rows[split]]
+        slack = 1 - np.vecdot(terms, influence(terms, self._penalty_of(split))[0].T)
+        errors = np.sort((residuals / slack)[slack > 1e-6])
         # A new error falls beyond the k-th most extreme of n with chance k / (n + 1).
-        n = counts.sum(axis=1)
-        k = np.maximum((n + 1) * (1 - coverage) / 2, 1).astype(np.int64)
-        ends = np.take_along_axis(errors, np.column_stack([k - 1, n - k]), axis=1)
-        return np.where(np.isfinite(ends), ends, 0)
+        k = max(int((len(errors) + 1) * (1 - coverage) / 2), 1)
+        return errors[[k - 1, -k]] if errors.size else np.zeros(2)
 
     def _terms(self, weeks: np.ndarray, lag_mean: np.ndarray | None) -> np.ndarray:
-        terms = self.calendar[weeks]
-        if lag_mean is not None:
-            terms = np.concatenate([terms, lag_mean[..., None]], axis=-1)
-        terms = np.broadcast_to(terms, (len(self.splits), *terms.shape[-2:]))
-        if not self.knots.size:
-            return terms
-        return np.concatenate([terms, hinge_terms(self.history.days[weeks], self.knots)], axis=2)
+        days = self.history.day(weeks)
+        by_date = calendar_terms(self.config, days, self.history.first_day, self.history.holiday_bits[weeks])
+        return np.column_stack([by_date, *([] if lag_mean is None else [lag_mean]), hinge_terms(days, self.knot_days)])
+
+    def _expected(self, predictor: np.ndarray) -> np.ndarray:
+        return np.where(predictor <= 0, 0, 1 / predictor if self.config.algorithm == "gamma" else predictor)
+
+    def _penalty_of(self, split: int) -> float:
+        return 0.0 if self.penalty is None else self.penalty[split]
 
+    @cached_property
     def _train_errors(self) -> np.ndarray:
-        predictor = np.matvec(self.design, self.coef)
-        fitted = 1 / predictor if self.config.algorithm == "gamma" else predictor
-        return np.where(self.trains > 0, self.y - np.maximum(fitted, 0), 0)
+        return np.where(self.design.trains > 0, self.y - self._expected(self.coef @ self.design.terms.T), 0)
 
-    def _linearised(self) -> tuple[np.ndarray, np.ndarray]:
-        """Design and residuals of the least-squares problem that the fit solves at its optimum."""
-        predictor = np.where(self.trains > 0, np.matvec(self.design, self.coef), 1)
+    def _linearised(self, split: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Terms, which of them are active, and residuals of the least-squares problem that a fit solves."""
+        terms, is_active = self.design.of_split(split)
+        y, predictor = self.y[self.design.rows[split]], terms @ self.coef[split, is_active]
         if self.config.algorithm == "gamma":
-            return self.design * (self.trains / predictor)[:, :, None], self.trains * (self.y * predictor - 1)
-        return self.design * self.trains[:, :, None], self.trains * (self.y - predictor)
+            return terms / predictor[:, None], is_active, y * predictor - 1
+        return terms, is_active, y - predictor

@@ -1,8 +1,7 @@
-"""Least squares, ridge and gamma regression for all splits of one series at once.
+"""Least squares, ridge and gamma regression for the splits of one series.
 
-`design` has the shape (splits, weeks, terms) and its first term is the intercept. `weights` has the shape
-(splits, weeks) and is 0 for the weeks that a split does not train on. A term that is 0 on all of a split's
-weeks is idle and gets the coefficient 0.
+Coefficients are returned by split and term. A term that a split doesn't use, or that is 0 on all its weeks,
+is idle and gets the coefficient 0. Where several sets of coefficients fit equally well, the shortest counts.
 """
 
 from __future__ import annotations
@@ -10,10 +9,13 @@ from __future__ import annotations
 import numpy as np
 
 from tillcast.models.configs import LOG_PENALTIES
+from tillcast.models.design import Design
 
 # Normal equations lose too many digits once a term's variance is inflated this much by the other terms.
 MAX_VARIANCE_INFLATION = 1e6
 
+PENALTIES = np.array([float(f"1e{power}") for power in LOG_PENALTIES])
+
 # Penalties whose errors are this close, relatively, are tied, and the smaller one wins.
 PENALTY_TIE = 1e-9
 
@@ -21,107 +23,117 @@ MAX_NEWTON_STEPS = 200
 NEWTON_TOLERANCE = 1e-6
 
 
-def least_squares(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The shortest coefficients that minimise the sum of (weights * (target - design @ coef)) ** 2."""
-    weighted = design * weights[:, :, None]
-    inverse, is_well_posed = _invert_gram(weighted)
-    # Starting from a flat line fits a constant series exactly. The second pass removes the first one's error.
-    coef = _flat_line(design, target, weights)
-    for _ in range(2):
-        coef += np.matvec(inverse, np.vecmat(weights * target - np.matvec(weighted, coef), weighted))
-    for split in np.flatnonzero(~is_well_posed):
-        active = weighted[split].any(axis=0)
-        coef[split] = 0
-        coef[split, active] = np.linalg.lstsq(weighted[split][:, active], (weights * target)[split])[0]
-    return coef
+def least_squares(design: Design, y: np.ndarray) -> np.ndarray:
+    """The coefficients with the least squared error. Starting from a flat line fits a constant series exactly."""
+    level = y[design.start]
+    return _refit(design, _flat_line(design, level), y - level[:, None])
 
 
-def ridge(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Ridge coefficients at the penalty with the least leave-one-out error; weights are 0 or 1.
+def ridge(design: Design, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ridge coefficients at the penalty with the least leave-one-out error.
 
     Returns the coefficients, that penalty, and the root mean square leave-one-out error of every penalty.
-    Centring keeps the intercept out of the penalty, and one eigendecomposition serves all penalties.
     """
-    penalties = 10.0 ** np.array(LOG_PENALTIES)
-    n_weeks = weights.sum(axis=1, keepdims=True)
-    level = _flat_line(design, target, weights)[:, :1]
-    level += np.sum(weights * (target - level), axis=1, keepdims=True) / n_weeks
-    term_means = np.vecmat(weights, design)[:, 1:] / n_weeks
-    centred = (design[:, :, 1:] - term_means[:, None, :]) * weights[:, :, None]
-    deviations = (target - level) * weights
-
-    spread, directions = np.linalg.eigh(centred.mT @ centred)
-    scores = centred @ directions
-    shrinkage = 1 / (np.maximum(spread, 0)[:, :, None] + penalties)
-    loadings = np.vecmat(deviations, scores)[:, :, None] * shrinkage
-    residuals = deviations[:, :, None] - scores @ loadings
-    leverage = (weights / n_weeks)[:, :, None] + np.square(scores) @ shrinkage
-    loo_rmse = np.sqrt(np.square(residuals / (1 - leverage)).sum(axis=1) / n_weeks)
+    coef, penalties, errors = np.zeros(design.uses.shape), [], []
+    for split, rows in enumerate(design.rows):
+        terms, is_active = design.of_split(split)
+        by_penalty, loo_rmse = _ridge_path(terms[:, 1:], y[rows])
+        best = np.argmax(loo_rmse <= loo_rmse.min() * (1 + PENALTY_TIE))
+        coef[split, is_active] = by_penalty[:, best]
+        penalties.append(PENALTIES[best])
+        errors.append(loo_rmse)
+    return coef, np.array(penalties), np.array(errors)
 
-    best = np.argmax(loo_rmse <= loo_rmse.min(axis=1, keepdims=True) * (1 + PENALTY_TIE), axis=1)
-    slopes = np.matvec(directions, loadings[np.arange(len(best)), :, best]) * centred.any(axis=1)
-    return np.column_stack([level[:, 0] - np.vecdot(slopes, term_means), slopes]), penalties[best], loo_rmse
 
+def gamma(design: Design, y: np.ndarray, repeats: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood coefficients of a gamma model whose mean is 1 over its predictor, by Newton's method.
 
-def gamma(design: np.ndarray, target: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood coefficients of a gamma model whose mean is 1 / (design @ coef), by Newton's method.
-
-    A week counts `counts` times. Steps are halved until the predictor stays positive and the likelihood does
-    not fall. Returns the coefficients and whether each split converged.
+    Each week counts `repeats` times. Returns the coefficients and whether each split converged.
     """
-    coef = np.zeros(design.shape[::2])
-    coef[:, 0] = counts.sum(axis=1) / np.vecdot(counts, target)
-    is_converged = np.zeros(len(design), dtype=bool)
+    counts = design.trains * repeats
+    coef = _flat_line(design, counts.sum(axis=1) / (counts @ y))
     for _ in range(MAX_NEWTON_STEPS):
-        todo = np.flatnonzero(~is_converged)
-        if not todo.size:
+        predictor = np.where(counts > 0, coef @ design.terms.T, 1 / y)
+        ratio = y * predictor
+        step = _refit(design, coef, predictor * (1 - ratio), counts / predictor**2) - coef
+        change = step @ design.terms.T / predictor * design.trains
+        coef += step * _step_length(change, ratio, counts)
+        is_converged = np.abs(change).max(axis=1) < NEWTON_TOLERANCE
+        if is_converged.all():
             break
-        terms, n = (design, counts) if todo.size == len(design) else (design[todo], counts[todo])
-        predictor = np.where(n > 0, np.matvec(terms, coef[todo]), 1 / target)
-        ratio = target * predictor
-        step = least_squares(terms, predictor * (2 - ratio), np.sqrt(n) / predictor) - coef[todo]
-        change = np.where(n > 0, np.matvec(terms, step) / predictor, 0)
-        is_converged[todo] = np.abs(change).max(axis=1) < NEWTON_TOLERANCE
-        length = np.ones((todo.size, 1))
-        while True:
-            loss = np.vecdot(n, ratio * length * change - np.log1p(length * change))
-            overshoots = ~(loss <= 0) & (np.abs(length * change).max(axis=1) >= NEWTON_TOLERANCE)
-            if not overshoots.any():
-                break
-            length[overshoots] /= 2
-        coef[todo] += length * step
     return coef, is_converged
 
 
-def influence(weighted: np.ndarray, penalty: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """How each week's value moves each coefficient, by split, term and week; and which splits are collinear."""
-    is_collinear = np.zeros(len(weighted), dtype=bool)
-    if penalty is not None:
-        penalised = np.diag(np.arange(weighted.shape[2]) > 0) * penalty[:, None, None]
-        return np.linalg.inv(weighted.mT @ weighted + penalised) @ weighted.mT, is_collinear
-    inverse, is_well_posed = _invert_gram(weighted)
-    moves = inverse @ weighted.mT
+def influence(terms: np.ndarray, penalty: float = 0.0) -> tuple[np.ndarray, bool]:
+    """How each week's value moves each coefficient of one fit, by term and week; and whether terms are collinear."""
+    gram = terms.T @ terms + np.diag(np.arange(terms.shape[1]) > 0) * penalty
+    inverse, is_well_posed = _solve(gram[None], np.eye(len(gram))[None], np.ones((1, len(gram)), dtype=bool))
+    if penalty or is_well_posed[0]:
+        return inverse[0] @ terms.T, False
+    return np.linalg.pinv(terms, rtol=None), np.linalg.matrix_rank(terms) < len(gram)
+
+
+def _flat_line(design: Design, level: np.ndarray) -> np.ndarray:
+    coef = np.zeros(design.uses.shape)
+    coef[:, 0] = level
+    return coef
+
+
+def _refit(design: Design, coef: np.ndarray, residuals: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """Add the least-squares fit of their residuals to coefficients. Nearly collinear splits are solved by SVD."""
+    counted = design.trains if weights is None else weights
+    pulls = (counted * residuals) @ design.terms
+    step, is_well_posed = _solve(design.gram(weights), pulls[:, :, None], design.uses)
+    refitted = coef + step[:, :, 0]
     for split in np.flatnonzero(~is_well_posed):
-        moves[split] = np.linalg.pinv(weighted[split], rtol=None)
-        is_collinear[split] = np.linalg.matrix_rank(weighted[split]) < weighted[split].any(axis=0).sum()
-    return moves, is_collinear
+        terms, is_active = design.of_split(split)
+        rows = design.rows[split]
+        scale, target = np.sqrt(counted[split, rows]), terms @ coef[split, is_active] + residuals[split, rows]
+        refitted[split, is_active] = np.linalg.lstsq(terms * scale[:, None], target * scale)[0]
+    return refitted
+
 
+def _solve(gram: np.ndarray, sides: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solve each split's normal equations for its terms that are not idle, and tell whether that can be trusted.
 
-def _invert_gram(weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse Gram matrix of each split, and whether it can be trusted."""
-    gram = weighted.mT @ weighted
+    Nearly collinear terms blow up the solution for almost any right-hand side, so an arbitrary one shows them.
+    `gram` is scaled in place.
+    """
     diagonal = np.arange(gram.shape[1])
-    norms = np.sqrt(gram[:, diagonal, diagonal])
-    unit = np.divide(1, norms, out=np.zeros_like(norms), where=norms > 0)
-    scaling = unit[:, :, None] * unit[:, None, :]
-    gram *= scaling
-    gram[:, diagonal, diagonal] = 1 + 1e-13
-    inverse = np.linalg.inv(gram)
-    return inverse * scaling, np.abs(inverse[:, diagonal, diagonal]).max(axis=1) < MAX_VARIANCE_INFLATION
-
-
-def _flat_line(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Coefficients that predict, for every week, the value of the split's weightiest week."""
-    coef = np.zeros(design.shape[::2])
-    coef[:, 0] = np.broadcast_to(target, weights.shape)[np.arange(len(weights)), weights.argmax(axis=1)]
-    return coef
+    squares = gram[:, diagonal, diagonal]
+    unit = np.where(uses & (squares > 0), squares**-0.5, 0)[:, :, None]
+    gram *= unit
+    gram *= unit.mT
+    gram[:, diagonal, diagonal] = 1 + 1e-14
+    probe = np.broadcast_to(np.cos(diagonal**2)[:, None], unit.shape)
+    solved = np.linalg.solve(gram, np.concatenate([sides * unit, probe], axis=2))
+    return solved[:, :, :-1] * unit, np.abs(solved[:, :, -1]).max(axis=1) < MAX_VARIANCE_INFLATION
+
+
+def _ridge_path(terms: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Intercept and coefficients by penalty, and each penalty's leave-one-out error.
+
+    Centring keeps the intercept out of the penalty, and one eigendecomposition serves all penalties.
+    """
+    term_means, level = terms.mean(axis=0), y[0] + np.mean(y - y[0])
+    centred, deviations = terms - term_means, y - level
+    spread, directions = np.linalg.eigh(centred.T @ centred)
+    scores = centred @ directions
+    shrinkage = 1 / (np.maximum(spread, 0)[:, None] + PENALTIES)
+    loadings = (deviations @ scores)[:, None] * shrinkage
+    leverage = 1 / len(y) + np.square(scores) @ shrinkage
+    left_out = (deviations[:, None] - scores @ loadings) / (1 - leverage)
+    slopes = directions @ loadings
+    return np.vstack([level - term_means @ slopes, slopes]), np.sqrt(np.square(left_out).mean(axis=0))
+
+
+def _step_length(change: np.ndarray, ratio: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Halve each split's Newton step until its predictor stays positive and its likelihood does not fall."""
+    length = np.ones((len(change), 1))
+    while True:
+        taken = length * change
+        loss = np.vecdot(counts, ratio * taken - np.log1p(taken))
+        overshoots = ~(loss <= 0) & (np.abs(taken).max(axis=1) >= NEWTON_TOLERANCE)
+        if not overshoots.any():
+            return length
+        length[overshoots] /= 2

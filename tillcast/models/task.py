@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,39 +11,73 @@ import pyarrow as pa
 from tillcast.models.configs import ModelConfig
 from tillcast.models.fits import Fits, History
 
-# The figures that can be asked of a fit: their Arrow type, and how to read them off `Fits`.
 NUMBER, NUMBERS = pa.float64(), pa.list_(pa.float64())
+
+# What is told of every split, whether or not it could be fitted.
+SPLIT_COLUMNS = {
+    "config_name": pa.string(),
+    "split_num": pa.int32(),
+    "is_latest": pa.bool_(),
+    "train_end_date": pa.date32(),
+    "n_train": pa.int32(),
+    "status": pa.string(),
+    "actual": NUMBERS,
+}
+
+# The figures that can be asked of the fits: their type, and how to read them off for all splits.
 FIGURES = {
-    "predictors": (NUMBERS, lambda fits, task: fits.predictors(task.weeks_ahead)),
-    "lag_coef": (NUMBER, lambda fits, task: fits.lag_coef()),
-    "knots": (NUMBERS, lambda fits, task: fits.without_padding(fits.knots)),
+    "forecast": (NUMBERS, lambda fits, task: fits.forecasts(task.gap + task.horizon)[:, task.gap :]),
+    "algorithm": (pa.string(), lambda fits, task: [fits.config.algorithm] * len(fits.stop)),
+    "recent": (NUMBERS, lambda fits, task: fits.history.recent(fits.stop)),
+    "knots": (pa.list_(pa.date32()), lambda fits, task: [fits.knots(i) for i in range(len(fits.stop))]),
     "penalty": (NUMBER, lambda fits, task: fits.penalty),
     "loo_rmse": (NUMBERS, lambda fits, task: fits.loo_rmse),
-    "coef": (NUMBERS, lambda fits, task: fits.without_padding(fits.coef)),
-    "std_err": (NUMBERS, lambda fits, task: fits.without_padding(fits.standard_errors())),
-    "p_value": (NUMBERS, lambda fits, task: fits.without_padding(fits.p_values())),
     "train_mape": (NUMBER, lambda fits, task: fits.train_mape()),
     "train_rmse": (NUMBER, lambda fits, task: fits.train_rmse()),
-    "error_quantiles": (NUMBERS, lambda fits, task: fits.error_quantiles(task.coverage)),
+    "error_quantiles": (
+        NUMBERS,
+        lambda fits, task: [fits.error_quantiles(i, task.coverage) for i in range(len(fits.stop))],
+    ),
+}
+
+# The figures with an entry per term: their type, and how to read them off for one split.
+TERM_FIGURES = {
+    "terms": (pa.list_(pa.string()), Fits.term_names),
+    "coef": (NUMBERS, Fits.coefficients),
+    "std_err": (NUMBERS, Fits.standard_errors),
+    "p_value": (NUMBERS, Fits.p_values),
 }
 
 # A series gives up to a few hundred fits, so results are sent on long before an input batch is used up.
 SERIES_PER_OUTPUT_BATCH = 128
 
+DEFAULT_COVERAGE = 0.95
+
 
 @dataclass(frozen=True)
 class FitTask:
-    """A function for `mapInArrow` that fits each row's `config_names` to each of its `splits`.
+    """A function for `mapInArrow` that fits configs to the splits of series and returns a row per fit.
+
+    An input row has the struct `series`, which is copied to its fits; `first_day`; the weekly arrays `y_adj`,
+    `holiday_bits` and, if needed, `lag_mean`; and `train_stops`, the position after each split's training.
+    It may also have a `config_name` to which it is limited, a number of `train_weeks` to which its splits are
+    limited, and weekly `actuals` to be scored against in place of `y_adj`.
 
-    It returns a row per fit: the input's `series` and `split` structs untouched, `config_name`, `n_train`,
-    `status` and the figures asked for. The status is 'fitted', 'not_converged', 'too_few_weeks' or 'failed';
-    with the last two the figures are null.
+    A fit's status is 'fitted', 'not_converged', 'too_few_weeks' or 'failed'; with the last two it has no knots
+    and its other figures are null. The figures by term are given only for the `summarised_split`.
     """
 
-    configs: Mapping[str, ModelConfig]
+    configs: Sequence[ModelConfig]
     figures: Sequence[str]
-    weeks_ahead: int
-    coverage: float
+    gap: int = 0
+    horizon: int = 0
+    coverage: float = DEFAULT_COVERAGE
+    summarised_split: int = 0
+
+    @property
+    def columns(self) -> dict[str, pa.DataType]:
+        """The columns of the result that follow `series`."""
+        return SPLIT_COLUMNS | {name: (FIGURES | TERM_FIGURES)[name][0] for name in self.figures}
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fit the series of one partition."""
@@ -54,70 +88,66 @@ class FitTask:
                 yield fitted
 
     def _fit_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        results, first_split = [], 0
-        for row, names in enumerate(batch["config_names"].to_pylist()):
-            history = _history(batch, row)
-            for name in names:
-                for splits, result in self._fit_config(history, self.configs[name]):
-                    results.append({"split": first_split + splits, "config_name": [name] * len(splits), **result})
-            first_split += len(history.train_stop)
-        splits = np.concatenate([result["split"] for result in results])
-        types = {"config_name": pa.string(), "n_train": pa.int32(), "status": pa.string()}
-        types |= {name: FIGURES[name][0] for name in self.figures}
-        return pa.record_batch(
-            {
-                "series": batch["series"].take(batch["splits"].value_parent_indices().take(splits)),
-                "split": batch["splits"].flatten().take(splits),
-                **{name: _column(results, name, arrow_type) for name, arrow_type in types.items()},
-            }
-        )
-
-    def _fit_config(self, history: History, config: ModelConfig) -> Iterator[tuple[np.ndarray, dict]]:
-        usable_before = np.concatenate([[0], np.cumsum(history.usable_by(config))])
-        n_train = usable_before[history.train_stop] - usable_before[history.train_start]
-        has_enough = n_train >= config.min_weeks
-        too_few = np.flatnonzero(~has_enough)
-        yield too_few, {"n_train": n_train[too_few], "status": ["too_few_weeks"] * len(too_few)}
-        if has_enough.any():
-            for splits, result in self._fit_splits(history, config, np.flatnonzero(has_enough)):
-                yield splits, {"n_train": n_train[splits], **result}
+        inputs = {name: _unpack(batch[name]) for name in batch.schema.names if name != "series"}
+        sources, outputs = [], {name: [] for name in self.columns}
+        for row in range(batch.num_rows):
+            for result in self._fit_series({name: values[row] for name, values in inputs.items()}):
+                nulls = [None] * len(result["split_num"])
+                sources += [row] * len(nulls)
+                for name, values in outputs.items():
+                    values.extend(nulls if result.get(name) is None else result[name])
+        columns = {name: pa.array(outputs[name], kind, from_pandas=True) for name, kind in self.columns.items()}
+        return pa.record_batch({"series": batch["series"].take(sources), **columns})
+
+    def _fit_series(self, series: dict) -> Iterator[dict]:
+        history = History(series["first_day"], series["y_adj"], series["holiday_bits"], series.get("lag_mean"))
+        stop = series["train_stops"]
+        start = stop - (series.get("train_weeks") or stop)
+        actual = series.get("actuals", history.y)[stop[:, None] + self.gap + np.arange(self.horizon)]
+        configs = [config for config in self.configs if config.name == series.get("config_name", config.name)]
+        if not configs:
+            raise ValueError(f"A series asks for the unknown config {series['config_name']!r}")
+        for config in configs:
+            usable = history.usable_weeks(config)
+            n_train = np.searchsorted(usable, stop) - np.searchsorted(usable, start)
+            too_few, enough = np.flatnonzero(n_train < config.min_weeks), np.flatnonzero(n_train >= config.min_weeks)
+            outcomes = [(too_few, {"status": ["too_few_weeks"] * len(too_few)})]
+            for splits, outcome in outcomes + self._fit_splits(history, config, start, stop, enough):
+                yield {
+                    "config_name": [config.name] * len(splits),
+                    "split_num": splits.tolist(),
+                    "is_latest": (splits == len(stop) - 1).tolist(),
+                    "train_end_date": history.day(stop[splits] - 1).tolist(),
+                    "n_train": n_train[splits].tolist(),
+                    "actual": actual[splits],
+                    "knots": [[]] * len(splits),
+                    **outcome,
+                }
 
     def _fit_splits(
-        self, history: History, config: ModelConfig, splits: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, dict]]:
+        self, history: History, config: ModelConfig, start: np.ndarray, stop: np.ndarray, splits: np.ndarray
+    ) -> list[tuple[np.ndarray, dict]]:
         """Fit splits together, or one by one if that fails, so that a bad split takes no other with it."""
+        if not splits.size:
+            return []
         try:
-            fits = Fits(history, config, splits)
-            figures = {name: FIGURES[name][1](fits, self) for name in self.figures}
+            return [(splits, self._outcome(Fits(history, config, start[splits], stop[splits]), splits))]
         except np.linalg.LinAlgError:
             if len(splits) == 1:
-                yield splits, {"status": ["failed"]}
+                return [(splits, {"status": ["failed"]})]
+            return [self._fit_splits(history, config, start, stop, split)[0] for split in splits[:, None]]
+
+    def _outcome(self, fits: Fits, splits: np.ndarray) -> dict:
+        outcome = {"status": np.where(fits.is_converged, "fitted", "not_converged").tolist()}
+        for name in self.figures:
+            if name in FIGURES:
+                outcome[name] = FIGURES[name][1](fits, self)
             else:
-                for split in splits[:, None]:
-                    yield from self._fit_splits(history, config, split)
-        else:
-            yield splits, {"status": np.where(fits.is_converged, "fitted", "not_converged"), **figures}
-
-
-def _history(batch: pa.RecordBatch, row: int) -> History:
-    def weekly(name: str) -> np.ndarray:
-        return batch[name][row].values.to_numpy(zero_copy_only=False)
-
-    y, splits = weekly("y_adj"), batch["splits"][row].values
-    return History(
-        days=batch["first_day"][row].as_py() + 7 * np.arange(len(y)),
-        y=y,
-        holiday_bits=weekly("holiday_bits"),
-        lag_mean=weekly("lag_mean") if "lag_mean" in batch.schema.names else None,
-        train_start=splits.field("train_start").to_numpy(),
-        train_stop=splits.field("train_stop").to_numpy(),
-    )
-
-
-def _column(results: Sequence[dict], name: str, arrow_type: pa.DataType) -> pa.Array:
-    """One column over all results, with null for what a result lacks and for NaN."""
-    values = []
-    for result in results:
-        part = result.get(name)
-        values.extend([None] * len(result["split"]) if part is None else part)
-    return pa.array(values, arrow_type, from_pandas=True)
+                is_wanted = enumerate(splits == self.summarised_split)
+                outcome[name] = [TERM_FIGURES[name][1](fits, i) if wanted else None for i, wanted in is_wanted]
+        return outcome
+
+
+def _unpack(column: pa.Array) -> Sequence:
+    """A column's values by row; lists become NumPy arrays with NaN for null."""
+    return column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import array_sum
 from tillcast.functions.weeks import weeks_between
 from tillcast.models.configs import ModelConfig
-from tillcast.operators.fitting import backtest, backtest_splits
+from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import with_test_metrics
 from tillcast.operators.selection import NEAR_TIE, mark_best
 from tillcast.operators.series import mask_period, regular_grid
@@ -23,6 +24,13 @@ from tillcast.settings import SERIES_KEY, SplitPlan
 QUANTILE_ACCURACY = 10_000
 
 
+class Training(NamedTuple):
+    """What a model learns from: an array of the history, and only the `last_weeks` of it if that is set."""
+
+    values: str = "y_adj"
+    last_weeks: int | None = None
+
+
 def leaderboard(errors: DataFrame, names: Sequence[str], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Wins, mean and exact median of each config's MAPE, over the series that have one for every config."""
     contests = checkpointed(
@@ -113,20 +121,21 @@ def errors_by_refresh(errors: DataFrame, horizon: int) -> DataFrame:
 def compare_variants(
     histories: DataFrame,
     config: ModelConfig,
-    variants: Mapping[str, tuple[str, SplitPlan]],
+    plan: SplitPlan,
+    variants: Mapping[str, Training],
     keys: Sequence[str] = SERIES_KEY,
 ) -> DataFrame:
     """Each variant's mean MAPE per series, over the splits that all variants could score.
 
-    A variant is the history's column to train on and a plan; the plans must test the same weeks. All are
-    scored against `y_adj`, in one pass.
+    The variants differ only in what they train on. All are scored against `y_adj`, in one pass.
     """
     choices = [
-        F.struct(F.lit(name).alias("variant"), F.col(values).alias("y_adj"), backtest_splits(plan).alias("splits"))
-        for name, (values, plan) in variants.items()
+        F.struct(F.lit(name).alias("variant"), F.col(values).alias("y_adj"), F.lit(last_weeks).alias("train_weeks"))
+        for name, (values, last_weeks) in variants.items()
     ]
-    varied = histories.select(*keys, "first_ts", "holiday_bits", F.inline(F.array(*choices)))
-    _, plan = next(iter(variants.values()))
+    varied = histories.select(
+        *keys, "first_ts", "n_weeks", "holiday_bits", F.col("y_adj").alias("actuals"), F.inline(F.array(*choices))
+    )
     side_by_side = (
         with_test_metrics(backtest(varied, [config], plan, keys, carry=["variant"]))
         .select(*keys, "split_num", "variant", "test_mape")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.weeks import midnight_utc
 
-# What is stripped from both ends of a field, and the forms that the two fields may then take.
-FIELD_PADDING = ' "'
-ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
-PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# What may surround a field, and the forms that the two fields may take.
+PADDING = ' "'
+DATE = r"(?!0000)\d{4}-\d\d-\d\d|\d\d?/\d\d?/(?!0000)\d{4}"
+NUMBER = r"-?\d++(?:\.\d++)?"
+WELL_FORMED_VALUE = rf",[{PADDING}]*+(?:{NUMBER})?[{PADDING}]*+\z"
+WELL_FORMED_LINE = rf"\A[{PADDING}]*+(?:{DATE})[{PADDING}]*+{WELL_FORMED_VALUE}"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -20,36 +21,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Blank lines are skipped, and so is the header where the lines have a `line_no`. Good lines get `day`, `ts`
     and `y`; rejected ones get a `reason`.
     """
-    is_skipped = F.trim("line_text") == ""
-    if "line_no" in lines.columns:
-        is_skipped |= F.col("line_no") == 1
-    date_text, value_text = F.col("date_text"), F.col("value_text")
-    year_first = F.when(date_text.rlike(ISO_DATE), date_text).when(
-        date_text.rlike(MONTH_DAY_YEAR), F.regexp_replace(date_text, MONTH_DAY_YEAR, "$3-$1-$2")
+    is_skipped = F.expr("trim(line_text) = ''" + (" OR line_no = 1" if "line_no" in lines.columns else ""))
+    date_text, value_text = (F.btrim(F.substring_index("line_text", ",", end), F.lit(PADDING)) for end in (1, -1))
+    year_first = F.regexp_replace(date_text, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
+    day = F.when(~is_skipped & F.rlike("line_text", F.lit(WELL_FORMED_LINE)), year_first.try_cast("date"))
+    is_good = F.isnotnull("day")
+    fault = (
+        F.when(F.expr("regexp_count(line_text, ',') != 1"), "not_two_fields")
+        .when(F.rlike("line_text", F.lit(WELL_FORMED_VALUE)), "bad_date")
+        .otherwise("bad_value")
     )
-    reason = (
-        F.when(is_skipped, None)
-        .when(F.array_size("fields") != 2, "not_two_fields")
-        .when(F.col("day").isNull(), "bad_date")
-        .when((value_text != "") & ~value_text.rlike(PLAIN_NUMBER), "bad_value")
-    )
-    kind = F.when(is_skipped, "skipped").when(F.col("reason").isNull(), "good").otherwise("rejected")
-    is_good = F.col("kind") == "good"
-    return (
-        lines.withColumn("fields", F.split("line_text", ",", 3))
-        .withColumn("date_text", F.btrim(F.get("fields", 0), F.lit(FIELD_PADDING)))
-        .withColumn("value_text", F.btrim(F.get("fields", 1), F.lit(FIELD_PADDING)))
-        .withColumn("day", year_first.try_cast("date"))
-        .withColumn("reason", reason)
-        .withColumn("kind", kind)
-        .select(
-            *lines.columns,
-            "kind",
-            "reason",
-            F.when(is_good, F.col("day")).alias("day"),
-            F.when(is_good, midnight_utc("day")).alias("ts"),
-            F.when(is_good & (value_text != ""), value_text.try_cast("double")).alias("y"),
-        )
+    # Filters are not pushed through a generator, so one on `kind` does not parse the line all over again.
+    dated = lines.withColumn("day", F.explode(F.array(day)))
+    return dated.withColumns(
+        {
+            "kind": F.when(is_good, "good").when(is_skipped, "skipped").otherwise("rejected"),
+            "reason": F.when(~(is_good | is_skipped), fault),
+            "ts": midnight_utc("day"),
+            "y": F.when(is_good & (value_text != ""), value_text.cast("double")),
+        }
     )
 
 
@@ -76,13 +66,11 @@ def resample(points: DataFrame, bin_days: int) -> DataFrame:
 
     Points are summed per day first, so the window over a file sees at most one row per day of the calendar.
     """
-    days = points.groupBy("file_id", "day").agg(F.count("y").alias("n_values"), F.sum("y").alias("total"))
-    bin_num = (F.datediff("day", F.min("day").over(Window.partitionBy("file_id"))) / bin_days).cast("int")
     return (
-        days.withColumns({"bin_num": bin_num, "first_day": F.min("day").over(Window.partitionBy("file_id"))})
+        points.groupBy("file_id", "day")
+        .agg(F.expr("count(y) AS n_values"), F.expr("sum(y) AS total"))
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("file_id")))
+        .withColumn("bin_num", (F.datediff("day", "first_day") / bin_days).cast("int"))
         .groupBy("file_id", "bin_num", F.date_add("first_day", F.col("bin_num") * bin_days).alias("bin_start"))
-        .agg(
-            F.sum("n_values").alias("n_values"),
-            F.try_divide(F.sum("total"), F.sum("n_values")).alias("y_mean"),
-        )
+        .agg(F.expr("sum(n_values) AS n_values"), F.expr("try_divide(sum(total), sum(n_values)) AS y_mean"))
     )

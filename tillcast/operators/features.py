@@ -22,18 +22,19 @@ def holiday_weeks(events: DataFrame) -> DataFrame:
 
     There is at most one row per week of the calendar, however long the list of events, so it may be broadcast.
     """
-    bit = F.coalesce(*(F.when(F.col("event_name") == name, 1 << i) for i, name in enumerate(HOLIDAYS)))
     return (
-        events.where(F.col("event_name").isin(*HOLIDAYS) & is_saturday("event_date"))
-        .groupBy(F.col("event_date").alias("ts"))
-        .agg(F.bit_or(bit).alias("holiday_bits"))
+        events.where(is_saturday("event_date"))
+        .selectExpr("event_date AS ts", f"int(array_position(array{HOLIDAYS}, event_name)) - 1 AS bit")
+        .where("bit >= 0")
+        .groupBy("ts")
+        .agg(F.expr("bit_or(shiftleft(1, bit)) AS holiday_bits"))
     )
 
 
 def with_holiday_bits(weeks: DataFrame, events: DataFrame) -> DataFrame:
     """Add `holiday_bits` to rows with a week `ts`; 0 for an ordinary week."""
     marked = weeks.join(F.broadcast(holiday_weeks(events)), "ts", "left")
-    return marked.select(*weeks.columns, F.zeroifnull("holiday_bits").alias("holiday_bits"))
+    return marked.selectExpr(*weeks.columns, "ifnull(holiday_bits, 0) AS holiday_bits")
 
 
 def with_event_flags(
@@ -81,10 +82,11 @@ def with_candidate_hinges(weeks: DataFrame, how: Changepoints) -> DataFrame:
     """Add `n_candidates`, `last_candidate` and `hinges` for the changepoint candidates of the whole series."""
     n_candidates, days_in = F.col("n_candidates"), F.col("pos") * 7
     last_candidate = F.when(n_candidates > 0, F.date_add("ts", n_candidates * how.spacing_days - days_in))
-    hinges = F.transform(
-        counting_numbers(n_candidates),
-        lambda ordinal: F.greatest(days_in - ordinal * how.spacing_days, F.lit(0)) / DAYS_PER_YEAR,
-    )
+    n_passed = F.least(n_candidates, (days_in / how.spacing_days).cast("int"))
+    # Counted from the series' first week, which is sliced off, so that the sequence never runs backwards.
+    days_since = F.sequence(days_in, days_in - n_passed * how.spacing_days, F.lit(-how.spacing_days))
+    years_since = F.transform(F.slice(days_since, 2, n_passed), lambda days: days / DAYS_PER_YEAR)
+    hinges = F.concat(years_since, F.array_repeat(F.lit(0.0), n_candidates - n_passed))
     counted = weeks.withColumn("n_candidates", candidate_count((F.col("n_weeks") - 1) * 7, how))
     return counted.withColumns({"last_candidate": last_candidate, "hinges": hinges})
 

@@ -1,8 +1,8 @@
 """Fitting regression models to every series and split.
 
 Spark prepares the series, packs each into one row, lays out its splits and picks its configs. A task then
-solves the small regressions of one series at a time, and Spark turns their predictors into forecasts. A series
-crosses into Python once, as a few kilobytes, however many configs and splits it has.
+solves the small regressions of one series at a time. A series crosses into Python once, as a few kilobytes,
+however many configs and splits it has.
 
 A backtest's result is a table of folds: one row per series, config and split, with the test weeks' `actual`
 and `forecast` as arrays.
@@ -13,24 +13,28 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillcast.functions.splits import splits, whole_history
-from tillcast.functions.terms import expected_sales, recursive_forecasts
+from tillcast.functions.splits import train_stops
 from tillcast.functions.weeks import add_weeks
-from tillcast.models.configs import LAG_WEEKS, ModelConfig
-from tillcast.models.task import FIGURES, FitTask
+from tillcast.models.configs import ModelConfig
+from tillcast.models.task import DEFAULT_COVERAGE, FitTask
 from tillcast.operators.features import with_holiday_bits
 from tillcast.operators.series import by_series, with_lag_mean
-from tillcast.settings import SERIES_KEY, SplitPlan
+from tillcast.settings import SERIES_KEY, SUMMARY_SPLIT, SplitPlan
 
-DEFAULT_COVERAGE = 0.95
 HAS_FIT = "status IN ('fitted', 'not_converged')"
 HAS_TROUBLE = "status IN ('not_converged', 'failed')"
 
+# The figures that make up a stored model.
+MODEL_FIGURES = ("algorithm", "recent", "terms", "coef", "knots", "penalty")
+
+# The columns of a history that tasks read if it has them; see `FitTask`.
+OPTIONAL_INPUTS = ("lag_mean", "config_name", "train_weeks", "actuals")
+
 
 def history_extras(configs: Iterable[ModelConfig]) -> list[str]:
     """What histories must hold for these configs beside values and holidays."""
@@ -40,7 +44,7 @@ def history_extras(configs: Iterable[ModelConfig]) -> list[str]:
 def collect_histories(
     weeks: DataFrame, events: DataFrame, keys: Sequence[str] = SERIES_KEY, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Pack an adjusted grid into one row per series: `first_ts`, and `y_adj` and `holiday_bits` as arrays.
+    """Pack an adjusted grid into one row per series: `first_ts`, `n_weeks`, and arrays `y_adj` and `holiday_bits`.
 
     `also` names further columns to pack; 'lag_mean', which configs with lags need, is computed here.
     The grid has one row per week, so the arrays are bounded by the calendar.
@@ -51,17 +55,8 @@ def collect_histories(
     return (
         with_holiday_bits(weeks, events)
         .groupBy(*keys)
-        .agg(F.min("ts").alias("first_ts"), F.sort_array(F.collect_list(F.struct("ts", *packed))).alias("weeks"))
-        .select(*keys, "first_ts", *(F.col("weeks")[name].alias(name) for name in packed))
-    )
-
-
-def backtest_splits(plan: SplitPlan) -> Column:
-    """The splits of a history, each with the `actual` values of its test weeks."""
-    y = F.col("y_adj")
-    return F.transform(
-        splits(F.array_size(y), plan),
-        lambda split: split.withField("actual", F.slice(y, split["train_stop"] + plan.gap + 1, plan.horizon)),
+        .agg(F.sort_array(F.collect_list(F.struct("ts", *packed))).alias("weeks"))
+        .selectExpr(*keys, "weeks[0].ts AS first_ts", "size(weeks) AS n_weeks", *(f"weeks.{name}" for name in packed))
     )
 
 
@@ -73,28 +68,20 @@ def backtest(
     figures: Sequence[str] = (),
     carry: Sequence[str] = (),
     coverage: float = DEFAULT_COVERAGE,
+    summarised_split: int = SUMMARY_SPLIT,
 ) -> DataFrame:
     """The folds of every config on every series, with any further `figures` of the fits.
 
-    Histories may bring their own `splits`, made from `backtest_splits`, and a `config_name` to which they are
-    then limited. Their columns named in `carry` are copied to their folds. A fold without a fit keeps its
-    row, with a null `forecast`.
+    Histories that have a `config_name` are limited to that config, and their columns named in `carry` are
+    copied to their folds. A fold without a fit keeps its row, with a null `forecast`. Figures by term, such
+    as `coef`, are given for the `summarised_split` only.
     """
-    if "splits" not in histories.columns:
-        histories = histories.withColumn("splits", backtest_splits(plan))
-    has_lags = any(config.lag_mean for config in configs)
-    needed = ["predictors", "lag_coef"] if has_lags else ["predictors"]
-    task = FitTask(_by_name(configs), [*needed, *figures], plan.gap + plan.horizon, coverage)
-    forecast = F.transform("predictors", lambda predictor: expected_sales(predictor, F.col("algorithm")))
-    if has_lags:
-        fed_back = recursive_forecasts(F.col("predictors"), F.col("lag_coef"), F.col("recent"))
-        forecast = F.when(F.col("lag_coef").isNotNull(), fed_back).otherwise(forecast)
-    return (
-        _fit(histories, task, keys, carry)
-        .withColumn("test_start_date", add_weeks("train_end_date", plan.gap + 1))
-        .withColumn("forecast", F.slice(forecast, plan.gap + 1, plan.horizon))
-        .drop(*needed, "recent")
-    )
+    long_enough = histories.where(f"n_weeks >= {plan.shortest_series}")
+    split = long_enough.withColumn("train_stops", train_stops("n_weeks", plan))
+    if not plan.expanding:
+        split = split.withColumn("train_weeks", F.lit(plan.min_train))
+    task = FitTask(configs, ["forecast", *figures], plan.gap, plan.horizon, coverage, summarised_split)
+    return _fit(split, task, keys, carry).withColumn("test_start_date", add_weeks("train_end_date", plan.gap + 1))
 
 
 def fit_whole_series(
@@ -105,20 +92,11 @@ def fit_whole_series(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """One model per series and config, fitted to all weeks. A row holds all that is needed to score it."""
-    task = FitTask(_by_name(configs), ["coef", "knots", "penalty", *figures], 0, DEFAULT_COVERAGE)
-    fits = _fit(histories.withColumn("splits", whole_history(F.array_size("y_adj"))), task, keys, carry)
-    return fits.select(
-        *keys,
-        *carry,
-        "config_name",
-        "algorithm",
-        "status",
-        "first_ts",
-        F.col("train_end_date").alias("last_ts"),
-        F.col("n_train").alias("n_weeks"),
-        "recent",
-        "terms",
-        *task.figures,
+    whole = histories.withColumn("train_stops", F.array("n_weeks"))
+    return (
+        _fit(whole, FitTask(configs, [*MODEL_FIGURES, *figures]), keys, [*carry, "first_ts"])
+        .withColumnsRenamed({"train_end_date": "last_ts", "n_train": "n_weeks"})
+        .drop("split_num", "is_latest", "actual")
     )
 
 
@@ -142,55 +120,14 @@ def coefficient_rows(fits: DataFrame) -> DataFrame:
 
 
 def _fit(histories: DataFrame, task: FitTask, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    configs = task.configs.values()
-    arrays = ["y_adj", "holiday_bits", *history_extras(configs)]
-    padded = F.concat(F.array_repeat(F.lit(None).cast("double"), LAG_WEEKS), "y_adj")
-    inputs = (
-        by_series(histories.where(F.array_size("splits") > 0), keys)
-        .withColumn("padded", padded)
-        .select(
-            F.struct(*keys, *carry, "first_ts").alias("series"),
-            F.unix_date("first_ts").alias("first_day"),
-            *arrays,
-            F.transform(
-                "splits",
-                lambda split: split.withField("recent", F.slice("padded", split["train_stop"] + 1, LAG_WEEKS)),
-            ).alias("splits"),
-            (F.array("config_name") if "config_name" in histories.columns else F.lit(list(task.configs))).alias(
-                "config_names"
-            ),
-        )
-    )
-    schema = StructType(
-        [
-            inputs.schema["series"],
-            StructField("split", inputs.schema["splits"].dataType.elementType),
-            StructField("config_name", StringType()),
-            StructField("n_train", IntegerType()),
-            StructField("status", StringType()),
-            *(StructField(name, from_arrow_type(FIGURES[name][0])) for name in task.figures),
-        ]
+    inputs = by_series(histories, keys).selectExpr(
+        f"struct({', '.join([*keys, *carry])}) AS series",
+        "unix_date(first_ts) AS first_day",
+        "y_adj",
+        "holiday_bits",
+        "train_stops",
+        *(name for name in OPTIONAL_INPUTS if name in histories.columns),
     )
-    fits = inputs.mapInArrow(task.run, schema).select(
-        "series.*",
-        "split.*",
-        *schema.names[2:],
-        add_weeks("series.first_ts", F.col("split.train_stop") - 1).alias("train_end_date"),
-        _per_config({config.name: config.algorithm for config in configs}).alias("algorithm"),
-    )
-    if "knots" in task.figures:
-        dates = F.transform("knots", lambda day: F.date_from_unix_date(day.cast("int")))
-        fits = fits.withColumn("knots", F.coalesce(dates, F.array()))
-    if "coef" in task.figures:
-        terms = F.split(_per_config({config.name: " ".join(config.terms) for config in configs}), " ")
-        hinges = F.transform("knots", lambda knot: F.concat(F.lit("hinge_"), knot.cast("string")))
-        fits = fits.withColumn("terms", F.concat(terms, hinges))
-    return fits
-
-
-def _by_name(configs: Sequence[ModelConfig]) -> dict[str, ModelConfig]:
-    return {config.name: config for config in configs}
-
-
-def _per_config(values: dict[str, str]) -> Column:
-    return F.create_map(*(F.lit(text) for pair in values.items() for text in pair))[F.col("config_name")]
+    results = [StructField(name, from_arrow_type(kind)) for name, kind in task.columns.items()]
+    fits = inputs.mapInArrow(task.run, StructType([inputs.schema["series"], *results]))
+    return fits.selectExpr("series.*", *task.columns)

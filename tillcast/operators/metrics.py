@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import array_mean, array_median, array_root_mean_square, at_least_zero
-from tillcast.functions.weeks import add_weeks
 from tillcast.settings import SERIES_KEY
 
 METRICS = ("test_mape", "test_rmse", "train_mape", "train_rmse", "mae", "medae", "medape", "outside_tolerance")
@@ -29,24 +28,24 @@ def with_test_metrics(folds: DataFrame, tolerance: float = RELATIVE_TOLERANCE) -
     Percent errors leave out the weeks whose actual is 0, which `n_zero_actuals` counts. Spark computes only
     the metrics that are selected afterwards.
     """
-    errors = F.zip_with("actual", "forecast", lambda actual, forecast: F.abs(actual - forecast))
-    shares = F.zip_with("actual", "forecast", lambda actual, forecast: F.abs(F.try_divide(actual - forecast, actual)))
-    n_errors, n_shares = F.zeroifnull(F.array_size("errors")), F.zeroifnull(F.array_size("shares"))
+    misses = folds.selectExpr(
+        "*",
+        "array_compact(zip_with(actual, forecast, (a, f) -> abs(a - f))) AS errors",
+        "array_compact(zip_with(actual, forecast, (a, f) -> abs(try_divide(a - f, a)))) AS shares",
+    )
     metrics = {
-        "n_scored": n_errors,
-        "n_zero_actuals": n_errors - n_shares,
+        "n_scored": F.expr("ifnull(array_size(errors), 0)"),
+        "n_zero_actuals": F.expr("ifnull(array_size(errors) - array_size(shares), 0)"),
         "test_mape": 100 * array_mean("shares"),
         "test_rmse": array_root_mean_square("errors"),
         "mae": array_mean("errors"),
         "medae": array_median("errors"),
         "medape": 100 * array_median("shares"),
-        "outside_tolerance": F.try_divide(F.array_size(F.filter("shares", lambda share: share > tolerance)), n_shares),
+        "outside_tolerance": F.expr(
+            f"try_divide(array_size(filter(shares, share -> share > {float(tolerance)}D)), array_size(shares))"
+        ),
     }
-    return (
-        folds.withColumns({"errors": F.array_compact(errors), "shares": F.array_compact(shares)})
-        .withColumns(metrics)
-        .drop("errors", "shares")
-    )
+    return misses.withColumns(metrics).drop("errors", "shares")
 
 
 def split_metrics(scored_folds: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -60,38 +59,32 @@ def mean_errors(scored_folds: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Da
 
     `latest_mape` and `earlier_mape` set the most recent split against the mean of the others.
     """
-    is_latest, mape = F.col("is_latest"), F.col("test_mape")
     return scored_folds.groupBy(*keys, "config_name").agg(
-        F.count("*").cast("int").alias("n_splits"),
-        F.count(mape).cast("int").alias("n_scored_splits"),
-        *(F.avg(name).alias(name) for name in METRICS if name in scored_folds.columns),
-        F.max(F.when(is_latest, mape)).alias("latest_mape"),
-        F.avg(F.when(~is_latest, mape)).alias("earlier_mape"),
+        F.expr("int(count(*)) AS n_splits"),
+        F.expr("int(count(test_mape)) AS n_scored_splits"),
+        *(F.expr(f"avg({name}) AS {name}") for name in METRICS if name in scored_folds.columns),
+        F.expr("max(test_mape) FILTER (WHERE is_latest) AS latest_mape"),
+        F.expr("avg(test_mape) FILTER (WHERE NOT is_latest) AS earlier_mape"),
     )
 
 
 def rolling_forecasts(folds: DataFrame, keys: Sequence[str] = SERIES_KEY, also: Sequence[str] = ()) -> DataFrame:
     """Spread folds into one row per test week, with the fold's columns named in `also` at the end."""
-    index = F.col("index")
-    weeks = folds.select(
-        *keys, "split_num", "train_end_date", "test_start_date", "forecast", *also,
-        F.posexplode("actual").alias("index", "actual"),
-    )
-    return weeks.select(
+    return folds.selectExpr("*", "posexplode(actual) AS (weeks_in, week_actual)").selectExpr(
         *keys,
         "split_num",
-        (index + 1).alias("forecast_step"),
+        "weeks_in + 1 AS forecast_step",
         "train_end_date",
-        add_weeks("test_start_date", index).alias("ts"),
-        "actual",
-        F.get("forecast", index).alias("forecast"),
+        "date_add(test_start_date, 7 * weeks_in) AS ts",
+        "week_actual AS actual",
+        "get(forecast, weeks_in) AS forecast",
         *also,
     )
 
 
 def with_errors(forecasts: DataFrame) -> DataFrame:
     """Add the error `e`, actual minus forecast, and `pe`, its signed share of the actual."""
-    error = F.col("actual") - F.col("forecast")
+    error = F.expr("actual - forecast")
     return forecasts.withColumns({"e": error, "pe": F.try_divide(error, "actual")})
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.terms import season_angle
 from tillcast.models.configs import GAMMA
-from tillcast.models.design import holiday_terms, season_terms
+from tillcast.models.design import Design, holiday_terms, season_terms
 from tillcast.models.solvers import gamma
 from tillcast.operators.features import with_holiday_bits
 from tillcast.settings import SERIES_KEY
@@ -30,9 +30,9 @@ def pooled_gamma_model(weeks: DataFrame, events: DataFrame, keys: Sequence[str]
         days, bits, response, counts = (
             patterns[name].to_numpy() for name in ("day", "holiday_bits", "response", "n_weeks")
         )
-        design = np.column_stack([np.ones(len(days)), holiday_terms(bits), season_terms(days, GAMMA.yearly_order)])
+        matrix = np.column_stack([np.ones(len(days)), holiday_terms(bits), season_terms(days, GAMMA.yearly_order)])
         with np.errstate(all="ignore"):
-            coef, is_converged = gamma(design[None], response, counts[None].astype(float))
+            coef, is_converged = gamma(Design(matrix, np.array([0]), np.array([len(days)])), response, counts)
         if not is_converged.all():
             raise ArithmeticError("The pooled gamma model did not converge")
         return pa.table({"term": terms, "coef": coef[0], "n_weeks": np.full(len(terms), counts.sum())})

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import money_sum
 from tillcast.session import task_count
 
 PRODUCT_ATTRIBUTES = ("article_num", "mch_0_cd", "mch_2_desc", "mch_3_desc")
@@ -50,15 +51,17 @@ class Products:
 
         Rows that agree in all other columns may come back as one.
         """
-        if self.can_broadcast:
-            return amounts.join(F.broadcast(lookup), "scan_num", how)
-        grain = [name for name in amounts.columns if name not in ("amt", "n_rows")]
-        summed = amounts.groupBy(grain).agg(F.sum("amt").alias("amt"), F.sum("n_rows").alias("n_rows"))
-        return summed.join(lookup, "scan_num", how)
+        if not self.can_broadcast:
+            grain = [name for name in amounts.columns if name not in ("amt", "n_rows")]
+            amounts = amounts.groupBy(grain).agg(money_sum("amt").alias("amt"), F.sum("n_rows").alias("n_rows"))
+        return self.join_totals(amounts, lookup, how)
 
-    def join_totals(self, totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    def join_totals(self, totals: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a lookup made from the listings to rows that are summed already, so that no code has many."""
-        return totals.join(F.broadcast(lookup) if self.can_broadcast else lookup, "scan_num")
+        listed = lookup.where("scan_num >= 0").withColumnRenamed("scan_num", "listed_num")
+        # From a plain equality Spark would derive a null check at the scan, and so parse every code twice.
+        same_code = F.expr("ifnull(scan_num, -1) = listed_num")
+        return totals.join(F.broadcast(listed) if self.can_broadcast else listed, same_code, how).drop("listed_num")
 
     def join_rows(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Left-join a lookup made from the listings to rows straight from a scan, keeping them apart."""

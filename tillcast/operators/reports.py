@@ -4,29 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.metrics import with_errors
 
 WEEKS_PER_PERIOD = 4
-REPORTS = ("step", "period", "horizon")
 
+# The reports, and the bucket of each that a forecast step falls into.
+BUCKETS = {"step": "forecast_step", "period": f"int((forecast_step - 1) / {WEEKS_PER_PERIOD})", "horizon": "0"}
 
-def bucket_errors(forecasts: DataFrame, split: Sequence[str], reports: Sequence[str] = REPORTS) -> DataFrame:
+
+def bucket_errors(forecasts: DataFrame, split: Sequence[str], reports: Iterable[str] = tuple(BUCKETS)) -> DataFrame:
     """One row per split, `report` and `bucket`, where the columns `split` identify a split.
 
     Actuals and forecasts are summed separately, so the errors within a bucket cancel and `pe` is a ratio of
     sums. Steps are numbered from 1, periods from 0, and the horizon is bucket 0.
     """
-    buckets = [F.struct(F.lit(report).alias("report"), _bucket(report).alias("bucket")) for report in reports]
+    buckets = [F.expr(f"struct('{report}' AS report, {BUCKETS[report]} AS bucket)") for report in reports]
     sums = (
-        forecasts.select(*split, "actual", "forecast", F.inline(F.array(*buckets)))
+        forecasts.select("*", F.inline(F.array(*buckets)))
         .groupBy(*split, "report", "bucket")
         .agg(
-            F.count("actual").cast("int").alias("n_actuals"),
-            F.sum("actual").alias("actual"),
-            F.sum("forecast").alias("forecast"),
+            F.expr("int(count(actual)) AS n_actuals"),
+            F.expr("sum(actual) AS actual"),
+            F.expr("sum(forecast) AS forecast"),
         )
     )
     return with_errors(sums)
@@ -34,13 +36,13 @@ def bucket_errors(forecasts: DataFrame, split: Sequence[str], reports: Sequence[
 
 def step_report(forecasts: DataFrame, split: Sequence[str], horizon: int) -> DataFrame:
     """One row per split with `e_01`, `e_02`, ... and `pe_01`, `pe_02`, ... Fails if a split has a step twice."""
-    return _widen(with_errors(forecasts), split, F.col("forecast_step"), range(1, horizon + 1))
+    return _widen(with_errors(forecasts), split, "forecast_step", range(1, horizon + 1))
 
 
 def period_report(forecasts: DataFrame, split: Sequence[str], horizon: int) -> DataFrame:
     """One row per split with `e_00`, `e_01`, ... and `pe_00`, `pe_01`, ... for its four-week periods."""
     periods = range((horizon - 1) // WEEKS_PER_PERIOD + 1)
-    return _widen(bucket_errors(forecasts, split, ["period"]), split, F.col("bucket"), periods)
+    return _widen(bucket_errors(forecasts, split, ["period"]), split, "bucket", periods)
 
 
 def horizon_report(forecasts: DataFrame, split: Sequence[str]) -> DataFrame:
@@ -48,24 +50,18 @@ def horizon_report(forecasts: DataFrame, split: Sequence[str]) -> DataFrame:
     return bucket_errors(forecasts, split, ["horizon"]).drop("report", "bucket")
 
 
-def _bucket(report: str) -> Column:
-    step = F.col("forecast_step")
-    return {"step": step, "period": ((step - 1) / WEEKS_PER_PERIOD).cast("int"), "horizon": F.lit(0)}[report]
-
-
-def _widen(errors: DataFrame, split: Sequence[str], bucket: Column, buckets: Iterable[int]) -> DataFrame:
+def _widen(errors: DataFrame, split: Sequence[str], bucket: str, buckets: range) -> DataFrame:
     """Pivot `e` and `pe` on the bucket. Spark's own pivot would quietly merge the rows of a repeated bucket."""
-    is_bucket = {number: bucket == number for number in buckets}
     cells = [
-        F.max(F.when(holds, F.col(value))).alias(f"{value}_{number:02d}")
+        F.expr(f"max({value}) FILTER (WHERE {bucket} = {number}) AS {value}_{number:02d}")
         for value in ("e", "pe")
-        for number, holds in is_bucket.items()
+        for number in buckets
     ]
-    fullest = F.array_max(F.array(*map(F.count_if, is_bucket.values())))
+    is_unique = " AND ".join(f"count(*) FILTER (WHERE {bucket} = {number}) <= 1" for number in buckets)
     complaint = F.concat(F.lit("A forecast step comes twice in the split "), F.to_json(F.struct(*split)))
     return (
         errors.groupBy(*split)
-        .agg(*cells, fullest.alias("rows_per_cell"))
-        .where(F.assert_true(F.col("rows_per_cell") <= 1, complaint).isNull())
-        .drop("rows_per_cell")
+        .agg(*cells, F.expr(f"{is_unique} AS is_unique"))
+        .where(F.isnull(F.assert_true("is_unique", complaint)))
+        .drop("is_unique")
     )

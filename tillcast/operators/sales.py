@@ -13,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import scan_number
+from tillcast.functions.numbers import money_sum, money_times, scan_number
 from tillcast.operators.products import PRODUCT_ATTRIBUTES, Products
-from tillcast.operators.scope import Dimensions, day_status, selling_days, site_matches, site_statuses
+from tillcast.operators.scope import Dimensions, day_status, eligible_site_rows, selling_days, site_grain
 from tillcast.settings import DEPARTMENT_KEY, SalesScope
 
 PERIODS_PER_YEAR = 13
@@ -39,7 +39,7 @@ def sum_sales(sales: DataFrame, dims: Dimensions, scope: SalesScope, by: Sequenc
     return (
         matched_sales(sales, dims, scope, by)
         .groupBy(*by)
-        .agg(F.sum("amt").alias("sales"), F.sum("n_rows").alias("n_rows"))
+        .agg(money_sum("amt").alias("sales"), F.sum("n_rows").alias("n_rows"))
     )
 
 
@@ -85,7 +85,7 @@ def article_weeks(sales: DataFrame, dims: Dimensions, scope: SalesScope) -> Data
     return dims.products.join_totals(per_code, _product_matches(dims.products, ["article_num"])).select(
         "article_num",
         "week_end_dt",
-        (F.col("amt") * F.col("n_listings")).cast("double").alias("sales"),
+        money_times("amt", "n_listings").cast("double").alias("sales"),
         "n_sites",
         F.bit_count("days").cast("bigint").alias("n_days"),
     )
@@ -153,12 +153,16 @@ def compare_runs(
     days = selling_days(dims.calendar).withColumns(
         {"old_day": day_status(dims.calendar, old), "new_day": day_status(dims.calendar, new)}
     )
-    sites = site_matches(dims.sites, keys)
-    for name, scope in (("old_site", old), ("new_site", new)):
-        statuses = site_statuses(dims.sites, dims.banner_profiles, scope)
-        sites = sites.join(statuses.withColumnRenamed("status", name), "site_num")
-    in_old = F.expr("old_day = 'counted' AND old_site = 'eligible'") & (F.col("posted_ts") < old_cutoff)
-    in_new = F.expr("new_day = 'counted' AND new_site = 'eligible'")
+    sites = (
+        eligible_site_rows(dims, old)
+        .withColumn("is_old", F.lit(True))
+        .union(eligible_site_rows(dims, new).withColumn("is_old", F.lit(False)))
+        .groupBy(site_grain(keys))
+        .agg(F.expr("count_if(is_old) AS n_old_rows"), F.expr("count_if(NOT is_old) AS n_new_rows"))
+        .withColumn("n_site_rows", F.greatest("n_old_rows", "n_new_rows"))
+    )
+    in_old = F.expr("old_day = 'counted' AND n_old_rows > 0") & (F.col("posted_ts") < old_cutoff)
+    in_new = F.expr("new_day = 'counted' AND n_new_rows > 0")
     marked = (
         sales.join(days, "trans_dt")
         .join(sites, "site_num")
@@ -169,10 +173,11 @@ def compare_runs(
     totals = (
         _with_products(_weighted_by_site(marked, columns), dims.products, columns)
         .dropna(subset=list(keys))
+        .selectExpr("*", "if(in_old, amt, NULL) AS old_amt", "if(in_new, amt, NULL) AS new_amt")
         .groupBy(*keys, "week_end_dt")
         .agg(
-            F.sum(F.when(F.col("in_old"), F.col("amt"))).alias("old"),
-            F.sum(F.when(F.col("in_new"), F.col("amt"))).alias("new"),
+            money_sum("old_amt").alias("old"),
+            money_sum("new_amt").alias("new"),
             F.bool_or("in_old").alias("in_old"),
             F.bool_or("in_new").alias("in_new"),
         )
@@ -210,8 +215,7 @@ def enrich_sales(sales: DataFrame, calendar: DataFrame, products: Products, site
 
 def _in_scope(sales: DataFrame, dims: Dimensions, scope: SalesScope, columns: Sequence[str]) -> DataFrame:
     days = selling_days(dims.calendar).where(day_status(dims.calendar, scope) == "counted")
-    eligible = site_statuses(dims.sites, dims.banner_profiles, scope).where("status = 'eligible'")
-    sites = site_matches(dims.sites, columns).join(eligible, "site_num", "left_semi")
+    sites = eligible_site_rows(dims, scope).groupBy(site_grain(columns)).agg(F.expr("count(*) AS n_site_rows"))
     return _weighted_by_site(sales.join(days, "trans_dt").join(sites, "site_num"), columns)
 
 
@@ -219,7 +223,7 @@ def _weighted_by_site(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(
         *(name for name in columns if name not in PRODUCT_ATTRIBUTES),
         scan_number("scan_cd").alias("scan_num"),
-        (F.col("amt") * F.col("n_site_rows")).alias("amt"),
+        money_times("amt", "n_site_rows").alias("amt"),
         F.col("n_site_rows").alias("n_rows"),
     )
 
@@ -230,7 +234,7 @@ def _product_matches(products: Products, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_products(amounts: DataFrame, products: Products, columns: Sequence[str]) -> DataFrame:
-    weighted = [(F.col(name) * F.col("n_listings")).alias(name) for name in ("amt", "n_rows")]
+    weighted = [money_times("amt", "n_listings").alias("amt"), F.expr("n_rows * n_listings AS n_rows")]
     return products.join_amounts(amounts, _product_matches(products, columns)).select(*columns, *weighted)
 
 

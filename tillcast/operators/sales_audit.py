@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import scan_number
+from tillcast.functions.numbers import money_sum, scan_number
 from tillcast.operators.products import Products
-from tillcast.operators.scope import Dimensions, day_status, selling_days, site_statuses
+from tillcast.operators.scope import Dimensions, day_status, eligible_site_rows, selling_days, site_statuses
 from tillcast.settings import SalesScope
 
 
@@ -15,7 +15,7 @@ def sales_by_site_status(
     sales: DataFrame, sites: DataFrame, banner_profiles: DataFrame, scope: SalesScope
 ) -> DataFrame:
     """Every store with its status and all it ever sold."""
-    sold = sales.groupBy("site_num").agg(F.count("*").alias("n_rows"), F.sum("amt").alias("sales"))
+    sold = sales.groupBy("site_num").agg(F.count("*").alias("n_rows"), money_sum("amt").alias("sales"))
     return (
         site_statuses(sites, banner_profiles, scope)
         .join(sold, "site_num", "left")
@@ -28,11 +28,10 @@ def filter_funnel(
 ) -> DataFrame:
     """Rows and money per year by the first rule that keeps them out of a department's series, or 'kept'."""
     days = selling_days(dims.calendar).select("trans_dt", day_status(dims.calendar, scope).alias("day"))
-    eligible = site_statuses(dims.sites, dims.banner_profiles, scope).where("status = 'eligible'")
     sites = (
-        dims.sites.groupBy("site_num")
+        eligible_site_rows(dims, scope)
+        .groupBy("site_num")
         .agg(F.bool_or(F.col("cust_grp").eqNullSafe(customer_group)).alias("in_group"))
-        .join(eligible, "site_num", "left_semi")
     )
     codes = (
         dims.products.listings("left")
@@ -112,8 +111,8 @@ def double_counted_sales(sales: DataFrame, products: Products, sites: DataFrame)
     class_codes = products.articles.join(classes, "mch_0_cd").select("scan_cd", *key).distinct()
     lookup = codes.unionByName(class_codes).withColumnRenamed("scan_cd", "scan_num")
     through_code = products.join_amounts(_amounts(sales), lookup)
-    per_site = sales.groupBy("site_num").agg(F.sum("amt").alias("amt"), F.count("*").alias("n_rows"))
-    extra = F.zeroifnull(F.sum("amt")) * (F.col("n_dim_rows") - 1)
+    per_site = sales.groupBy("site_num").agg(money_sum("amt").alias("amt"), F.count("*").alias("n_rows"))
+    extra = F.zeroifnull(money_sum("amt")) * (F.col("n_dim_rows") - 1)
     return (
         through_code.select(*key, "amt", "n_rows")
         .union(per_site.join(stores, "site_num").select(*key, "amt", "n_rows"))
@@ -145,4 +144,4 @@ def _amounts(sales: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _rows_and_amount() -> list[Column]:
-    return [F.sum("n_rows").alias("n_rows"), F.sum("amt").cast("double").alias("amount")]
+    return [F.sum("n_rows").alias("n_rows"), money_sum("amt").cast("double").alias("amount")]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillcast.operators.products import Products
 from tillcast.settings import SalesScope
 
-CALENDAR_ATTRIBUTES = ("week_end_dt", "cal_yr_num", "corp_yr_num", "corp_wk_num", "corp_pd_num", "corp_qtr_num")
 SITE_ATTRIBUTES = ("banner", "profile", "cust_grp")
 
 
@@ -50,14 +49,10 @@ def day_status(calendar: DataFrame, scope: SalesScope) -> Column:
 
 
 def site_statuses(sites: DataFrame, banner_profiles: DataFrame, scope: SalesScope) -> DataFrame:
-    """One row per store with its `status`: 'excluded', 'eligible', 'unlisted' or 'not_open'.
-
-    A store has several rows after a change of banner; one that is open and listed makes it eligible.
-    """
-    closing = F.col("cls_dt")
-    is_open = (F.col("opn_dt") < scope.as_of) & (closing.isNull() | (closing > scope.as_of))
+    """One row per store with its `status`: 'excluded', 'eligible', 'unlisted' or 'not_open'."""
+    is_open = _is_open(scope)
     status = (
-        F.when(F.col("site_num").isin(*scope.excluded_sites), "excluded")
+        F.when(_is_excluded(scope), "excluded")
         .when(F.bool_or(is_open & F.col("is_listed")), "eligible")
         .when(F.bool_or(is_open), "unlisted")
         .otherwise("not_open")
@@ -66,7 +61,25 @@ def site_statuses(sites: DataFrame, banner_profiles: DataFrame, scope: SalesScop
     return sites.join(listed, ["banner", "profile"], "left").groupBy("site_num").agg(status.alias("status"))
 
 
-def site_matches(sites: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per store, the values it has for the store attributes among `columns`, and on how many rows."""
-    attributes = [name for name in columns if name in SITE_ATTRIBUTES]
-    return sites.groupBy("site_num", *attributes).agg(F.count("*").alias("n_site_rows"))
+def eligible_site_rows(dims: Dimensions, scope: SalesScope) -> DataFrame:
+    """All rows of the stores that are forecast.
+
+    A store has several rows after a change of banner; one that is open and listed makes it eligible. Semi
+    joins leave Spark's estimate at the size of the store table, which is what its broadcast check needs.
+    """
+    candidates = dims.sites.where(_is_open(scope) & ~_is_excluded(scope))
+    listed = candidates.join(dims.banner_profiles, ["banner", "profile"], "left_semi")
+    return dims.sites.join(listed, "site_num", "left_semi")
+
+
+def site_grain(columns: Sequence[str]) -> list[str]:
+    """The store number and the store attributes among `columns`."""
+    return ["site_num", *(name for name in columns if name in SITE_ATTRIBUTES)]
+
+
+def _is_open(scope: SalesScope) -> Column:
+    return F.expr(f"opn_dt < DATE '{scope.as_of}' AND (cls_dt IS NULL OR cls_dt > DATE '{scope.as_of}')")
+
+
+def _is_excluded(scope: SalesScope) -> Column:
+    return F.col("site_num").isin(*scope.excluded_sites)

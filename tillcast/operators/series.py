@@ -7,6 +7,7 @@ series is bounded by the calendar, at 52 rows a year, and not by the size of the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,13 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite
-from tillcast.functions.weeks import (
-    add_weeks,
-    is_saturday,
-    saturday_on_or_after,
-    saturday_on_or_before,
-    weeks_between,
-)
+from tillcast.functions.weeks import is_saturday, saturday_on_or_after, saturday_on_or_before
 from tillcast.models.configs import LAG_WEEKS
 from tillcast.session import task_count
 from tillcast.settings import SERIES_KEY
@@ -37,7 +32,7 @@ def by_series(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
 
 def on_grid_reports(reports: DataFrame) -> DataFrame:
     """The reports dated on a Saturday, with NaN and infinite values made null."""
-    return reports.where(is_saturday("ts")).withColumn("y", finite(F.col("y")))
+    return reports.where(is_saturday("ts")).withColumn("y", finite("y"))
 
 
 def off_grid_reports(reports: DataFrame) -> DataFrame:
@@ -58,64 +53,65 @@ def regular_grid(values: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     """
     in_order = Window.partitionBy(*keys).orderBy("ts")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = by_series(values, keys).select(
-        *keys,
-        "ts",
-        "y",
-        F.min("ts").over(whole).alias("first_ts"),
-        F.max("ts").over(whole).alias("last_ts"),
-        F.lead("ts").over(in_order).alias("next_ts"),
-    )
-    n_missing_after = F.zeroifnull(weeks_between("ts", "next_ts") - 1)
-    offset = F.col("offset")
-    return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), n_missing_after))).select(
-        *keys,
-        add_weeks("ts", offset).alias("ts"),
-        (weeks_between("first_ts", "ts") + offset).alias("pos"),
-        F.when(offset == 0, F.col("y")).alias("y"),
-        (offset > 0).alias("is_gap"),
-        (weeks_between("first_ts", "last_ts") + 1).alias("n_weeks"),
+    neighbours = {
+        "first_ts": F.min("ts").over(whole),
+        "last_ts": F.max("ts").over(whole),
+        "next_ts": F.lead("ts").over(in_order),
+    }
+    return (
+        by_series(values, keys)
+        .withColumns(neighbours)
+        .selectExpr("*", "explode(sequence(0, ifnull(datediff(next_ts, ts) - 7, 0), 7)) AS days_later")
+        .selectExpr(
+            *keys,
+            "date_add(ts, days_later) AS ts",
+            "int((datediff(ts, first_ts) + days_later) / 7) AS pos",
+            "if(days_later = 0, y, NULL) AS y",
+            "days_later > 0 AS is_gap",
+            "int(datediff(last_ts, first_ts) / 7) + 1 AS n_weeks",
+        )
     )
 
 
 def sales_values(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weekly `sales` by `week_end_dt` under the names that series go by, `y` and `ts`."""
-    return totals.select(*keys, F.col("week_end_dt").alias("ts"), F.col("sales").cast("double").alias("y"))
+    return totals.selectExpr(*keys, "week_end_dt AS ts", "double(sales) AS y")
 
 
 def apply_anomaly_windows(weeks: DataFrame, windows: DataFrame, metric: str = "sales") -> DataFrame:
-    """Add `y_adj` and `n_windows` to weeks that are unique by `series_id` and `ts`.
+    """Add `y_adj` and `n_windows` to weeks with a `series_id`, a Saturday `ts` and a `y`.
 
     A window covers the weeks between its dates, for its series or else for all. `y_adj` is `y` plus the
-    deltas of all covering windows, and null if one of them has no finite delta.
+    deltas of all covering windows, and null if one of them has no finite delta. Both kinds of window are
+    reduced to one row per join key, so overlaps multiply no week and the weeks need no regrouping.
     """
     spans = _window_spans(windows, metric)
-    own = spans.dropna(subset="owner")
-    # One row per Saturday of the calendar at most, however many windows there are.
+    # However many windows a series has, its distinct runs of Saturdays are bounded by the calendar.
+    own = (
+        spans.where("series_id IS NOT NULL")
+        .groupBy("series_id")
+        .agg(F.expr("collect_list(struct(first_week, last_week, n_windows, delta)) AS own_spans"))
+    )
+    # At most one row per Saturday of the calendar.
     shared = (
-        spans.where(F.col("owner").isNull())
-        .withColumn("ts", F.explode(F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))))
+        spans.where("series_id IS NULL")
+        .selectExpr("explode(sequence(first_week, last_week, INTERVAL 7 DAYS)) AS ts", "n_windows", "delta")
         .groupBy("ts")
-        .agg(*(F.sum(name).alias(f"shared_{name}") for name in ("n_windows", "n_deltas", "delta")))
+        .agg(F.expr("sum(n_windows) AS shared_n_windows"), F.expr("sum(delta) AS shared_delta"))
     )
-    covers = (F.col("series_id") == F.col("owner")) & F.col("ts").between(F.col("first_week"), F.col("last_week"))
-    covered = (
-        weeks.join(own, covers, "left")
-        .groupBy("series_id", "ts")
-        .agg(
-            *(F.first(name).alias(name) for name in weeks.columns if name not in ("series_id", "ts")),
-            *(F.sum(name).alias(f"own_{name}") for name in ("n_windows", "n_deltas", "delta")),
+
+    def covering(figure: str) -> str:
+        add_span = f"(total, span) -> total + if(ts BETWEEN span.first_week AND span.last_week, span.{figure}, 0)"
+        return f"aggregate(ifnull(own_spans, array()), ifnull(shared_{figure}, 0), {add_span})"
+
+    return (
+        weeks.join(F.broadcast(shared), "ts", "left")
+        .join(own, "series_id", "left")
+        .selectExpr(
+            *weeks.columns,
+            f"nanvl(y + {covering('delta')}, NULL) AS y_adj",
+            f"int({covering('n_windows')}) AS n_windows",
         )
-        .join(F.broadcast(shared), "ts", "left")
-    )
-    n_windows, n_deltas, delta = (
-        F.zeroifnull(f"own_{name}") + F.zeroifnull(f"shared_{name}")
-        for name in ("n_windows", "n_deltas", "delta")
-    )
-    return covered.select(
-        *weeks.columns,
-        F.when(n_deltas == n_windows, F.col("y") + delta).alias("y_adj"),
-        n_windows.cast("int").alias("n_windows"),
     )
 
 
@@ -145,15 +141,19 @@ def with_lag_mean(weeks: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
 
 
 def _window_spans(windows: DataFrame, metric: str) -> DataFrame:
-    """The windows for a metric as runs of Saturdays, those with the same series and run summed into one."""
-    delta = finite(F.col("adjustment_delta"))
+    """The windows for a metric as runs of Saturdays, those with the same series and run summed into one.
+
+    A window that masks its weeks gets the `delta` NaN, which no sum skips.
+    """
+    span = {
+        "first_week": saturday_on_or_after("start_date"),
+        "last_week": saturday_on_or_before("end_date"),
+        "delta": F.coalesce(finite("adjustment_delta"), F.lit(math.nan)),
+    }
     return (
-        windows.where(F.col("metric").isNull() | (F.col("metric") == metric))
-        .groupBy(
-            F.col("series_id").alias("owner"),
-            saturday_on_or_after("start_date").alias("first_week"),
-            saturday_on_or_before("end_date").alias("last_week"),
-        )
-        .agg(F.count("*").alias("n_windows"), F.count(delta).alias("n_deltas"), F.sum(delta).alias("delta"))
+        windows.where(F.isnull("metric") | (F.col("metric") == metric))
+        .withColumns(span)
         .where("first_week <= last_week")
+        .groupBy("series_id", "first_week", "last_week")
+        .agg(F.expr("count(*) AS n_windows"), F.expr("sum(delta) AS delta"))
     )

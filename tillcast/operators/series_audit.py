@@ -16,7 +16,7 @@ from tillcast.settings import SERIES_KEY, SplitPlan
 def repeated_reports(reports: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The weeks that a series reports more than once, and whether the last load differs from the first."""
     loads = reports.groupBy(*keys, "ts", "loaded_ts").agg(
-        F.count("*").alias("n_rows"), F.max(finite(F.col("y"))).alias("y")
+        F.count("*").alias("n_rows"), F.max(finite("y")).alias("y")
     )
     first, last = F.col("first_y"), F.col("last_y")
     return (
@@ -82,5 +82,5 @@ def readiness(weeks: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_KE
             F.max("ts").alias("last_ts"),
             *(count.cast("int").alias(name) for name, count in counts.items()),
         )
-        .withColumn("n_splits", split_count(F.col("n_weeks"), plan))
+        .withColumn("n_splits", split_count("n_weeks", plan))
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.splits import splits
+from tillcast.functions.splits import train_stops
 from tillcast.functions.weeks import add_weeks, weeks_between
 from tillcast.settings import SERIES_KEY, SplitPlan
 
@@ -18,23 +18,23 @@ def split_dates(weeks: DataFrame, plans: Sequence[SplitPlan], keys: Sequence[str
     Splits follow from a series' first and last `ts` alone, so weeks may be missing or repeated and no grid
     is built.
     """
-    n_weeks, stop = weeks_between("first_ts", "last_ts") + 1, F.col("train_stop")
-    per_plan = [
-        F.struct(F.lit(plan.horizon).alias("horizon"), F.lit(plan.gap).alias("gap"), splits(n_weeks, plan).alias("splits"))
-        for plan in plans
-    ]
-    return (
-        weeks.groupBy(*keys)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .select(*keys, "first_ts", F.inline(F.array(*per_plan)))
-        .select("*", F.inline("splits"))
-        .select(
-            *keys,
-            "horizon",
-            "split_num",
-            (stop - F.col("train_start")).alias("train_n"),
-            add_weeks("first_ts", stop - 1).alias("train_end_date"),
-            add_weeks("first_ts", stop + F.col("gap")).alias("test_start_date"),
-            add_weeks("first_ts", stop + F.col("gap") + F.col("horizon") - 1).alias("test_end_date"),
-        )
+    spans = weeks.groupBy(*keys).agg(
+        F.min("ts").alias("first_ts"), (weeks_between(F.min("ts"), F.max("ts")) + 1).alias("n_weeks")
     )
+    splits = F.flatten(F.array_compact(F.array(*map(_dated_splits, plans))))
+    return spans.select(*keys, F.inline(splits))
+
+
+def _dated_splits(plan: SplitPlan) -> Column:
+    def describe(stop: Column, split_num: Column) -> Column:
+        train_end = add_weeks("first_ts", stop - 1)
+        return F.struct(
+            F.lit(plan.horizon).alias("horizon"),
+            split_num.alias("split_num"),
+            (stop if plan.expanding else F.lit(plan.min_train)).alias("train_n"),
+            train_end.alias("train_end_date"),
+            add_weeks(train_end, plan.gap + 1).alias("test_start_date"),
+            add_weeks(train_end, plan.gap + plan.horizon).alias("test_end_date"),
+        )
+
+    return F.transform(train_stops("n_weeks", plan), describe)

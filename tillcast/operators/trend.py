@@ -4,57 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import at_least_zero
-from tillcast.functions.splits import first_train_stop, split_count
+from tillcast.functions.splits import outer_train_stops
 from tillcast.functions.terms import years_since
 from tillcast.functions.weeks import add_weeks
 from tillcast.models.configs import DAYS_PER_YEAR, TREND
 from tillcast.settings import SERIES_KEY, SplitPlan
 
 
-def trend_folds(
-    weeks: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_KEY, actual: str = "y_adj"
-) -> DataFrame:
+def trend_folds(weeks: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_KEY, actual: str = "y_adj") -> DataFrame:
     """The folds of a straight line through `y_adj`, with its `intercept`, yearly `slope` and `r_squared`.
 
     One running regression passes over each series and is read off wherever a split's training ends, so no
     week is copied per split. The test weeks' values are taken from the column `actual`.
     """
-    in_order = Window.partitionBy(*keys).orderBy("ts")
-    training = in_order.rowsBetween(Window.unboundedPreceding if plan.expanding else 1 - plan.min_train, 0)
-    y, pos, n_weeks = F.col("y_adj"), F.col("pos"), F.col("n_weeks")
-    time = _years(pos)
-    running = weeks.select(
-        *keys,
-        "pos",
-        F.col("ts").alias("train_end_date"),
-        ((pos + 1 - first_train_stop(n_weeks, plan)) / plan.step).alias("steps_in"),
-        (split_count(n_weeks, plan) - 1).alias("last_split"),
-        F.count(y).over(training).cast("int").alias("n_train"),
-        F.regr_intercept(y, time).over(training).alias("intercept"),
-        F.regr_slope(y, time).over(training).alias("slope"),
-        F.when(F.min(y).over(training) < F.max(y).over(training), F.regr_r2(y, time).over(training)).alias(
-            "r_squared"
-        ),
-        F.array(*(F.lead(actual, plan.gap + step + 1).over(in_order) for step in range(plan.horizon))).alias("actual"),
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY ts"
+    reach = "UNBOUNDED" if plan.expanding else plan.min_train - 1
+    training = f"OVER ({in_order} ROWS BETWEEN {reach} PRECEDING AND CURRENT ROW)"
+    steps = range(plan.gap + 1, plan.gap + plan.horizon + 1)
+    first_stop, last_stop = outer_train_stops("n_weeks", plan)
+    placed = weeks.withColumns({"years": _years(F.col("pos")), "first_stop": first_stop, "last_stop": last_stop})
+    running = placed.selectExpr(
+        "*",
+        f"int(count(y_adj) {training}) AS n_train",
+        f"regr_intercept(y_adj, years) {training} AS intercept",
+        f"regr_slope(y_adj, years) {training} AS slope",
+        f"if(min(y_adj) {training} < max(y_adj) {training}, regr_r2(y_adj, years) {training}, NULL) AS r_squared",
+        f"array({', '.join(f'lead({actual}, {step}) OVER ({in_order})' for step in steps)}) AS actual",
     )
-    steps_in = F.col("steps_in")
     forecast = F.transform(
-        F.sequence(pos + plan.gap + 1, pos + plan.gap + plan.horizon),
+        F.expr(f"sequence(pos + {steps[0]}, pos + {steps[-1]})"),
         lambda week: at_least_zero(F.col("intercept") + F.col("slope") * _years(week)),
     )
-    return running.where((steps_in == F.floor(steps_in)) & steps_in.between(0, F.col("last_split"))).select(
-        *keys,
-        F.lit(TREND.name).alias("config_name"),
-        steps_in.cast("int").alias("split_num"),
-        (steps_in == F.col("last_split")).alias("is_latest"),
-        "train_end_date",
-        add_weeks("train_end_date", plan.gap + 1).alias("test_start_date"),
-        *("n_train", "intercept", "slope", "r_squared", "actual"),
-        forecast.alias("forecast"),
+    return (
+        running.where(f"pos + 1 BETWEEN first_stop AND last_stop AND (pos + 1 - first_stop) % {plan.step} = 0")
+        .withColumns({"forecast": forecast, "test_start_date": add_weeks("ts", steps[0])})
+        .selectExpr(
+            *keys,
+            f"'{TREND.name}' AS config_name",
+            f"int((pos + 1 - first_stop) / {plan.step}) AS split_num",
+            "pos + 1 = last_stop AS is_latest",
+            "ts AS train_end_date",
+            *("test_start_date", "n_train", "intercept", "slope", "r_squared", "actual", "forecast"),
+        )
     )
 
 

@@ -111,8 +111,6 @@ def anomaly_excess_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _winner_terms(inputs: Inputs, configs: Sequence[ModelConfig], split_num: int, more: Sequence[str]) -> DataFrame:
-    figures = ["coef", "knots", "std_err", *more]
-    folds = with_test_metrics(backtest(inputs.histories(), configs, TWELVE_WEEKS, figures=figures))
-    is_shown = F.col("split_num") == split_num
-    lean = folds.withColumns({name: F.when(is_shown, F.col(name)) for name in ("terms", *figures)})
-    return coefficient_rows(winning_folds(lean, "test_rmse").where(is_shown))
+    figures = ["terms", "coef", "std_err", *more]
+    folds = backtest(inputs.histories(), configs, TWELVE_WEEKS, figures=figures, summarised_split=split_num)
+    return coefficient_rows(winning_folds(with_test_metrics(folds), "test_rmse"))

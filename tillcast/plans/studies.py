@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.configs import GAMMA, LEAST_SQUARES_MODELS, SEASONAL, TREND
 from tillcast.operators import comparisons
+from tillcast.operators.comparisons import Training
 from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import mean_errors, rolling_forecasts, with_errors, with_test_metrics
 from tillcast.operators.sales import matched_sales
@@ -38,14 +38,14 @@ def refresh_frequency_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
 def sliding_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much history to train on: SK1's MAPE with all past weeks and with only the last 128, per series."""
-    variants = {"expanding": ("y_adj", TWELVE_WEEKS), "sliding": ("y_adj", replace(TWELVE_WEEKS, expanding=False))}
-    return comparisons.compare_variants(Inputs(spark, data_dir).histories(), SEASONAL, variants)
+    variants = {"expanding": Training(), "sliding": Training(last_weeks=TWELVE_WEEKS.min_train)}
+    return comparisons.compare_variants(Inputs(spark, data_dir).histories(), SEASONAL, TWELVE_WEEKS, variants)
 
 
 def anomaly_masking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the anomaly windows help: SK1's MAPE when trained on adjusted and on raw values, per series."""
-    variants = {"masked": ("y_adj", TWELVE_WEEKS), "raw": ("y", TWELVE_WEEKS)}
-    return comparisons.compare_variants(Inputs(spark, data_dir).histories(also=["y"]), SEASONAL, variants)
+    variants = {"masked": Training("y_adj"), "raw": Training("y")}
+    return comparisons.compare_variants(Inputs(spark, data_dir).histories(also=["y"]), SEASONAL, TWELVE_WEEKS, variants)
 
 
 def granularity_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -75,6 +75,11 @@ class SplitPlan:
         if min(self.horizon, self.min_train, self.step, self.max_splits) < 1 or self.gap < 0:
             raise ValueError(f"Lengths must be positive and the gap must not be negative: {self}")
 
+    @property
+    def shortest_series(self) -> int:
+        """The weeks that a series needs for one split."""
+        return self.min_train + self.gap + self.horizon
+
 
 TWELVE_WEEKS = SplitPlan(horizon=12)
 EIGHT_WEEKS = SplitPlan(horizon=8)
