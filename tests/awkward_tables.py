@@ -144,8 +144,9 @@ def sales() -> list[tuple]:
     sites = [row[0] for row in SITES] + ["1", "9999", None]
     days += [date(2000, 1, 1), date(2038, 1, 19), date(2022, 4, 2)] * 20
     amounts = [None, Decimal(0), Decimal("-3.99"), Decimal("12.49"), Decimal("7.01")]
+    codes = ODD_CODES + COMMON_CODES * 4
     for _ in range(2500):
-        code, site, day, amount = (pool[random.integers(len(pool))] for pool in (ODD_CODES + COMMON_CODES * 4, sites, days, amounts))
+        code, site, day, amount = (pool[random.integers(len(pool))] for pool in (codes, sites, days, amounts))
         rows.append((code, site, day, amount, days_after(day, random.choice([1, 1, 30, 200]))))
     on_the_cutoffs = [date(2022, 1, 1), date(2022, 1, 2), date(2022, 2, 1)]
     rows += [("100", "0001", date(2021, 12, 30), Decimal("1.11"), days_after(day, 0)) for day in on_the_cutoffs]
@@ -161,7 +162,8 @@ def events() -> list[tuple]:
         for suffix, shift in (("", 0), ("lead", 1))
         for day in days
     ]
-    strays = [("easter", date(2020, 4, 9)), ("thanksgiving", date(2021, 11, 3)), ("Easter", week(5)), ("christmas", week(50))]
+    strays = [("easter", date(2020, 4, 9)), ("thanksgiving", date(2021, 11, 3))]
+    strays += [("Easter", week(5)), ("christmas", week(50))]
     return rows + rows[:1] + [(name, day, "stray") for name, day in strays]
 
 

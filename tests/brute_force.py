@@ -158,6 +158,17 @@ def gamma_coef(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     raise AssertionError("The plain gamma fit did not converge")
 
 
+def pooled_gamma_coef(all_series: Iterable[Series]) -> tuple[np.ndarray, int]:
+    """One gamma fit without growth to the positive weeks of all series, and the number of those weeks."""
+    designs, responses = [], []
+    for series in all_series:
+        weeks = np.flatnonzero(series.y_adj > 0)
+        designs.append(np.delete(series.design(36), 1, axis=1)[weeks])
+        responses.append(series.y_adj[weeks] / mean(series.y_adj[weeks]))
+    y = np.concatenate(responses)
+    return gamma_coef(np.vstack(designs), y), len(y)
+
+
 def lag_means(y: np.ndarray) -> np.ndarray:
     return np.array([mean(y[pos - 4 : pos]) if pos >= 4 else np.nan for pos in range(len(y))])
 

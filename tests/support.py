@@ -30,6 +30,7 @@ def start_spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Halifax",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -106,7 +106,8 @@ def test_ridge_model_with_lags_on_scaled_series(spark, data_dir):
 
 def test_prediction_intervals_enclose_the_forecast_and_most_actuals(spark, data_dir):
     result = backtests.prediction_intervals(spark, data_dir).toArrow()
-    assert_same_rows(result.drop_columns(["forecast_lower", "forecast_upper"]), backtests.seasonal_backtest(spark, data_dir))
+    without_bounds = result.drop_columns(["forecast_lower", "forecast_upper"])
+    assert_same_rows(without_bounds, backtests.seasonal_backtest(spark, data_dir))
     rows = result.to_pandas()
     assert rows.forecast_lower.isna().equals(rows.forecast.isna())
     assert rows.forecast_upper.isna().equals(rows.forecast.isna())

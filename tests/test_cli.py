@@ -37,6 +37,14 @@ def test_a_query_stores_its_result(spark, awkward_dir, tmp_path, monkeypatch, ca
     assert dict(rows_of(stored, "site_num", "status"))["0005"] == "eligible"
 
 
+def test_mistakes_are_named(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        cli.main(["prediction_intervals", "--data-dir", awkward_dir, "--coverage", "95"])
+    with pytest.raises(FileNotFoundError, match="has no table sales_daily"):
+        cli.main(["market_weekly_sales", "--data-dir", str(tmp_path)])
+
+
 @pytest.mark.parametrize("name", FOLDER_COMMANDS)
 def test_empty_tables_give_empty_results(spark, empty_dir, name):
     always_listed = {"config_leaderboard": 3, "refresh_frequency_comparison": 12}

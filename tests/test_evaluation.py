@@ -78,7 +78,8 @@ def test_reports(spark, data_dir, query, n_buckets):
     expected = []
     for key, series, name, fold in winning_folds(data_dir):
         actual, forecast = (
-            np.array([slow.total(bucket) for bucket in np.split(values, n_buckets)]) for values in (fold.actual, fold.forecast)
+            np.array([slow.total(bucket) for bucket in np.split(values, n_buckets)])
+            for values in (fold.actual, fold.forecast)
         )
         sums = (len(slow.present(fold.actual)), *actual, *forecast) if n_buckets == 1 else ()
         errors = (*(actual - forecast), *slow.share(actual - forecast, actual))
@@ -150,7 +151,8 @@ def test_error_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir
     assert sorted(row[:2] for row in rows) == [(name, step) for name in NAMES for step in range(1, 13)]
     for name, step, n_values, *estimates in rows:
         folds = [fold for series in backtested(data_dir).values() for fold in slow.folds(series, name)]
-        values = np.sort(slow.present([slow.mape(fold.actual[[step - 1]], fold.forecast[[step - 1]]) for fold in folds]))
+        errors = [slow.mape(fold.actual[[step - 1]], fold.forecast[[step - 1]]) for fold in folds]
+        values = np.sort(slow.present(errors))
         assert n_values == len(values)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             low = max(math.floor((quantile - 0.005) * n_values), 1)

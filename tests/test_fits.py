@@ -50,19 +50,15 @@ def test_gamma_fit(spark, data_dir):
     for key, series in slow.reported_series(data_dir).items():
         if fit := slow.fit(series, "SK5"):
             scale, n_left_out = np.nanmax(series.y_adj), np.sum(series.y_adj <= 0)
-            expected += [(key, term, coef * scale, scale, len(fit.weeks), n_left_out) for term, coef in zip(slow.TERMS, fit.coef)]
+            profile = (scale, len(fit.weeks), n_left_out)
+            expected += [(key, term, coef * scale, *profile) for term, coef in zip(slow.TERMS, fit.coef)]
     assert_same_rows(gamma_fit(spark, data_dir), expected, atol=1e-9)
 
 
 def test_pooled_gamma_fit(spark, data_dir):
-    designs, responses = [], []
-    for series in slow.reported_series(data_dir).values():
-        weeks = np.flatnonzero(series.y_adj > 0)
-        designs.append(np.delete(series.design(36), 1, axis=1)[weeks])
-        responses.append(series.y_adj[weeks] / slow.mean(series.y_adj[weeks]))
-    y = np.concatenate(responses)
+    coefficients, n_weeks = slow.pooled_gamma_coef(slow.reported_series(data_dir).values())
     terms = [term for term in slow.TERMS if term != "growth"]
-    expected = [(term, coef, len(y)) for term, coef in zip(terms, slow.gamma_coef(np.vstack(designs), y))]
+    expected = [(term, coef, n_weeks) for term, coef in zip(terms, coefficients)]
     assert_same_rows(fits.pooled_gamma_fit(spark, data_dir), expected, atol=1e-9)
 
 
@@ -88,7 +84,8 @@ def test_changepoints_are_few_candidates_that_explain_much(spark, data_dir):
 
 def test_ridge_model_summary(spark, data_dir):
     forecasts = backtests.ridge_backtest(spark, data_dir).toPandas()
-    squares = ((forecasts.actual - forecasts.forecast) ** 2).groupby([forecasts.series_id, forecasts.config_name, forecasts.split_num])
+    fold = [forecasts.series_id, forecasts.config_name, forecasts.split_num]
+    squares = ((forecasts.actual - forecasts.forecast) ** 2).groupby(fold)
     mean_rmse = np.sqrt(squares.mean()).groupby(level=[0, 1]).mean()
     summary = fits.ridge_model_summary(spark, data_dir).toPandas()
     with_fit = forecasts.query("split_num == 12").dropna(subset="forecast").series_id
@@ -106,7 +103,8 @@ def test_ridge_model_summary(spark, data_dir):
         p_value = [math.erfc(abs(z) / math.sqrt(2)) for z in slow.share(fit.coef, std_err)]
 
         terms = terms.set_index("term").loc[slow.TERMS + hinges]
-        np.testing.assert_allclose(terms[["coef", "std_err", "p_value"]].T, [fit.coef, std_err, p_value], rtol=1e-5, atol=1e-6)
+        figures = terms[["coef", "std_err", "p_value"]].T
+        np.testing.assert_allclose(figures, [fit.coef, std_err, p_value], rtol=1e-5, atol=1e-6)
         assert terms.is_significant.equals(terms.coef_lower * terms.coef_upper > 0)
 
 

@@ -59,7 +59,8 @@ def test_annual_model_selection(spark, data_dir):
             n_scored = len(slow.present([fold.mape for fold in slow.folds(series, name)]))
             expected.append((key, name, n_scored, slow.mean_error(series, name), slow.mean_error(series, name, "rmse")))
     assert result.num_rows == 7 * len(all_series)
-    assert_same_rows(result.filter(pc.field("config_name").isin(FIXED_MODELS)).drop_columns("is_best"), expected, rtol=1e-8)
+    fixed = result.filter(pc.field("config_name").isin(FIXED_MODELS))
+    assert_same_rows(fixed.drop_columns("is_best"), expected, rtol=1e-8)
     rows = result.to_pandas()
     winners = rows.dropna(subset="mean_mape").sort_values(["mean_mape", "config_name"]).groupby("series_id").head(1)
     assert sorted(rows.index[rows.is_best]) == sorted(winners.index)
@@ -101,7 +102,8 @@ def test_reselection(spark, data_dir, tmp_path):
         old, new = key in earlier and slow.best(earlier[key]), slow.best(series)
         if old:
             old_mape, latest = slow.mean_error(earlier[key], old), slow.folds(series, old)[-1].mape
-            outcome = ("reselected", new, slow.mean_error(series, new)) if latest > 1.5 * old_mape else ("kept", old, old_mape)
+            has_worsened = latest > 1.5 * old_mape
+            outcome = ("reselected", new, slow.mean_error(series, new)) if has_worsened else ("kept", old, old_mape)
             expected.append((key, *outcome, old, old_mape, latest))
         elif new:
             expected.append((key, "added", new, slow.mean_error(series, new), None, None, None))

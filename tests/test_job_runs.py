@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, write_table, write_tables
 from tillcast.jobs import benchmarks, cycle, sales_tables, selection, series_tables, tables_sql, training
 from tillcast.models import solvers
 from tillcast.models.configs import ModelConfig
@@ -62,6 +62,7 @@ def test_a_schema_mismatch_stops_a_job_before_it_writes(spark, tmp_path, damage,
         (selection.annual_model_selection_job, {"configs": ["SK1", "SK1"]}),
         (selection.annual_model_selection_job, {"metric": "luck"}),
         (cycle.forecast_cycle_job, {"phases": ["guess"]}),
+        (cycle.forecast_cycle_job, {"keys": ["store"]}),
     ],
 )
 def test_bad_settings_are_refused_before_anything_is_read(spark, job, settings):
@@ -90,6 +91,7 @@ def test_annual_selection_resumes_after_a_stop(spark, awkward_dir, out, stop_bef
     assert set(finished) < set(out.table("split_metrics").read().inputFiles())
     winners = result.where("is_best").select("series_id", "config_name", "mean_mape", "mean_rmse")
     assert_same_rows(selection.registry_table(out).read(), winners)
+    assert rows_of(out.table("configs").read(), "config_name") == [("SK0",), ("SK2",)]
     assert rows_of(out.table("too_short_series").read()) == [(9, 139), (15, 1)]
 
 
@@ -108,7 +110,8 @@ def test_a_stopped_publishing_run_leaves_the_table_whole(spark, awkward_dir, out
     with stop_before_writing("published_forecasts", nth=2):
         training.forecast_publish_job(spark, awkward_dir, out.path)
     assert set(rows_of(training.published_table(out).read(), "run_num")) == {(1,)}
-    assert_same_rows(training.forecast_publish_job(spark, awkward_dir, out.path), training.forecast_publish_job(spark, awkward_dir))
+    resumed = training.forecast_publish_job(spark, awkward_dir, out.path)
+    assert_same_rows(resumed, training.forecast_publish_job(spark, awkward_dir))
 
 
 def test_a_stopped_reselection_leaves_the_registry_whole(spark, awkward_dir, out, stop_before_writing):
@@ -129,6 +132,29 @@ def test_a_replayed_batch_of_postings_counts_once(spark, awkward_dir, out, stop_
     assert sales_tables.weekly_table(out).version == 4
 
 
+def test_a_later_run_merges_only_the_new_postings_until_the_scope_changes(spark, tmp_path, out):
+    tables, table = awkward_tables.all_tables(), sales_tables.weekly_table(out)
+    early = [sale for sale in tables["sales_daily"] if sale[-1].year < 2022]
+    data_dir = write_tables(tmp_path / "in", tables | {"sales_daily": early})
+    sales_tables.weekly_sales_late_merge(spark, data_dir, out.path, cutoffs=[None])
+    [first_write] = table.labels
+
+    write_table(tmp_path / "in" / "sales_daily.parquet", "sales_daily", tables["sales_daily"])
+    result = sales_tables.weekly_sales_late_merge(spark, data_dir, out.path, cutoffs=[None])
+    assert_same_rows(result, run_sql(data_dir, tables_sql.WEEKLY_SALES_AFTER_MERGES))
+    assert table.labels[:-1] == [first_write]
+
+    rebuilt = sales_tables.weekly_sales_late_merge(spark, data_dir, out.path, date(2022, 3, 9), [None])
+    assert set(rows_of(rebuilt, "status")) == {("unchanged",)}
+
+
+def test_a_new_registry_is_published_even_if_the_reports_are_the_same(spark, awkward_dir, out):
+    for name in ("SK0", "SK1"):
+        selection.registry_table(out).replace(spark.sql(f"SELECT 1L AS series_id, '{name}' AS config_name"), name)
+        published = training.forecast_publish_job(spark, awkward_dir, out.path, cutoffs=[None])
+    assert rows_of(published, "run_num", "config_name") == [(2, "SK1")] * 12
+
+
 def test_the_cycle_resumes_at_the_first_unfinished_phase(spark, awkward_dir, out, stop_before_writing):
     def versions():
         return [out.table(name).version for name in ("series", "registry", "models", "forecasts")]
@@ -139,7 +165,8 @@ def test_the_cycle_resumes_at_the_first_unfinished_phase(spark, awkward_dir, out
     assert versions() == [1, 1, 0, 0]
     forecasts = cycle.forecast_cycle_job(spark, awkward_dir, out.path, **settings)
     assert versions() == [1, 1, 2, 1]
-    assert rows_of(forecasts.where("site_num = '0001' AND forecast > 0"), "forecast_step") == [(n,) for n in range(1, 13)]
+    steady_store = forecasts.where("site_num = '0001' AND forecast > 0")
+    assert rows_of(steady_store, "forecast_step") == [(n,) for n in range(1, 13)]
 
     weekly_run = {"as_of": date(2022, 3, 9), "phases": ["prepare", "train", "forecast"]}
     cycle.forecast_cycle_job(spark, awkward_dir, out.path, **settings, **weekly_run)

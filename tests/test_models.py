@@ -149,7 +149,8 @@ def test_the_lasso_meets_its_optimality_conditions(seed, strength):
         active = chosen[split][sizes[split] != 0]
         remaining = pulls[split] - gram[split][:, chosen[split]] @ sizes[split]
         assert np.abs(remaining).max() <= penalty[split] * (1 + 1e-5)
-        np.testing.assert_allclose(remaining[active], penalty[split] * np.sign(sizes[split][sizes[split] != 0]), rtol=1e-6)
+        signs = np.sign(sizes[split][sizes[split] != 0])
+        np.testing.assert_allclose(remaining[active], penalty[split] * signs, rtol=1e-6)
 
 
 @pytest.mark.parametrize(

@@ -5,15 +5,21 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql
+from tests import brute_force as slow
+from tests.support import assert_same_rows, reports_of, rows_of, run_sql, write_tables
 from tests.test_queries_against_sql import STATEMENTS
-from tillcast import cli
+from tillcast import cli, session
+from tillcast.models.configs import MARKET_CONFIGS
+from tillcast.operators.fitting import backtest
 from tillcast.operators.products import Products
+from tillcast.operators.sizing import estimate_series_counts
 from tillcast.plans import backtests, evaluation, sales, series
 from tillcast.plans.inputs import Inputs
+from tillcast.settings import TWELVE_WEEKS, SalesScope
 
 QUERIES = {name: function for name, function in cli.commands().items() if ".plans." in function.__module__}
 
@@ -23,6 +29,7 @@ def nothing_is_small(spark, monkeypatch):
     """Plan as for tables far too large to broadcast, and keep small partitions apart."""
     products = Inputs.products
     monkeypatch.setattr(Inputs, "products", lambda inputs: replace(products(inputs), max_broadcast_rows=0))
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -70,6 +77,31 @@ def test_copies_of_one_sale_are_spread_over_all_tasks(spark, nothing_is_small, h
     assert max(sizes) < 90_000 / 4
 
 
+def test_a_code_of_very_many_articles_is_counted_without_pairing_them_with_its_sales(spark, awkward_dir):
+    n = 200_000
+    dims = Inputs(spark, awkward_dir).dimensions()
+    articles = spark.range(n).selectExpr("id AS article_num", "7L AS scan_cd", "'dry' AS mch_0_cd")
+    sold = spark.range(n).selectExpr(
+        "'7' AS scan_cd", "'0001' AS site_num", "DATE '2021-05-05' + 7 * int(id % 3) AS trans_dt", "1 AS amt"
+    )
+    dims = replace(dims, products=replace(dims.products, articles=articles))
+    counts = estimate_series_counts(sold, dims, SalesScope(), {"article": ["article_num"], "site": ["site_num"]})
+    assert rows_of(counts) == [("article", 2021, n * n, n, 3 * n), ("site", 2021, n * n, 1, 3)]
+
+
+def test_a_series_of_centuries_or_with_a_stray_date_is_fitted_whole(spark, tmp_path):
+    random = np.random.default_rng(5)
+    long = 500 + 80 * np.sin(2 * np.pi * np.arange(20_000) * 7 / 365.25) + random.normal(0, 9, 20_000)
+    stray = np.concatenate([long[:200], np.full(30_000, np.nan), [1.0]])
+    data_dir = write_tables(tmp_path, {"weekly_series": reports_of({1: long, 2: stray})})
+    folds = backtest(Inputs(spark, data_dir).histories(), list(MARKET_CONFIGS.values()), TWELVE_WEEKS).collect()
+    assert [fold.status for fold in folds] == ["fitted"] * (2 * 7 * 18)
+    latest = {(fold.series_id, fold.config_name): fold.forecast for fold in folds if fold.is_latest}
+    for key, series in slow.reported_series(data_dir).items():
+        for name in ("SK0", "SK1", "SK5"):
+            np.testing.assert_allclose(latest[key, name], slow.fold(series, name, 17).forecast, rtol=1e-8)
+
+
 def test_the_star_query_scans_the_sales_once_and_only_what_it_needs(spark, awkward_dir, plan_of):
     for query in (sales.market_weekly_sales, sales.approx_series_counts):
         plan = plan_of(query(spark, awkward_dir))

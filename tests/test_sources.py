@@ -88,7 +88,8 @@ def test_an_extract_lands_typed_tables_that_serve_as_input(spark, database, tmp_
     tables = ["sales_daily", "article"]
     for _ in range(2):
         account = extract_warehouse(Warehouse(spark, **database), tmp_path, tables)
-    assert rows_of(account, "table_name", "n_landed_rows", "is_complete") == [("article", 25, True), ("sales_daily", 60, True)]
+    landed = rows_of(account, "table_name", "n_landed_rows", "is_complete")
+    assert landed == [("article", 25, True), ("sales_daily", 60, True)]
     sales = Inputs(spark, tmp_path).checked(*tables).sales().where("site_num IS NULL AND year(trans_dt) = 2000")
     assert rows_of(sales.drop("posted_ts")) == [(" 01", None, date(2000, 1, 1), Decimal("1.25"))]
 
@@ -106,7 +107,8 @@ def test_credentials_stay_out_of_messages(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

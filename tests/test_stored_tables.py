@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,20 @@ def test_merges_add_up_across_a_rewrite_and_count_once(open_table, rows, monkeyp
     assert {Path(file).parent.name.split("-")[1] for file in table.inputFiles()} == {"rewrite", "upsert"}
 
 
+def test_a_look_up_reads_only_the_wanted_days(spark, tmp_path, capsys):
+    def dated(*pairs):
+        return spark.createDataFrame([(n and date(2022, 1, n), value) for n, value in pairs], "day date, value int")
+
+    table = StoredTable(spark, str(tmp_path), ["day"], dated_by="day")
+    table.upsert(dated((1, 10), (2, 20), (3, 30), (None, 40)), "one")
+    table.upsert(dated((2, 21), (3, 31)), "two")
+    found = table.look_up(dated((1, 0), (2, 0), (9, 0), (None, 0)).select("day"))
+    assert rows_of(found, "value") == [(10,), (21,), (40,)]
+    assert table.look_up(dated().select("day")).count() == 0
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("PushedFilters: [Or(IsNull(day),In(day") == 2
+
+
 def test_a_write_that_died_does_not_count_and_can_be_repeated(open_table, rows, stop_before_writing):
     open_table().upsert(rows(("a", 1)), "one")
     with stop_before_writing("counts"):

@@ -46,7 +46,8 @@ def test_weekly_sales(run_with_a_stop, awkward_dir):
 
 def test_csv_ingest(run_with_a_stop, awkward_dir):
     accounts, out = run_with_a_stop(watch.watch_csv_lines, "csv_lines", "rejected_lines")
-    lines = run_sql(awkward_dir, f"WITH {PARSED_LINES} SELECT * REPLACE (if(kind = 'good', ts, NULL) AS ts) FROM parsed").to_pylist()
+    parsed = f"WITH {PARSED_LINES} SELECT * REPLACE (if(kind = 'good', ts, NULL) AS ts) FROM parsed"
+    lines = run_sql(awkward_dir, parsed).to_pylist()
     expected = []
     for file_id in awkward_tables.CSV_FILES:
         kinds = [line["kind"] for line in lines if line["file_id"] == file_id]

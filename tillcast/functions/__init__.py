@@ -1 +1 @@
-"""Column expressions: weeks, numbers, regression terms and error metrics."""
+"""Column expressions: weeks, numbers, splits and regression terms."""

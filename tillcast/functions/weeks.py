@@ -29,6 +29,11 @@ def add_weeks(day: Column | str, weeks: Column | int) -> Column:
     return F.date_add(day, weeks * 7)
 
 
+def saturdays(first: Column | str, last: Column | str) -> Column:
+    """The array of the Saturdays from one through another."""
+    return F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
+
+
 def weeks_between(start: Column | str, end: Column | str) -> Column:
     """The whole weeks from one date to another."""
     return (F.datediff(end, start) / 7).cast("int")

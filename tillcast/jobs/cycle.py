@@ -12,7 +12,9 @@ from tillcast.jobs.selection import known_configs, registry_table, select_models
 from tillcast.jobs.training import series_left_out
 from tillcast.models.configs import MARKET_CONFIGS, ModelConfig, enabled_configs
 from tillcast.operators.fitting import collect_histories, history_extras, train_chosen
+from tillcast.operators.products import PRODUCT_ATTRIBUTES
 from tillcast.operators.sales import weekly_totals
+from tillcast.operators.scope import SITE_ATTRIBUTES
 from tillcast.operators.scoring import forecast_ahead
 from tillcast.operators.series import mask_period, regular_grid, sales_values
 from tillcast.plans.inputs import Inputs
@@ -22,6 +24,7 @@ from tillcast.sources.schemas import SALES_TABLES
 
 PHASES = ("prepare", "select", "train", "forecast")
 TABLES = (*SALES_TABLES, "holiday_events")
+SERIES_COLUMNS = ("site_num", *SITE_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 
 
 def forecast_cycle_job(
@@ -41,6 +44,8 @@ def forecast_cycle_job(
     """
     if not phases or not set(phases) <= set(PHASES):
         raise ValueError(f"Phases must be among {PHASES}: {list(phases)}")
+    if not keys or not set(keys) <= set(SERIES_COLUMNS):
+        raise ValueError(f"Keys must be among {SERIES_COLUMNS}: {list(keys)}")
     configs = enabled_configs(configs)
     inputs, out = Inputs(spark, data_dir).checked(*TABLES), OutputFolder(spark, output_dir)
     cycle = _Cycle(inputs, out, SalesScope(as_of), list(keys), configs)
@@ -81,7 +86,8 @@ class _Cycle:
         def models() -> DataFrame:
             return train_chosen(self.histories.read(), self.registry.read(), known_configs(self.configs), self.keys)
 
-        return self.models.replace_once(fingerprint(self.histories.version, self.registry.version, self.configs), models)
+        run = fingerprint(self.histories.version, self.registry.version, self.configs)
+        return self.models.replace_once(run, models)
 
     def forecast(self) -> DataFrame:
         def forecasts() -> DataFrame:

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.sales import as_reported, enrich_sales, weekly_totals
+from tillcast.operators.sales import SalesLookups, as_reported, enrich_sales, weekly_totals
 from tillcast.operators.scope import Dimensions
 from tillcast.plans.inputs import Inputs
 from tillcast.settings import AS_OF, DEPARTMENT_KEY, SalesScope
 from tillcast.sources.folders import OutputFolder, fingerprint
-from tillcast.sources.schemas import SALES_TABLES, WAREHOUSE_TABLES
+from tillcast.sources.schemas import DIMENSION_TABLES, SALES_TABLES, WAREHOUSE_TABLES
 from tillcast.sources.stored import StoredTable
 
-# Where one batch of postings ends and the next begins.
-POSTING_CUTOFFS = (datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 2, 1, tzinfo=UTC))
+WEEKLY_KEY = (*DEPARTMENT_KEY, "week_end_dt")
+
+# Where the batches of postings end; the last one takes all that is left.
+POSTING_CUTOFFS = (datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 2, 1, tzinfo=UTC), None)
 
 
 def sales_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,43 +44,68 @@ def weekly_sales_late_merge(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = AS_OF,
-    cutoffs: Sequence[datetime] = POSTING_CUTOFFS,
+    cutoffs: Sequence[datetime | None] = POSTING_CUTOFFS,
 ) -> DataFrame:
-    """Build `weekly_totals` from the postings before the first cut-off, then merge in each later batch.
+    """Bring `weekly_totals` up to each cut-off in turn, by merging in the postings that it does not yet hold.
 
-    Returns the table with every row's first stored value and whether it was since 'inserted', 'updated' or
-    left 'unchanged'. A run that is repeated on the same input merges only the batches it had not finished.
+    A cut-off of None stands for all postings so far. Each write is labelled with the posting time that it
+    reaches, so a later or repeated run reads only what was posted since. The table is built anew if the as-of
+    date or a dimension has changed, as those decide which sales count. Returns the table with every row's first
+    stored value and whether it was since 'inserted', 'updated' or left 'unchanged'.
     """
     inputs, scope = Inputs(spark, data_dir).checked(*SALES_TABLES), SalesScope(as_of)
     table = weekly_table(OutputFolder(spark, output_dir))
-    sales, dims, posted, cutoffs = inputs.sales(), inputs.dimensions(), F.col("posted_ts"), sorted(cutoffs)
-    run = fingerprint(inputs.stamp(*SALES_TABLES), scope, cutoffs)
-
-    table.replace_once(run, lambda: weekly_totals(sales.where(posted < cutoffs[0]), dims, scope))
-    batches = [(posted >= start) & (posted < end) for start, end in pairwise(cutoffs)] + [posted >= cutoffs[-1]]
-    for number, in_batch in enumerate(batches, start=1):
-        merge_postings(table, sales.where(in_batch), dims, scope, f"{run}-{number}")
-
-    first = table.read(through=run).withColumnsRenamed({"sales": "sales_before", "n_rows": "n_rows_before"})
-    status = (
-        F.when(F.col("n_rows_before").isNull(), "inserted")
-        .when(F.col("n_rows") > F.col("n_rows_before"), "updated")
-        .otherwise("unchanged")
-    )
-    return (
-        as_reported(table.read())
-        .join(first, table.key, "left")
-        .withColumns({"sales_before": F.col("sales_before").cast("double"), "status": status})
-        .drop("n_rows_before")
-    )
+    sales, lookups = inputs.sales(), posting_lookups(inputs.dimensions(), scope)
+    basis = fingerprint(inputs.stamp(*DIMENSION_TABLES), scope) + "-before-"
+    reached = max((int(label.removeprefix(basis)) for label in table.labels if label.startswith(basis)), default=None)
+    for cutoff in cutoffs:
+        pending = sales if reached is None else sales.where(~_is_posted_before(reached))
+        end = _just_after_last(pending) if cutoff is None else round(cutoff.timestamp() * 1_000_000)
+        batch = pending.where(_is_posted_before(end))
+        if reached is None:
+            table.replace(_named_totals(batch, lookups), f"{basis}{end}")
+            reached = end
+        elif end > reached:
+            merge_postings(table, batch, lookups, f"{basis}{end}")
+            reached = end
+    return _changes_since_first_write(table)
 
 
 def weekly_table(out: OutputFolder) -> StoredTable:
     """The stored weekly totals. They stay decimal, so that merging batches in any order gives the same cents."""
-    return out.table("weekly_totals", [*DEPARTMENT_KEY, "week_end_dt"])
+    return out.table("weekly_totals", WEEKLY_KEY, dated_by="week_end_dt")
+
 
+def posting_lookups(dims: Dimensions, scope: SalesScope) -> SalesLookups:
+    """What batches of postings are matched to. It is computed once, so a batch costs only its own joins."""
+    return SalesLookups.of(dims, scope, WEEKLY_KEY).computed_once()
 
-def merge_postings(table: StoredTable, postings: DataFrame, dims: Dimensions, scope: SalesScope, label: str) -> None:
+
+def merge_postings(table: StoredTable, postings: DataFrame, lookups: SalesLookups, label: str) -> None:
     """Add a batch of postings to the weeks they belong to. A batch counts once per label."""
     sums = [F.sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows")]
-    table.merge(weekly_totals(postings, dims, scope), sums, label)
+    table.merge(_named_totals(postings, lookups), sums, label)
+
+
+def _named_totals(postings: DataFrame, lookups: SalesLookups) -> DataFrame:
+    return lookups.totals(postings).dropna(subset=list(DEPARTMENT_KEY))
+
+
+def _is_posted_before(microsecond: int) -> Column:
+    return F.col("posted_ts") < F.timestamp_micros(F.lit(microsecond))
+
+
+def _just_after_last(postings: DataFrame) -> int:
+    return postings.agg(F.zeroifnull(F.unix_micros(F.max("posted_ts")) + 1)).first()[0]
+
+
+def _changes_since_first_write(table: StoredTable) -> DataFrame:
+    first = table.read(through=table.labels[0]).selectExpr(
+        *table.key, "double(sales) AS sales_before", "n_rows AS n_rows_before"
+    )
+    status = (
+        F.when(F.isnull("n_rows_before"), "inserted")
+        .when(F.col("n_rows") > F.col("n_rows_before"), "updated")
+        .otherwise("unchanged")
+    )
+    return as_reported(table.read()).join(first, table.key, "left").withColumn("status", status).drop("n_rows_before")

@@ -12,10 +12,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.configs import LEAST_SQUARES_MODELS, MARKET_CONFIGS, ModelConfig, enabled_configs
+from tillcast.models.configs import LEAST_SQUARES_MODELS, MARKET_CONFIGS, Changepoints, ModelConfig, enabled_configs
 from tillcast.operators.fitting import backtest, history_extras
 from tillcast.operators.metrics import WORSENING_RATIO, mean_errors, split_metrics, with_test_metrics
-from tillcast.operators.selection import NEAR_TIE, mark_best, registry_rows, selection_metric
+from tillcast.operators.selection import choose_configs, config_table, mark_best, registry_rows, selection_metric
 from tillcast.plans.inputs import Inputs
 from tillcast.session import checkpointed
 from tillcast.settings import SERIES_KEY, TWELVE_WEEKS
@@ -26,6 +26,9 @@ from tillcast.sources.stored import StoredTable
 # Where there is no registry yet, reselection starts from one as it would have been chosen at this time.
 FIRST_SELECTION = datetime(2021, 9, 15, tzinfo=UTC)
 
+# The label of a registry that a job had to choose because it found none.
+FIRST_REGISTRY = "first"
+
 
 def annual_model_selection_job(
     spark: SparkSession,
@@ -59,27 +62,30 @@ def select_models(
     metric: str,
     keys: Sequence[str] = SERIES_KEY,
 ) -> DataFrame:
-    """Write `split_metrics`, `too_short_series`, `troubled_fits` and last `registry`; return the mean errors.
+    """Write `split_metrics`, `configs`, `too_short_series`, `troubled_fits` and last `registry`.
 
     Configs that share their changepoints are backtested and stored together. A run that is repeated after a
-    stop skips the groups that were stored.
+    stop skips the groups that were stored. Returns the mean errors of every series and config.
     """
-    groups: dict[object, list[ModelConfig]] = {}
+    groups: dict[Changepoints | None, list[ModelConfig]] = {}
     for config in configs:
         groups.setdefault(config.changepoints, []).append(config)
     series, metrics = histories.read(), out.table("split_metrics")
     run = fingerprint(histories.labels, configs, TWELVE_WEEKS)
     for number, group in enumerate(groups.values()):
-        if not metrics.has(f"{run}-{number}"):
+        label = f"{run}-{number}"
+        if not metrics.has(label):
             store = metrics.append if number else metrics.replace
-            store(split_metrics(with_test_metrics(backtest(series, group, TWELVE_WEEKS, keys)), keys), f"{run}-{number}")
+            store(split_metrics(with_test_metrics(backtest(series, group, TWELVE_WEEKS, keys)), keys), label)
 
     folds, registry, choice = metrics.read(), registry_table(out, keys), fingerprint(run, metric)
     errors = mean_errors(folds, keys)
     if not registry.has(choice):
+        troubled = folds.where("status != 'fitted'")
         out.write_all(
+            configs=config_table(out.spark, configs),
             too_short_series=series.select(*keys, "n_weeks").where(F.col("n_weeks") < TWELVE_WEEKS.shortest_series),
-            troubled_fits=folds.where("status != 'fitted'").select(*keys, "config_name", "split_num", "n_train", "status"),
+            troubled_fits=troubled.select(*keys, "config_name", "split_num", "n_train", "status"),
         )
         registry.replace(registry_rows(errors, keys, metric), choice)
     return errors
@@ -102,7 +108,7 @@ def reselection_job(
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
     registry, review, extras = registry_table(out), out.table("registry_review"), history_extras(configs)
     if not registry.version:
-        registry.replace(choose_configs(inputs.histories(first_selection, extras), configs))
+        registry.replace(choose_configs(inputs.histories(first_selection, extras), configs), FIRST_REGISTRY)
 
     run = fingerprint(inputs.stamp(*SERIES_TABLES), configs)
     if not registry.has(run):
@@ -124,11 +130,6 @@ def registry_table(out: OutputFolder, keys: Sequence[str] = SERIES_KEY) -> Store
     return out.table("registry", keys)
 
 
-def choose_configs(histories: DataFrame, configs: Sequence[ModelConfig] = LEAST_SQUARES_MODELS) -> DataFrame:
-    """Registry rows by least mean MAPE, without storing the backtest behind them."""
-    return registry_rows(mean_errors(with_test_metrics(backtest(histories, configs, TWELVE_WEEKS))), tie=NEAR_TIE)
-
-
 def known_configs(configs: Sequence[ModelConfig]) -> list[ModelConfig]:
     """All that a registry may name: the standard candidates, and the given configs where they are others."""
     return list((MARKET_CONFIGS | {config.name: config for config in configs}).values())

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.weeks import add_weeks
-from tillcast.jobs.selection import choose_configs, known_configs, registry_table
+from tillcast.jobs.selection import FIRST_REGISTRY, known_configs, registry_table
 from tillcast.models.configs import LEAST_SQUARES_MODELS, ModelConfig, enabled_configs
 from tillcast.operators.fitting import coefficient_rows, history_extras, train_chosen
 from tillcast.operators.scoring import every_week, forecast_ahead, score_weeks
+from tillcast.operators.selection import choose_configs
 from tillcast.plans.inputs import Inputs
 from tillcast.session import checkpointed
 from tillcast.settings import TWELVE_WEEKS
@@ -64,13 +65,13 @@ def forecast_publish_job(
     """For each cut-off in turn: retrain on the reports loaded before it, and publish twelve weeks of forecasts.
 
     A cut-off of None sees all reports. Each run upserts into `published_forecasts` by series and week, in one
-    write, and a run that is already in the table is skipped. Returns that table.
+    write, and is skipped if it was already made with the same registry. Returns that table.
     """
     configs = enabled_configs(configs)
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
     published, stamp = published_table(out), inputs.stamp(*SERIES_TABLES)
     for cutoff in cutoffs:
-        run = fingerprint(cutoff or stamp)
+        run = fingerprint(cutoff or stamp, registry_table(out).labels or [FIRST_REGISTRY])
         if not published.has(run):
             models = train_models(inputs, out, configs, cutoff)
             forecasts = forecast_ahead(models, inputs.events(), TWELVE_WEEKS.horizon).select(
@@ -93,7 +94,9 @@ def train_models(
     """Train the registry's choices on the reports loaded before a time, and return the models as stored."""
     histories = checkpointed(inputs.histories(loaded_before, history_extras(configs)))
     registry = registry_table(out)
-    choices = registry.read() if registry.version else registry.replace(choose_configs(histories, configs))
+    if not registry.version:
+        registry.replace(choose_configs(histories, configs), FIRST_REGISTRY)
+    choices = registry.read()
     models = out.write("models", train_chosen(histories, choices, known_configs(configs)))
     out.write("series_without_model", series_left_out(histories, choices, models, registry.key))
     return models

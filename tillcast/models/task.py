@@ -74,6 +74,10 @@ class FitTask:
     coverage: float = DEFAULT_COVERAGE
     summarised_split: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.coverage < 1:
+            raise ValueError(f"The coverage is a share between 0 and 1, not {self.coverage}")
+
     @property
     def columns(self) -> dict[str, pa.DataType]:
         """The columns of the result that follow `series`."""

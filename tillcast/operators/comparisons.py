@@ -1,23 +1,18 @@
-"""Comparisons that help to set up forecasting: which model, which granularity, how often, on what history."""
+"""Comparisons that help to set up forecasting: which model, how often, and on what history."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import array_sum
-from tillcast.functions.weeks import weeks_between
 from tillcast.models.configs import ModelConfig
 from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import with_test_metrics
 from tillcast.operators.selection import NEAR_TIE, mark_best
-from tillcast.operators.series import mask_period, regular_grid
-from tillcast.operators.trend import trend_folds
-from tillcast.session import checkpointed
+from tillcast.session import broadcast_if_few, checkpointed
 from tillcast.settings import SERIES_KEY, SplitPlan
 
 # An approximate quantile is off by at most the number of values divided by this.
@@ -64,7 +59,7 @@ def exact_medians(rows: DataFrame, group: str, value: str, accuracy: int = QUANT
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"),
     )
     ranked = (
-        present.join(brackets, group)
+        present.join(broadcast_if_few(checkpointed(brackets)), group)
         .where(F.col(value) <= F.col("bracket")[1])
         .groupBy(group, "n_values", F.greatest(value, F.col("bracket")[0]).alias(value))
         .count()
@@ -150,53 +145,3 @@ def compare_variants(
         F.count_if("is_shared").cast("int").alias("n_splits"),
         *(F.avg(F.when(F.col("is_shared"), F.col(name))).alias(f"{name}_mape") for name in variants),
     )
-
-
-def direct_against_bottom_up(
-    totals: DataFrame, keys: Sequence[str], part: str, plan: SplitPlan, masked: tuple[date, date]
-) -> DataFrame:
-    """Per series and split, test sales beside its own trend forecast and the sum of its parts' forecasts.
-
-    `totals` holds weekly `sales` by `keys` and `part`. Weeks without sales count as 0 from a part's first
-    week on. Every part is regressed as a series of its own; the whole is one more, with a null `part`.
-    """
-    weekly = checkpointed(
-        totals.withColumnRenamed("week_end_dt", "ts")
-        .groupingSets([[*keys, part, "ts"], [*keys, "ts"]], *keys, part, "ts")
-        .agg(F.sum("amt").cast("double").alias("y"))
-    )
-    spans = (
-        weekly.where(F.col(part).isNull())
-        .groupBy(*keys)
-        .agg(F.min("ts").alias("series_start"), F.max("ts").alias("series_end"))
-    )
-    closing_weeks = (
-        weekly.groupBy(*keys, part)
-        .agg(F.max("ts").alias("part_end"))
-        .join(spans, list(keys))
-        .where("part_end < series_end")
-        .select(*keys, part, F.col("series_end").alias("ts"), F.lit(0.0).alias("y"))
-    )
-    # Positions are those of the whole series, so that all its parts are split on the same dates.
-    weeks = (
-        regular_grid(weekly.unionByName(closing_weeks), [*keys, part])
-        .join(spans, list(keys))
-        .withColumns(
-            {
-                "y": F.zeroifnull("y"),
-                "pos": weeks_between("series_start", "ts"),
-                "n_weeks": weeks_between("series_start", "series_end") + 1,
-            }
-        )
-    )
-    folds = trend_folds(mask_period(weeks, masked), plan, [*keys, part], actual="y")
-    is_whole, forecast = F.col(part).isNull(), F.zeroifnull(array_sum("forecast"))
-
-    def total(value: Column, counts: Column) -> Column:
-        return F.sum(F.when(counts, value).otherwise(0.0))
-
-    return folds.groupBy(*keys, "split_num", "train_end_date").agg(
-        total(array_sum("actual"), is_whole).alias("actual"),
-        total(forecast, is_whole).alias("direct"),
-        total(forecast, ~is_whole).alias("bottom_up"),
-    )

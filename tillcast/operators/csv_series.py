@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.weeks import midnight_utc
+from tillcast.functions.numbers import finite
+from tillcast.functions.weeks import midnight_utc, saturday_on_or_after
 
 # What may surround a field, and the forms that the two fields may take.
 PADDING = ' "'
 DATE = r"(?!0000)\d{4}-\d\d-\d\d|\d\d?/\d\d?/(?!0000)\d{4}"
 NUMBER = r"-?\d++(?:\.\d++)?"
-WELL_FORMED_VALUE = rf",[{PADDING}]*+(?:{NUMBER})?[{PADDING}]*+\z"
-WELL_FORMED_LINE = rf"\A[{PADDING}]*+(?:{DATE})[{PADDING}]*+{WELL_FORMED_VALUE}"
+WELL_FORMED_DATE = rf"\A[{PADDING}]*+(?:{DATE})[{PADDING}]*+,"
+WELL_FORMED_LINE = rf"{WELL_FORMED_DATE}[{PADDING}]*+(?:{NUMBER})?[{PADDING}]*+\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -24,15 +25,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_skipped = F.expr("trim(line_text) = ''" + (" OR line_no = 1" if "line_no" in lines.columns else ""))
     date_text, value_text = (F.btrim(F.substring_index("line_text", ",", end), F.lit(PADDING)) for end in (1, -1))
     year_first = F.regexp_replace(date_text, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    day = F.when(~is_skipped & F.rlike("line_text", F.lit(WELL_FORMED_LINE)), year_first.try_cast("date"))
+
+    def day_if(pattern: str) -> Column:
+        return F.when(F.rlike("line_text", F.lit(pattern)), year_first.try_cast("date"))
+
     is_good = F.isnotnull("day")
     fault = (
         F.when(F.expr("regexp_count(line_text, ',') != 1"), "not_two_fields")
-        .when(F.rlike("line_text", F.lit(WELL_FORMED_VALUE)), "bad_date")
+        .when(F.isnull(day_if(WELL_FORMED_DATE)), "bad_date")
         .otherwise("bad_value")
     )
     # Filters are not pushed through a generator, so one on `kind` does not parse the line all over again.
-    dated = lines.withColumn("day", F.explode(F.array(day)))
+    dated = lines.withColumn("day", F.explode(F.array(F.when(~is_skipped, day_if(WELL_FORMED_LINE)))))
     return dated.withColumns(
         {
             "kind": F.when(is_good, "good").when(is_skipped, "skipped").otherwise("rejected"),
@@ -61,6 +65,12 @@ def first_points(points: DataFrame, n_rows: int) -> DataFrame:
     )
 
 
+def weekly_means(points: DataFrame) -> DataFrame:
+    """The mean `y` of every file in each week `ts` that it has points in, whatever its own frequency."""
+    weeks = points.groupBy("file_id", saturday_on_or_after("day").alias("ts"))
+    return weeks.agg(F.avg(finite("y")).alias("y"))
+
+
 def resample(points: DataFrame, bin_days: int) -> DataFrame:
     """Means over bins of `bin_days` that start at each file's earliest day.
 

@@ -1,4 +1,4 @@
-"""One gamma model of season and holidays for all series together."""
+"""One gamma model of season and holidays for all series together, and forecasts that borrow it."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import at_least_zero
 from tillcast.functions.terms import season_angle
+from tillcast.functions.weeks import add_weeks, saturdays, weeks_between
 from tillcast.models.configs import GAMMA
 from tillcast.models.design import Design, holiday_terms, season_terms
 from tillcast.models.solvers import gamma
 from tillcast.operators.features import with_holiday_bits
+from tillcast.operators.scoring import score_weeks
 from tillcast.settings import SERIES_KEY
 
 
@@ -27,22 +30,59 @@ def pooled_gamma_model(weeks: DataFrame, events: DataFrame, keys: Sequence[str]
     terms = [term for term in GAMMA.terms if term != "growth"]
 
     def solve(patterns: pa.Table) -> pa.Table:
-        days, bits, response, counts = (
-            patterns[name].to_numpy() for name in ("day", "holiday_bits", "response", "n_weeks")
-        )
+        days, bits, totals, counts = (patterns[name].to_numpy() for name in ("day", "holiday_bits", "total", "n_weeks"))
         matrix = np.column_stack([np.ones(len(days)), holiday_terms(bits), season_terms(days, GAMMA.yearly_order)])
         with np.errstate(all="ignore"):
-            coef, is_converged = gamma(Design(matrix, np.array([0]), np.array([len(days)])), response, counts)
+            coef, is_converged = gamma(Design(matrix, np.array([0]), np.array([len(days)])), totals / counts, counts)
         if not is_converged.all():
             raise ArithmeticError("The pooled gamma model did not converge")
         return pa.table({"term": terms, "coef": coef[0], "n_weeks": np.full(len(terms), counts.sum())})
 
-    positive = weeks.where("y_adj > 0").withColumn(
-        "response", F.col("y_adj") / F.avg("y_adj").over(Window.partitionBy(*keys))
+    per_week = (
+        weeks.where("y_adj > 0")
+        .withColumn("response", F.col("y_adj") / F.avg("y_adj").over(Window.partitionBy(*keys)))
+        .groupBy("ts")
+        .agg(F.expr("sum(response) AS total"), F.expr("count(*) AS n_weeks"))
     )
     patterns = (
-        with_holiday_bits(positive, events)
+        with_holiday_bits(per_week, events)
         .groupBy(season_angle("ts").alias("angle"), "holiday_bits")
-        .agg(F.min(F.unix_date("ts")).alias("day"), F.avg("response").alias("response"), F.count("*").alias("n_weeks"))
+        .agg(F.expr("min(unix_date(ts)) AS day"), F.expr("sum(total) AS total"), F.expr("sum(n_weeks) AS n_weeks"))
     )
     return patterns.groupBy().applyInArrow(solve, "term string, coef double, n_weeks bigint")
+
+
+def pooled_forecasts(
+    histories: DataFrame, model: DataFrame, events: DataFrame, horizon: int, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """Forecasts that take season and holidays from the pooled model, and only their `level` from the series.
+
+    The level is the series' sales over what the model expects of the same weeks, so one week is enough for it.
+    A series without any value gives no rows.
+    """
+    coef = dict(model.select("term", "coef").collect())
+    as_models = histories.drop("holiday_bits").withColumns(
+        {
+            "algorithm": F.lit(GAMMA.algorithm),
+            "terms": F.lit(GAMMA.terms),
+            "coef": F.lit([coef.get(term, 0.0) for term in GAMMA.terms]),
+            "knots": F.array().cast("array<date>"),
+            "last_ts": add_weeks("first_ts", F.col("n_weeks") - 1),
+        }
+    )
+    weeks = F.arrays_zip(saturdays("first_ts", add_weeks("last_ts", horizon)).alias("ts"), F.col("y_adj").alias("y"))
+    series, index = Window.partitionBy(*keys), F.col("forecast")
+    level = F.try_divide(F.sum("y").over(series), F.sum(F.when(F.isnotnull("y"), index)).over(series))
+    return (
+        score_weeks(as_models, weeks, events)
+        .withColumns({"level": level, "n_weeks": F.count("y").over(series).cast("int")})
+        .where("ts > last_ts AND level IS NOT NULL")
+        .select(
+            *keys,
+            weeks_between("last_ts", "ts").alias("forecast_step"),
+            "ts",
+            "n_weeks",
+            "level",
+            at_least_zero(F.col("level") * index).alias("forecast"),
+        )
+    )

@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import money_sum
-from tillcast.session import task_count
+from tillcast.session import MAX_BROADCAST_ROWS, task_count
 
 PRODUCT_ATTRIBUTES = ("article_num", "mch_0_cd", "mch_2_desc", "mch_3_desc")
 
-# At about 100 bytes for a code and its attributes, this many articles make a broadcast of 100 MB.
-MAX_BROADCAST_ARTICLES = 1_000_000
-
 # The most frequent codes are salted; any other holds under 1 / SALTED_CODES of the rows. They are told from
 # a sample, which decides only where rows are sent, never which rows come out.
 SALTED_CODES = 1_000
@@ -33,7 +30,7 @@ class Products:
 
     articles: DataFrame
     classes: DataFrame
-    max_broadcast_rows: int = MAX_BROADCAST_ARTICLES
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     @cached_property
     def can_broadcast(self) -> bool:

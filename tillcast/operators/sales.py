@@ -7,40 +7,70 @@ stays decimal until it is reported, so totals don't depend on the order of the r
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import money_sum, money_times, scan_number
 from tillcast.operators.products import PRODUCT_ATTRIBUTES, Products
 from tillcast.operators.scope import Dimensions, day_status, eligible_site_rows, selling_days, site_grain
+from tillcast.session import checkpointed, side_by_side
 from tillcast.settings import DEPARTMENT_KEY, SalesScope
 
 PERIODS_PER_YEAR = 13
 QUARTERS_PER_YEAR = 4
 
-# Sketches of 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
-SKETCH_BITS = 14
 
-
-def matched_sales(sales: DataFrame, dims: Dimensions, scope: SalesScope, columns: Sequence[str]) -> DataFrame:
-    """The sales in scope, as `amt` and `n_rows` to be summed, beside any sales or dimension `columns`."""
-    needed = list(dict.fromkeys([*columns, *scope.only]))
-    rows = _with_products(_in_scope(sales, dims, scope, needed), dims.products, needed)
-    for name, values in scope.only.items():
-        rows = rows.where(F.col(name).isin(*values))
-    return rows.select(*columns, "amt", "n_rows")
+@dataclass(frozen=True)
+class SalesLookups:
+    """The dimensions, reduced to the days, stores and listings that decide a scope's sales by some `columns`."""
+
+    scope: SalesScope
+    columns: Sequence[str]
+    products: Products
+    days: DataFrame
+    sites: DataFrame
+    listings: DataFrame
+
+    @classmethod
+    def of(cls, dims: Dimensions, scope: SalesScope, columns: Sequence[str]) -> SalesLookups:
+        """The lookups for any columns of the sales or their dimensions."""
+        needed = _needed_columns(scope, columns)
+        days = selling_days(dims.calendar).where(day_status(dims.calendar, scope) == "counted")
+        sites = eligible_site_rows(dims, scope).groupBy(site_grain(needed)).agg(F.expr("count(*) AS n_site_rows"))
+        return cls(scope, columns, dims.products, days, sites, _product_matches(dims.products, needed))
+
+    def computed_once(self) -> SalesLookups:
+        """The same lookups from the shared folder, for a job that matches many batches of sales to them."""
+        steps = [partial(checkpointed, lookup) for lookup in (self.days, self.sites, self.listings)]
+        days, sites, listings = side_by_side(self.days.sparkSession, *steps)
+        return replace(self, days=days, sites=sites, listings=listings)
+
+    def at_sites(self, sales: DataFrame) -> DataFrame:
+        """The sales of the scope's days and stores, with their `scan_num`, before they meet the articles."""
+        rows = sales.join(self.days, "trans_dt").join(self.sites, "site_num")
+        return _weighted_by_site(rows, _needed_columns(self.scope, self.columns))
+
+    def match(self, sales: DataFrame) -> DataFrame:
+        """The sales in scope with their listings, and `amt` and `n_rows` to be summed."""
+        rows = _with_products(self.at_sites(sales), self.products, self.listings)
+        for name, values in self.scope.only.items():
+            rows = rows.where(F.col(name).isin(*values))
+        return rows
+
+    def totals(self, sales: DataFrame) -> DataFrame:
+        """Exact decimal `sales`, and `n_rows`, of the sales in scope by the columns."""
+        sums = [money_sum("amt").alias("sales"), F.sum("n_rows").alias("n_rows")]
+        return self.match(sales).groupBy(*self.columns).agg(*sums)
 
 
 def sum_sales(sales: DataFrame, dims: Dimensions, scope: SalesScope, by: Sequence[str]) -> DataFrame:
     """Exact decimal `sales`, and `n_rows`, of the sales in scope by any sales or dimension columns."""
-    return (
-        matched_sales(sales, dims, scope, by)
-        .groupBy(*by)
-        .agg(money_sum("amt").alias("sales"), F.sum("n_rows").alias("n_rows"))
-    )
+    return SalesLookups.of(dims, scope, by).totals(sales)
 
 
 def weekly_sales(sales: DataFrame, dims: Dimensions, scope: SalesScope) -> DataFrame:
@@ -75,14 +105,15 @@ def article_weeks(sales: DataFrame, dims: Dimensions, scope: SalesScope) -> Data
     by grouping twice. An article has one code, so the master is joined last, to the weekly totals.
     """
     day_bit = F.expr("shiftleft(1L, pmod(unix_date(trans_dt), 64))")
+    lookups = SalesLookups.of(dims, scope, ["article_num", "week_end_dt", "site_num", "trans_dt"])
     per_code = (
-        _in_scope(sales, dims, scope, ["week_end_dt", "site_num", "trans_dt"])
+        lookups.at_sites(sales)
         .groupBy("scan_num", "week_end_dt", "site_num")
         .agg(F.sum("amt").alias("amt"), F.bit_or(day_bit).alias("days"))
         .groupBy("scan_num", "week_end_dt")
         .agg(F.sum("amt").alias("amt"), F.count("*").alias("n_sites"), F.bit_or("days").alias("days"))
     )
-    return dims.products.join_totals(per_code, _product_matches(dims.products, ["article_num"])).select(
+    return dims.products.join_totals(per_code, lookups.listings).select(
         "article_num",
         "week_end_dt",
         money_times("amt", "n_listings").cast("double").alias("sales"),
@@ -112,32 +143,6 @@ def period_shares(sales: DataFrame, dims: Dimensions, scope: SalesScope, keys: S
     )
 
 
-def estimate_series_counts(
-    sales: DataFrame, dims: Dimensions, scope: SalesScope, grains: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Per year and grain, about how many series and series weeks have sales in a named department.
-
-    One pass fills the sketches of all grains, and only sketches are shuffled.
-    """
-    columns = {"cal_yr_num", "week_end_dt", "mch_2_desc"}.union(*grains.values())
-    estimates = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            _estimate_distinct(*keys).alias("n_series"),
-            _estimate_distinct(*keys, "week_end_dt").alias("n_series_weeks"),
-        )
-        for grain, keys in grains.items()
-    ]
-    return (
-        matched_sales(sales, dims, scope, sorted(columns))
-        .dropna(subset="mch_2_desc")
-        .groupBy("cal_yr_num")
-        .agg(F.sum("n_rows").alias("n_rows"), F.array(*estimates).alias("estimates"))
-        .select("cal_yr_num", "n_rows", F.inline("estimates"))
-        .select("grain", "cal_yr_num", "n_rows", "n_series", "n_series_weeks")
-    )
-
-
 def compare_runs(
     sales: DataFrame,
     dims: Dimensions,
@@ -171,7 +176,7 @@ def compare_runs(
     )
     columns = [*keys, "week_end_dt", "in_old", "in_new"]
     totals = (
-        _with_products(_weighted_by_site(marked, columns), dims.products, columns)
+        _with_products(_weighted_by_site(marked, columns), dims.products, _product_matches(dims.products, columns))
         .dropna(subset=list(keys))
         .selectExpr("*", "if(in_old, amt, NULL) AS old_amt", "if(in_new, amt, NULL) AS new_amt")
         .groupBy(*keys, "week_end_dt")
@@ -213,10 +218,8 @@ def enrich_sales(sales: DataFrame, calendar: DataFrame, products: Products, site
     )
 
 
-def _in_scope(sales: DataFrame, dims: Dimensions, scope: SalesScope, columns: Sequence[str]) -> DataFrame:
-    days = selling_days(dims.calendar).where(day_status(dims.calendar, scope) == "counted")
-    sites = eligible_site_rows(dims, scope).groupBy(site_grain(columns)).agg(F.expr("count(*) AS n_site_rows"))
-    return _weighted_by_site(sales.join(days, "trans_dt").join(sites, "site_num"), columns)
+def _needed_columns(scope: SalesScope, columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*columns, *scope.only]))
 
 
 def _weighted_by_site(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -233,12 +236,6 @@ def _product_matches(products: Products, columns: Sequence[str]) -> DataFrame:
     return products.listings().groupBy("scan_num", *attributes).agg(F.count("*").alias("n_listings"))
 
 
-def _with_products(amounts: DataFrame, products: Products, columns: Sequence[str]) -> DataFrame:
-    weighted = [money_times("amt", "n_listings").alias("amt"), F.expr("n_rows * n_listings AS n_rows")]
-    return products.join_amounts(amounts, _product_matches(products, columns)).select(*columns, *weighted)
-
-
-def _estimate_distinct(*columns: str) -> Column:
-    sketch = F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
-    # A sketch that was never merged estimates from the order of its input; a merged one from its registers.
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+def _with_products(amounts: DataFrame, products: Products, listings: DataFrame) -> DataFrame:
+    weighted = {"amt": money_times("amt", "n_listings"), "n_rows": F.expr("n_rows * n_listings")}
+    return products.join_amounts(amounts, listings).withColumns(weighted)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import array_sum
 from tillcast.functions.terms import expected_sales, hinge, recursive_forecasts, season_angle, wave, years_since
-from tillcast.functions.weeks import add_weeks
+from tillcast.functions.weeks import add_weeks, saturdays
 from tillcast.models.configs import HOLIDAYS, SEASONS
 from tillcast.operators.features import holiday_weeks, with_holiday_bits
 from tillcast.settings import SERIES_KEY
@@ -79,20 +79,23 @@ def forecast_ahead(
 
 def every_week(first: Column, last: Column) -> Column:
     """The weeks from one Saturday through another, as `score_weeks` takes them."""
-    return F.arrays_zip(F.sequence(first, last, F.expr("INTERVAL 7 DAYS")).alias("ts"))
+    return F.arrays_zip(saturdays(first, last).alias("ts"))
 
 
 def _with_coefficient_groups(models: DataFrame) -> DataFrame:
-    def group(pattern: str) -> Column:
-        return F.filter(F.arrays_zip("terms", "coef"), lambda pair: pair["terms"].rlike(f"^({pattern})$"))["coef"]
-
-    return models.withColumns({f"{name}_coefs": group(pattern) for name, pattern in TERM_GROUPS.items()})
+    groups = [
+        f"filter(coef, (value, i) -> terms[i] RLIKE '^({pattern})$') AS {name}_coefs"
+        for name, pattern in TERM_GROUPS.items()
+    ]
+    return models.selectExpr("*", *groups)
 
 
 def _components(day: Column, holiday_bits: Column) -> dict[str, Column]:
     def seasonal(season: str) -> Column:
-        angle = season_angle(day, season)
-        return array_sum(F.transform(f"{season}_coefs", lambda coef, i: coef * wave(angle, i)))
+        # The angle goes in as the array's element; inside the lambda it would be worked out for every term.
+        coefs = F.col(f"{season}_coefs")
+        angles = F.array_repeat(season_angle(day, season), F.array_size(coefs))
+        return array_sum(F.transform(angles, lambda angle, i: F.get(coefs, i) * wave(angle, i)))
 
     line = F.col("line_coefs")[0] + F.col("line_coefs")[1] * years_since("first_ts", day)
     bends = array_sum(F.zip_with("hinge_coefs", "knots", lambda coef, knot: coef * hinge(knot, day)))

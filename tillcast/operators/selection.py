@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.metrics import WORSENING_RATIO
-from tillcast.settings import SERIES_KEY
+from tillcast.models.configs import ModelConfig
+from tillcast.operators.fitting import backtest
+from tillcast.operators.metrics import WORSENING_RATIO, mean_errors, with_test_metrics
+from tillcast.settings import SERIES_KEY, TWELVE_WEEKS
 
 SELECTION_METRICS = ("test_mape", "test_rmse", "mae", "medae", "medape")
 
@@ -67,6 +72,18 @@ def registry_rows(
     )
 
 
+def choose_configs(histories: DataFrame, configs: Sequence[ModelConfig], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Registry rows by least mean MAPE twelve weeks ahead, without keeping the backtest behind them."""
+    folds = with_test_metrics(backtest(histories, configs, TWELVE_WEEKS, keys))
+    return registry_rows(mean_errors(folds, keys), keys, tie=NEAR_TIE)
+
+
+def config_table(spark: SparkSession, configs: Sequence[ModelConfig]) -> DataFrame:
+    """The configs of a selection with their `settings` as JSON, as a record of what their names stood for."""
+    settings = [json.dumps(asdict(config)) for config in configs]
+    return spark.createDataFrame(pa.table({"config_name": [config.name for config in configs], "settings": settings}))
+
+
 def winning_folds(scored_folds: DataFrame, metric: str, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The folds of each series' best config. Windows pick them, so the fits are not computed twice for a join."""
     means = scored_folds.repartition(*keys).withColumn(

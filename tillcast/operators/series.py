@@ -90,7 +90,7 @@ def apply_anomaly_windows(weeks: DataFrame, windows: DataFrame, metric: str = "s
     own = (
         spans.where("series_id IS NOT NULL")
         .groupBy("series_id")
-        .agg(F.expr("collect_list(struct(first_week, last_week, n_windows, delta)) AS own_spans"))
+        .agg(F.expr("sort_array(collect_list(struct(first_week, last_week, n_windows, delta))) AS own_spans"))
     )
     # At most one row per Saturday of the calendar.
     shared = (

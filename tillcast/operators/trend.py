@@ -15,11 +15,11 @@ from tillcast.models.configs import DAYS_PER_YEAR, TREND
 from tillcast.settings import SERIES_KEY, SplitPlan
 
 
-def trend_folds(weeks: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_KEY, actual: str = "y_adj") -> DataFrame:
+def trend_folds(weeks: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The folds of a straight line through `y_adj`, with its `intercept`, yearly `slope` and `r_squared`.
 
     One running regression passes over each series and is read off wherever a split's training ends, so no
-    week is copied per split. The test weeks' values are taken from the column `actual`.
+    week is copied per split.
     """
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY ts"
     reach = "UNBOUNDED" if plan.expanding else plan.min_train - 1
@@ -33,7 +33,7 @@ def trend_folds(weeks: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_
         f"regr_intercept(y_adj, years) {training} AS intercept",
         f"regr_slope(y_adj, years) {training} AS slope",
         f"if(min(y_adj) {training} < max(y_adj) {training}, regr_r2(y_adj, years) {training}, NULL) AS r_squared",
-        f"array({', '.join(f'lead({actual}, {step}) OVER ({in_order})' for step in steps)}) AS actual",
+        f"array({', '.join(f'lead(y_adj, {step}) OVER ({in_order})' for step in steps)}) AS actual",
     )
     forecast = F.transform(
         F.expr(f"sequence(pos + {steps[0]}, pos + {steps[-1]})"),

@@ -81,8 +81,8 @@ def pooled_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def changepoints_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates at which each series' trend bends, at the light and at the normal setting."""
     models = fit_whole_series(Inputs(spark, data_dir).histories(), CHANGEPOINT_SETTINGS).where(HAS_FIT)
-    n_candidates = candidate_count(F.datediff("last_ts", "first_ts"), LIGHT)
-    return models.select("series_id", F.col("config_name").alias("setting"), n_candidates.alias("n_candidates"), "knots")
+    n_candidates = candidate_count(F.datediff("last_ts", "first_ts"), LIGHT).alias("n_candidates")
+    return models.select("series_id", F.col("config_name").alias("setting"), n_candidates, "knots")
 
 
 def anomaly_excess_sales(spark: SparkSession, data_dir: str) -> DataFrame:

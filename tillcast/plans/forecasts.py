@@ -1,4 +1,4 @@
-"""Forecasts of the coming weeks that need no model selection."""
+"""Forecasts of the coming weeks that need no stored registry."""
 
 from __future__ import annotations
 
@@ -7,10 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.models.configs import LEAST_SQUARES_MODELS
+from tillcast.operators.csv_series import weekly_means
+from tillcast.operators.fitting import collect_histories, train_chosen
+from tillcast.operators.pooled import pooled_forecasts, pooled_gamma_model
 from tillcast.operators.sales import weekly_totals
-from tillcast.operators.series import apply_anomaly_windows, current_values, mask_period, sales_values
+from tillcast.operators.scoring import forecast_ahead
+from tillcast.operators.selection import choose_configs
+from tillcast.operators.series import apply_anomaly_windows, current_values, mask_period, regular_grid, sales_values
 from tillcast.operators.trend import trend_forecasts
 from tillcast.plans.inputs import Inputs
+from tillcast.session import checkpointed
 from tillcast.settings import AS_OF, SURGE_WEEKS, TWELVE_WEEKS, SalesScope
 
 
@@ -29,3 +36,21 @@ def site_department_forecast(spark: SparkSession, data_dir: str, as_of: date = A
     known = mask_period(weeks.where(F.col("ts") <= last_week), SURGE_WEEKS)
     forecasts = trend_forecasts(known, TWELVE_WEEKS.horizon, keys, after=last_week)
     return forecasts.where("n_weeks >= 2").drop("train_end_date")
+
+
+def short_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-week forecasts for the series too short to backtest, with the season and holidays of all series."""
+    inputs = Inputs(spark, data_dir)
+    weeks, events = inputs.adjusted_grid(), inputs.events()
+    short = collect_histories(weeks.where(F.col("n_weeks") < TWELVE_WEEKS.shortest_series), events)
+    return pooled_forecasts(short, pooled_gamma_model(weeks, events), events, TWELVE_WEEKS.horizon)
+
+
+def csv_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve weekly means ahead for every CSV series long enough to backtest, by the better of SK0 and SK1."""
+    inputs, keys = Inputs(spark, data_dir), ["file_id"]
+    weeks = regular_grid(weekly_means(inputs.csv_points()), keys).withColumnRenamed("y", "y_adj")
+    histories = checkpointed(collect_histories(weeks, inputs.events(), keys))
+    choices = checkpointed(choose_configs(histories, LEAST_SQUARES_MODELS, keys))
+    models = train_chosen(histories, choices, LEAST_SQUARES_MODELS, keys)
+    return forecast_ahead(models, inputs.events(), TWELVE_WEEKS.horizon, keys)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.csv_series import good_lines, parse_lines
 from tillcast.operators.fitting import collect_histories
 from tillcast.operators.products import Products
 from tillcast.operators.scope import Dimensions
@@ -26,6 +27,10 @@ class Inputs(InputFolder):
         """The holiday weeks."""
         return self.read("holiday_events")
 
+    def csv_points(self) -> DataFrame:
+        """The lines of the CSV files that hold a date and a value, parsed."""
+        return good_lines(parse_lines(self.read("csv_lines")))
+
     def products(self) -> Products:
         """The article master with its classes."""
         return Products(self.read("article"), self.read("mch_hierarchy"))

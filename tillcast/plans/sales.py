@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import sales
+from tillcast.operators import sales, sizing
 from tillcast.plans.inputs import Inputs
 from tillcast.settings import AS_OF, SalesScope, discount_scope, market_scope
 
@@ -60,4 +60,4 @@ def weekly_sales_restatement(
 def approx_series_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """About how many series, and series weeks with sales, each candidate granularity has in each year."""
     inputs = Inputs(spark, data_dir)
-    return sales.estimate_series_counts(inputs.sales(), inputs.dimensions(), SalesScope(as_of), GRAINS)
+    return sizing.estimate_series_counts(inputs.sales(), inputs.dimensions(), SalesScope(as_of), GRAINS)

@@ -13,12 +13,12 @@ from tillcast.settings import EIGHT_WEEKS, TWELVE_WEEKS
 
 def csv_series_preview(spark: SparkSession, data_dir: str, n_rows: int = 100) -> DataFrame:
     """The first parsed rows of every CSV file, in the order of its lines."""
-    return csv_series.first_points(_csv_points(spark, data_dir), n_rows)
+    return csv_series.first_points(Inputs(spark, data_dir).csv_points(), n_rows)
 
 
 def resample_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day means of every CSV series, whatever its frequency, counted from its first day."""
-    return csv_series.resample(_csv_points(spark, data_dir), bin_days=7)
+    return csv_series.resample(Inputs(spark, data_dir).csv_points(), bin_days=7)
 
 
 def mask_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,3 @@ def rolling_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test weeks of every series' backtest splits, twelve and eight weeks ahead."""
     reports = series.on_grid_reports(Inputs(spark, data_dir).read("weekly_series"))
     return split_dates(reports, [TWELVE_WEEKS, EIGHT_WEEKS])
-
-
-def _csv_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_series.good_lines(csv_series.parse_lines(Inputs(spark, data_dir).read("csv_lines")))

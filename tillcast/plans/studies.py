@@ -10,8 +10,10 @@ from tillcast.models.configs import GAMMA, LEAST_SQUARES_MODELS, SEASONAL, TREND
 from tillcast.operators import comparisons
 from tillcast.operators.comparisons import Training
 from tillcast.operators.fitting import backtest
+from tillcast.operators.granularity import direct_against_bottom_up
 from tillcast.operators.metrics import mean_errors, rolling_forecasts, with_errors, with_test_metrics
-from tillcast.operators.sales import matched_sales
+from tillcast.operators.sales import weekly_totals
+from tillcast.operators.series import sales_values
 from tillcast.plans.evaluation import best_rolling_forecasts
 from tillcast.plans.inputs import Inputs
 from tillcast.settings import AS_OF, DEPARTMENT_KEY, SURGE_WEEKS, TWELVE_WEEKS, SalesScope
@@ -50,8 +52,6 @@ def anomaly_masking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def granularity_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """At what level to forecast: a department's own trend forecast against the sum of its stores' forecasts."""
-    inputs = Inputs(spark, data_dir)
-    columns = [*DEPARTMENT_KEY, "site_num", "week_end_dt"]
-    sales = matched_sales(inputs.sales(), inputs.dimensions(), SalesScope(as_of), columns)
-    named = sales.dropna(subset=list(DEPARTMENT_KEY))
-    return comparisons.direct_against_bottom_up(named, DEPARTMENT_KEY, "site_num", TWELVE_WEEKS, SURGE_WEEKS)
+    inputs, grain = Inputs(spark, data_dir), [*DEPARTMENT_KEY, "site_num"]
+    values = sales_values(weekly_totals(inputs.sales(), inputs.dimensions(), SalesScope(as_of), grain), grain)
+    return direct_against_bottom_up(values, DEPARTMENT_KEY, "site_num", TWELVE_WEEKS, SURGE_WEEKS)

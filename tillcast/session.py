@@ -10,15 +10,20 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# At about 100 bytes for a key and a few attributes, this many rows make a broadcast of 200 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def build_session(name: str = "tillcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle partitions come from `settings` or from spark-submit."""
@@ -26,8 +31,12 @@ def build_session(name: str = "tillcast", settings: Mapping[str, str] | None = N
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the session's shuffle partitions, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over: the session's shuffle partitions, and at least one per core.
+
+    On a single machine, Spark's default of 200 would mostly buy the start-up of 200 Python tasks.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_single_machine(spark) else "200")
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not _is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
     return context.getCheckpointDir()
@@ -60,6 +69,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if a count shows them to be few. Otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the writes inside the block. The lineage stays, so lost blocks are computed again."""
@@ -75,3 +89,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -50,8 +50,10 @@ class InputFolder:
         require_schema(table, as_stored.schema)
 
     def _location(self, table: str) -> str:
-        plain = f"{self.path}/{table}.parquet"
-        return plain if files.exists(self.spark, plain) else f"{self.path}/{table}"
+        for location in (f"{self.path}/{table}.parquet", f"{self.path}/{table}"):
+            if files.exists(self.spark, location):
+                return location
+        raise FileNotFoundError(f"The input folder {self.path} has no table {table}")
 
 
 class OutputFolder:
@@ -61,9 +63,9 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_work_folder(spark, "output")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, key: Sequence[str] = (), dated_by: str | None = None) -> StoredTable:
         """One of the folder's tables, written or not."""
-        return StoredTable(self.spark, f"{self.path}/{name}", key)
+        return StoredTable(self.spark, f"{self.path}/{name}", key, dated_by)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its rows as read back, so that later steps don't compute them again."""

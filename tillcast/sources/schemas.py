@@ -25,7 +25,8 @@ SCHEMAS = {
 }
 
 WAREHOUSE_TABLES = ("sales_daily", "corp_calendar", "article", "mch_hierarchy", "site_hierarchy")
-SALES_TABLES = (*WAREHOUSE_TABLES, "banner_profiles")
+DIMENSION_TABLES = ("corp_calendar", "article", "mch_hierarchy", "site_hierarchy", "banner_profiles")
+SALES_TABLES = ("sales_daily", *DIMENSION_TABLES)
 SERIES_TABLES = ("weekly_series", "anomaly_windows", "holiday_events")
 
 

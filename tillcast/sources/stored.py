@@ -34,12 +34,17 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table in the folder `path`. One that takes upserts needs its `key`, also for reading."""
+    """A table in the folder `path`. One that takes upserts needs its `key`, also for reading.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    `dated_by` names a date column of the key. Files are sorted by it, so that a merge reads only the weeks
+    that its batch touches and skips the rest of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), dated_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.dated_by = dated_by
         self._schema: StructType | None = None
         self._known_finished: set[_Write] = set()
 
@@ -59,20 +64,20 @@ class StoredTable:
 
     def read(self, through: str | None = None) -> DataFrame:
         """The table's rows, now or as they were just after the write labelled `through`."""
-        history = self._history()
-        if not history:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        if through is not None:
-            history = history[: [write.label for write in history].index(through) + 1]
-        parts = _since_last(history, "replace", "rewrite")
-        rows = self._scan([write for write in parts if write.kind != "upsert"])
-        upserts = [write for write in parts if write.kind == "upsert"]
-        return self._overlay(rows, self._newest_rows(upserts)) if upserts else rows
+        rows, upserts = self._parts(through)
+        return self._overlay(rows, self._newest(upserts)) if upserts else rows
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of `wanted`, whose columns are all or part of the key."""
+        rows, upserts = self._parts()
+        layers = _numbered([rows, *upserts])
+        if self.dated_by in wanted.columns:
+            layers = layers.where(_is_among_days(self.dated_by, wanted))
+        return self._top_layer(_join_on(wanted.columns, layers, wanted, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
         """Make `rows` the whole table, and return them as read back from it."""
-        self._write(rows, "replace", label)
-        return self.read()
+        return self._scan([self._write(rows, "replace", label)])
 
     def replace_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace the table with `build()`, unless an earlier attempt did so under the same label."""
@@ -100,8 +105,8 @@ class StoredTable:
             self.upsert(rows, label)
         elif not self.has(label):
             with cached(rows):
-                stored = self._join_on_key(self.read(), rows, "left_semi")
-                self.upsert(stored.unionByName(rows).groupBy(self.key).agg(*combine), label)
+                both = self.look_up(rows.select(self.key)).unionByName(rows)
+                self.upsert(both.groupBy(self.key).agg(*combine), label)
 
     def superseded(self) -> list[str]:
         """The folders of writes that were replaced or abandoned, which the table no longer needs."""
@@ -121,15 +126,16 @@ class StoredTable:
         self._known_finished = set(finished)
         return _since_last(finished, "replace")
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> _Write:
         number = max((write.number for write in self._attempts()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{name}"
-        )
+        write = _Write(number, kind, label, f"{self.path}/{name}")
+        ordered = rows.sortWithinPartitions(self.dated_by) if self.dated_by else rows
+        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(write.path)
         self._schema = rows.schema
+        return write
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
@@ -137,21 +143,43 @@ class StoredTable:
         self._schema = rows.schema
         return rows
 
-    def _newest_rows(self, upserts: Sequence[_Write]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        numbered = [self._scan([write]).withColumn("_write", F.lit(write.number)) for write in upserts]
-        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
-        return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").drop("_write", "_age")
+    def _parts(self, through: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows that were written whole or appended, and the upserts since, oldest first."""
+        history = self._history()
+        if not history:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        if through is not None:
+            history = history[: [write.label for write in history].index(through) + 1]
+        parts = _since_last(history, "replace", "rewrite")
+        upserts = [self._scan([write]) for write in parts if write.kind == "upsert"]
+        if upserts and not self.key:
+            raise ValueError(f"The table at {self.path} takes upserts, so it must be opened with its key")
+        return self._scan([write for write in parts if write.kind != "upsert"]), upserts
+
+    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
+        return upserts[0] if len(upserts) == 1 else self._top_layer(_numbered(upserts))
+
+    def _top_layer(self, layers: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_layer")))
+        return layers.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._join_on_key(rows, changes, "left_anti").unionByName(changes)
+        return _join_on(self.key, rows, changes, "left_anti").unionByName(changes)
 
-    def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"The table at {self.path} takes upserts, so it must be opened with its key")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"other.{name}")) for name in self.key]
-        return rows.alias("stored").join(others.alias("other"), same_key, how)
+
+def _is_among_days(column: str, rows: DataFrame) -> Column:
+    """A filter that Parquet can apply while reading. It lists at most one value per day of the calendar."""
+    days = [f"DATE '{day}'" for (day,) in rows.select(column).dropna().distinct().collect()]
+    return F.expr(f"{column} IS NULL OR {column} IN ({', '.join(days or ['NULL'])})")
+
+
+def _numbered(layers: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)))
+
+
+def _join_on(columns: Sequence[str], rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    same = [F.expr(f"stored.{name} <=> other.{name}") for name in columns]
+    return rows.alias("stored").join(others.alias("other"), same, how)
 
 
 def _since_last(writes: list[_Write], *kinds: str) -> list[_Write]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.jobs.sales_tables import merge_postings, weekly_table
+from tillcast.jobs.sales_tables import merge_postings, posting_lookups, weekly_table
 from tillcast.operators.sales import as_reported
 from tillcast.operators.scope import Dimensions
 from tillcast.settings import SalesScope
@@ -21,10 +21,10 @@ def start_weekly_sales(
     There is no watermark: postings come months late, and one faulty date would close every open week. The
     running totals live in the table, so the stream itself holds no state.
     """
-    table = weekly_table(out)
+    table, lookups = weekly_table(out), posting_lookups(dims, scope)
 
     def store(batch: DataFrame, label: str) -> None:
-        merge_postings(table, batch, dims, scope, label)
+        merge_postings(table, batch, lookups, label)
 
     return start_batches(postings, out, "weekly_sales", store, interval)
 

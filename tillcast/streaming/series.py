@@ -45,7 +45,7 @@ def start_trend_forecasts(
 
     def store(batch: DataFrame, label: str) -> None:
         _merge_reports(weeks, batch, label)
-        touched = weeks.read().join(on_grid_reports(batch).select("series_id").distinct(), "series_id", "left_semi")
+        touched = weeks.look_up(on_grid_reports(batch).select("series_id").distinct())
         forecasts.upsert(trend_forecasts(apply_anomaly_windows(touched, windows), horizon), label)
 
     return start_batches(reports, out, "trend_forecasts", store, interval)
@@ -73,7 +73,7 @@ def _merge_reports(weeks: StoredTable, reports: DataFrame, label: str) -> None:
 
 
 def _weeks_table(out: OutputFolder) -> StoredTable:
-    return out.table("series_weeks", ["series_id", "ts"])
+    return out.table("series_weeks", ["series_id", "ts"], dated_by="ts")
 
 
 def _forecasts_table(out: OutputFolder) -> StoredTable:
