@@ -136,6 +136,12 @@ def rmse(actual, forecast) -> float:
     return math.sqrt(mean((actual - forecast) ** 2))
 
 
+def plain_coef(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Least squares. A second pass wins back the digits lost where a lag mean dwarfs the other terms."""
+    coef = np.linalg.lstsq(x, y)[0]
+    return coef + np.linalg.lstsq(x, y - x @ coef)[0] if np.abs(x).max() > 1000 else coef
+
+
 def ridge_coef(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     shrink = math.sqrt(penalty) * np.eye(x.shape[1])[1:]
     return np.linalg.lstsq(np.vstack([x, shrink]), np.concatenate([y, np.zeros(len(shrink))]))[0]
@@ -196,7 +202,7 @@ def fit(
     if kind == "gamma":
         coef = gamma_coef(x[weeks], y[weeks])
         return Fit(x, weeks, coef, np.maximum(1 / (x @ coef), 0))
-    coef = ridge_coef(x[weeks], y[weeks], penalty) if kind == "ridge" else np.linalg.lstsq(x[weeks], y[weeks])[0]
+    coef = ridge_coef(x[weeks], y[weeks], penalty) if kind == "ridge" else plain_coef(x[weeks], y[weeks])
     known = list(y)
     while lagged and len(known) < len(y) + 20:
         x[len(known), -1] = mean(known[-4:])

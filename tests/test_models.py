@@ -14,6 +14,7 @@ from tillcast.models import solvers
 from tillcast.models.changepoints import _lasso, find_knots
 from tillcast.models.configs import LIGHT, NORMAL, SEASONAL, Changepoints, ModelConfig
 from tillcast.models.design import Design, calendar_terms
+from tillcast.models.penalties import best_penalties, leave_one_out_errors
 
 DAYS = np.datetime64("2018-01-06").astype(int) + 7 * np.arange(219)
 YEARS = (DAYS - DAYS[0]) / 365.25
@@ -87,20 +88,31 @@ def test_gamma_recovers_its_coefficients_over_nine_orders_of_magnitude():
 @settings(deadline=None, derandomize=True, max_examples=10)
 @given(SEEDS)
 def test_ridge_errors_are_those_of_really_leaving_each_week_out(seed):
+    design, values = random_problem(seed)
+    start, stop = np.array([0, 4, 0, 0]), np.array([18, 25, 21, 30])
+    for first, last, errors in zip(start, stop, leave_one_out_errors(design.terms, values, start, stop)):
+        x, y = design.terms[first:last], values[first:last]
+        for power, error in zip(range(-5, 6), errors):
+            fits = [slow.ridge_coef(np.delete(x, i, 0), np.delete(y, i), 10.0**power) for i in range(len(y))]
+            assert error == pytest.approx(slow.rmse(y, np.vecdot(x, fits)), rel=1e-8)
+
+
+@settings(deadline=None, derandomize=True)
+@given(SEEDS, st.integers(-5, 5))
+def test_ridge_gives_the_penalised_solution(seed, power):
     design, y = random_problem(seed)
-    coef, penalty, loo_rmse = solvers.ridge(design, y)
-    x, y = each_split(design, y)[1]
-    for power, error in zip(range(-5, 6), loo_rmse[1]):
-        left_out = [x[i] @ slow.ridge_coef(np.delete(x, i, 0), np.delete(y, i), 10.0**power) for i in range(len(y))]
-        assert error == pytest.approx(slow.rmse(y, np.array(left_out)), rel=1e-8)
-    np.testing.assert_allclose(coef[1], slow.ridge_coef(x, y, penalty[1]), rtol=1e-7, atol=1e-7)
+    expected = [slow.ridge_coef(*split, 10.0**power) for split in each_split(design, y)]
+    coef = solvers.least_squares(design, y, np.full(len(expected), 10.0**power))
+    np.testing.assert_allclose(coef, expected, rtol=1e-7, atol=1e-7)
 
 
 def test_a_constant_series_is_fitted_without_any_error():
     design, y = all_weeks(calendar_terms(SEASONAL, DAYS, DAYS[0], np.zeros(219, int))), np.full(219, 0.1)
     flat = [[0.1] + [0] * 35]
     assert solvers.least_squares(design, y).tolist() == flat
-    coef, penalty, loo_rmse = solvers.ridge(design, y)
+    loo_rmse = leave_one_out_errors(design.terms, y, design.start, design.stop)
+    penalty = best_penalties(loo_rmse)
+    coef = solvers.least_squares(design, y, penalty)
     assert (coef.tolist(), penalty[0], loo_rmse.max()) == (flat, pytest.approx(1e-5), 0)
 
 

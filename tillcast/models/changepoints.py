@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 
 from tillcast.models.configs import DAYS_PER_YEAR, Changepoints
-from tillcast.models.design import Design, season_terms, within
+from tillcast.models.design import Design, season_terms
 
 # A single year's departure from the common season is held back as if by this many weeks that show none.
 # Left free, it would absorb every bend within that year.
@@ -31,72 +31,82 @@ def find_knots(
     `days` and `y` are a series' weeks with a value. A split sees those from its `train_start` through its
     `train_end`, and keeps at most a quarter of its candidates.
     """
-    latest = train_end[:, None] - how.tail_days
-    candidates = np.arange(first_day + how.spacing_days, latest.max() + 1, how.spacing_days)
+    candidates = np.arange(first_day + how.spacing_days, train_end.max() - how.tail_days + 1, how.spacing_days)
+    is_allowed = candidates <= train_end[:, None] - how.tail_days
     if not candidates.size:
-        return candidates, np.zeros((len(train_end), 0), dtype=bool)
+        return candidates, is_allowed
     start, stop = np.searchsorted(days, train_start), np.searchsorted(days, train_end, side="right")
-    trains = within(np.arange(len(days)), start, stop)
-    time, bends = (days - days[0]) / DAYS_PER_YEAR, (candidates - days[0]) / DAYS_PER_YEAR
-    n_after = len(days) - np.searchsorted(days, candidates, side="right")
-
-    def times_hinges(values: np.ndarray) -> np.ndarray:
-        """The product of values with every hinge, from running sums taken backwards."""
-        sums, timed = (np.cumsum(v[:, ::-1], axis=1)[:, n_after - 1] for v in (values, values * time))
-        return (timed - bends * sums) * (n_after > 0)
-
-    n_weeks = trains.sum(axis=1, keepdims=True)
-    centred_time = (time - trains @ time[:, None] / n_weeks) * trains
-    total = times_hinges(trains)
-    whole = times_hinges(trains * time) - bends * total
-    along_line = total**2 / n_weeks + times_hinges(centred_time) ** 2 / (centred_time**2).sum(1, keepdims=True)
-    is_usable = (candidates <= latest) & (whole - along_line > 1e-10 * whole)
-    unit = np.where(is_usable, (whole - along_line) ** -0.5, 0)
-
-    unexplained = _residual_maker(days, time, start, stop, first_day, how)
-    splits = np.arange(len(trains))
-
-    def overlaps(chosen: np.ndarray) -> np.ndarray:
-        hinge = np.maximum(time - bends[chosen, None], 0) * unit[splits, chosen, None]
-        return times_hinges(unexplained(hinge)) * unit
-
-    variation = (y - y[start, None]) * trains
+    baseline = _Baseline(days, first_day, start, stop, how)
+    hinges = _Hinges(days, candidates, baseline.trains, is_allowed)
+
+    variation = (y - y[start, None]) * baseline.trains
     size = np.linalg.norm(variation, axis=1, keepdims=True)
-    pulls = times_hinges(unexplained(variation / np.where(size > 0, size, 1))) * unit
-    chosen, coef = _lasso(pulls, overlaps, np.maximum(how.strength * np.abs(pulls).max(axis=1), NEGLIGIBLE))
+    pulls = hinges.times(baseline.unexplained(variation / np.where(size > 0, size, 1)))
+    penalty = np.maximum(how.strength * np.abs(pulls).max(axis=1), NEGLIGIBLE)
+    chosen, coef = _lasso(pulls, lambda picks: hinges.times(baseline.unexplained(hinges.values(picks))), penalty)
 
     rank = np.argsort(np.argsort(-np.abs(coef), axis=1), axis=1)
-    is_kept = (coef != 0) & (rank < (candidates <= latest).sum(axis=1, keepdims=True) // 4)
+    is_kept = (coef != 0) & (rank < is_allowed.sum(axis=1, keepdims=True) // 4)
     kept_by_any = np.unique(chosen[is_kept])
     return candidates[kept_by_any], (np.where(is_kept, chosen, -1)[:, :, None] == kept_by_any).any(axis=1)
 
 
-def _residual_maker(
-    days: np.ndarray, time: np.ndarray, start: np.ndarray, stop: np.ndarray, first_day: int, how: Changepoints
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that takes line and season out of one vector of values per split."""
-    season = season_terms(days, how.yearly_order)
-    years = []
-    if how.season_change_days:
-        # A restrained departure per year equals noise that is correlated within the year. Its whitening is
-        # triangular, so no week depends on a later one and all splits can share it.
-        edges = np.flatnonzero(np.diff((days - first_day) // how.season_change_days, prepend=-1, append=-1))
-        for weeks in map(slice, edges[:-1], edges[1:]):
-            shared = season[weeks] @ season[weeks].T * (2 / SEASON_CHANGE_RESTRAINT)
-            years.append((weeks, np.tril(np.linalg.inv(np.linalg.cholesky(np.eye(len(shared)) + shared)))))
-
-    def whiten(values: np.ndarray, back: bool = False) -> np.ndarray:
-        parts = [values[:, weeks] @ (factor if back else factor.T) for weeks, factor in years]
-        return np.concatenate(parts, axis=1) if parts else values
-
-    free = Design(whiten(np.vstack([np.ones(len(days)), time, season.T])).T, start, stop)
-    inverse = np.linalg.inv(free.gram() + 1e-7 * np.eye(free.terms.shape[1]))
-
-    def unexplained(values: np.ndarray) -> np.ndarray:
-        white = whiten(values * free.trains) * free.trains
-        return whiten(white - np.matvec(inverse, white @ free.terms) @ free.terms.T * free.trains, back=True)
-
-    return unexplained
+class _Hinges:
+    """The hinges of all candidates, scaled per split. Those that a split may not use, or cannot, are 0."""
+
+    def __init__(self, days: np.ndarray, candidates: np.ndarray, trains: np.ndarray, is_allowed: np.ndarray) -> None:
+        self.time, self.bends = (days - days[0]) / DAYS_PER_YEAR, (candidates - days[0]) / DAYS_PER_YEAR
+        self.n_after = len(days) - np.searchsorted(days, candidates, side="right")
+        n_weeks = trains.sum(axis=1, keepdims=True)
+        line = (self.time - trains @ self.time[:, None] / n_weeks) * trains
+        sums = self._times_unscaled(trains)
+        squares = self._times_unscaled(trains * self.time) - self.bends * sums
+        off_line = squares - sums**2 / n_weeks - self._times_unscaled(line) ** 2 / np.vecdot(line, line)[:, None]
+        self.scale = np.where(is_allowed & (off_line > 1e-10 * squares), off_line**-0.5, 0)
+
+    def values(self, picks: np.ndarray) -> np.ndarray:
+        """By split and week, the hinge of one picked candidate per split."""
+        return np.maximum(self.time - self.bends[picks, None], 0) * self.scale[np.arange(len(picks)), picks, None]
+
+    def times(self, values: np.ndarray) -> np.ndarray:
+        """By split and candidate, the product of the hinge with the split's weekly values."""
+        return self._times_unscaled(values) * self.scale
+
+    def _times_unscaled(self, values: np.ndarray) -> np.ndarray:
+        """A hinge is 0 before its bend, so running sums taken backwards serve all candidates."""
+        sums, timed = (np.cumsum(part[:, ::-1], axis=1)[:, self.n_after - 1] for part in (values, values * self.time))
+        return (timed - self.bends * sums) * (self.n_after > 0)
+
+
+class _Baseline:
+    """The straight line and the yearly season that each split fits, without penalty, beside its hinges.
+
+    A restrained change of season per year equals noise that is correlated within the year. Its whitening is
+    triangular, so no week depends on a later one and all splits can share it.
+    """
+
+    def __init__(self, days: np.ndarray, first_day: int, start: np.ndarray, stop: np.ndarray, how: Changepoints):
+        season = season_terms(days, how.yearly_order)
+        self.whitening = []
+        if how.season_change_days:
+            edges = np.flatnonzero(np.diff((days - first_day) // how.season_change_days, prepend=-1, append=-1))
+            for year in map(slice, edges[:-1], edges[1:]):
+                shared = season[year] @ season[year].T * (2 / SEASON_CHANGE_RESTRAINT)
+                self.whitening.append((year, np.tril(np.linalg.inv(np.linalg.cholesky(np.eye(len(shared)) + shared)))))
+        terms = np.vstack([np.ones(len(days)), (days - days[0]) / DAYS_PER_YEAR, season.T])
+        design = Design(self._whiten(terms).T, start, stop)
+        self.terms, self.trains = design.terms, design.trains
+        self.inverse = np.linalg.inv(design.gram() + 1e-7 * np.eye(len(terms)))
+
+    def unexplained(self, values: np.ndarray) -> np.ndarray:
+        """What is left of each split's weekly values once its line and season are taken out."""
+        white = self._whiten(values * self.trains) * self.trains
+        fitted = np.matvec(self.inverse, white @ self.terms) @ self.terms.T
+        return self._whiten(white - fitted * self.trains, back=True)
+
+    def _whiten(self, values: np.ndarray, back: bool = False) -> np.ndarray:
+        years = [values[:, year] @ (factor if back else factor.T) for year, factor in self.whitening]
+        return np.concatenate(years, axis=1) if years else values
 
 
 def _lasso(

@@ -56,8 +56,9 @@ def season_terms(days: np.ndarray, order: int, season: str = "year") -> np.ndarr
     month = days.astype("datetime64[D]").astype("datetime64[M]")
     first_month = month - month.astype(np.int64) % months
     start, end = (edge.astype("datetime64[D]").astype(np.int64) for edge in (first_month, first_month + months))
-    angles = np.outer(2 * np.pi * (days - start) / (end - start), np.arange(1, order + 1))
-    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), 2 * order)
+    turn = np.exp(2j * np.pi * (days - start) / (end - start))
+    multiples = np.cumprod(np.repeat(turn[:, None], order, axis=1), axis=1)
+    return np.stack([multiples.imag, multiples.real], axis=2).reshape(len(days), 2 * order)
 
 
 def holiday_terms(holiday_bits: np.ndarray) -> np.ndarray:

@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 
 from tillcast.models.changepoints import find_knots
-from tillcast.models.configs import LAG_WEEKS, Changepoints, ModelConfig
+from tillcast.models.configs import LAG_WEEKS, ModelConfig
 from tillcast.models.design import Design, calendar_terms, hinge_terms
-from tillcast.models.solvers import gamma, influence, least_squares, ridge
+from tillcast.models.penalties import best_penalties, leave_one_out_errors
+from tillcast.models.solvers import gamma, influence, least_squares
+
+Found = TypeVar("Found")
 
 
 @dataclass
 class History:
-    """A series on its regular grid, NaN where it has no value. Splits are ranges of its positions."""
+    """A series on its regular grid, NaN where it has no value. Splits are ranges of its positions.
+
+    `searches` keeps the changepoints and penalties found so far, for configs that would search for the same.
+    """
 
     first_day: int
     y: np.ndarray
     holiday_bits: np.ndarray
     lag_mean: np.ndarray | None = None
-    known_knots: dict = field(default_factory=dict)
+    searches: dict = field(default_factory=dict)
 
     def day(self, position: np.ndarray) -> np.ndarray:
         """The days of the weeks at some positions."""
@@ -38,24 +46,13 @@ class History:
         weeks = stop[:, None] + np.arange(-LAG_WEEKS, 0)
         return np.where(weeks < 0, np.nan, self.y[weeks.clip(0)])
 
-    def knots(self, how: Changepoints | None, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The changepoints of some splits, as `find_knots` gives them. Configs with one setting share the search."""
-        if how is None:
-            return np.zeros(0, dtype=np.int64), np.zeros((len(stop), 0), dtype=bool)
-        search = (how, start.tobytes(), stop.tobytes())
-        if search not in self.known_knots:
-            weeks = np.flatnonzero(np.isfinite(self.y[: stop.max()]))
-            spans = (self.first_day, self.day(start), self.day(stop - 1))
-            self.known_knots[search] = find_knots(self.day(weeks), self.y[weeks], *spans, how)
-        return self.known_knots[search]
-
 
 class Fits:
     """A config fitted to a history once per split, on the positions from the split's `start` up to its `stop`."""
 
     def __init__(self, history: History, config: ModelConfig, start: np.ndarray, stop: np.ndarray) -> None:
-        self.history, self.config, self.stop = history, config, stop
-        self.knot_days, self.keeps_knot = history.knots(config.changepoints, start, stop)
+        self.history, self.config, self.start, self.stop = history, config, start, stop
+        self.knot_days, self.keeps_knot = self._search_once(config.changepoints, self._search_knots)
         weeks = history.usable_weeks(config)
         weeks = weeks[(weeks >= start.min()) & (weeks < stop.max())]
         terms = self._terms(weeks, history.lag_mean[weeks] if config.lag_mean else None)
@@ -67,11 +64,12 @@ class Fits:
         self.penalty = self.loo_rmse = None
         self.is_converged = np.ones(len(stop), dtype=bool)
         if config.algorithm == "ridge":
-            self.coef, self.penalty, self.loo_rmse = ridge(self.design, self.y)
-        elif config.algorithm == "gamma":
+            self.loo_rmse = self._search_once(tuple(config.terms), self._search_penalties)
+            self.penalty = best_penalties(self.loo_rmse)
+        if config.algorithm == "gamma":
             self.coef, self.is_converged = gamma(self.design, self.y)
         else:
-            self.coef = least_squares(self.design, self.y)
+            self.coef = least_squares(self.design, self.y, self.penalty)
         if not np.isfinite(self.coef).all():
             raise np.linalg.LinAlgError("The coefficients are not finite")
 
@@ -140,6 +138,24 @@ class Fits:
         k = max(int((len(errors) + 1) * (1 - coverage) / 2), 1)
         return errors[[k - 1, -k]] if errors.size else np.zeros(2)
 
+    def _search_once(self, setting: Hashable, search: Callable[[], Found]) -> Found:
+        key = (setting, self.start.tobytes(), self.stop.tobytes())
+        if key not in self.history.searches:
+            self.history.searches[key] = search()
+        return self.history.searches[key]
+
+    def _search_knots(self) -> tuple[np.ndarray, np.ndarray]:
+        history, how = self.history, self.config.changepoints
+        if how is None:
+            return np.zeros(0, dtype=np.int64), np.zeros((len(self.stop), 0), dtype=bool)
+        weeks = np.flatnonzero(np.isfinite(history.y[: self.stop.max()]))
+        train_start, train_end = history.day(self.start), history.day(self.stop - 1)
+        return find_knots(history.day(weeks), history.y[weeks], history.first_day, train_start, train_end, how)
+
+    def _search_penalties(self) -> np.ndarray:
+        """Hinges stay out of this: they were picked with every week in view, so no week is new to them."""
+        return leave_one_out_errors(self.design.terms[:, : self.n_named], self.y, self.design.start, self.design.stop)
+
     def _terms(self, weeks: np.ndarray, lag_mean: np.ndarray | None) -> np.ndarray:
         days = self.history.day(weeks)
         by_date = calendar_terms(self.config, days, self.history.first_day, self.history.holiday_bits[weeks])

@@ -8,41 +8,22 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillcast.models.configs import LOG_PENALTIES
 from tillcast.models.design import Design
 
 # Normal equations lose too many digits once a term's variance is inflated this much by the other terms.
 MAX_VARIANCE_INFLATION = 1e6
 
-PENALTIES = np.array([float(f"1e{power}") for power in LOG_PENALTIES])
-
-# Penalties whose errors are this close, relatively, are tied, and the smaller one wins.
-PENALTY_TIE = 1e-9
-
 MAX_NEWTON_STEPS = 200
 NEWTON_TOLERANCE = 1e-6
 
 
-def least_squares(design: Design, y: np.ndarray) -> np.ndarray:
-    """The coefficients with the least squared error. Starting from a flat line fits a constant series exactly."""
-    level = y[design.start]
-    return _refit(design, _flat_line(design, level), y - level[:, None])
-
+def least_squares(design: Design, y: np.ndarray, penalty: np.ndarray | None = None) -> np.ndarray:
+    """The coefficients with the least squared error. Starting from a flat line fits a constant series exactly.
 
-def ridge(design: Design, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ridge coefficients at the penalty with the least leave-one-out error.
-
-    Returns the coefficients, that penalty, and the root mean square leave-one-out error of every penalty.
+    A ridge `penalty` by split adds that many times the squares of all coefficients but the intercept.
     """
-    coef, penalties, errors = np.zeros(design.uses.shape), [], []
-    for split, rows in enumerate(design.rows):
-        terms, is_active = design.of_split(split)
-        by_penalty, loo_rmse = _ridge_path(terms[:, 1:], y[rows])
-        best = np.argmax(loo_rmse <= loo_rmse.min() * (1 + PENALTY_TIE))
-        coef[split, is_active] = by_penalty[:, best]
-        penalties.append(PENALTIES[best])
-        errors.append(loo_rmse)
-    return coef, np.array(penalties), np.array(errors)
+    level = y[design.start]
+    return _refit(design, _flat_line(design, level), y - level[:, None], penalty=penalty)
 
 
 def gamma(design: Design, y: np.ndarray, repeats: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +47,12 @@ def gamma(design: Design, y: np.ndarray, repeats: np.ndarray | float = 1.0) -> t
 
 def influence(terms: np.ndarray, penalty: float = 0.0) -> tuple[np.ndarray, bool]:
     """How each week's value moves each coefficient of one fit, by term and week; and whether terms are collinear."""
-    gram = terms.T @ terms + np.diag(np.arange(terms.shape[1]) > 0) * penalty
-    inverse, is_well_posed = _solve(gram[None], np.eye(len(gram))[None], np.ones((1, len(gram)), dtype=bool))
-    if penalty or is_well_posed[0]:
+    n_weeks, n_terms = terms.shape
+    stacked = _with_penalty_rows(terms, penalty)
+    inverse, is_well_posed = _solve((stacked.T @ stacked)[None], np.eye(n_terms)[None], np.full((1, n_terms), True))
+    if is_well_posed[0]:
         return inverse[0] @ terms.T, False
-    return np.linalg.pinv(terms, rtol=None), np.linalg.matrix_rank(terms) < len(gram)
+    return np.linalg.pinv(stacked, rtol=None)[:, :n_weeks], np.linalg.matrix_rank(stacked) < n_terms
 
 
 def _flat_line(design: Design, level: np.ndarray) -> np.ndarray:
@@ -79,20 +61,34 @@ def _flat_line(design: Design, level: np.ndarray) -> np.ndarray:
     return coef
 
 
-def _refit(design: Design, coef: np.ndarray, residuals: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+def _refit(
+    design: Design,
+    coef: np.ndarray,
+    residuals: np.ndarray,
+    weights: np.ndarray | None = None,
+    penalty: np.ndarray | None = None,
+) -> np.ndarray:
     """Add the least-squares fit of their residuals to coefficients. Nearly collinear splits are solved by SVD."""
-    counted = design.trains if weights is None else weights
-    pulls = (counted * residuals) @ design.terms
-    step, is_well_posed = _solve(design.gram(weights), pulls[:, :, None], design.uses)
+    gram, counted = design.gram(weights), design.trains if weights is None else weights
+    penalty, slopes = np.zeros(len(coef)) if penalty is None else penalty, np.arange(1, coef.shape[1])
+    gram[:, slopes, slopes] += penalty[:, None]
+    step, is_well_posed = _solve(gram, ((counted * residuals) @ design.terms)[:, :, None], design.uses)
     refitted = coef + step[:, :, 0]
     for split in np.flatnonzero(~is_well_posed):
         terms, is_active = design.of_split(split)
         rows = design.rows[split]
-        scale, target = np.sqrt(counted[split, rows]), terms @ coef[split, is_active] + residuals[split, rows]
-        refitted[split, is_active] = np.linalg.lstsq(terms * scale[:, None], target * scale)[0]
+        scale = np.sqrt(counted[split, rows])
+        stacked = _with_penalty_rows(terms * scale[:, None], penalty[split])
+        target = (terms @ coef[split, is_active] + residuals[split, rows]) * scale
+        refitted[split, is_active] = np.linalg.lstsq(stacked, np.pad(target, (0, len(stacked) - len(terms))))[0]
     return refitted
 
 
+def _with_penalty_rows(terms: np.ndarray, penalty: float) -> np.ndarray:
+    """Ridge as plain least squares: one more row per slope, which pulls it towards 0."""
+    return np.vstack([terms, np.sqrt(penalty) * np.eye(terms.shape[1])[1:]]) if penalty else terms
+
+
 def _solve(gram: np.ndarray, sides: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Solve each split's normal equations for its terms that are not idle, and tell whether that can be trusted.
 
@@ -104,29 +100,15 @@ def _solve(gram: np.ndarray, sides: np.ndarray, uses: np.ndarray) -> tuple[np.nd
     unit = np.where(uses & (squares > 0), squares**-0.5, 0)[:, :, None]
     gram *= unit
     gram *= unit.mT
-    gram[:, diagonal, diagonal] = 1 + 1e-14
+    gram[:, diagonal, diagonal] = 1
     probe = np.broadcast_to(np.cos(diagonal**2)[:, None], unit.shape)
-    solved = np.linalg.solve(gram, np.concatenate([sides * unit, probe], axis=2))
+    try:
+        solved = np.linalg.solve(gram, np.concatenate([sides * unit, probe], axis=2))
+    except np.linalg.LinAlgError:
+        return np.zeros(sides.shape), np.full(len(gram), False)
     return solved[:, :, :-1] * unit, np.abs(solved[:, :, -1]).max(axis=1) < MAX_VARIANCE_INFLATION
 
 
-def _ridge_path(terms: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Intercept and coefficients by penalty, and each penalty's leave-one-out error.
-
-    Centring keeps the intercept out of the penalty, and one eigendecomposition serves all penalties.
-    """
-    term_means, level = terms.mean(axis=0), y[0] + np.mean(y - y[0])
-    centred, deviations = terms - term_means, y - level
-    spread, directions = np.linalg.eigh(centred.T @ centred)
-    scores = centred @ directions
-    shrinkage = 1 / (np.maximum(spread, 0)[:, None] + PENALTIES)
-    loadings = (deviations @ scores)[:, None] * shrinkage
-    leverage = 1 / len(y) + np.square(scores) @ shrinkage
-    left_out = (deviations[:, None] - scores @ loadings) / (1 - leverage)
-    slopes = directions @ loadings
-    return np.vstack([level - term_means @ slopes, slopes]), np.sqrt(np.square(left_out).mean(axis=0))
-
-
 def _step_length(change: np.ndarray, ratio: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Halve each split's Newton step until its predictor stays positive and its likelihood does not fall."""
     length = np.ones((len(change), 1))
