@@ -16,6 +16,7 @@ from tillcast import cli, session
 from tillcast.models.configs import MARKET_CONFIGS
 from tillcast.operators.fitting import backtest
 from tillcast.operators.products import Products
+from tillcast.operators.sales import weekly_totals
 from tillcast.operators.sizing import estimate_series_counts
 from tillcast.plans import backtests, evaluation, sales, series
 from tillcast.plans.inputs import Inputs
@@ -110,6 +111,15 @@ def test_the_star_query_scans_the_sales_once_and_only_what_it_needs(spark, awkwa
     assert "EqualTo(mch_2_desc,Grocery)" in plan_of(sales.market_weekly_sales(spark, awkward_dir))
 
 
+def test_sales_before_the_scope_are_skipped_by_the_scan(spark, awkward_dir, tmp_path, plan_of):
+    inputs = Inputs(spark, awkward_dir)
+    inputs.sales().where("dayofyear(trans_dt) = 350").write.partitionBy("trans_dt").parquet(str(tmp_path / "by_day"))
+    by_day = spark.read.parquet(str(tmp_path / "by_day"))
+    assert "dynamicpruning" in plan_of(weekly_totals(by_day, inputs.dimensions(), SalesScope()))
+    in_one_file = plan_of(weekly_totals(inputs.sales(), inputs.dimensions(), SalesScope()))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trans_dt", in_one_file)
+
+
 @pytest.mark.parametrize(
     ("query", "n_shuffles", "n_python_steps"),
     [(backtests.trend_backtest, 2, 0), (backtests.ridge_lag_backtest, 2, 1), (evaluation.report_by_step, 3, 1)],

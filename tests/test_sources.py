@@ -50,6 +50,14 @@ def test_csv_load_keeps_good_lines_and_quarantines_the_others_once(spark, awkwar
     ]
 
 
+def test_a_line_of_countless_fields_is_rejected_whole(spark, tmp_path):
+    # The broken line is made up for the test.
+    endless = "note, " * 100_000
+    folder = write_csv_folder(tmp_path / "csv", {1: ["DATE,Value", endless, "2021-01-01,1"]})
+    assert rows_of(load_csv_series(spark, folder, tmp_path / "out"), "y") == [(1,)]
+    assert rows_of(OutputFolder(spark, tmp_path / "out").table("rejected_lines").read(), "line_text") == [(endless,)]
+
+
 def test_csv_files_that_share_a_stem_are_one_series(spark, tmp_path):
     lines = ["DATE,Value", "2021-01-01,1"]
     folder = write_csv_folder(tmp_path / "csv", {"milk.1": lines, "milk.2": lines, "eggs": lines})

@@ -46,7 +46,7 @@ OPTIONS = {
     "as_of": {"type": _day, "help": "the day that decides open stores and the running week, or 'today'"},
     "old_as_of": {"type": _day, "help": "the as-of date of the earlier run"},
     "train_end": {"type": _day, "help": "the last Saturday that the forecasts may learn from"},
-    "cutoffs": {"type": _moment, "nargs": "+", "help": "times of arrival, in UTC unless they name a zone"},
+    "cutoffs": {"type": _moment, "nargs": "+", "help": "times of arrival, in UTC unless they name a zone, or 'all'"},
     "first_selection": {"type": _moment, "help": "the time as of which a missing registry is chosen"},
     "configs": {"nargs": "+", "help": "the names of the enabled configs"},
     "metric": {"help": "the error to select by: mape, rmse, mae, medae or medape"},

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.configs import DISCOUNT_CONFIGS, MARKET_CONFIGS, ModelConfig, enabled_configs
 from tillcast.operators import reports
-from tillcast.operators.fitting import HAS_FIT, backtest, coefficient_rows, collect_histories
+from tillcast.operators.fitting import HAS_FIT, backtest, coefficient_rows, collect_histories, history_extras
 from tillcast.operators.metrics import mean_errors, rolling_forecasts, split_metrics, with_errors, with_test_metrics
 from tillcast.operators.sales import weekly_sales
 from tillcast.operators.sales_audit import repeated_keys
@@ -72,7 +72,7 @@ def market_model_selection_job(
     configs = enabled_configs(configs)
     inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES, "holiday_events"), OutputFolder(spark, output_dir)
     weeks = mask_period(_sum_series(inputs, out, market_scope(as_of), "market_grocery"), SURGE_WEEKS)
-    histories = collect_histories(weeks, inputs.events(), also=["lag_mean"])
+    histories = collect_histories(weeks, inputs.events(), also=history_extras(configs))
     folds = _rank(out, weeks, backtest(histories, configs, TWELVE_WEEKS), "test_mape")
     out.write_all(**_reports(rolling_forecasts(folds.where("is_best"))))
     forecasts = rolling_forecasts(folds, also=["config_name", "mean_mape", "is_best"])
@@ -96,7 +96,7 @@ def discount_benchmark_job(
     inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES, "holiday_events"), OutputFolder(spark, output_dir)
     scaled = scale_to_peak(_sum_series(inputs, out, discount_scope(as_of), "discount"))
     weeks = mask_period(scaled, SURGE_WEEKS, "y_scaled")
-    histories = collect_histories(weeks, inputs.events(), also=["lag_mean"])
+    histories = collect_histories(weeks, inputs.events(), also=history_extras(configs))
     figures = ["terms", "coef", "penalty", "std_err", "p_value"]
     tested = backtest(histories, configs, EIGHT_WEEKS, figures=figures, summarised_split=split_num)
     folds = _rank(out, weeks, tested, "test_rmse")

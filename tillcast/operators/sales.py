@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import money_sum, money_times, scan_number
 from tillcast.operators.products import PRODUCT_ATTRIBUTES, Products
-from tillcast.operators.scope import Dimensions, day_status, eligible_site_rows, selling_days, site_grain
+from tillcast.operators.scope import (
+    Dimensions,
+    eligible_site_rows,
+    first_counted_day,
+    is_counted_day,
+    selling_days,
+    site_grain,
+)
 from tillcast.session import checkpointed, side_by_side
 from tillcast.settings import DEPARTMENT_KEY, SalesScope
 
@@ -31,7 +38,7 @@ class SalesLookups:
 
     scope: SalesScope
     columns: Sequence[str]
-    products: Products
+    dims: Dimensions
     days: DataFrame
     sites: DataFrame
     listings: DataFrame
@@ -40,9 +47,9 @@ class SalesLookups:
     def of(cls, dims: Dimensions, scope: SalesScope, columns: Sequence[str]) -> SalesLookups:
         """The lookups for any columns of the sales or their dimensions."""
         needed = _needed_columns(scope, columns)
-        days = selling_days(dims.calendar).where(day_status(dims.calendar, scope) == "counted")
+        days = selling_days(dims.calendar).where(is_counted_day(dims.calendar, scope))
         sites = eligible_site_rows(dims, scope).groupBy(site_grain(needed)).agg(F.expr("count(*) AS n_site_rows"))
-        return cls(scope, columns, dims.products, days, sites, _product_matches(dims.products, needed))
+        return cls(scope, columns, dims, days, sites, _product_matches(dims.products, needed))
 
     def computed_once(self) -> SalesLookups:
         """The same lookups from the shared folder, for a job that matches many batches of sales to them."""
@@ -52,12 +59,13 @@ class SalesLookups:
 
     def at_sites(self, sales: DataFrame) -> DataFrame:
         """The sales of the scope's days and stores, with their `scan_num`, before they meet the articles."""
-        rows = sales.join(self.days, "trans_dt").join(self.sites, "site_num")
+        recent = sales.where(F.col("trans_dt") >= first_counted_day(self.dims.calendar, self.scope))
+        rows = recent.join(self.days, "trans_dt").join(self.sites, "site_num")
         return _weighted_by_site(rows, _needed_columns(self.scope, self.columns))
 
     def match(self, sales: DataFrame) -> DataFrame:
         """The sales in scope with their listings, and `amt` and `n_rows` to be summed."""
-        rows = _with_products(self.at_sites(sales), self.products, self.listings)
+        rows = _with_products(self.at_sites(sales), self.dims.products, self.listings)
         for name, values in self.scope.only.items():
             rows = rows.where(F.col(name).isin(*values))
         return rows
@@ -156,7 +164,7 @@ def compare_runs(
     Each sale is marked with the runs that count it, so the sales are read once for both.
     """
     days = selling_days(dims.calendar).withColumns(
-        {"old_day": day_status(dims.calendar, old), "new_day": day_status(dims.calendar, new)}
+        {"old_day": is_counted_day(dims.calendar, old), "new_day": is_counted_day(dims.calendar, new)}
     )
     sites = (
         eligible_site_rows(dims, old)
@@ -166,8 +174,8 @@ def compare_runs(
         .agg(F.expr("count_if(is_old) AS n_old_rows"), F.expr("count_if(NOT is_old) AS n_new_rows"))
         .withColumn("n_site_rows", F.greatest("n_old_rows", "n_new_rows"))
     )
-    in_old = F.expr("old_day = 'counted' AND n_old_rows > 0") & (F.col("posted_ts") < old_cutoff)
-    in_new = F.expr("new_day = 'counted' AND n_new_rows > 0")
+    in_old = F.expr("old_day AND n_old_rows > 0") & (F.col("posted_ts") < old_cutoff)
+    in_new = F.expr("new_day AND n_new_rows > 0")
     marked = (
         sales.join(days, "trans_dt")
         .join(sites, "site_num")

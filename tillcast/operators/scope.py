@@ -32,8 +32,8 @@ def selling_days(calendar: DataFrame) -> DataFrame:
     return calendar.withColumnsRenamed({"cal_dt": "trans_dt", "cal_wk_end_dt": "week_end_dt"})
 
 
-def day_status(calendar: DataFrame, scope: SalesScope) -> Column:
-    """For a calendar row: 'too_early', 'running_week' or 'counted'.
+def is_counted_day(calendar: DataFrame, scope: SalesScope) -> Column:
+    """For a calendar row: whether it lies in the scope's years and outside the week that is still running.
 
     The running week is told by the as-of date's calendar year and corporate week number, so in early January
     its December days still count. If the calendar lacks the as-of date, no day of that year is known to be
@@ -41,9 +41,19 @@ def day_status(calendar: DataFrame, scope: SalesScope) -> Column:
     """
     running_week = calendar.where(F.col("cal_dt") == scope.as_of).select("corp_wk_num").scalar()
     year = F.col("cal_yr_num")
+    return (year >= scope.first_year) & ((year != scope.as_of.year) | (F.col("corp_wk_num") != running_week))
+
+
+def first_counted_day(calendar: DataFrame, scope: SalesScope) -> Column:
+    """The day on which the scope's years begin, as a bound by which a scan can skip older sales."""
+    return calendar.where(F.col("cal_yr_num") >= scope.first_year).agg(F.min("cal_dt")).scalar()
+
+
+def day_status(calendar: DataFrame, scope: SalesScope) -> Column:
+    """For a calendar row: 'counted', 'too_early' or 'running_week'."""
     return (
-        F.when(year < scope.first_year, "too_early")
-        .when((year != scope.as_of.year) | (F.col("corp_wk_num") != running_week), "counted")
+        F.when(is_counted_day(calendar, scope), "counted")
+        .when(F.col("cal_yr_num") < scope.first_year, "too_early")
         .otherwise("running_week")
     )
 

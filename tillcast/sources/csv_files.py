@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Both fields are read as text, and a line with another number of fields is kept whole in `malformed`.
-CSV_SCHEMA = "DATE string, Value string, malformed string"
-
-# Quoting is off so that every line reaches the parser as it was written; a rejected one can then be shown.
-CSV_OPTIONS = {
-    "header": True,
-    "quote": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "malformed",
-    "recursiveFileLookup": True,
-}
+# The reader takes off the header but leaves each line in one piece, by a separator that no line can hold. A
+# rejected line can then be shown as it was written, and one with more commas than the reader's limit on columns
+# is rejected like any other instead of ending the load. `parse_lines` gives the two fields their types.
+CSV_SCHEMA = "`DATE,Value` string"
+CSV_OPTIONS = {"header": True, "sep": "\r", "quote": "", "recursiveFileLookup": True}
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,17 +18,8 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     A file's name up to its first dot names its series, so a long series may come in parts such as `7.1.csv`
     and `7.2.csv`. `file_id` is that name if it is a number, and its hash otherwise.
     """
+    lines = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(str(folder))
     file_name = F.col("_metadata.file_name")
     stem = F.substring_index(file_name, ".", 1)
     file_id = F.coalesce(F.when(stem.rlike(r"\A-?[0-9]+\z"), stem.try_cast("bigint")), F.xxhash64(stem))
-    well_formed = F.concat_ws(",", *(F.coalesce(name, F.lit("")) for name in ("DATE", "Value")))
-    return (
-        spark.read.schema(CSV_SCHEMA)
-        .options(**CSV_OPTIONS)
-        .csv(str(folder))
-        .select(
-            file_id.alias("file_id"),
-            file_name.alias("file_name"),
-            F.coalesce("malformed", well_formed).alias("line_text"),
-        )
-    )
+    return lines.select(file_id.alias("file_id"), file_name.alias("file_name"), lines[0].alias("line_text"))
