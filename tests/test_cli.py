@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 import pytest
@@ -45,7 +46,18 @@ def test_mistakes_are_named(spark, awkward_dir, tmp_path, monkeypatch):
         cli.main(["market_weekly_sales", "--data-dir", str(tmp_path)])
 
 
+@pytest.fixture(scope="module")
+def runs_on_empty_tables(spark, empty_dir):
+    """The finished run of every command. They share the session at the same time, as they must be able to."""
+
+    def run(name: str) -> list:
+        return cli.commands()[name](spark, empty_dir).collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in FOLDER_COMMANDS}
+
+
 @pytest.mark.parametrize("name", FOLDER_COMMANDS)
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
+def test_empty_tables_give_empty_results(runs_on_empty_tables, name):
     always_listed = {"config_leaderboard": 3, "refresh_frequency_comparison": 12}
-    assert len(cli.commands()[name](spark, empty_dir).collect()) == always_listed.get(name, 0)
+    assert len(runs_on_empty_tables[name].result()) == always_listed.get(name, 0)

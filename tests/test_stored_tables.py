@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -69,7 +70,7 @@ def test_merges_add_up_across_a_rewrite_and_count_once(open_table, rows, monkeyp
     assert {Path(file).parent.name.split("-")[1] for file in table.inputFiles()} == {"rewrite", "upsert"}
 
 
-def test_a_look_up_reads_only_the_wanted_days(spark, tmp_path, capsys):
+def test_a_look_up_reads_only_the_wanted_days(spark, tmp_path, capsys, monkeypatch):
     def dated(*pairs):
         return spark.createDataFrame([(n and date(2022, 1, n), value) for n, value in pairs], "day date, value int")
 
@@ -80,7 +81,9 @@ def test_a_look_up_reads_only_the_wanted_days(spark, tmp_path, capsys):
     assert rows_of(found, "value") == [(10,), (21,), (40,)]
     assert table.look_up(dated().select("day")).count() == 0
     found.explain("formatted")
-    assert capsys.readouterr().out.count("PushedFilters: [Or(IsNull(day),In(day") == 2
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(day,2022-01-09", capsys.readouterr().out)) == 2
+    monkeypatch.setattr(stored, "MAX_DATE_RANGES", 2)
+    assert rows_of(table.look_up(dated((1, 0), (3, 0), (9, 0)).select("day")), "value") == [(10,), (31,)]
 
 
 def test_a_write_that_died_does_not_count_and_can_be_repeated(open_table, rows, stop_before_writing):

@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs import benchmarks, csv_load, cycle, extract, sales_tables, selection, series_tables, training
+from tillcast.models.configs import MARKET_CONFIGS
 from tillcast.plans import audits, backtests, evaluation, fits, forecasts, sales, series, studies
 from tillcast.session import build_session
 from tillcast.sources.folders import OutputFolder
@@ -48,9 +49,9 @@ OPTIONS = {
     "train_end": {"type": _day, "help": "the last Saturday that the forecasts may learn from"},
     "cutoffs": {"type": _moment, "nargs": "+", "help": "times of arrival, in UTC unless they name a zone, or 'all'"},
     "first_selection": {"type": _moment, "help": "the time as of which a missing registry is chosen"},
-    "configs": {"nargs": "+", "help": "the names of the enabled configs"},
+    "configs": {"nargs": "+", "choices": list(MARKET_CONFIGS), "help": "the names of the enabled configs"},
     "metric": {"help": "the error to select by: mape, rmse, mae, medae or medape"},
-    "keys": {"nargs": "+", "help": "the columns that identify a series"},
+    "keys": {"nargs": "+", "choices": cycle.SERIES_COLUMNS, "help": "the columns that identify a series"},
     "phases": {"nargs": "+", "choices": cycle.PHASES, "help": "the phases to run"},
     "split_num": {"type": int, "help": "the split to summarise"},
     "coverage": {"type": float, "help": "the nominal coverage of the intervals"},

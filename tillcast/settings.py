@@ -13,7 +13,7 @@ AS_OF = date(2022, 3, 16)
 SURGE_WEEKS = (date(2020, 3, 14), date(2020, 5, 23))
 
 # Sites that share a banner with real stores but are never forecast.
-EXCLUDED_SITES = tuple("4549 4913 4914 4934 4982 4983 4984 4987 4988 4989 4990 4991".split())
+EXCLUDED_SITES = ("4549", "4913", "4914", "4934", "4982", "4983", "4984", "4987", "4988", "4989", "4990", "4991")
 
 # The categories that make up the Discount series.
 DISCOUNT_CATEGORIES = ("Bakery", "Deli", "Ancillary", "Centre of Store", "HMR", "Cosmetics")

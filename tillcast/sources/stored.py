@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +25,9 @@ from tillcast.sources import files
 # An upsert stores only the rows that change. After this many the table is written in one piece again.
 UPSERTS_BEFORE_REWRITE = 12
 
+# A look-up narrows its scan to this many date ranges at most; they widen to hold every wanted day.
+MAX_DATE_RANGES = 8
+
 _FOLDER_NAME = re.compile(r"(\d{8})-(replace|rewrite|append|upsert)-([\w.-]+)")
 
 
@@ -72,7 +77,7 @@ class StoredTable:
         rows, upserts = self._parts()
         layers = _numbered([rows, *upserts])
         if self.dated_by in wanted.columns:
-            layers = layers.where(_is_among_days(self.dated_by, wanted))
+            layers = layers.where(_covers_days(self.dated_by, wanted))
         return self._top_layer(_join_on(wanted.columns, layers, wanted, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
@@ -167,10 +172,17 @@ class StoredTable:
         return _join_on(self.key, rows, changes, "left_anti").unionByName(changes)
 
 
-def _is_among_days(column: str, rows: DataFrame) -> Column:
-    """A filter that Parquet can apply while reading. It lists at most one value per day of the calendar."""
-    days = [f"DATE '{day}'" for (day,) in rows.select(column).dropna().distinct().collect()]
-    return F.expr(f"{column} IS NULL OR {column} IN ({', '.join(days or ['NULL'])})")
+def _covers_days(column: str, rows: DataFrame) -> Column:
+    """A filter of a few date ranges that hold all days of the rows, and leave out the widest gaps between them.
+
+    Parquet skips pages by such ranges, but takes a long list of days as one range. What is collected has at
+    most one value per day of the calendar.
+    """
+    days = sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+    after_gaps = nlargest(MAX_DATE_RANGES - 1, range(1, len(days)), key=lambda i: days[i] - days[i - 1])
+    edges = sorted({0, *after_gaps, len(days)})
+    ranges = [f"{column} BETWEEN DATE '{days[first]}' AND DATE '{days[stop - 1]}'" for first, stop in pairwise(edges)]
+    return F.expr(" OR ".join([f"{column} IS NULL", *ranges]))
 
 
 def _numbered(layers: Sequence[DataFrame]) -> DataFrame:
