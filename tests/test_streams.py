@@ -39,9 +39,11 @@ def run_with_a_stop(spark, tmp_path, stop_before_writing):
     return run
 
 
-def test_weekly_sales(run_with_a_stop, awkward_dir):
-    result, _ = run_with_a_stop(watch.watch_postings, "sales_daily", "weekly_totals", data_dir=awkward_dir)
+def test_weekly_sales(spark, run_with_a_stop, awkward_dir, tmp_path):
+    result, out = run_with_a_stop(watch.watch_postings, "sales_daily", "weekly_totals", data_dir=awkward_dir)
     assert_same_rows(result, run_sql(awkward_dir, WEEKLY_SALES_BY_SERIES))
+    with pytest.raises(ValueError, match="another job or as-of date"):
+        watch.watch_postings(spark, tmp_path / "landing", awkward_dir, out.path, as_of=date(2022, 3, 23))
 
 
 def test_csv_ingest(run_with_a_stop, awkward_dir):

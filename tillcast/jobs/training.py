@@ -44,7 +44,8 @@ def model_training_job(
 def forecast_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the stored models over their history and twelve weeks on, split into trend, season and holidays.
 
-    Models are trained only if the output folder holds none.
+    Models are trained only if the output folder holds none. The components of a gamma model add up to the
+    inverse of its forecast.
     """
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
     stored = out.table("models")

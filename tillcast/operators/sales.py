@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import money_sum, money_times, scan_number
@@ -39,6 +39,7 @@ class SalesLookups:
     scope: SalesScope
     columns: Sequence[str]
     dims: Dimensions
+    first_day: Column
     days: DataFrame
     sites: DataFrame
     listings: DataFrame
@@ -49,17 +50,19 @@ class SalesLookups:
         needed = _needed_columns(scope, columns)
         days = selling_days(dims.calendar).where(is_counted_day(dims.calendar, scope))
         sites = eligible_site_rows(dims, scope).groupBy(site_grain(needed)).agg(F.expr("count(*) AS n_site_rows"))
-        return cls(scope, columns, dims, days, sites, _product_matches(dims.products, needed))
+        first_day = first_counted_day(dims.calendar, scope).scalar()
+        return cls(scope, columns, dims, first_day, days, sites, _product_matches(dims.products, needed))
 
     def computed_once(self) -> SalesLookups:
         """The same lookups from the shared folder, for a job that matches many batches of sales to them."""
         steps = [partial(checkpointed, lookup) for lookup in (self.days, self.sites, self.listings)]
-        days, sites, listings = side_by_side(self.days.sparkSession, *steps)
-        return replace(self, days=days, sites=sites, listings=listings)
+        find_first_day = first_counted_day(self.dims.calendar, self.scope).first
+        (first_day,), days, sites, listings = side_by_side(self.days.sparkSession, find_first_day, *steps)
+        return replace(self, first_day=F.lit(first_day), days=days, sites=sites, listings=listings)
 
     def at_sites(self, sales: DataFrame) -> DataFrame:
         """The sales of the scope's days and stores, with their `scan_num`, before they meet the articles."""
-        recent = sales.where(F.col("trans_dt") >= first_counted_day(self.dims.calendar, self.scope))
+        recent = sales.where(F.col("trans_dt") >= self.first_day)
         rows = recent.join(self.days, "trans_dt").join(self.sites, "site_num")
         return _weighted_by_site(rows, _needed_columns(self.scope, self.columns))
 

@@ -44,9 +44,9 @@ def is_counted_day(calendar: DataFrame, scope: SalesScope) -> Column:
     return (year >= scope.first_year) & ((year != scope.as_of.year) | (F.col("corp_wk_num") != running_week))
 
 
-def first_counted_day(calendar: DataFrame, scope: SalesScope) -> Column:
-    """The day on which the scope's years begin, as a bound by which a scan can skip older sales."""
-    return calendar.where(F.col("cal_yr_num") >= scope.first_year).agg(F.min("cal_dt")).scalar()
+def first_counted_day(calendar: DataFrame, scope: SalesScope) -> DataFrame:
+    """One row with the day on which the scope's years begin, by which a scan can skip older sales."""
+    return calendar.where(F.col("cal_yr_num") >= scope.first_year).agg(F.min("cal_dt"))
 
 
 def day_status(calendar: DataFrame, scope: SalesScope) -> Column:

@@ -9,7 +9,7 @@ from tillcast.jobs.sales_tables import merge_postings, posting_lookups, weekly_t
 from tillcast.operators.sales import as_reported
 from tillcast.operators.scope import Dimensions
 from tillcast.settings import SalesScope
-from tillcast.sources.folders import OutputFolder
+from tillcast.sources.folders import OutputFolder, fingerprint
 from tillcast.streaming.landing import start_batches
 
 
@@ -19,12 +19,16 @@ def start_weekly_sales(
     """Add each batch of postings to `weekly_totals`, by customer group, department and week of sale.
 
     There is no watermark: postings come months late, and one faulty date would close every open week. The
-    running totals live in the table, so the stream itself holds no state.
+    running totals live in the table, so the stream itself holds no state. The scope decides which postings
+    count, so totals that were begun under another scope are not continued.
     """
-    table, lookups = weekly_table(out), posting_lookups(dims, scope)
+    table, basis = weekly_table(out), fingerprint(scope)
+    if not all(label.endswith(basis) for label in table.labels):
+        raise ValueError(f"{table.path} holds totals of another job or as-of date; use a new output folder")
+    lookups = posting_lookups(dims, scope)
 
     def store(batch: DataFrame, label: str) -> None:
-        merge_postings(table, batch, lookups, label)
+        merge_postings(table, batch, lookups, f"{label}-{basis}")
 
     return start_batches(postings, out, "weekly_sales", store, interval)
 
