@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.scratch import stored
 from tillcast.llm.skew import look_up, numbered
-from tillcast.llm.text import word_count
+from tillcast.llm.text import restored, set_aside, word_count
 
 RANDOM_BITS = 53
 
@@ -73,8 +73,8 @@ def draw_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Every row as often as `draw_copies` says, with all its columns unchanged, whatever those are called."""
-    rows = _with_copies(docs.select(F.struct("*").alias("row"), *_lot(seed)), plan)
-    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    rows = _with_copies(docs.select(*set_aside(docs), *_lot(seed)), plan)
+    return restored(rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))), docs)
 
 
 def _words_per_weight(sources: DataFrame, budget: float) -> float:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.scratch import stored
+from tillcast.llm.text import restored, set_aside
 from tillcast.session import task_count
 
 
@@ -54,8 +55,7 @@ def pack_pieces(pieces: DataFrame, rules: PackingRules = PackingRules(), pool_si
     oldest wins. Repeated rows are placed one by one. Other columns pass through; the two new ones are replaced.
     """
     length = F.greatest(F.col("length").cast("long"), F.lit(0)).alias("length")
-    keyed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), length)
-    keyed = stored(keyed.withColumn("key", F.monotonically_increasing_id()), "pieces")
+    keyed = stored(pieces.select(*set_aside(pieces), length, F.monotonically_increasing_id().alias("key")), "pieces")
     is_full = F.col("length") >= rules.max_tokens
     short = keyed.where(~is_full)
     n_pools = short.count() // pool_size + 1
@@ -65,8 +65,9 @@ def pack_pieces(pieces: DataFrame, rules: PackingRules = PackingRules(), pool_si
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, rules), "key long, sequence_id long, offset long")
     )
-    alone = keyed.where(is_full).selectExpr("row", "key AS sequence_id", "0L AS offset")
-    return short.join(places, "key").select(*alone.columns).union(alone).select("row.*", "sequence_id", "offset")
+    alone = keyed.where(is_full).selectExpr("*", "key AS sequence_id", "0L AS offset")
+    placed = short.join(places, "key").unionByName(alone)
+    return restored(placed, pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

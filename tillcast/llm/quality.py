@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.scratch import Scratch
-from tillcast.llm.text import WHITE_SPACE, WORD, computed_once, lines_of, or_empty, words_of
+from tillcast.llm.text import WHITE_SPACE, WORD, computed_once, let, lines_of, or_empty, restored, set_aside, words_of
 
 PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 SYMBOLS = "#*$%&|<>"
@@ -48,7 +48,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.18
+    max_class_distance: float = 0.25
     max_word_distance: float = 0.3
 
 
@@ -98,8 +98,8 @@ def keep_quality(
     docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns, whatever those are called."""
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return _with_verdicts(rows, references, rules).where("kept").select("row.*")
+    rows = docs.select(*set_aside(docs), "text", "lang")
+    return restored(_with_verdicts(rows, references, rules).where("kept"), docs)
 
 
 def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -159,7 +159,7 @@ def _word_counts(vocabulary: Column) -> Column:
         counts = F.transform(vocabulary, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
         return F.concat(counts, F.array(F.size("words") - F.size(found)))
 
-    return F.transform(F.array(F.filter("words", lambda word: F.array_contains(vocabulary, word))), histogram)[0]
+    return let(F.filter("words", lambda word: F.array_contains(vocabulary, word)), histogram)
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:
@@ -176,15 +176,16 @@ def _with_measures(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side; each then adds the words up to the next repeated one."""
+    """Sorted by 64-bit hash, equal windows lie side by side. Each adds the words up to the next repeated one."""
 
     def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), start.alias("start"))
+        phrase = F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(this: Column, i: Column) -> Column:
-            return this["phrase"].isin(F.get(windows, i - 1)["phrase"], F.get(windows, i + 1)["phrase"])
+            before, after = F.get(windows, i - 1), F.get(windows, i + 1)
+            return (this["phrase"] == before["phrase"]) | (this["phrase"] == after["phrase"])
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
@@ -192,8 +193,7 @@ def _repeated_words(words: Column) -> Column:
         return _sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
     in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window))
-    n_covered = F.transform(F.transform(F.array(in_order), repeated_starts), covered)[0]
-    return F.when(F.size(words) > REPEAT_WINDOW, n_covered).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(let(in_order, repeated_starts), covered)).otherwise(0)
 
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:

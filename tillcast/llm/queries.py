@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import license_scan, mixing, packing, quality, secret_scan, sharding, url_filter
+from tillcast.llm.jaccard_join import near_duplicate_groups
+from tillcast.llm.line_dedup import dedup_lines
 from tillcast.llm.scratch import stored
 from tillcast.llm.text import ids_and_texts
 from tillcast.llm.tokenizing import tokenize_pieces
@@ -65,6 +67,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line to within two edits, and their count."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where the pinned licence phrases stand, all licences detected, and the highest confidence."""
     found = license_scan.detect_licenses(read_table(spark, data_dir, "documents"))
@@ -119,6 +126,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if 75% of their five-word shingles are common to both."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), n_words=5, min_percent=75)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, against language references learned from the corpus."""
     docs = read_table(spark, data_dir, "documents")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.session import new_work_folder
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -42,7 +43,7 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     setting = spark.conf.get(FREE_SHUFFLE_FILES)
     spark.conf.set(FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.options(**COMPRESSION).parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.scratch import Scratch, stored
 from tillcast.llm.skew import numbered
-from tillcast.llm.text import computed_once
+from tillcast.llm.text import computed_once, restored, set_aside
 from tillcast.session import task_count
 
 MAX_SHARDS = 2**20
@@ -64,7 +64,7 @@ def assign_shards(
         F.xxhash64(row_id).cast("double").alias("tie"),
         F.lit(0).alias("shard"),
     ]
-    placed = rows.select(F.struct("*").alias("row"), *position)
+    placed = rows.select(*set_aside(rows), *position)
     with Scratch(rows.sparkSession, "sharding") as scratch:
         points = scratch.store(rows.select(*position, F.greatest(size, F.lit(1)).cast("long").alias("weight")))
         whole = points.agg(F.count("*").alias("n_rows"), *_extent(len(dimensions))).first()
@@ -76,10 +76,8 @@ def assign_shards(
             cuts = _median_cuts(points, whole.spreads, group_slack, scratch)
             points, placed = _descend(points, cuts), _descend(placed, cuts)
     n_runs = max(whole.n_rows // ROWS_PER_RUN, 4 * task_count(rows.sparkSession)) // n_shards + 1
-    in_runs = placed.select("row", "shard", "tie", F.pmod(F.hash("tie"), F.lit(n_runs)).alias("run"))
-    slotted = numbered(in_runs, "slot", ["shard"], "run", ["tie"])
-    kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot"))
-    return slotted.select(*kept, "shard", "slot")
+    slotted = numbered(placed.withColumn("run", F.pmod(F.hash("tie"), F.lit(n_runs))), "slot", ["shard"], "run", ["tie"])
+    return restored(slotted, rows, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

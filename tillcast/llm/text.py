@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,22 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value evaluated once, for the inside of an expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def set_aside(given: DataFrame) -> list[Column]:
+    """The caller's columns under names by position, with which no working column can clash."""
+    return [given[place].alias(f"given_{place}") for place in range(len(given.columns))]
+
+
+def restored(rows: DataFrame, given: DataFrame, /, **columns: Column) -> DataFrame:
+    """The columns of `given` that were `set_aside` in `rows`, under their own names, with some replaced or added."""
+    own = [columns.pop(name.lower(), F.col(f"given_{place}")).alias(name) for place, name in enumerate(given.columns)]
+    return rows.select(*own, *(value.alias(name) for name, value in columns.items()))
+
+
 def utf8_texts(column: pa.Array) -> Iterator[bytes]:
     """The bytes of an Arrow column of texts, one text at a time."""
     return (value.as_py() for value in column.cast(pa.large_binary()))
