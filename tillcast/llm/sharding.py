@@ -136,7 +136,7 @@ def _first_searches(points: DataFrame, spreads: Sequence[float]) -> DataFrame:
 
 def _narrowed(points: DataFrame, searches: DataFrame) -> DataFrame:
     """Narrow each search to one bin of a histogram over the first part of the order in which its rows differ."""
-    rows = points.join(F.broadcast(searches), "shard").withColumn("value", F.col("point")[F.col("axis")])
+    rows = points.join(F.broadcast(searches), "shard").withColumn("value", F.get("point", F.col("axis")))
     rows = rows.where(" AND ".join(f"`{part}` BETWEEN low.`{part}` AND high.`{part}`" for part in ORDER))
     fractions = (F.expr(f"try_divide(`{part}` - low.`{part}`, high.`{part}` - low.`{part}`)") for part in ORDER)
     bin_number = F.floor(F.coalesce(*fractions, F.lit(0.0)) * HISTOGRAM_BINS).alias("bin")
@@ -151,7 +151,7 @@ def _narrowed(points: DataFrame, searches: DataFrame) -> DataFrame:
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     """Move points one level down. The left child gets the first half of a node's shards, rounded down."""
-    key = _key(F.col("point")[F.col("axis")], F.col("group"), F.col("tie"))
+    key = _key(F.get("point", F.col("axis")), F.col("group"), F.col("tie"))
     goes_left = F.when(F.col("bin_goes_left"), key <= F.col("high")).otherwise(key < F.col("low"))
     sided = computed_once(points.join(F.broadcast(cuts), "shard", "left"), goes_left=goes_left)
     child = {
