@@ -56,19 +56,22 @@ def host_reputation(counts: DataFrame, suffixes: Collection[str] = TWO_LABEL_SUF
 def prior_strength(evidence: DataFrame, parent: str) -> float:
     """Estimate alpha + beta of a level's prior from how much more siblings differ than chance would make them.
 
-    This is the method of moments: Pearson's statistic within parents exceeds its degrees of freedom in
-    proportion to the correlation 1 / (alpha + beta + 1) between two pages of one child.
+    This is the method of moments (Kleinman, 1973): the scatter of siblings' rates exceeds that of chance in
+    proportion to the correlation 1 / (alpha + beta + 1) between two pages of one child. A child's weight levels
+    off with its size, so that one huge host doesn't decide for all.
     """
-    families = evidence.where("n_labelled > 0").groupBy(parent).agg(
-        (F.count("*") - 1).alias("freedom"),
-        F.sum("n_labelled").alias("n"),
-        F.expr("sum(n_bad) / sum(n_labelled)").alias("p"),
-        F.expr("sum(pow(n_bad, 2) / n_labelled)").alias("bad_squares"),
-        F.expr("sum(pow(n_labelled, 2))").alias("size_squares"),
+    children = evidence.where("n_labelled > 0").withColumns(
+        {"w": F.col("n_labelled") * _discount(DEFAULT_STRENGTH), "rate": F.expr("n_bad / n_labelled")}
     )
-    excess = F.expr("(bad_squares - n * p * p) / (p * (1 - p)) - freedom")
-    scale = F.expr("n - size_squares / n - freedom")
-    totals = families.where("freedom > 0 AND p * (1 - p) > 1e-12").agg(F.sum(excess), F.sum(scale)).first()
+    families = children.groupBy(parent).agg(
+        F.count("*").alias("n_children"),
+        F.expr("sum(w * rate) / sum(w) AS p"),
+        F.expr("sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) AS scatter"),
+        F.expr("sum(w / n_labelled) - sum(w * w / n_labelled) / sum(w) AS by_chance"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS at_most"),
+    )
+    informative = families.where("n_children > 1 AND p * (1 - p) > 1e-12")
+    totals = informative.selectExpr("sum(scatter / (p * (1 - p)) - by_chance)", "sum(at_most - by_chance)").first()
     if totals[1] is None or totals[1] < 1:
         return DEFAULT_STRENGTH
     correlation = max(totals[0] / totals[1], 1 / (MAX_STRENGTH + 1))
