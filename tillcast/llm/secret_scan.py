@@ -36,6 +36,9 @@ KINDS = (*FIXED_PATTERNS, "novel")
 CUES = r"passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|salt|session|cookie|://\w{1,32}:"
 CUE_REACH, CONTEXT_CHARS = 48, 256
 
+# Compressed sizes are whole bytes of several streams, which alone can make a short name look this much dearer.
+ROUNDING_BYTES = 2
+
 CUE = re.compile(CUES, re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-]{16,}={0,2}")
 PLAIN_WORDS = re.compile(r"[A-Z]?[a-z/_~+=-]*|[A-Z/_~+=-]*")
@@ -143,4 +146,4 @@ def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompress
     surroundings = (text[end : end + CONTEXT_CHARS] + text[max(0, start - CONTEXT_CHARS) : start]).replace(candidate, "")
     with_it, without = (len(compressor.compress(part.encode())) for part in (surroundings + candidate, surroundings))
     alphabet = next(size for pattern, size in ALPHABETS if pattern.fullmatch(candidate))
-    return 8 * (with_it - without) / (len(candidate) * math.log2(alphabet))
+    return 8 * (with_it - without - ROUNDING_BYTES) / (len(candidate) * math.log2(alphabet))
