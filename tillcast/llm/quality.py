@@ -44,11 +44,14 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. Below `min_words` it fails, and its histograms are not trusted."""
+    """The limits that a document must keep. Below `min_words` it fails, and its histograms are not trusted.
+
+    The two distances count together: their limits are the half-axes of an ellipse that they must lie in.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.28
     max_word_distance: float = 0.3
 
 
@@ -86,7 +89,7 @@ def judge_quality(
     - `judged_as`, `class_distance`, `word_distance`: the reference used and the distances to it. That is the
       document's own language if it passes there, else the nearest, so a wrong or null `lang` does no harm.
       They are null where the base rules failed or there is no reference.
-    - `kept`: the base rules hold and no distance is above its limit.
+    - `kept`: the base rules hold and the distances are within their limits.
 
     Other columns are ignored. The work is n log n in a text's words, so very long texts are judged whole.
     """
@@ -133,7 +136,7 @@ def _with_verdicts(rows: DataFrame, references: Sequence[LanguageReference], rul
 
 
 def _nearest(references: Column, rules: QualityRules) -> Column:
-    """The fit to the nearest of the references. Its `strain` is the larger distance as a multiple of its limit."""
+    """The fit to the nearest of the references. Its `strain` is 1 where the distances reach their limits."""
 
     def distances(reference: Column) -> Column:
         by_class = jensen_shannon_distance(F.col("class_counts"), F.col("n_chars"), reference["class_shares"])
@@ -143,9 +146,7 @@ def _nearest(references: Column, rules: QualityRules) -> Column:
         )
 
     def strain_first(fit: Column) -> Column:
-        strain = F.greatest(
-            fit["class_distance"] / rules.max_class_distance, fit["word_distance"] / rules.max_word_distance
-        )
+        strain = F.hypot(fit["class_distance"] / rules.max_class_distance, fit["word_distance"] / rules.max_word_distance)
         fields = (fit[name].alias(name) for name in ("judged_as", "class_distance", "word_distance"))
         return F.struct(strain.alias("strain"), *fields)
 
