@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -70,6 +71,52 @@ def test_merges_add_up_across_a_rewrite_and_count_once(open_table, rows, monkeyp
     assert {Path(file).parent.name.split("-")[1] for file in table.inputFiles()} == {"rewrite", "upsert"}
 
 
+def test_small_batches_leave_the_bulk_alone_and_old_folders_may_go(spark, open_table, rows, tmp_path, monkeypatch):
+    def without_superseded(name):
+        expired = [Path(folder).name for folder in open_table().superseded()]
+        shutil.copytree(tmp_path / "counts", tmp_path / name, ignore=lambda *_: expired)
+        return StoredTable(spark, str(tmp_path / name), ["name"])
+
+    def bulk(n):
+        return spark.range(20_000, numPartitions=1).selectExpr("string(id) AS name", f"{n}L AS n")
+
+    monkeypatch.setattr(stored, "UPSERTS_BEFORE_REWRITE", 2)
+    open_table().upsert(bulk(0), "bulk")
+    for batch in range(7):
+        open_table().upsert(rows((str(batch % 5), batch + 1)), f"batch-{batch}")
+    copy = without_superseded("folded")
+    copy.upsert(rows(("0", 99)), "batch-0")
+    assert rows_of(copy.read().where("n > 0")) == [("0", 6), ("1", 7), ("2", 3), ("3", 4), ("4", 5)]
+    assert copy.read().count() == 20_000 and copy.labels == open_table().labels
+    assert sorted(path.name.split("-")[1] for path in (tmp_path / "folded").iterdir()) == ["fold", "replace"]
+    assert rows_of(open_table().read(through="batch-1").where("n > 0")) == [("0", 1), ("1", 2)]
+    with pytest.raises(FileNotFoundError, match="expired"):
+        copy.read(through="batch-1")
+
+    open_table().upsert(bulk(1), "new-bulk")
+    open_table().upsert(rows(("0", 2)), "last")
+    copy = without_superseded("rewritten")
+    assert [path.name for path in (tmp_path / "rewritten").iterdir()] == ["00000010-rewrite-last"]
+    assert copy.has("bulk") and copy.has("batch-3") and copy.read().agg(F.sum("n")).first()[0] == 20_001
+
+
+@pytest.mark.parametrize("wanted", ["series_id IN (17, 1900)", "ts = DATE '2020-01-04'"])
+def test_a_few_series_or_one_week_cost_a_small_share_of_the_table(spark, tmp_path, wanted):
+    weeks = spark.range(400_000, numPartitions=1).selectExpr(
+        "id % 2000 AS series_id", "DATE '2018-01-06' + 7 * int(id DIV 2000) AS ts"
+    )
+    table = StoredTable(spark, str(tmp_path), weeks.columns, dated_by="ts", series_by="series_id")
+    table.replace(weeks)
+    found = table.look_up(weeks.where(wanted))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert len(found.collect()) == weeks.where(wanted).count()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert scan.nodeName().startswith("Scan parquet") and scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_look_up_reads_only_the_wanted_days(spark, tmp_path, capsys, monkeypatch):
     def dated(*pairs):
         return spark.createDataFrame([(n and date(2022, 1, n), value) for n, value in pairs], "day date, value int")

@@ -1,7 +1,10 @@
-"""Looking at folders on any file system that Spark can read. Nothing here writes or deletes."""
+"""Folders and small notes on any file system that Spark can read. Nothing here deletes."""
 
 from __future__ import annotations
 
+import hashlib
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +22,43 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def change_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """File count, bytes and modification time, which together tell whether a table has changed."""
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """A hash of the path, size and modification time of every file of a table, however deep it lies."""
+    file_system, location = _locate(spark, path)
+    listing, unlisted = [], [location]
+    while unlisted:
+        for entry in file_system.listStatus(unlisted.pop()):
+            if entry.isDirectory():
+                unlisted.append(entry.getPath())
+            else:
+                listing.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return hashlib.sha256(repr(sorted(listing)).encode()).hexdigest()
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute and percent-encoded form that a path has in the URIs of the files below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return content.getFileCount(), content.getLength(), modified
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def _locate(spark: SparkSession, path: str):

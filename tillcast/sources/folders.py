@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.session import new_work_folder, side_by_side
 from tillcast.sources import files
@@ -63,9 +64,9 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_work_folder(spark, "output")
 
-    def table(self, name: str, key: Sequence[str] = (), dated_by: str | None = None) -> StoredTable:
+    def table(self, name: str, key: Sequence[str] = (), **layout: str) -> StoredTable:
         """One of the folder's tables, written or not."""
-        return StoredTable(self.spark, f"{self.path}/{name}", key, dated_by)
+        return StoredTable(self.spark, f"{self.path}/{name}", key, **layout)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its rows as read back, so that later steps don't compute them again."""
@@ -81,3 +82,9 @@ class OutputFolder:
 def fingerprint(*ingredients: object) -> str:
     """A label for a step's result that is the same exactly when its inputs and settings are."""
     return hashlib.sha256(repr(ingredients).encode()).hexdigest()[:16]
+
+
+def content_stamp(rows: DataFrame) -> tuple:
+    """A value that changes whenever the rows do, whatever their order and however often they were exported."""
+    whole_row = F.xxhash64(F.to_json(F.struct("*")))
+    return tuple(rows.agg(F.count("*"), F.sum(whole_row.cast("decimal(38, 0)"))).first())

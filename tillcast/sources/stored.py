@@ -4,10 +4,16 @@ Every write goes to a new numbered subfolder and counts only once Spark has put
 readers see the table either before or after it. A write carries a label, such as a batch number, by which a
 repeated write is recognised. Nothing is ever deleted: `superseded` names the folders that may be expired.
 A table has one writer at a time.
+
+An upsert stores only the rows that change, as a layer over the older ones. When there are too many layers, the
+newest are folded into one, together with those older ones that are not much larger. The bulk of a table is thus
+rewritten only once the changes amount to half of it. A fold notes the writes that it absorbs, so their labels
+outlive their folders.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -17,18 +23,28 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tillcast.session import cached
 from tillcast.sources import files
 
-# An upsert stores only the rows that change. After this many the table is written in one piece again.
 UPSERTS_BEFORE_REWRITE = 12
 
-# A look-up narrows its scan to this many date ranges at most; they widen to hold every wanted day.
+# A fold takes in an older layer of up to so many times the bytes that it has already.
+FOLD_RATIO = 2
+
+# A look-up narrows its scan to this many ranges at most; they widen to hold every wanted day and series.
 MAX_DATE_RANGES = 8
+MAX_SERIES_RANGES = 32
+
+# More wanted days or series than this are not worth ranges, and are left to the join.
+MAX_RANGED_VALUES = 10_000
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(replace|rewrite|append|upsert)-([\w.-]+)")
+# A page is the least that a look-up reads, so tables that are searched by series have small ones.
+ROWS_PER_PAGE = 1_000
+
+_FOLDER_NAME = re.compile(r"(\d{8})-(replace|rewrite|append|upsert|fold)-([\w.-]+)")
+_ABSORBED_NOTE = "_absorbed"
 
 
 class _Write(NamedTuple):
@@ -37,31 +53,44 @@ class _Write(NamedTuple):
     label: str
     path: str
 
+    @property
+    def is_layer(self) -> bool:
+        return self.kind in ("upsert", "fold")
+
 
 class StoredTable:
     """A table in the folder `path`. One that takes upserts needs its `key`, also for reading.
 
     `dated_by` names a date column of the key. Files are sorted by it, so that a merge reads only the weeks
-    that its batch touches and skips the rest of the history.
+    that its batch touches and skips the rest of the history. If `series_by` names a numeric column of the key as
+    well, files are sorted by quarter and then by that, so that a few series are cheap to read too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), dated_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        dated_by: str | None = None,
+        series_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.dated_by = dated_by
+        self.dated_by, self.series_by = dated_by, series_by
         self._schema: StructType | None = None
         self._known_finished: set[_Write] = set()
+        self._known_absorbed: dict[_Write, list[_Write]] = {}
 
     @property
     def version(self) -> int:
         """The number of the latest finished write; 0 for a table that was never written."""
-        return max((write.number for write in self._history()), default=0)
+        return max((write.number for write in self._finished()), default=0)
 
     @property
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table, oldest first."""
-        return [write.label for write in self._history()]
+        return [write.label for write in self._with_absorbed(self._live())]
 
     def has(self, label: str) -> bool:
         """Whether the write with this label is part of the table."""
@@ -76,8 +105,9 @@ class StoredTable:
         """The current rows that match a row of `wanted`, whose columns are all or part of the key."""
         rows, upserts = self._parts()
         layers = _numbered([rows, *upserts])
-        if self.dated_by in wanted.columns:
-            layers = layers.where(_covers_days(self.dated_by, wanted))
+        for column, max_ranges in ((self.dated_by, MAX_DATE_RANGES), (self.series_by, MAX_SERIES_RANGES)):
+            if column in wanted.columns:
+                layers = layers.where(_covering_ranges(column, wanted, max_ranges))
         return self._top_layer(_join_on(wanted.columns, layers, wanted, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
@@ -97,12 +127,14 @@ class StoredTable:
         """Put rows in the place of all stored rows with their keys, unless that was done under this label."""
         if self.has(label):
             return
-        parts = _since_last(self._history(), "replace", "rewrite")
-        if len(parts) > UPSERTS_BEFORE_REWRITE:
+        live = self._live()
+        if sum(write.is_layer for write in live) < UPSERTS_BEFORE_REWRITE:
+            self._write(rows, "upsert" if live else "replace", label)
+        elif (folded := self._worth_folding(live)) == live:
             with cached(rows):
-                self._write(self._overlay(self.read(), rows), "rewrite", label)
+                self._write(self._overlay(self.read(), rows), "rewrite", label, folded)
         else:
-            self._write(rows, "upsert" if parts else "replace", label)
+            self._write(self._newest([*(self._scan([write]) for write in folded), rows]), "fold", label, folded)
 
     def merge(self, rows: DataFrame, combine: Sequence[Column], label: str) -> None:
         """Upsert rows, one per key, after combining each with its stored row by the aggregates `combine`."""
@@ -114,34 +146,76 @@ class StoredTable:
                 self.upsert(both.groupBy(self.key).agg(*combine), label)
 
     def superseded(self) -> list[str]:
-        """The folders of writes that were replaced or abandoned, which the table no longer needs."""
-        history, version = set(self._history()), self.version
-        return [write.path for write in self._attempts() if write not in history and write.number < version]
+        """The folders of writes that were replaced, absorbed or abandoned, which only `read(through)` still needs."""
+        live, version = set(self._live()), self.version
+        return [write.path for write in self._attempts() if write not in live and write.number < version]
 
     def _attempts(self) -> list[_Write]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path)))
+        return self._named(files.names_in(self.spark, self.path))
+
+    def _named(self, folders: Sequence[str]) -> list[_Write]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, folders))
         return [_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
 
-    def _history(self) -> list[_Write]:
+    def _finished(self) -> list[_Write]:
         finished = [
             write
             for write in self._attempts()
             if write in self._known_finished or files.exists(self.spark, f"{write.path}/_SUCCESS")
         ]
         self._known_finished = set(finished)
-        return _since_last(finished, "replace")
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> _Write:
+        return finished
+
+    def _live(self, up_to: float = math.inf) -> list[_Write]:
+        """The writes that hold the table's rows, now or as of the write with some number."""
+        writes = _since_last([write for write in self._finished() if write.number <= up_to], "replace", "rewrite")
+        live = []
+        while writes:
+            live.insert(0, writes.pop())
+            absorbed = set(self._absorbed_by(live[0]))
+            writes = [write for write in writes if write not in absorbed] if absorbed else writes
+        return live
+
+    def _absorbed_by(self, write: _Write) -> list[_Write]:
+        if write.kind in ("rewrite", "fold") and write not in self._known_absorbed:
+            note = files.read_note(self.spark, f"{write.path}/{_ABSORBED_NOTE}")
+            self._known_absorbed[write] = self._named(note.split())
+        return self._known_absorbed.get(write, [])
+
+    def _with_absorbed(self, writes: Sequence[_Write]) -> list[_Write]:
+        return sorted(each for write in writes for each in (*self._absorbed_by(write), write))
+
+    def _worth_folding(self, live: list[_Write]) -> list[_Write]:
+        """The newest layers, or all writes if the layers are large even beside the rows beneath them."""
+        size = {write: files.total_bytes(self.spark, write.path) for write in live}
+        older = [write for write in live if write.is_layer]
+        folded = [older.pop()]
+        while older and size[older[-1]] <= FOLD_RATIO * sum(map(size.get, folded)):
+            folded.insert(0, older.pop())
+        return live if sum(size.values()) <= (1 + FOLD_RATIO) * sum(map(size.get, folded)) else folded
+
+    def _write(self, rows: DataFrame, kind: str, label: str, absorbs: Sequence[_Write] = ()) -> _Write:
         number = max((write.number for write in self._attempts()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         write = _Write(number, kind, label, f"{self.path}/{name}")
-        ordered = rows.sortWithinPartitions(self.dated_by) if self.dated_by else rows
-        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(write.path)
+        writer = self._in_file_order(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if self.series_by:
+            writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        if absorbs:
+            folders = (absorbed.path.rpartition("/")[2] for absorbed in self._with_absorbed(absorbs))
+            files.write_note(self.spark, f"{write.path}/{_ABSORBED_NOTE}", "\n".join(folders))
+            writer.mode("append")
+        writer.parquet(write.path)
         self._schema = rows.schema
         return write
 
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        if self.dated_by and self.series_by:
+            return rows.sortWithinPartitions(F.trunc(self.dated_by, "quarter"), self.series_by)
+        return rows.sortWithinPartitions(self.dated_by) if self.dated_by else rows
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         rows = reader.parquet(*(write.path for write in writes))
@@ -150,16 +224,18 @@ class StoredTable:
 
     def _parts(self, through: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
         """The rows that were written whole or appended, and the upserts since, oldest first."""
-        history = self._history()
-        if not history:
+        parts = self._live()
+        if not parts:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         if through is not None:
-            history = history[: [write.label for write in history].index(through) + 1]
-        parts = _since_last(history, "replace", "rewrite")
-        upserts = [self._scan([write]) for write in parts if write.kind == "upsert"]
+            history = self._with_absorbed(parts)[: self.labels.index(through) + 1]
+            parts = self._live(history[-1].number)
+            if self._with_absorbed(parts) != history:
+                raise FileNotFoundError(f"The folders of {self.path} as of {through} have been expired")
+        upserts = [self._scan([write]) for write in parts if write.is_layer]
         if upserts and not self.key:
             raise ValueError(f"The table at {self.path} takes upserts, so it must be opened with its key")
-        return self._scan([write for write in parts if write.kind != "upsert"]), upserts
+        return self._scan([write for write in parts if not write.is_layer]), upserts
 
     def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
         return upserts[0] if len(upserts) == 1 else self._top_layer(_numbered(upserts))
@@ -172,21 +248,23 @@ class StoredTable:
         return _join_on(self.key, rows, changes, "left_anti").unionByName(changes)
 
 
-def _covers_days(column: str, rows: DataFrame) -> Column:
-    """A filter of a few date ranges that hold all days of the rows, and leave out the widest gaps between them.
+def _covering_ranges(column: str, rows: DataFrame, max_ranges: int) -> Column:
+    """A filter of a few ranges that hold all the rows' values of a column, and leave out the widest gaps.
 
-    Parquet skips pages by such ranges, but takes a long list of days as one range. What is collected has at
-    most one value per day of the calendar.
+    Parquet skips pages by such ranges, but takes a long list of values as one range.
     """
-    days = sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
-    after_gaps = nlargest(MAX_DATE_RANGES - 1, range(1, len(days)), key=lambda i: days[i] - days[i - 1])
-    edges = sorted({0, *after_gaps, len(days)})
-    ranges = [f"{column} BETWEEN DATE '{days[first]}' AND DATE '{days[stop - 1]}'" for first, stop in pairwise(edges)]
+    values = sorted(value for (value,) in rows.select(column).dropna().distinct().take(MAX_RANGED_VALUES + 1))
+    if len(values) > MAX_RANGED_VALUES:
+        return F.lit(True)
+    after_gaps = nlargest(max_ranges - 1, range(1, len(values)), key=lambda i: values[i] - values[i - 1])
+    edges = sorted({0, *after_gaps, len(values)})
+    literal = "DATE '{}'".format if isinstance(rows.schema[column].dataType, DateType) else str
+    ranges = [f"{column} BETWEEN {literal(values[i])} AND {literal(values[stop - 1])}" for i, stop in pairwise(edges)]
     return F.expr(" OR ".join([f"{column} IS NULL", *ranges]))
 
 
 def _numbered(layers: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)))
+    return reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
 
 
 def _join_on(columns: Sequence[str], rows: DataFrame, others: DataFrame, how: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The current value of every series week, and trend forecasts that follow it, as reports stream in.
 
 No report is too late, so every week ever seen has to be remembered. That memory is the stored table rather
-than stream state, which would grow without end.
+than stream state, which would grow without end. A batch reads only the pages that hold its weeks and its series.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def _merge_reports(weeks: StoredTable, reports: DataFrame, label: str) -> None:
 
 
 def _weeks_table(out: OutputFolder) -> StoredTable:
-    return out.table("series_weeks", ["series_id", "ts"], dated_by="ts")
+    return out.table("series_weeks", ["series_id", "ts"], dated_by="ts", series_by="series_id")
 
 
 def _forecasts_table(out: OutputFolder) -> StoredTable:
