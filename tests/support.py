@@ -41,6 +41,8 @@ def start_spark() -> SparkSession:
 
 def sample_tables(name: str) -> str:
     """The folder of one set of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

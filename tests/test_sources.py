@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from contextlib import closing
 from datetime import date
@@ -20,6 +21,7 @@ from tillcast.jobs.extract import extract_warehouse
 from tillcast.plans.inputs import Inputs
 from tillcast.plans.inputs_sql import PARSED_LINES
 from tillcast.session import shared_folder
+from tillcast.sources.files import change_stamp
 from tillcast.sources.folders import OutputFolder
 from tillcast.sources.warehouse import Warehouse
 
@@ -58,10 +60,36 @@ def test_a_line_of_countless_fields_is_rejected_whole(spark, tmp_path):
     assert rows_of(OutputFolder(spark, tmp_path / "out").table("rejected_lines").read(), "line_text") == [(endless,)]
 
 
-def test_csv_files_that_share_a_stem_are_one_series(spark, tmp_path):
+def test_every_csv_file_is_a_series_unless_series_come_in_parts(spark, tmp_path):
     lines = ["DATE,Value", "2021-01-01,1"]
-    folder = write_csv_folder(tmp_path / "csv", {"milk.1": lines, "milk.2": lines, "eggs": lines})
-    assert rows_of(load_csv_series(spark, folder).groupBy("file_id").count(), "count") == [(1,), (2,)]
+    names = ("milk.1", "milk.2", "store.north", "store.south", "7", "007", "crème + 5%")
+    folder = write_csv_folder(tmp_path / "csv files", dict.fromkeys(names, lines))
+    for region in ("east", "west"):
+        write_csv_folder(folder / region, {"sales": lines})
+    assert rows_of(load_csv_series(spark, folder, tmp_path / "out").groupBy("file_id").count(), "count") == [(1,)] * 9
+    listed = rows_of(OutputFolder(spark, tmp_path / "out").table("line_counts").read(), "file_name")
+    assert listed == sorted((f"{name}.csv",) for name in (*names, "east/sales", "west/sales"))
+    in_parts = load_csv_series(spark, folder, in_parts=True)
+    assert rows_of(in_parts.groupBy("file_id").count(), "count") == [(1,)] * 7 + [(2,)]
+
+
+def test_lines_of_control_characters_are_quarantined_and_the_counts_add_up(spark, tmp_path):
+    # The broken lines are made up for the test.
+    broken = ["\t", "\t", " \t ", "\x1a", "oops"]
+    files = {1: ["DATE,Value", "", "  ", *broken, "2021-01-01,1"], 2: ["DATE,Value"]}
+    load_csv_series(spark, write_csv_folder(tmp_path / "csv", files), tmp_path / "out")
+    out = OutputFolder(spark, tmp_path / "out")
+    assert rows_of(out.table("rejected_lines").read(), "line_text") == [(line,) for line in sorted(broken)]
+    assert rows_of(out.table("line_counts").read()) == [(1, "1.csv", 9, 3, 1, 5), (2, "2.csv", 1, 1, 0, 0)]
+
+
+def test_a_nested_file_replaced_by_one_of_equal_size_changes_the_stamp(spark, tmp_path):
+    file = write_csv_folder(tmp_path / "nested", {1: ["old"]}) / "1.csv"
+    os.utime(file, (0, 0))
+    before = change_stamp(spark, str(tmp_path))
+    assert change_stamp(spark, str(tmp_path)) == before
+    file.write_text("new\n")
+    assert change_stamp(spark, str(tmp_path)) != before
 
 
 @pytest.fixture(scope="module")

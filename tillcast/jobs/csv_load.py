@@ -3,22 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.operators.csv_series import good_lines, parse_lines, rejected_lines
+from tillcast.operators.csv_series import LINE_KINDS, good_lines, parse_lines, rejected_lines
 from tillcast.session import cached
-from tillcast.sources.csv_files import read_csv_lines
+from tillcast.sources.csv_files import CsvFolder
 from tillcast.sources.folders import OutputFolder
 
 
-def load_csv_series(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_series(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, in_parts: bool = False
+) -> DataFrame:
     """Parse `DATE,Value` files into the table `series`, with the columns `file_id`, `ts` and `y`.
 
-    Lines that are not a real date and a plain or empty number go to `rejected_lines` with their file and the
-    reason. The files are parsed once for both tables, and a rerun replaces both.
+    Every file is a series, unless series come `in_parts` such as `7.1.csv` and `7.2.csv`. Lines that are not a
+    real date and a plain or empty number go to `rejected_lines` with their file and the reason. `line_counts` has
+    each file's skipped, good and rejected lines, which add up to all it has. A rerun replaces the three tables.
     """
-    out = OutputFolder(spark, output_dir)
-    with cached(parse_lines(read_csv_lines(spark, csv_dir))) as parsed:
+    folder, out = CsvFolder(spark, csv_dir, in_parts), OutputFolder(spark, output_dir)
+    with cached(parse_lines(folder.data_lines())) as parsed, cached(folder.line_counts()) as counts:
+        unseen = counts.where("trim(line_text) != ''").withColumn("n_lines", F.expr("explode(sequence(1, n_lines))"))
+        judged = parsed.unionByName(parse_lines(unseen.drop("n_lines")))
         written = out.write_all(
-            series=good_lines(parsed).select("file_id", "ts", "y"), rejected_lines=rejected_lines(parsed)
+            series=good_lines(parsed).select("file_id", "ts", "y"),
+            rejected_lines=rejected_lines(judged),
+            line_counts=_accounts(counts, judged),
         )
     return written["series"]
+
+
+def _accounts(counts: DataFrame, judged: DataFrame) -> DataFrame:
+    """A file's skipped lines are its header and those that are empty or all spaces."""
+    spaces, header = "sum(if(trim(line_text) = '', n_lines, 0))", "count_if(line_text IS NULL)"
+    return (
+        counts.unionByName(judged, allowMissingColumns=True)
+        .groupBy("file_id", "file_name")
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.expr(f"{spaces} + {header} AS n_skipped"),
+            *(F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in LINE_KINDS if kind != "skipped"),
+        )
+    )

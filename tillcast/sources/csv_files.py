@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.sources import files
+
 # The reader takes off the header but leaves each line in one piece, by a separator that no line can hold. A
 # rejected line can then be shown as it was written, and one with more commas than the reader's limit on columns
 # is rejected like any other instead of ending the load. `parse_lines` gives the two fields their types.
 CSV_SCHEMA = "`DATE,Value` string"
 CSV_OPTIONS = {"header": True, "sep": "\r", "quote": "", "recursiveFileLookup": True}
 
+# The CSV reader passes over lines of nothing but spaces and control characters.
+BLANK_TO_THE_READER = r"\A[\x00-\x20]*\z"
+
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of all files in a folder, as `file_id`, `file_name` and `line_text`.
+class CsvFolder:
+    """The files in a folder and its subfolders. Rows tell their `file_name`, which is the path within the folder.
 
-    A file's name up to its first dot names its series, so a long series may come in parts such as `7.1.csv`
-    and `7.2.csv`. `file_id` is that name if it is a number, and its hash otherwise.
+    That path without `.csv` names the file's series. `file_id` is the name if it is a plain number, and its hash
+    otherwise. If series come `in_parts`, a number before `.csv` is the part, as in `7.1.csv` and `7.2.csv`.
     """
-    lines = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(str(folder))
-    file_name = F.col("_metadata.file_name")
-    stem = F.substring_index(file_name, ".", 1)
-    file_id = F.coalesce(F.when(stem.rlike(r"\A-?[0-9]+\z"), stem.try_cast("bigint")), F.xxhash64(stem))
-    return lines.select(file_id.alias("file_id"), file_name.alias("file_name"), lines[0].alias("line_text"))
+
+    def __init__(self, spark: SparkSession, path: str, in_parts: bool = False) -> None:
+        self.spark, self.path, self.in_parts = spark, str(path), in_parts
+
+    def data_lines(self) -> DataFrame:
+        """The `line_text` of all lines but headers and those blank to the CSV reader."""
+        lines = self.spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(self.path)
+        return lines.select(*self._file(F.col("_metadata.file_path")), lines[0].alias("line_text"))
+
+    def line_counts(self) -> DataFrame:
+        """Each file's `n_lines` by `line_text` for the lines blank to the CSV reader, and under null for the rest."""
+        lines = self.spark.read.text(self.path, recursiveFileLookup=True)
+        if_blank = F.when(F.col("value").rlike(BLANK_TO_THE_READER), F.col("value")).alias("line_text")
+        counts = lines.select("_metadata.file_path", if_blank).groupBy("file_path", "line_text").count()
+        return counts.select(*self._file(F.col("file_path")), "line_text", F.col("count").alias("n_lines"))
+
+    def _file(self, uri: Column) -> list[Column]:
+        folder = files.uri_path(self.spark, self.path).rstrip("/") + "/"
+        below_folder = F.substr(uri, F.instr(uri, folder) + len(folder))
+        file_name = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
+        part = r"(\.[0-9]+)?" if self.in_parts else ""
+        series = F.regexp_replace(file_name, rf"(?i){part}\.csv(\.gz|\.bz2)?\z", "")
+        number = F.when(series.rlike(r"\A(0|-?[1-9][0-9]*)\z"), series.try_cast("bigint"))
+        return [F.coalesce(number, F.xxhash64(series)).alias("file_id"), file_name.alias("file_name")]

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.csv_series import good_lines, parse_lines, rejected_lines
+from tillcast.operators.csv_series import LINE_KINDS, good_lines, parse_lines, rejected_lines
 from tillcast.session import cached, side_by_side
 from tillcast.sources.folders import OutputFolder
 from tillcast.sources.stored import StoredTable
 from tillcast.streaming.landing import start_batches
 
-LINE_KINDS = ("skipped", "good", "rejected")
-
 
 def start_csv_ingest(lines: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Append good lines to `series` and bad ones to `rejected_lines`, and keep `file_accounts` current.
