@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.sales import SalesLookups, as_reported, enrich_sales, weekly_totals
+from tillcast.jobs.ledger import Ledger
+from tillcast.operators.sales import SalesLookups, as_reported, enrich_sales, weekly_totals, weeks_in_scope
 from tillcast.operators.scope import Dimensions
 from tillcast.plans.inputs import Inputs
 from tillcast.settings import AS_OF, DEPARTMENT_KEY, SalesScope
 from tillcast.sources.folders import OutputFolder, fingerprint
-from tillcast.sources.schemas import DIMENSION_TABLES, SALES_TABLES, WAREHOUSE_TABLES
+from tillcast.sources.schemas import SALES_TABLES, WAREHOUSE_TABLES
 from tillcast.sources.stored import StoredTable
 
 WEEKLY_KEY = (*DEPARTMENT_KEY, "week_end_dt")
@@ -48,27 +49,33 @@ def weekly_sales_late_merge(
 ) -> DataFrame:
     """Bring `weekly_totals` up to each cut-off in turn, by merging in the postings that it does not yet hold.
 
-    A cut-off of None stands for all postings so far. Each write is labelled with the posting time that it
-    reaches, so a later or repeated run reads only what was posted since. The table is built anew if the as-of
-    date or a dimension has changed, as those decide which sales count. Returns the table with every row's first
-    stored value and whether it was since 'inserted', 'updated' or left 'unchanged'.
+    A cut-off of None stands for all postings so far. The `Ledger` tells which files are summed, so a run reads only
+    new ones, whatever their posting times, and takes back those that were changed or removed. If the as-of date,
+    the calendar or the stores have changed, the table is built anew from the ledger's totals. Returns the table
+    with every row's first stored value and whether it was since 'inserted', 'updated' or left 'unchanged'.
     """
-    inputs, scope = Inputs(spark, data_dir).checked(*SALES_TABLES), SalesScope(as_of)
-    table = weekly_table(OutputFolder(spark, output_dir))
-    sales, lookups = inputs.sales(), posting_lookups(inputs.dimensions(), scope)
-    basis = fingerprint(inputs.stamp(*DIMENSION_TABLES), scope) + "-before-"
-    reached = max((int(label.removeprefix(basis)) for label in table.labels if label.startswith(basis)), default=None)
+    inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES), OutputFolder(spark, output_dir)
+    table, ledger, dims, scope = weekly_table(out), Ledger(inputs, out), inputs.dimensions(), SalesScope(as_of)
+    rules = fingerprint(inputs.stamp("corp_calendar", "site_hierarchy", "banner_profiles"), scope)
+    sums = [F.expr("if(sum(n_amounts) > 0, sum(sales), NULL) AS sales")]
+    sums += [F.sum(name).alias(name) for name in ("n_rows", "n_amounts", "sales_before", "n_rows_before")]
+
+    def weeks_of(batches: Sequence[str], is_first: bool) -> DataFrame:
+        weeks = weeks_in_scope(ledger.store_days(batches), dims, scope)
+        return weeks.withColumns({f"{n}_before": F.when(F.lit(is_first), F.col(n)) for n in ("sales", "n_rows")})
+
     for cutoff in cutoffs:
-        pending = sales if reached is None else sales.where(~_is_posted_before(reached))
-        end = _just_after_last(pending) if cutoff is None else round(cutoff.timestamp() * 1_000_000)
-        batch = pending.where(_is_posted_before(end))
-        if reached is None:
-            table.replace(_named_totals(batch, lookups), f"{basis}{end}")
-            reached = end
-        elif end > reached:
-            merge_postings(table, batch, lookups, f"{basis}{end}")
-            reached = end
-    return _changes_since_first_write(table)
+        ledger.post(cutoff)
+        batches, labels = ledger.batches, set(table.labels)
+        n_merged = max((n for n, batch in enumerate(batches, 1) if f"{rules}-{batch}" in labels), default=0)
+        if n_merged:
+            for batch in batches[n_merged:]:
+                table.merge(weeks_of([batch], is_first=False), sums, f"{rules}-{batch}")
+        else:
+            first = weeks_of(batches, is_first=True).where("n_rows > 0")
+            known = {name: F.expr(f"if(n_amounts > 0, {name}, NULL)") for name in ("sales", "sales_before")}
+            table.replace(first.withColumns(known), f"{rules}-{batches[-1]}")
+    return _with_changes(table.read())
 
 
 def weekly_table(out: OutputFolder) -> StoredTable:
@@ -84,28 +91,12 @@ def posting_lookups(dims: Dimensions, scope: SalesScope) -> SalesLookups:
 def merge_postings(table: StoredTable, postings: DataFrame, lookups: SalesLookups, label: str) -> None:
     """Add a batch of postings to the weeks they belong to. A batch counts once per label."""
     sums = [F.sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows")]
-    table.merge(_named_totals(postings, lookups), sums, label)
-
-
-def _named_totals(postings: DataFrame, lookups: SalesLookups) -> DataFrame:
-    return lookups.totals(postings).dropna(subset=list(DEPARTMENT_KEY))
-
-
-def _is_posted_before(microsecond: int) -> Column:
-    return F.col("posted_ts") < F.timestamp_micros(F.lit(microsecond))
-
-
-def _just_after_last(postings: DataFrame) -> int:
-    return postings.agg(F.zeroifnull(F.unix_micros(F.max("posted_ts")) + 1)).first()[0]
+    table.merge(lookups.totals(postings).dropna(subset=list(DEPARTMENT_KEY)), sums, label)
 
 
-def _changes_since_first_write(table: StoredTable) -> DataFrame:
-    first = table.read(through=table.labels[0]).selectExpr(
-        *table.key, "double(sales) AS sales_before", "n_rows AS n_rows_before"
-    )
-    status = (
-        F.when(F.isnull("n_rows_before"), "inserted")
-        .when(F.col("n_rows") > F.col("n_rows_before"), "updated")
-        .otherwise("unchanged")
-    )
-    return as_reported(table.read()).join(first, table.key, "left").withColumn("status", status).drop("n_rows_before")
+def _with_changes(weeks: DataFrame) -> DataFrame:
+    """A week whose sales were all taken back stays stored with no rows, and is not shown."""
+    is_same = F.expr("n_rows = n_rows_before AND sales <=> sales_before")
+    status = F.when(F.isnull("n_rows_before"), "inserted").when(is_same, "unchanged").otherwise("updated")
+    shown = (*WEEKLY_KEY, "sales", "n_rows", F.col("sales_before").cast("double"), status.alias("status"))
+    return as_reported(weeks.where("n_rows > 0").select(*shown))

@@ -31,6 +31,8 @@ from tillcast.settings import DEPARTMENT_KEY, SalesScope
 PERIODS_PER_YEAR = 13
 QUARTERS_PER_YEAR = 4
 
+STORE_DAY_SUMS = ("amt", "n_rows", "n_amounts")
+
 
 @dataclass(frozen=True)
 class SalesLookups:
@@ -68,7 +70,10 @@ class SalesLookups:
 
     def match(self, sales: DataFrame) -> DataFrame:
         """The sales in scope with their listings, and `amt` and `n_rows` to be summed."""
-        rows = _with_products(self.at_sites(sales), self.dims.products, self.listings)
+        return self.narrowed(_with_products(self.at_sites(sales), self.dims.products, self.listings))
+
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the store and product attributes that the scope is limited to."""
         for name, values in self.scope.only.items():
             rows = rows.where(F.col(name).isin(*values))
         return rows
@@ -104,6 +109,36 @@ def weekly_totals(
     return sum_sales(sales, dims, scope, [*keys, "week_end_dt"]).dropna(subset=list(keys))
 
 
+def store_day_totals(sales: DataFrame, products: Products, by: Sequence[str]) -> DataFrame:
+    """Decimal `amt`, `n_rows` and the `n_amounts` that are not null, by store, day and sales or product columns.
+
+    No scope applies yet, so any can be applied to these totals in place of the sales.
+    """
+    grain = ["site_num", "trans_dt", *by]
+    once_each = sales.withColumns({"n_site_rows": F.lit(1), "has_amount": F.isnotnull("amt")})
+    amounts = _weighted_by_site(once_each, [*grain, "has_amount"])
+    return (
+        _with_products(amounts, products, _product_matches(products, by))
+        .groupBy(grain)
+        .agg(
+            money_sum("amt").cast("decimal(38, 2)").alias("amt"),
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("sum(if(has_amount, n_rows, 0)) AS n_amounts"),
+        )
+    )
+
+
+def weeks_in_scope(
+    store_days: DataFrame, dims: Dimensions, scope: SalesScope, keys: Sequence[str] = DEPARTMENT_KEY
+) -> DataFrame:
+    """The `weekly_totals` of the sales behind some `store_day_totals`, and their `n_amounts`."""
+    lookups = SalesLookups.of(dims, scope, keys)
+    rows = lookups.narrowed(store_days.join(lookups.days, "trans_dt").join(lookups.sites, "site_num"))
+    counts = (F.expr(f"sum({name} * n_site_rows) AS {name}") for name in ("n_rows", "n_amounts"))
+    weighted = rows.dropna(subset=list(keys)).withColumn("amt", money_times("amt", "n_site_rows"))
+    return weighted.groupBy(*keys, "week_end_dt").agg(money_sum("amt").alias("sales"), *counts)
+
+
 def as_reported(totals: DataFrame) -> DataFrame:
     """Totals with `sales` as a double, once nothing more is added to them."""
     return totals.withColumn("sales", F.col("sales").cast("double"))
