@@ -30,6 +30,21 @@ def test_options_are_parsed_to_their_types():
     assert options.cutoffs == [datetime(2022, 2, 16, tzinfo=UTC), datetime(2022, 2, 23, tzinfo=UTC), None]
 
 
+def test_a_command_works_on_today_and_on_all_rows_unless_told_otherwise():
+    options = cli.build_parser().parse_args("weekly_sales_late_merge --data-dir in".split())
+    assert (options.as_of, options.cutoffs) == (date.today(), [None])
+
+
+def test_configs_come_from_files_and_splits_from_options(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    (tmp_path / "own.json").write_text('{"name": "own", "events": [["easter", -1]], "yearly_order": 1, "floor": 5}')
+    options = f"--data-dir {awkward_dir} --output-dir {tmp_path} --configs {tmp_path}/own.json"
+    cli.main(["custom_model_job", *options.split(), "--horizon", "2", "--max-splits", "1"])
+    forecasts = OutputFolder(spark, tmp_path).table("forecasts").read()
+    assert set(rows_of(forecasts, "config_name", "forecast_step")) == {("own", 1), ("own", 2)}
+    assert rows_of(forecasts, "forecast")[0] == (5.0,)
+
+
 def test_a_query_stores_its_result(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["site_scope_sales", "--data-dir", awkward_dir, "--output-dir", str(tmp_path), "--as-of", "2022-03-15"])

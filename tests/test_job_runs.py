@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import awkward_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_table, write_tables
 from tillcast.jobs import benchmarks, cycle, sales_tables, selection, series_tables, tables_sql, training
+from tillcast.jobs.registry import registry_table
 from tillcast.models import solvers
 from tillcast.models.configs import ModelConfig
 from tillcast.sources.folders import OutputFolder
@@ -90,7 +91,7 @@ def test_annual_selection_resumes_after_a_stop(spark, awkward_dir, out, stop_bef
     assert out.table("histories").version == 1
     assert set(finished) < set(out.table("split_metrics").read().inputFiles())
     winners = result.where("is_best").select("series_id", "config_name", "mean_mape", "mean_rmse")
-    assert_same_rows(selection.registry_table(out).read(), winners)
+    assert_same_rows(registry_table(out).read(), winners)
     assert rows_of(out.table("configs").read(), "config_name") == [("SK0",), ("SK2",)]
     assert rows_of(out.table("too_short_series").read()) == [(9, 139), (15, 1)]
 
@@ -117,7 +118,7 @@ def test_a_stopped_publishing_run_leaves_the_table_whole(spark, awkward_dir, out
 def test_a_stopped_reselection_leaves_the_registry_whole(spark, awkward_dir, out, stop_before_writing):
     with stop_before_writing("registry", nth=2):
         selection.reselection_job(spark, awkward_dir, out.path)
-    first = rows_of(selection.registry_table(out).read(), "series_id", "config_name", "mean_mape")
+    first = rows_of(registry_table(out).read(), "series_id", "config_name", "mean_mape")
     result = selection.reselection_job(spark, awkward_dir, out.path)
     assert first == rows_of(result.where("action != 'added'"), "series_id", "old_config", "old_mape")
     assert out.table("registry_review").version == 1
@@ -150,7 +151,7 @@ def test_a_later_run_merges_only_the_new_postings_until_the_scope_changes(spark,
 
 def test_a_new_registry_is_published_even_if_the_reports_are_the_same(spark, awkward_dir, out):
     for name in ("SK0", "SK1"):
-        selection.registry_table(out).replace(spark.sql(f"SELECT 1L AS series_id, '{name}' AS config_name"), name)
+        registry_table(out).replace(spark.sql(f"SELECT 1L AS series_id, '{name}' AS config_name"), name)
         published = training.forecast_publish_job(spark, awkward_dir, out.path, cutoffs=[None])
     assert rows_of(published, "run_num", "config_name") == [(2, "SK1")] * 12
 

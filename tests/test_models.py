@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force as slow
-from tillcast.models import solvers
+from tillcast.models import changepoints, solvers
 from tillcast.models.changepoints import _lasso, find_knots
 from tillcast.models.configs import LIGHT, NORMAL, SEASONAL, Changepoints, ModelConfig
 from tillcast.models.design import Design, calendar_terms
+from tillcast.models.fits import Fits, History
 from tillcast.models.penalties import best_penalties, leave_one_out_errors
 
 DAYS = np.datetime64("2018-01-06").astype(int) + 7 * np.arange(219)
@@ -55,7 +56,7 @@ def all_weeks(terms: np.ndarray) -> Design:
 def knots_of(y: np.ndarray, how: Changepoints = LIGHT) -> list[int]:
     """The weeks at which the trend of a whole series is found to bend."""
     known = ~np.isnan(y)
-    knots, _ = find_knots(DAYS[known], y[known], DAYS[0], DAYS[:1], DAYS[-1:], how)
+    knots = find_knots(DAYS[known], y[known], DAYS[0], DAYS[:1], DAYS[-1:], how).days
     return [int(day - DAYS[0]) // 7 for day in knots]
 
 
@@ -143,9 +144,9 @@ def test_knots_do_not_depend_on_the_unit_and_full_strength_keeps_none(seed, how)
 def test_a_split_finds_the_knots_of_its_own_weeks_alone(seed, how):
     y = 900 + SEASON + np.random.default_rng(seed).normal(0, 9, 219).cumsum()
     stops = np.array([130, 175, 219])
-    together, is_kept = find_knots(DAYS, y, DAYS[0], DAYS[[0, 0, 0]], DAYS[stops - 1], how)
+    together, is_kept, _ = find_knots(DAYS, y, DAYS[0], DAYS[[0, 0, 0]], DAYS[stops - 1], how)
     for stop, kept in zip(stops, is_kept):
-        alone, _ = find_knots(DAYS[:stop], y[:stop], DAYS[0], DAYS[:1], DAYS[[stop - 1]], how)
+        alone, *_ = find_knots(DAYS[:stop], y[:stop], DAYS[0], DAYS[:1], DAYS[[stop - 1]], how)
         assert together[kept].tolist() == alone.tolist()
 
 
@@ -156,7 +157,8 @@ def test_the_lasso_meets_its_optimality_conditions(seed, strength):
     columns = random.normal(size=(4, 40, 25)).cumsum(axis=2)
     gram, pulls = columns.mT @ columns, np.vecmat(random.normal(size=(4, 40)), columns)
     penalty = strength * np.abs(pulls).max(axis=1)
-    chosen, sizes = _lasso(pulls, lambda picks: gram[np.arange(4), picks], penalty)
+    chosen, sizes, is_converged = _lasso(pulls, lambda picks: gram[np.arange(4), picks], penalty)
+    assert is_converged.all()
     for split in range(4):
         active = chosen[split][sizes[split] != 0]
         remaining = pulls[split] - gram[split][:, chosen[split]] @ sizes[split]
@@ -165,6 +167,25 @@ def test_the_lasso_meets_its_optimality_conditions(seed, strength):
         np.testing.assert_allclose(remaining[active], penalty[split] * signs, rtol=1e-6)
 
 
+@pytest.mark.parametrize(("steps", "converges"), [(changepoints.LASSO_STEPS_PER_CANDIDATE, True), (0.1, False)])
+def test_a_long_search_for_knots_converges_or_says_that_it_did_not(monkeypatch, steps, converges):
+    monkeypatch.setattr(changepoints, "LASSO_STEPS_PER_CANDIDATE", steps)
+    y = 900 + np.random.default_rng(0).normal(0, 9, 741).cumsum()
+    history = History(DAYS[0], y, {"holiday_bits": np.zeros(741, int)})
+    config = ModelConfig("supple", changepoints=Changepoints(strength=0.0001))
+    assert Fits(history, config, np.array([0, 0]), np.array([700, 741])).is_converged.tolist() == [converges] * 2
+
+
+def test_a_season_that_changes_from_year_to_year_is_less_often_taken_for_bends():
+    def unexplained(how):
+        baseline = changepoints._Baseline(DAYS, DAYS[0], np.array([0]), np.array([219]), how)
+        return changing @ baseline.unexplained(changing[None])[0]
+
+    changing = SEASON * np.array([3, 0, 3, 0, 3])[(DAYS - DAYS[0]) // 365]
+    assert NORMAL.season_change_days == 365
+    assert unexplained(NORMAL) < 0.75 * unexplained(replace(NORMAL, season_change_days=None))
+
+
 @pytest.mark.parametrize(
     "make",
     [

@@ -17,6 +17,7 @@ from tillcast.models.configs import MARKET_CONFIGS
 from tillcast.operators.fitting import backtest
 from tillcast.operators.products import Products
 from tillcast.operators.sales import weekly_totals
+from tillcast.operators.series import apply_anomaly_windows
 from tillcast.operators.sizing import estimate_series_counts
 from tillcast.plans import backtests, evaluation, sales, series
 from tillcast.plans.inputs import Inputs
@@ -90,6 +91,21 @@ def test_a_code_of_very_many_articles_is_counted_without_pairing_them_with_its_s
     assert rows_of(counts) == [("article", 2021, n * n, n, 3 * n), ("site", 2021, n * n, 1, 3)]
 
 
+def test_countless_windows_on_one_long_series_leave_no_trace_where_they_end(spark):
+    n_weeks, day = 20_000, "DATE '1700-01-02' + 7 * int({})".format
+    weeks = spark.range(n_weeks).selectExpr("1L AS series_id", f"{day('id')} AS ts", "0.1D AS y")
+    windows = spark.range(400_000).selectExpr(
+        *("1L AS series_id", "'sales' AS metric", f"{day('id % 10000')} AS start_date"),
+        f"{day('id % 10000 + id DIV 10000')} AS end_date",
+        "CASE id WHEN 0 THEN 1e300 WHEN 10001 THEN 3e17 ELSE 0.01D END AS adjustment_delta",
+    )
+    covering = np.convolve(np.arange(n_weeks) < 10_000, np.arange(40, 0, -1))[:n_weeks]
+    adjusted = apply_anomaly_windows(weeks, windows).orderBy("ts").toPandas()
+    assert adjusted.n_windows.tolist() == covering.tolist()
+    np.testing.assert_allclose(adjusted.y_adj, [1e300, 3e17, 3e17, *(0.1 + 0.01 * covering[3:])], rtol=1e-14)
+    assert (adjusted.y_adj[covering == 0] == 0.1).all()
+
+
 def test_a_series_of_centuries_or_with_a_stray_date_is_fitted_whole(spark, tmp_path):
     random = np.random.default_rng(5)
     long = 500 + 80 * np.sin(2 * np.pi * np.arange(20_000) * 7 / 365.25) + random.normal(0, 9, 20_000)

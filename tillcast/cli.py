@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tillcast.jobs import benchmarks, csv_load, cycle, extract, sales_tables, se
 from tillcast.models.configs import MARKET_CONFIGS
 from tillcast.plans import audits, backtests, evaluation, fits, forecasts, sales, series, studies
 from tillcast.session import build_session
+from tillcast.settings import TWELVE_WEEKS
 from tillcast.sources.folders import OutputFolder
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming import watch
@@ -37,19 +39,27 @@ def _moment(text: str) -> datetime | None:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-# How the parameters of the commands' functions are given on the command line.
+def _config(text: str) -> str | dict:
+    return json.loads(Path(text).read_text()) if text.endswith(".json") else text
+
+
+# How the parameters of the commands' functions are given on the command line. The functions default to the dates
+# of the warehouse snapshot, so that their results can be reproduced; a command works on today and on all rows.
 OPTIONS = {
     "data_dir": {"help": "the folder of input tables"},
     "csv_dir": {"help": "the folder of CSV files"},
     "landing_dir": {"help": "the folder in which Parquet files arrive"},
     "output_dir": {"help": "the folder to write tables to"},
     "connection_file": {"help": "a JSON file with the JDBC 'options', and 'table_names' where they differ"},
-    "as_of": {"type": _day, "help": "the day that decides open stores and the running week, or 'today'"},
-    "old_as_of": {"type": _day, "help": "the as-of date of the earlier run"},
-    "train_end": {"type": _day, "help": "the last Saturday that the forecasts may learn from"},
-    "cutoffs": {"type": _moment, "nargs": "+", "help": "times of arrival, in UTC unless they name a zone, or 'all'"},
-    "first_selection": {"type": _moment, "help": "the time as of which a missing registry is chosen"},
-    "configs": {"nargs": "+", "choices": list(MARKET_CONFIGS), "help": "the names of the enabled configs"},
+    "as_of": {"type": _day, "default": "today", "help": "the day that decides open stores and the running week"},
+    "old_as_of": {"type": _day, "required": True, "help": "the as-of date of the earlier run"},
+    "train_end": {"type": _day, "required": True, "help": "the last Saturday that the forecasts may learn from"},
+    "cutoffs": {"type": _moment, "nargs": "+", "default": [None], "help": "times of arrival, by default UTC, or 'all'"},
+    "first_selection": {"type": _moment, "default": None, "help": "the time as of which a missing registry is chosen"},
+    "configs": {"nargs": "+", "type": _config, "help": f"names among {list(MARKET_CONFIGS)} or JSON files"},
+    "windows": {"help": "a Parquet table of anomaly windows: start_date, end_date, adjustment_delta and any keys"},
+    "allow_older": {"action": "store_true", "help": "replace published forecasts even by ones that saw less"},
+    "in_parts": {"action": "store_true", "help": "take files such as 7.1.csv and 7.2.csv as parts of one series"},
     "metric": {"help": "the error to select by: mape, rmse, mae, medae or medape"},
     "keys": {"nargs": "+", "choices": cycle.SERIES_COLUMNS, "help": "the columns that identify a series"},
     "phases": {"nargs": "+", "choices": cycle.PHASES, "help": "the phases to run"},
@@ -59,6 +69,14 @@ OPTIONS = {
     "interval": {"help": "keep running and look for files this often, as in '10 minutes'"},
 }
 
+# A function's `plan` is given by these options.
+PLAN_OPTIONS = {
+    "horizon": "the weeks to forecast",
+    "min_train": "the least weeks that a split trains on",
+    "step": "the weeks between splits",
+    "max_splits": "the most splits",
+}
+
 
 def extract_warehouse(spark: SparkSession, connection_file: str, output_dir: str) -> DataFrame:
     """Copy the sales and their dimensions from the warehouse over JDBC.
@@ -91,8 +109,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
         _, *parameters = inspect.signature(function).parameters.values()
         is_required = {"output_dir": False} | {item.name: item.default is item.empty for item in parameters}
-        for option, required in is_required.items():
-            command.add_argument(f"--{option.replace('_', '-')}", required=required, **OPTIONS[option])
+        takes_plan = is_required.pop("plan", None) is not None
+        options = {option: {"required": required, **OPTIONS[option]} for option, required in is_required.items()}
+        if takes_plan:
+            options |= {option: {"type": int, "help": meaning} for option, meaning in PLAN_OPTIONS.items()}
+        for option, settings in options.items():
+            command.add_argument(f"--{option.replace('_', '-')}", **settings)
     return parser
 
 
@@ -105,5 +127,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, spark = commands()[name], build_session(f"tillcast {name}")
     is_query = "output_dir" not in inspect.signature(function).parameters
     store_in = options.pop("output_dir", None) if is_query else None
+    if lengths := {option: options.pop(option) for option in PLAN_OPTIONS if option in options}:
+        options["plan"] = replace(TWELVE_WEEKS, **lengths)
+    if "windows" in options:
+        options["windows"] = spark.read.parquet(options["windows"])
     result = function(spark, **options)
     (OutputFolder(spark, store_in).write(name, result) if store_in else result).show()

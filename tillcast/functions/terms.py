@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import array_mean, at_least_zero
-from tillcast.models.configs import DAYS_PER_YEAR, LAG_WEEKS, SEASONS
+from tillcast.functions.numbers import array_mean
+from tillcast.models.configs import DAYS_PER_YEAR, SEASONS
 
 
 def years_since(start: Column | str, day: Column | str) -> Column:
@@ -33,19 +33,23 @@ def wave(angle: Column, index: Column) -> Column:
     return F.when(index % 2 == 0, F.sin(multiple)).otherwise(F.cos(multiple))
 
 
-def expected_sales(predictor: Column, algorithm: Column) -> Column:
-    """The forecast for a linear predictor: its inverse for a gamma model, and never negative."""
-    return F.when(predictor <= 0, 0.0).when(algorithm == "gamma", 1 / predictor).otherwise(predictor)
+def expected_sales(predictor: Column, algorithm: Column, floor: Column) -> Column:
+    """The forecast for a linear predictor: its inverse for a gamma model, and never below the floor."""
+    return _at_least(F.when(algorithm != "gamma", predictor).when(predictor <= 0, 0.0).otherwise(1 / predictor), floor)
 
 
-def recursive_forecasts(predictors: Column, lag_coef: Column, recent: Column) -> Column:
-    """Forecasts of consecutive weeks, each adding the lag mean of the weeks before it to its predictor.
+def recursive_forecasts(predictors: Column, lag_coef: Column, recent: Column, lags: Column, floor: Column) -> Column:
+    """Forecasts of consecutive weeks, each adding the mean of the values `lags` weeks before it to its predictor.
 
     `recent` holds the last training values; from there on the lag mean is fed with forecasts.
     """
 
     def extend(known: Column, predictor: Column) -> Column:
-        lag_mean = array_mean(F.array_compact(F.slice(known, -LAG_WEEKS, LAG_WEEKS)))
-        return F.concat(known, F.array(at_least_zero(predictor + lag_coef * lag_mean)))
+        lag_mean = array_mean(F.array_compact(F.transform(lags, lambda lag: F.try_element_at(known, -lag))))
+        return F.concat(known, F.array(_at_least(predictor + lag_coef * lag_mean, floor)))
 
-    return F.slice(F.aggregate(predictors, recent, extend), LAG_WEEKS + 1, F.array_size(predictors))
+    return F.slice(F.aggregate(predictors, recent, extend), F.array_size(recent) + 1, F.array_size(predictors))
+
+
+def _at_least(value: Column, floor: Column) -> Column:
+    return F.when(value <= floor, floor).otherwise(value)

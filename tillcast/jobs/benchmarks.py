@@ -1,4 +1,7 @@
-"""From daily sales to the backtest of one series: Market grocery, and the six Discount categories."""
+"""From daily sales to the backtest of one series: Market grocery, and the six Discount categories.
+
+Each job takes anomaly `windows` to mask or correct weeks; without any, it masks the surge of 2020.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tillcast.models.configs import DISCOUNT_CONFIGS, MARKET_CONFIGS, ModelConfig, enabled_configs
 from tillcast.operators import reports
-from tillcast.operators.fitting import HAS_FIT, backtest, coefficient_rows, collect_histories, history_extras
+from tillcast.operators.fitting import HAS_FIT, backtest, coefficient_rows, collect_histories
 from tillcast.operators.metrics import mean_errors, rolling_forecasts, split_metrics, with_errors, with_test_metrics
 from tillcast.operators.sales import weekly_sales
 from tillcast.operators.sales_audit import repeated_keys
 from tillcast.operators.selection import mark_best
-from tillcast.operators.series import mask_period, regular_grid, sales_values, scale_to_peak
+from tillcast.operators.series import adjust_sales, regular_grid, sales_values, scale_to_peak
 from tillcast.operators.series_audit import weeks_with_several_rows
 from tillcast.operators.trend import trend_folds
 from tillcast.plans.inputs import Inputs
@@ -25,7 +28,6 @@ from tillcast.settings import (
     EIGHT_WEEKS,
     SERIES_KEY,
     SUMMARY_SPLIT,
-    SURGE_WEEKS,
     TWELVE_WEEKS,
     SalesScope,
     discount_scope,
@@ -41,7 +43,11 @@ FORECAST_COLUMNS = ("config_name", "split_num", "forecast_step", "ts", "actual",
 
 
 def market_backtest_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest the trend model on the Market grocery series, twelve weeks ahead.
 
@@ -49,8 +55,9 @@ def market_backtest_job(
     the three reports as one long table.
     """
     inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES), OutputFolder(spark, output_dir)
-    weeks = mask_period(_sum_series(inputs, out, market_scope(as_of), "market_grocery"), SURGE_WEEKS)
-    folds = out.write_all(series=weeks, folds=with_test_metrics(trend_folds(weeks, TWELVE_WEEKS)))["folds"]
+    weekly = _sum_sales(inputs, out, market_scope(as_of), "market_grocery")
+    weeks = adjust_sales(_grid(weekly), windows)
+    folds = _store_folds(out, weekly, weeks, trend_folds(weeks, TWELVE_WEEKS))
     forecasts = rolling_forecasts(folds)
     out.write_all(split_metrics=split_metrics(folds), mean_metrics=mean_errors(folds), **_reports(forecasts))
     return reports.bucket_errors(forecasts, SPLIT).select(
@@ -64,6 +71,7 @@ def market_model_selection_job(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     configs: Iterable[str | ModelConfig] = tuple(MARKET_CONFIGS),
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest the enabled configs on the Market grocery series and pick the one with the least mean MAPE.
 
@@ -71,9 +79,10 @@ def market_model_selection_job(
     """
     configs = enabled_configs(configs)
     inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES, "holiday_events"), OutputFolder(spark, output_dir)
-    weeks = mask_period(_sum_series(inputs, out, market_scope(as_of), "market_grocery"), SURGE_WEEKS)
-    histories = collect_histories(weeks, inputs.events(), also=history_extras(configs))
-    folds = _rank(out, weeks, backtest(histories, configs, TWELVE_WEEKS), "test_mape")
+    weekly = _sum_sales(inputs, out, market_scope(as_of), "market_grocery")
+    weeks = adjust_sales(_grid(weekly), windows)
+    histories = collect_histories(weeks, inputs.events(), configs=configs)
+    folds = _rank(out, _store_folds(out, weekly, weeks, backtest(histories, configs, TWELVE_WEEKS)), "test_mape")
     out.write_all(**_reports(rolling_forecasts(folds.where("is_best"))))
     forecasts = rolling_forecasts(folds, also=["config_name", "mean_mape", "is_best"])
     return forecasts.select(*FORECAST_COLUMNS, "mean_mape", "is_best")
@@ -86,6 +95,7 @@ def discount_benchmark_job(
     as_of: date = AS_OF,
     configs: Iterable[str | ModelConfig] = tuple(DISCOUNT_CONFIGS),
     split_num: int = SUMMARY_SPLIT,
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest the enabled configs eight weeks ahead on the scaled Discount series; the least mean RMSE wins.
 
@@ -94,12 +104,12 @@ def discount_benchmark_job(
     """
     configs = enabled_configs(configs, DISCOUNT_CONFIGS)
     inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES, "holiday_events"), OutputFolder(spark, output_dir)
-    scaled = scale_to_peak(_sum_series(inputs, out, discount_scope(as_of), "discount"))
-    weeks = mask_period(scaled, SURGE_WEEKS, "y_scaled")
-    histories = collect_histories(weeks, inputs.events(), also=history_extras(configs))
+    weekly = _sum_sales(inputs, out, discount_scope(as_of), "discount")
+    weeks = scale_to_peak(adjust_sales(_grid(weekly), windows)).withColumn("y_adj", F.try_divide("y_adj", "scale"))
+    histories = collect_histories(weeks, inputs.events(), configs=configs)
     figures = ["terms", "coef", "penalty", "std_err", "p_value"]
     tested = backtest(histories, configs, EIGHT_WEEKS, figures=figures, summarised_split=split_num)
-    folds = _rank(out, weeks, tested, "test_rmse")
+    folds = _rank(out, _store_folds(out, weekly, weeks, tested), "test_rmse")
 
     winner, is_summarised = folds.where("is_best"), (F.col("split_num") == split_num) & F.expr(HAS_FIT)
     summarised = winner.where(is_summarised).select("config_name", *SPLIT, "n_train", *figures)
@@ -116,21 +126,28 @@ def discount_benchmark_job(
     return forecasts.select(*FORECAST_COLUMNS, "mean_rmse", "mean_mape", "is_best")
 
 
-def _sum_series(inputs: Inputs, out: OutputFolder, scope: SalesScope, name: str) -> DataFrame:
-    """Sum a scope's sales into the grid of one series, and report what may distort it."""
+def _sum_sales(inputs: Inputs, out: OutputFolder, scope: SalesScope, name: str) -> DataFrame:
+    """Store a scope's weekly sales as one series, and the repeated keys that may distort them."""
     dims = inputs.dimensions()
-    weekly = out.write_all(
+    return out.write_all(
         weekly_sales=weekly_sales(inputs.sales(), dims, scope).withColumn("series_id", F.lit(name)),
         repeated_keys=repeated_keys(dims.products, dims.sites),
     )["weekly_sales"]
-    out.write("repeated_weeks", weeks_with_several_rows(weekly))
+
+
+def _grid(weekly: DataFrame) -> DataFrame:
     totals = weekly.groupBy("series_id", "week_end_dt").agg(F.sum("sales").alias("sales"))
     return regular_grid(sales_values(totals, SERIES_KEY))
 
 
-def _rank(out: OutputFolder, weeks: DataFrame, folds: DataFrame, metric: str) -> DataFrame:
-    """Store a series, its folds and their errors; return the folds with their config's means and `is_best`."""
-    folds = out.write_all(series=weeks, folds=with_test_metrics(folds))["folds"]
+def _store_folds(out: OutputFolder, weekly: DataFrame, weeks: DataFrame, folds: DataFrame) -> DataFrame:
+    """Store a series, the weeks that it has in several periods, and its scored folds, which are returned."""
+    repeated = weeks_with_several_rows(weekly)
+    return out.write_all(repeated_weeks=repeated, series=weeks, folds=with_test_metrics(folds))["folds"]
+
+
+def _rank(out: OutputFolder, folds: DataFrame, metric: str) -> DataFrame:
+    """Store the errors of scored folds; return the folds with their config's means and `is_best`."""
     errors = out.write_all(split_metrics=split_metrics(folds), mean_metrics=mark_best(mean_errors(folds), metric))
     means = errors["mean_metrics"].select(
         "config_name", F.col("test_mape").alias("mean_mape"), F.col("test_rmse").alias("mean_rmse"), "is_best"

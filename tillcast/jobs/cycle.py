@@ -1,29 +1,33 @@
-"""The whole forecasting cycle, from daily sales to the forecasts of every series."""
+"""The whole forecasting cycle: preparing series, selecting their models, retraining those and forecasting."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.jobs.selection import known_configs, registry_table, select_models
-from tillcast.jobs.training import series_left_out
-from tillcast.models.configs import MARKET_CONFIGS, ModelConfig, enabled_configs
+from tillcast.jobs.registry import Registry
+from tillcast.jobs.selection import select_models
+from tillcast.jobs.training import series_left_out, troubled_refits
+from tillcast.models.configs import CUSTOM_CONFIGS, MARKET_CONFIGS, ModelConfig
+from tillcast.models.task import require_coverage
 from tillcast.operators.fitting import collect_histories, history_extras, train_chosen
 from tillcast.operators.products import PRODUCT_ATTRIBUTES
 from tillcast.operators.sales import weekly_totals
 from tillcast.operators.scope import SITE_ATTRIBUTES
-from tillcast.operators.scoring import forecast_ahead
-from tillcast.operators.series import mask_period, regular_grid, sales_values
+from tillcast.operators.scoring import coming_weeks, forecast_ahead
+from tillcast.operators.selection import NEAR_TIE, Selection
+from tillcast.operators.series import adjust_sales, regular_grid, sales_values
 from tillcast.plans.inputs import Inputs
-from tillcast.settings import AS_OF, DEPARTMENT_KEY, SURGE_WEEKS, TWELVE_WEEKS, SalesScope
-from tillcast.sources.folders import OutputFolder, fingerprint
-from tillcast.sources.schemas import SALES_TABLES
+from tillcast.session import side_by_side
+from tillcast.settings import AS_OF, DEPARTMENT_KEY, SERIES_KEY, TWELVE_WEEKS, SalesScope, SplitPlan
+from tillcast.sources.folders import OutputFolder, content_stamp, fingerprint
+from tillcast.sources.schemas import SALES_TABLES, SERIES_TABLES
 
 PHASES = ("prepare", "select", "train", "forecast")
-TABLES = (*SALES_TABLES, "holiday_events")
 SERIES_COLUMNS = ("site_num", *SITE_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 
 
@@ -35,70 +39,172 @@ def forecast_cycle_job(
     keys: Sequence[str] = DEPARTMENT_KEY,
     phases: Sequence[str] = PHASES,
     configs: Iterable[str | ModelConfig] = tuple(MARKET_CONFIGS),
+    metric: str = "mape",
+    plan: SplitPlan = TWELVE_WEEKS,
+    coverage: float | None = None,
+    windows: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum daily sales into a series per value of `keys`, select its model, retrain it and forecast twelve weeks.
+    """Sum daily sales into a series per value of `keys`, select its model, retrain it and forecast the horizon.
+
+    Anomaly `windows` mask or correct weeks, as `adjust_sales` tells; without any, the surge of 2020 is masked.
+    Given a `coverage`, forecasts get bounds.
 
     Each phase reads what the earlier ones stored, so a weekly run may leave out 'select'. A phase whose inputs
     have not changed since it last finished is skipped, so a stopped run resumes where it stopped. Returns the
     table of the last phase asked for.
     """
-    if not phases or not set(phases) <= set(PHASES):
-        raise ValueError(f"Phases must be among {PHASES}: {list(phases)}")
-    if not keys or not set(keys) <= set(SERIES_COLUMNS):
-        raise ValueError(f"Keys must be among {SERIES_COLUMNS}: {list(keys)}")
-    configs = enabled_configs(configs)
-    inputs, out = Inputs(spark, data_dir).checked(*TABLES), OutputFolder(spark, output_dir)
-    cycle = _Cycle(inputs, out, SalesScope(as_of), list(keys), configs)
-    steps = {"prepare": cycle.prepare, "select": cycle.select, "train": cycle.train, "forecast": cycle.forecast}
-    return [step() for phase, step in steps.items() if phase in phases][-1]
+    _require_phases(phases)
+    if coverage is not None:
+        require_coverage(coverage)
+    selection = Selection.of(configs, metric, plan)
+    return _sales_cycle(spark, data_dir, output_dir, SalesScope(as_of), keys, windows, selection, coverage).run(phases)
+
+
+def sales_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    keys: Sequence[str] = DEPARTMENT_KEY,
+    configs: Iterable[str | ModelConfig] = tuple(MARKET_CONFIGS),
+    metric: str = "mape",
+    plan: SplitPlan = TWELVE_WEEKS,
+    windows: DataFrame | None = None,
+) -> DataFrame:
+    """Run the cycle as of a day, by default today, and store each series' history beside its forecasts as `outlook`.
+
+    Sales are adjusted by the folder's anomaly windows for all series, and by the caller's `windows`, which may name
+    series by any of the `keys`. Past weeks have the `forecast_step` 0. A series without a model keeps its rows,
+    with null forecasts, and is listed in `series_without_forecast`. Every run replaces the outlook.
+    """
+    selection, keys = Selection.of(configs, metric, plan), list(keys)
+    listed = Inputs(spark, data_dir).checked("anomaly_windows").read("anomaly_windows")
+    shared = listed.where("series_id IS NULL").drop("series_id")
+    windows = shared if windows is None else shared.unionByName(windows, allowMissingColumns=True)
+    cycle = _sales_cycle(spark, data_dir, output_dir, SalesScope(as_of or date.today()), keys, windows, selection)
+    forecasts = cycle.run(PHASES).select(*keys, "forecast_step", "forecast")
+
+    past = cycle.series.read().selectExpr(*keys, "ts", "0 AS forecast_step", "y AS sales", "y_adj")
+    future = coming_weeks(cycle.histories.read(), plan.horizon, keys).join(forecasts, [*keys, "forecast_step"], "left")
+    outlook = past.unionByName(future, allowMissingColumns=True).join(cycle.registry.choices.read(), keys, "left")
+    columns = ("ts", "forecast_step", "sales", "y_adj", "config_name", "mean_rmse", "forecast")
+    return cycle.out.write("outlook", outlook.select(*keys, *columns))
+
+
+def custom_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    phases: Sequence[str] = PHASES,
+    configs: Iterable[str | Mapping | ModelConfig] = CUSTOM_CONFIGS,
+    metric: str = "mape",
+    plan: SplitPlan = TWELVE_WEEKS,
+) -> DataFrame:
+    """Run the cycle on the reported series with the caller's own candidates, which may be given as plain data.
+
+    The configs are stored beside the registry and trained from there, so a later run without the 'select' phase
+    need not give them again.
+    """
+    _require_phases(phases)
+    selection = Selection.of(configs, metric, plan, NEAR_TIE)
+    inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
+    source = fingerprint(inputs.stamp("weekly_series", "anomaly_windows"))
+    return _Cycle(inputs, out, list(SERIES_KEY), source, inputs.adjusted_grid, selection).run(phases)
 
 
 @dataclass
 class _Cycle:
+    """`adjusted_grid` builds the series to forecast, and `source` is a label that changes when they would."""
+
     inputs: Inputs
     out: OutputFolder
-    scope: SalesScope
     keys: list[str]
-    configs: list[ModelConfig]
+    source: str
+    adjusted_grid: Callable[[], DataFrame]
+    selection: Selection
+    coverage: float | None = None
 
     def __post_init__(self) -> None:
-        self.histories = self.out.table("histories")
-        self.registry = registry_table(self.out, self.keys)
-        self.models = self.out.table("models")
+        self.series, self.histories, self.models = map(self.out.table, ("series", "histories", "models"))
+        self.registry = Registry(self.out, self.keys)
 
-    def prepare(self) -> DataFrame:
-        def weeks() -> DataFrame:
-            totals = weekly_totals(self.inputs.sales(), self.inputs.dimensions(), self.scope, self.keys)
-            return mask_period(regular_grid(sales_values(totals, self.keys), self.keys), SURGE_WEEKS)
+    def run(self, phases: Sequence[str]) -> DataFrame:
+        steps = {"prepare": self.prepare, "select": self.select, "train": self.train, "forecast": self.forecast}
+        return [step() for phase, step in steps.items() if phase in phases][-1]
 
-        source, extras = fingerprint(self.inputs.stamp(*TABLES), self.scope, self.keys), history_extras(self.configs)
-        series = self.out.table("series").replace_once(source, weeks)
+    def prepare(self) -> DataFrame:
+        series = self.series.replace_once(self.source, self.adjusted_grid)
+        configs = [*self.selection.configs, *self.registry.configs()]
         self.histories.replace_once(
-            fingerprint(source, extras), lambda: collect_histories(series, self.inputs.events(), self.keys, extras)
+            fingerprint(self.source, self.inputs.stamp("holiday_events"), history_extras(configs)),
+            lambda: collect_histories(series, self.inputs.events(), self.keys, configs=configs),
         )
         return series
 
     def select(self) -> DataFrame:
-        select_models(self.histories, self.out, self.configs, "test_mape", self.keys)
-        return self.registry.read()
+        select_models(self.histories, self.out, self.selection, self.keys)
+        return self.registry.choices.read()
 
     def train(self) -> DataFrame:
         def models() -> DataFrame:
-            return train_chosen(self.histories.read(), self.registry.read(), known_configs(self.configs), self.keys)
+            histories, choices = self.histories.read(), self.registry.choices.read()
+            return train_chosen(histories, choices, self.registry.configs(), self.keys, self.coverage)
 
-        run = fingerprint(self.histories.version, self.registry.version, self.configs)
+        run = fingerprint(self.histories.version, self.registry.choices.version, self.coverage)
         return self.models.replace_once(run, models)
 
     def forecast(self) -> DataFrame:
+        histories, choices, models = self.histories.read(), self.registry.choices.read(), self.models.read()
+        plan, keys = self.selection.plan, self.keys
+        run = fingerprint(self.models.version, self.inputs.stamp("holiday_events"), plan)
+
         def forecasts() -> DataFrame:
-            ahead = forecast_ahead(self.models.read(), self.inputs.events(), TWELVE_WEEKS.horizon, self.keys)
-            return ahead.join(self.registry.read().drop("config_name"), self.keys).select(
-                *self.keys, "forecast_step", "ts", "config_name", "mean_mape", "forecast"
-            )
+            ahead = forecast_ahead(models, self.inputs.events(), plan.horizon, keys)
+            values = (name for name in ("forecast", "forecast_lower", "forecast_upper") if name in ahead.columns)
+            scored = ahead.join(choices.drop("config_name"), keys)
+            return scored.select(*keys, "forecast_step", "ts", "config_name", "mean_mape", *values)
+
+        def left_out() -> DataFrame:
+            return series_left_out(histories, choices, stored.where(F.isnotnull("forecast")), plan, keys)
+
+        def troubled() -> DataFrame:
+            return troubled_refits(histories, choices, models, keys)
 
-        run = fingerprint(self.models.version, self.inputs.stamp("holiday_events"))
         stored = self.out.table("forecasts").replace_once(run, forecasts)
-        self.out.table("series_without_forecast").replace_once(
-            run, lambda: series_left_out(self.histories.read(), self.registry.read(), stored, self.keys)
+        side_by_side(
+            self.out.spark,
+            lambda: self.out.table("series_without_forecast").replace_once(run, left_out),
+            lambda: self.out.table("troubled_refits").replace_once(run, troubled),
         )
         return stored
+
+
+def _sales_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    scope: SalesScope,
+    keys: Sequence[str],
+    windows: DataFrame | None,
+    selection: Selection,
+    coverage: float | None = None,
+) -> _Cycle:
+    """Weekly sales are stored before they are adjusted, so that other windows don't make them be summed again."""
+    if not keys or not set(keys) <= set(SERIES_COLUMNS):
+        raise ValueError(f"Keys must be among {SERIES_COLUMNS}: {list(keys)}")
+    inputs, out = Inputs(spark, data_dir).checked(*SALES_TABLES, "holiday_events"), OutputFolder(spark, output_dir)
+    summed = fingerprint(inputs.stamp(*SALES_TABLES), scope, list(keys))
+
+    def adjusted_grid() -> DataFrame:
+        totals = out.table("series_sales").replace_once(
+            summed, lambda: weekly_totals(inputs.sales(), inputs.dimensions(), scope, keys)
+        )
+        return adjust_sales(regular_grid(sales_values(totals, keys), keys), windows, keys)
+
+    source = fingerprint(summed, None if windows is None else content_stamp(windows))
+    return _Cycle(inputs, out, list(keys), source, adjusted_grid, selection, coverage)
+
+
+def _require_phases(phases: Sequence[str]) -> None:
+    if not phases or not set(phases) <= set(PHASES):
+        raise ValueError(f"Phases must be among {PHASES}: {list(phases)}")

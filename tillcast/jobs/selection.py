@@ -12,13 +12,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.jobs.registry import Registry, first_label
 from tillcast.models.configs import LEAST_SQUARES_MODELS, MARKET_CONFIGS, Changepoints, ModelConfig, enabled_configs
+from tillcast.operators.comparisons import metric_summary, picks_by_metric
 from tillcast.operators.fitting import backtest, history_extras
 from tillcast.operators.metrics import WORSENING_RATIO, mean_errors, split_metrics, with_test_metrics
-from tillcast.operators.selection import choose_configs, config_table, mark_best, registry_rows, selection_metric
+from tillcast.operators.selection import NEAR_TIE, Selection, choose_configs, mark_best, registry_rows
 from tillcast.plans.inputs import Inputs
 from tillcast.session import checkpointed
-from tillcast.settings import SERIES_KEY, TWELVE_WEEKS
+from tillcast.settings import SERIES_KEY, TWELVE_WEEKS, SplitPlan
 from tillcast.sources.folders import OutputFolder, fingerprint
 from tillcast.sources.schemas import SERIES_TABLES
 from tillcast.sources.stored import StoredTable
@@ -26,9 +28,6 @@ from tillcast.sources.stored import StoredTable
 # Where there is no registry yet, reselection starts from one as it would have been chosen at this time.
 FIRST_SELECTION = datetime(2021, 9, 15, tzinfo=UTC)
 
-# The label of a registry that a job had to choose because it found none.
-FIRST_REGISTRY = "first"
-
 
 def annual_model_selection_job(
     spark: SparkSession,
@@ -36,16 +35,19 @@ def annual_model_selection_job(
     output_dir: str | None = None,
     configs: Iterable[str | ModelConfig] = tuple(MARKET_CONFIGS),
     metric: str = "mape",
+    plan: SplitPlan = TWELVE_WEEKS,
 ) -> DataFrame:
     """Backtest the enabled configs on every reported series and record each series' best in `registry`.
 
-    Returns the mean errors of every series and config; `n_splits` counts the splits that have a MAPE.
+    The registry keeps the configs, the metric and the `plan` of splits, whose horizon is also the one that later
+    jobs forecast. Returns the mean errors of every series and config; `n_splits` counts the splits with a MAPE.
     """
-    configs, metric = enabled_configs(configs), selection_metric(metric)
+    selection = Selection.of(configs, metric, plan)
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
-    histories, extras = out.table("histories"), history_extras(configs)
-    histories.replace_once(fingerprint(inputs.stamp(*SERIES_TABLES), extras), lambda: inputs.histories(also=extras))
-    return mark_best(select_models(histories, out, configs, metric), metric).select(
+    histories = out.table("histories")
+    source = fingerprint(inputs.stamp(*SERIES_TABLES), history_extras(selection.configs))
+    histories.replace_once(source, lambda: inputs.histories(configs=selection.configs))
+    return mark_best(select_models(histories, out, selection), selection.metric).select(
         "series_id",
         "config_name",
         F.col("n_scored_splits").alias("n_splits"),
@@ -56,38 +58,33 @@ def annual_model_selection_job(
 
 
 def select_models(
-    histories: StoredTable,
-    out: OutputFolder,
-    configs: Sequence[ModelConfig],
-    metric: str,
-    keys: Sequence[str] = SERIES_KEY,
+    histories: StoredTable, out: OutputFolder, selection: Selection, keys: Sequence[str] = SERIES_KEY
 ) -> DataFrame:
-    """Write `split_metrics`, `configs`, `too_short_series`, `troubled_fits` and last `registry`.
+    """Write `split_metrics`, `too_short_series`, `troubled_fits`, `configs` and last `registry`.
 
     Configs that share their changepoints are backtested and stored together. A run that is repeated after a
     stop skips the groups that were stored. Returns the mean errors of every series and config.
     """
     groups: dict[Changepoints | None, list[ModelConfig]] = {}
-    for config in configs:
+    for config in selection.configs:
         groups.setdefault(config.changepoints, []).append(config)
-    series, metrics = histories.read(), out.table("split_metrics")
-    run = fingerprint(histories.labels, configs, TWELVE_WEEKS)
+    series, metrics, plan = histories.read(), out.table("split_metrics"), selection.plan
+    run = fingerprint(histories.labels, selection.configs, plan)
     for number, group in enumerate(groups.values()):
         label = f"{run}-{number}"
         if not metrics.has(label):
             store = metrics.append if number else metrics.replace
-            store(split_metrics(with_test_metrics(backtest(series, group, TWELVE_WEEKS, keys)), keys), label)
+            store(split_metrics(with_test_metrics(backtest(series, group, plan, keys)), keys), label)
 
-    folds, registry, choice = metrics.read(), registry_table(out, keys), fingerprint(run, metric)
+    folds, registry, choice = metrics.read(), Registry(out, keys), fingerprint(run, selection)
     errors = mean_errors(folds, keys)
-    if not registry.has(choice):
+    if not registry.choices.has(choice):
         troubled = folds.where("status != 'fitted'")
         out.write_all(
-            configs=config_table(out.spark, configs),
-            too_short_series=series.select(*keys, "n_weeks").where(F.col("n_weeks") < TWELVE_WEEKS.shortest_series),
+            too_short_series=series.select(*keys, "n_weeks").where(F.col("n_weeks") < plan.shortest_series),
             troubled_fits=troubled.select(*keys, "config_name", "split_num", "n_train", "status"),
         )
-        registry.replace(registry_rows(errors, keys, metric), choice)
+        registry.replace(registry_rows(errors, keys, selection.metric, selection.tie), selection, choice)
     return errors
 
 
@@ -95,61 +92,77 @@ def reselection_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    configs: Iterable[str | ModelConfig] = LEAST_SQUARES_MODELS,
-    first_selection: datetime = FIRST_SELECTION,
+    configs: Iterable[str | ModelConfig] | None = None,
+    first_selection: datetime | None = FIRST_SELECTION,
 ) -> DataFrame:
-    """Choose among `configs` anew for the series whose accuracy fell and for new series, and merge the choices.
+    """Choose anew for the series whose accuracy fell and for new series, and merge the choices.
+
+    Splits, metric and, unless others are given, `configs` are those stored with the registry. A folder without
+    one first gets a choice between SK0 and SK1.
 
     A series has worsened if its config's MAPE in the latest split is over 1.5 times the registered mean.
     Returns the registry with each series' `action`, 'kept', 'reselected' or 'added', and what it had before.
     The decisions are stored as `registry_review` before they are merged, so a rerun changes nothing.
     """
-    configs = enabled_configs(configs)
+    given = {} if configs is None else {"configs": tuple(enabled_configs(configs))}
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
-    registry, review, extras = registry_table(out), out.table("registry_review"), history_extras(configs)
-    if not registry.version:
-        registry.replace(choose_configs(inputs.histories(first_selection, extras), configs), FIRST_REGISTRY)
-
-    run = fingerprint(inputs.stamp(*SERIES_TABLES), configs)
-    if not registry.has(run):
-        before = registry.read()
+    registry, review = Registry(out), out.table("registry_review")
+    as_before, *_ = registry.selections() or [Selection(LEAST_SQUARES_MODELS, tie=NEAR_TIE)]
+    selection = replace(as_before, **given)
+    known = registry.configs(*selection.configs)
+    if not registry.choices.version:
+        first_choices = choose_configs(inputs.histories(first_selection, configs=known), selection)
+        registry.replace(first_choices, selection, first_label(selection))
+
+    run = fingerprint(inputs.stamp(*SERIES_TABLES), selection)
+    if not registry.choices.has(run):
+        before = registry.choices.read()
         decisions = review.replace_once(
-            f"{run}-{registry.version}", lambda: _review(before, inputs.histories(also=extras), configs)
+            f"{run}-{registry.choices.version}",
+            lambda: _review(before, inputs.histories(configs=known), known, selection),
         )
-        registry.upsert(decisions.where("action != 'kept'").select(before.columns), run)
+        registry.upsert(decisions.where("action != 'kept'").select(before.columns), selection, run)
     context = review.read().select("series_id", "action", "old_config", "old_mape", "latest_mape")
     return (
-        registry.read()
+        registry.choices.read()
         .join(context, "series_id")
         .select("series_id", "action", "config_name", "mean_mape", "old_config", "old_mape", "latest_mape")
     )
 
 
-def registry_table(out: OutputFolder, keys: Sequence[str] = SERIES_KEY) -> StoredTable:
-    """The registry: one row per series with its `config_name`, `mean_mape` and `mean_rmse`."""
-    return out.table("registry", keys)
-
+def selection_metric_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configs: Iterable[str | ModelConfig] = tuple(MARKET_CONFIGS),
+    plan: SplitPlan = TWELVE_WEEKS,
+) -> DataFrame:
+    """Which metric to select by: each one's pick per series, and how that fares on a split that it never saw.
 
-def known_configs(configs: Sequence[ModelConfig]) -> list[ModelConfig]:
-    """All that a registry may name: the standard candidates, and the given configs where they are others."""
-    return list((MARKET_CONFIGS | {config.name: config for config in configs}).values())
+    Writes and returns `metric_picks`; `metric_summary` has each metric's wins per config and median error.
+    """
+    configs = enabled_configs(configs)
+    inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
+    picks = out.write("metric_picks", picks_by_metric(inputs.histories(configs=configs), configs, plan))
+    out.write("metric_summary", metric_summary(picks))
+    return picks
 
 
-def _review(registry: DataFrame, histories: DataFrame, configs: Sequence[ModelConfig]) -> DataFrame:
+def _review(choices: DataFrame, histories: DataFrame, known: Sequence[ModelConfig], selection: Selection) -> DataFrame:
     """One fit per registered series tells which need the full backtest."""
     histories = checkpointed(histories)
-    registered = histories.join(registry.select("series_id", "config_name"), "series_id")
-    latest = with_test_metrics(backtest(registered, known_configs(configs), replace(TWELVE_WEEKS, max_splits=1)))
+    registered = histories.join(choices.select("series_id", "config_name"), "series_id")
+    latest = with_test_metrics(backtest(registered, known, replace(selection.plan, max_splits=1, most_recent=True)))
     old_names = {"config_name": "old_config", "mean_mape": "old_mape", "mean_rmse": "old_rmse"}
     standing = checkpointed(
-        registry.withColumnsRenamed(old_names)
+        choices.withColumnsRenamed(old_names)
         .join(latest.select("series_id", F.col("test_mape").alias("latest_mape")), "series_id", "left")
         .withColumn("has_worsened", F.col("latest_mape") > WORSENING_RATIO * F.col("old_mape"))
     )
     open_series = histories.join(standing.where("has_worsened IS NOT TRUE"), "series_id", "left_anti")
     action = F.when(F.col("old_config").isNull(), "added").when(F.col("has_worsened"), "reselected").otherwise("kept")
     return (
-        standing.join(choose_configs(open_series, configs), "series_id", "full")
+        standing.join(choose_configs(open_series, selection), "series_id", "full")
         .withColumns({"action": action, **{new: F.coalesce(new, old) for new, old in old_names.items()}})
         .drop("has_worsened")
     )

@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.weeks import add_weeks
-from tillcast.jobs.selection import FIRST_REGISTRY, known_configs, registry_table
-from tillcast.models.configs import LEAST_SQUARES_MODELS, ModelConfig, enabled_configs
-from tillcast.operators.fitting import coefficient_rows, history_extras, train_chosen
-from tillcast.operators.scoring import every_week, forecast_ahead, score_weeks
-from tillcast.operators.selection import choose_configs
+from tillcast.jobs.registry import Registry, first_label
+from tillcast.models.configs import LEAST_SQUARES_MODELS, MARKET_CONFIGS, ModelConfig
+from tillcast.models.task import DEFAULT_COVERAGE, require_coverage
+from tillcast.operators.fitting import coefficient_rows, train_chosen
+from tillcast.operators.scoring import coming_weeks, every_week, forecast_ahead, score_weeks
+from tillcast.operators.selection import NEAR_TIE, Selection, choose_configs
 from tillcast.plans.inputs import Inputs
 from tillcast.session import checkpointed
-from tillcast.settings import TWELVE_WEEKS
+from tillcast.settings import SERIES_KEY, TWELVE_WEEKS, SplitPlan
 from tillcast.sources.folders import OutputFolder, fingerprint
 from tillcast.sources.schemas import SERIES_TABLES
 from tillcast.sources.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 # A run that sees what was loaded four weeks before the snapshot, then one that sees everything.
 PUBLISHING_CUTOFFS = (datetime(2022, 2, 16, tzinfo=UTC), None)
 
+# The same for intervals, where the first run is old enough for its twelve weeks to have actual values.
+INTERVAL_CUTOFFS = (datetime(2021, 12, 22, tzinfo=UTC), None)
+
+
+class Trained(NamedTuple):
+    """Stored models, with the histories and choices behind them and the weeks that they were chosen to forecast."""
+
+    models: DataFrame
+    histories: DataFrame
+    choices: DataFrame
+    horizon: int
+
+
+class _Run(NamedTuple):
+    """A publishing run: the latest load that it saw in microseconds, and hashes of its cut-off and of its inputs."""
+
+    latest_load: str
+    cutoff: str
+    inputs: str
+
 
 def model_training_job(
     spark: SparkSession,
@@ -31,13 +56,15 @@ def model_training_job(
     output_dir: str | None = None,
     configs: Iterable[str | ModelConfig] = LEAST_SQUARES_MODELS,
 ) -> DataFrame:
-    """Refit each series' registered config to its whole history and replace the table `models`.
+    """Refit each series' registered config, as stored with the registry, and replace the table `models`.
 
     An output folder without a registry first gets one, chosen among `configs`. Series that end up without a
-    model are listed in `series_without_model`. Returns the stored coefficients, one row per term.
+    model are listed in `series_without_model`, and refits that failed or did not converge in `troubled_refits`.
+    Returns the stored coefficients, one row per term.
     """
+    if_unselected = Selection.of(configs, tie=NEAR_TIE)
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
-    terms = coefficient_rows(train_models(inputs, out, enabled_configs(configs)))
+    terms = coefficient_rows(train_models(inputs, out, if_unselected).models)
     return terms.select("series_id", "term", "config_name", "coef", "n_weeks", "first_ts", "last_ts")
 
 
@@ -48,8 +75,8 @@ def forecast_components(spark: SparkSession, data_dir: str, output_dir: str | No
     inverse of its forecast.
     """
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
-    stored = out.table("models")
-    models = stored.read() if stored.version else train_models(inputs, out, LEAST_SQUARES_MODELS)
+    stored, if_unselected = out.table("models"), Selection(LEAST_SQUARES_MODELS, tie=NEAR_TIE)
+    models = stored.read() if stored.version else train_models(inputs, out, if_unselected).models
     weeks = every_week(F.col("first_ts"), add_weeks("last_ts", TWELVE_WEEKS.horizon))
     is_future = (F.col("ts") > F.col("last_ts")).alias("is_future")
     scored = score_weeks(models, weeks, inputs.events())
@@ -62,56 +89,130 @@ def forecast_publish_job(
     output_dir: str | None = None,
     cutoffs: Sequence[datetime | None] = PUBLISHING_CUTOFFS,
     configs: Iterable[str | ModelConfig] = LEAST_SQUARES_MODELS,
+    allow_older: bool = False,
 ) -> DataFrame:
-    """For each cut-off in turn: retrain on the reports loaded before it, and publish twelve weeks of forecasts.
+    """For each cut-off in turn: retrain on the reports loaded before it, and publish the coming weeks' forecasts.
 
     A cut-off of None sees all reports. Each run upserts into `published_forecasts` by series and week, in one
-    write, and is skipped if it was already made with the same registry. Returns that table.
+    write, and is skipped if it was already made with the same tables and registry. A run that would see less
+    than an earlier one is refused without `allow_older`. Returns the published table.
     """
-    configs = enabled_configs(configs)
+    if_unselected = Selection.of(configs, tie=NEAR_TIE)
     inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
-    published, stamp = published_table(out), inputs.stamp(*SERIES_TABLES)
-    for cutoff in cutoffs:
-        run = fingerprint(cutoff or stamp, registry_table(out).labels or [FIRST_REGISTRY])
-        if not published.has(run):
-            models = train_models(inputs, out, configs, cutoff)
-            forecasts = forecast_ahead(models, inputs.events(), TWELVE_WEEKS.horizon).select(
-                *published.key,
-                F.lit(len(published.labels) + 1).alias("run_num"),
-                *("config_name", "train_end_date", "forecast_step", "forecast"),
-            )
-            published.upsert(forecasts, run)
+    published, choices = published_table(out), Registry(out).choices.labels or [first_label(if_unselected)]
+    for cutoff, label in _due_runs(inputs, published, cutoffs, choices, allow_older):
+        trained = train_models(inputs, out, if_unselected, cutoff)
+        forecasts = forecast_ahead(trained.models, inputs.events(), trained.horizon).select(
+            *published.key,
+            F.lit(len(published.labels) + 1).alias("run_num"),
+            *("config_name", "train_end_date", "forecast_step", "forecast"),
+        )
+        published.upsert(forecasts, label)
     return published.read()
 
 
+def forecast_interval_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[datetime | None] = INTERVAL_CUTOFFS,
+    coverage: float = DEFAULT_COVERAGE,
+    configs: Iterable[str | ModelConfig] = tuple(MARKET_CONFIGS),
+) -> DataFrame:
+    """For each cut-off in turn: retrain, and add the forecasts with their prediction intervals to `interval_runs`.
+
+    Bounds come from the jackknife errors of a model's training weeks, and are null like the forecast where the
+    refit failed. A run on unchanged tables is skipped, one at an earlier run's cut-off with changed tables or
+    `coverage` takes that run's place, and one at any other cut-off is added under the next `run_num`. Returns all
+    stored runs beside the `actual` values as they are known now.
+    """
+    require_coverage(coverage)
+    if_unselected = Selection.of(configs)
+    inputs, out = Inputs(spark, data_dir).checked(*SERIES_TABLES), OutputFolder(spark, output_dir)
+    runs, choices = out.table("interval_runs"), Registry(out).choices.labels or [first_label(if_unselected)]
+    for cutoff, label in _due_runs(inputs, runs, cutoffs, (choices, coverage), allow_older=True):
+        trained = train_models(inputs, out, if_unselected, cutoff, coverage)
+        weeks = coming_weeks(trained.histories, trained.horizon).join(trained.choices.drop("mean_mape"), "series_id")
+        forecasts = forecast_ahead(trained.models, inputs.events(), trained.horizon).drop("config_name")
+        rows = weeks.join(forecasts, ["series_id", "forecast_step", "ts"], "left").drop("train_end_date")
+        runs.append(rows.withColumn("run", F.lit(label)), label)
+
+    latest_by_cutoff = list({_Run(*label.split("_")).cutoff: label for label in runs.labels}.values())
+    run_num = F.array_position(F.lit(latest_by_cutoff), F.col("run")).cast("int").alias("run_num")
+    current = runs.read().where(F.col("run").isin(latest_by_cutoff))
+    actuals = inputs.adjusted_grid().selectExpr("series_id", "ts", "y_adj AS actual")
+    return current.join(actuals, ["series_id", "ts"], "left").select(run_num, *current.drop("run").columns, "actual")
+
+
 def published_table(out: OutputFolder) -> StoredTable:
     """The published forecasts: for each series and week, that of the latest run that covered it."""
     return out.table("published_forecasts", ["series_id", "ts"])
 
 
 def train_models(
-    inputs: Inputs, out: OutputFolder, configs: Sequence[ModelConfig], loaded_before: datetime | None = None
+    inputs: Inputs,
+    out: OutputFolder,
+    if_unselected: Selection,
+    loaded_before: datetime | None = None,
+    coverage: float | None = None,
+) -> Trained:
+    """Train the registry's choices on the reports loaded before a time; a missing registry is chosen first."""
+    registry = Registry(out)
+    configs = registry.configs(*(() if registry.choices.version else if_unselected.configs))
+    histories = checkpointed(inputs.histories(loaded_before, configs=configs))
+    if not registry.choices.version:
+        registry.replace(choose_configs(histories, if_unselected), if_unselected, first_label(if_unselected))
+    choices, (selection, *_) = registry.choices.read(), registry.selections() or [if_unselected]
+    models = out.write("models", train_chosen(histories, choices, configs, coverage=coverage))
+    out.write_all(
+        series_without_model=series_left_out(histories, choices, models, selection.plan),
+        troubled_refits=troubled_refits(histories, choices, models),
+    )
+    return Trained(models, histories, choices, selection.plan.horizon)
+
+
+def series_left_out(
+    histories: DataFrame, choices: DataFrame, results: DataFrame, plan: SplitPlan, keys: Sequence[str] = SERIES_KEY
 ) -> DataFrame:
-    """Train the registry's choices on the reports loaded before a time, and return the models as stored."""
-    histories = checkpointed(inputs.histories(loaded_before, history_extras(configs)))
-    registry = registry_table(out)
-    if not registry.version:
-        registry.replace(choose_configs(histories, configs), FIRST_REGISTRY)
-    choices = registry.read()
-    models = out.write("models", train_chosen(histories, choices, known_configs(configs)))
-    out.write("series_without_model", series_left_out(histories, choices, models, registry.key))
-    return models
-
-
-def series_left_out(histories: DataFrame, registry: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The series that have no row in `results`, with their length and the `reason`."""
     reason = (
         F.when(F.col("config_name").isNotNull(), "fit_failed")
-        .when(F.col("n_weeks") < TWELVE_WEEKS.shortest_series, "too_short")
+        .when(F.col("n_weeks") < plan.shortest_series, "too_short")
         .otherwise("no_config_chosen")
     )
     return (
         histories.join(results, list(keys), "left_anti")
-        .join(registry, list(keys), "left")
+        .join(choices, list(keys), "left")
         .select(*keys, "n_weeks", reason.alias("reason"))
     )
+
+
+def troubled_refits(
+    histories: DataFrame, choices: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """The series whose chosen config has the `status` 'failed' or 'not_converged'; the latter are still forecast."""
+    refits = choices.join(histories, list(keys), "left_semi").join(models.select(*keys, "status"), list(keys), "left")
+    return refits.selectExpr(*keys, "config_name", "ifnull(status, 'failed') AS status").where("status != 'fitted'")
+
+
+def _due_runs(
+    inputs: Inputs, table: StoredTable, cutoffs: Sequence[datetime | None], settings: object, allow_older: bool
+) -> Iterator[tuple[datetime | None, str]]:
+    """The cut-offs whose runs the table lacks, each with the label to store it under.
+
+    An older run is passed over if more cut-offs follow, so that a list of them can be given again unchanged.
+    """
+    basis, reports = fingerprint(inputs.stamp(*SERIES_TABLES), settings), inputs.read("weekly_series")
+    for place, cutoff in enumerate(cutoffs, 1):
+        seen = reports if cutoff is None else reports.where(F.col("loaded_ts") < cutoff)
+        latest_load = seen.agg(F.zeroifnull(F.unix_micros(F.max("loaded_ts")))).first()[0]
+        label = "_".join(_Run(str(latest_load), fingerprint(cutoff.timestamp() if cutoff else latest_load), basis))
+        if table.has(label):
+            continue
+        is_older = cutoff and any(int(_Run(*made.split("_")).latest_load) > latest_load for made in table.labels)
+        if allow_older or not is_older:
+            yield cutoff, label
+        elif place < len(cutoffs):
+            logger.warning("Passing over the cut-off %s, as newer forecasts are published", cutoff)
+        else:
+            raise ValueError(f"Forecasts newer than the cut-off {cutoff} are published; allow_older replaces them")

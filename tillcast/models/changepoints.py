@@ -7,6 +7,7 @@ over one near its end. No matrix of all hinges is built, so the work is linear i
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,13 +21,27 @@ SEASON_CHANGE_RESTRAINT = 104
 # A bend that explains less than this share of a series' variation is numerical noise.
 NEGLIGIBLE = 1e-6
 
-MAX_LASSO_STEPS = 100
+# A lasso that has taken so many steps for each of its candidates is given up, and reported as not converged.
+LASSO_STEPS_PER_CANDIDATE = 10
+
+
+class Knots(NamedTuple):
+    """The `days`, ascending, that any split keeps as changepoints; by split, which it keeps and whether it is sure."""
+
+    days: np.ndarray
+    is_kept: np.ndarray
+    is_converged: np.ndarray
+
+    @classmethod
+    def none(cls, n_splits: int) -> Knots:
+        """No changepoint for any split."""
+        return cls(np.zeros(0, dtype=np.int64), np.zeros((n_splits, 0), dtype=bool), np.ones(n_splits, dtype=bool))
 
 
 def find_knots(
     days: np.ndarray, y: np.ndarray, first_day: int, train_start: np.ndarray, train_end: np.ndarray, how: Changepoints
-) -> tuple[np.ndarray, np.ndarray]:
-    """The days, ascending, that any split keeps as changepoints, and by split whether it keeps each of them.
+) -> Knots:
+    """The changepoints of a series' splits.
 
     `days` and `y` are a series' weeks with a value. A split sees those from its `train_start` through its
     `train_end`, and keeps at most a quarter of its candidates.
@@ -34,7 +49,7 @@ def find_knots(
     candidates = np.arange(first_day + how.spacing_days, train_end.max() - how.tail_days + 1, how.spacing_days)
     is_allowed = candidates <= train_end[:, None] - how.tail_days
     if not candidates.size:
-        return candidates, is_allowed
+        return Knots.none(len(train_end))
     start, stop = np.searchsorted(days, train_start), np.searchsorted(days, train_end, side="right")
     baseline = _Baseline(days, first_day, start, stop, how)
     hinges = _Hinges(days, candidates, baseline.trains, is_allowed)
@@ -43,12 +58,15 @@ def find_knots(
     size = np.linalg.norm(variation, axis=1, keepdims=True)
     pulls = hinges.times(baseline.unexplained(variation / np.where(size > 0, size, 1)))
     penalty = np.maximum(how.strength * np.abs(pulls).max(axis=1), NEGLIGIBLE)
-    chosen, coef = _lasso(pulls, lambda picks: hinges.times(baseline.unexplained(hinges.values(picks))), penalty)
+    chosen, coef, is_converged = _lasso(
+        pulls, lambda picks: hinges.times(baseline.unexplained(hinges.values(picks))), penalty
+    )
 
     rank = np.argsort(np.argsort(-np.abs(coef), axis=1), axis=1)
     is_kept = (coef != 0) & (rank < is_allowed.sum(axis=1, keepdims=True) // 4)
     kept_by_any = np.unique(chosen[is_kept])
-    return candidates[kept_by_any], (np.where(is_kept, chosen, -1)[:, :, None] == kept_by_any).any(axis=1)
+    by_split = (np.where(is_kept, chosen, -1)[:, :, None] == kept_by_any).any(axis=1)
+    return Knots(candidates[kept_by_any], by_split, is_converged)
 
 
 class _Hinges:
@@ -111,23 +129,29 @@ class _Baseline:
 
 def _lasso(
     pulls: np.ndarray, overlaps: Callable[[np.ndarray], np.ndarray], penalty: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Solve one lasso per split by the active-set method; returns the columns tried and their coefficients.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Solve one lasso per split by the active-set method: some columns, their coefficients, and whether it ended.
 
     `pulls` holds the products of the columns with the target, and `overlaps(chosen)` their products with one
     chosen column per split. The column that pulls hardest enters; one whose size would cross 0 leaves, which
-    sets its sign to 0.
+    sets its sign to 0. Columns that have left are cleared out, so a long search does not grow.
     """
     splits = np.arange(len(pulls))
     chosen = np.empty((len(pulls), 0), dtype=np.int64)
     signs, sizes = np.empty(chosen.shape), np.empty(chosen.shape)
     products = np.empty((*chosen.shape, pulls.shape[1]))
-    for _ in range(MAX_LASSO_STEPS):
+    for steps_left in range(int(LASSO_STEPS_PER_CANDIDATE * pulls.shape[1]), -1, -1):
         remaining = pulls - np.vecmat(signs * sizes, products)
+        # An active column pulls exactly as hard as the penalty, and rounding must not let it enter over and over.
+        remaining[np.nonzero(signs)[0], chosen[signs != 0]] = 0
         hardest = np.abs(remaining).argmax(axis=1)
         enters = np.abs(remaining[splits, hardest]) > penalty * (1 + 1e-6)
-        if not enters.any():
+        if not (enters.any() and steps_left):
             break
+        n_active = np.count_nonzero(signs, axis=1).max()
+        if n_active < signs.shape[1]:
+            active = splits[:, None], np.argsort(signs == 0, axis=1, kind="stable")[:, :n_active]
+            chosen, signs, sizes, products = chosen[active], signs[active], sizes[active], products[active]
         chosen = np.column_stack([chosen, hardest])
         signs = np.column_stack([signs, np.sign(remaining[splits, hardest]) * enters])
         sizes = np.column_stack([sizes, np.zeros(len(pulls))])
@@ -144,4 +168,4 @@ def _lasso(
             sizes = (sizes + nearest * (goal - sizes)) * np.abs(signs)
             if not leaves.any():
                 break
-    return chosen, signs * sizes
+    return chosen, signs * sizes, ~enters

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import hashlib
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 DAYS_PER_YEAR = 365.25
 
-# The events that models have a term for. The "lead" events are the weeks after the holidays.
-HOLIDAYS = ("easter", "easterlead", "thanksgiving", "thanksgivinglead")
+# The weeks back that a lag mean averages, unless its config names others.
+LAGS = (1, 2, 3, 4)
 
-# The lag mean averages this many preceding weeks.
-LAG_WEEKS = 4
+# A week's events travel as the bits of one long.
+MAX_EVENTS = 63
 
 # Ridge models try the penalties 10 ** n for these n.
 LOG_PENALTIES = tuple(range(-5, 6))
@@ -20,6 +22,23 @@ LOG_PENALTIES = tuple(range(-5, 6))
 ALGORITHMS = ("least_squares", "ridge", "gamma")
 
 
+class Event(NamedTuple):
+    """A term that is 1 so many weeks after each date of a listed event; a `shift` of -1 marks the week before."""
+
+    name: str
+    shift: int = 0
+
+    @property
+    def term(self) -> str:
+        """The term's name, as in `easter`, `easter_before` or `easter_2_after`."""
+        distance = f"{abs(self.shift)}_" if abs(self.shift) > 1 else ""
+        return f"{self.name}_{distance}{'before' if self.shift < 0 else 'after'}" if self.shift else self.name
+
+
+# The events of a config that names no others. The "lead" events are listed as the weeks after the holidays.
+HOLIDAYS = tuple(map(Event, ("easter", "easterlead", "thanksgiving", "thanksgivinglead")))
+
+
 class Season(NamedTuple):
     """A calendar cycle: its length, the highest order that weekly data can resolve, and its terms' prefix."""
 
@@ -58,6 +77,9 @@ class Changepoints:
 class ModelConfig:
     """A regression of weekly sales on a linear trend and the terms switched on here.
 
+    `events` are names from the holiday list, or pairs of a name and a shift in weeks. The `lag_mean`, if switched
+    on, averages the values `lags` weeks earlier. Forecasts below the `floor` are raised to it.
+
     With fewer than `min_weeks` usable training weeks nothing is fitted; two years are the least from which a
     yearly season can be told from a trend.
     """
@@ -67,12 +89,23 @@ class ModelConfig:
     yearly_order: int = 15
     quarterly_order: int = 0
     monthly_order: int = 0
-    holidays: bool = True
+    events: Sequence[Event] = HOLIDAYS
     changepoints: Changepoints | None = None
     lag_mean: bool = False
+    lags: Sequence[int] = LAGS
+    floor: float = 0.0
     min_weeks: int = 104
 
     def __post_init__(self) -> None:
+        events = tuple(Event(event) if isinstance(event, str) else Event(*event) for event in self.events)
+        for name, value in (("events", events), ("lags", tuple(self.lags)), ("floor", float(self.floor))):
+            object.__setattr__(self, name, value)
+        _require(self, all(isinstance(shift, int) for _, shift in events), "shifts must be whole weeks")
+        _require(self, len(set(events)) == len(events) <= MAX_EVENTS, f"name up to {MAX_EVENTS} events, each once")
+        _require(self, all(isinstance(lag, int) and lag > 0 for lag in self.lags), "lags must be whole weeks back")
+        _require(self, 0 < len(set(self.lags)) == len(self.lags), "name at least one lag, and each once")
+        _require(self, self.lag_mean or self.lags == LAGS, "lags need the lag mean switched on")
+        _require(self, math.isfinite(self.floor), "the floor must be finite")
         _require(self, self.name.isidentifier(), "the name must be a single word")
         _require(self, self.algorithm in ALGORITHMS, f"the algorithm must be one of {ALGORITHMS}")
         for season, order in self.season_orders.items():
@@ -80,6 +113,27 @@ class ModelConfig:
         _require(self, not (self.lag_mean and self.algorithm == "gamma"), "a gamma model takes no lag mean")
         _require(self, self.min_weeks > 0, "min_weeks must be positive")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, object]) -> ModelConfig:
+        """The config that `dataclasses.asdict`, or JSON written by hand, describes. Naming lags switches them on."""
+        try:
+            changepoints = settings.get("changepoints") and Changepoints(**settings["changepoints"])
+            return cls(**{"lag_mean": "lags" in settings, **settings, "changepoints": changepoints})
+        except TypeError as mistake:
+            raise ValueError(f"Invalid config, {mistake}: {settings}") from None
+
+    @property
+    def events_column(self) -> str:
+        """The column of a history that marks this config's events."""
+        if self.events == HOLIDAYS[: len(self.events)]:
+            return "holiday_bits"
+        return f"holiday_bits_{hashlib.sha256(repr(self.events).encode()).hexdigest()[:12]}"
+
+    @property
+    def lags_column(self) -> str:
+        """The column of a history that holds this config's lag mean."""
+        return "_".join(["lag_mean", *map(str, sorted(self.lags))])
+
     @property
     def season_orders(self) -> dict[str, int]:
         """The number of sine and cosine pairs for each season."""
@@ -94,7 +148,7 @@ class ModelConfig:
             for k in range(1, order + 1)
             for shape in ("sin", "cos")
         ]
-        holidays = HOLIDAYS if self.holidays else ()
+        holidays = [event.term for event in self.events]
         return ["intercept", "growth", *holidays, *waves, *(["lag_mean"] if self.lag_mean else [])]
 
 
@@ -110,7 +164,7 @@ def _by_name(*configs: ModelConfig) -> dict[str, ModelConfig]:
 LIGHT = Changepoints(strength=0.6)
 NORMAL = Changepoints(strength=0.5, season_change_days=365)
 
-TREND = ModelConfig("SK0", yearly_order=0, holidays=False, min_weeks=2)
+TREND = ModelConfig("SK0", yearly_order=0, events=(), min_weeks=2)
 SEASONAL = ModelConfig("SK1")
 GAMMA = ModelConfig("SK5", "gamma")
 LEAST_SQUARES_MODELS = (TREND, SEASONAL)
@@ -135,12 +189,20 @@ DISCOUNT_CONFIGS = _by_name(
     ModelConfig("SK5", "ridge", yearly_order=25, changepoints=replace(LIGHT, tail_days=90), lag_mean=True),
 )
 
+# Candidates given as plain data: one rich in holidays, one led by recent weeks, and a line that never falls below 100.
+CUSTOM_CONFIGS = (
+    {"name": "festive", "events": [*HOLIDAYS, "christmas", ("easter", -1), ("thanksgiving", -1)]},
+    {"name": "recent", "events": ["easter", "thanksgiving", "christmas"], "yearly_order": 6, "lags": [1, 2, 52]},
+    {"name": "plain", "events": [], "yearly_order": 0, "floor": 100},
+)
+
 
 def enabled_configs(
-    enabled: Iterable[str | ModelConfig], candidates: Mapping[str, ModelConfig] = MARKET_CONFIGS
+    enabled: Iterable[str | Mapping | ModelConfig], candidates: Mapping[str, ModelConfig] = MARKET_CONFIGS
 ) -> list[ModelConfig]:
-    """Resolve names of candidates, and configs of the caller's own, into configs ordered by name."""
-    configs = [candidates.get(item, item) if isinstance(item, str) else item for item in enabled]
+    """Resolve names of candidates, and the caller's own configs or their settings, into configs ordered by name."""
+    given = [ModelConfig.from_settings(item) if isinstance(item, Mapping) else item for item in enabled]
+    configs = [candidates.get(item, item) if isinstance(item, str) else item for item in given]
     unknown = [item for item in configs if not isinstance(item, ModelConfig)]
     if unknown:
         raise ValueError(f"Unknown configs {unknown}; the candidates are {list(candidates)}")

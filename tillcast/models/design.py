@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tillcast.models.configs import DAYS_PER_YEAR, HOLIDAYS, SEASONS, ModelConfig
+from tillcast.models.configs import DAYS_PER_YEAR, SEASONS, ModelConfig
 
 
 class Design:
@@ -61,16 +61,14 @@ def season_terms(days: np.ndarray, order: int, season: str = "year") -> np.ndarr
     return np.stack([multiples.imag, multiples.real], axis=2).reshape(len(days), 2 * order)
 
 
-def holiday_terms(holiday_bits: np.ndarray) -> np.ndarray:
+def holiday_terms(holiday_bits: np.ndarray, n_events: int) -> np.ndarray:
     """One column of 0 and 1 per holiday, from masks that have a bit for each."""
-    return (holiday_bits[:, None] >> np.arange(len(HOLIDAYS))) & 1
+    return (holiday_bits[:, None] >> np.arange(n_events)) & 1
 
 
 def calendar_terms(config: ModelConfig, days: np.ndarray, first_day: int, holiday_bits: np.ndarray) -> np.ndarray:
     """A config's terms for some weeks of a series, except the lag mean and the hinges."""
-    columns = [np.ones(len(days)), (days - first_day) / DAYS_PER_YEAR]
-    if config.holidays:
-        columns.append(holiday_terms(holiday_bits))
+    columns = [np.ones(len(days)), (days - first_day) / DAYS_PER_YEAR, holiday_terms(holiday_bits, len(config.events))]
     columns += [season_terms(days, order, season) for season, order in config.season_orders.items() if order]
     return np.column_stack(columns)
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import TypeVar
 
 import numpy as np
 
-from tillcast.models.changepoints import find_knots
-from tillcast.models.configs import LAG_WEEKS, ModelConfig
+from tillcast.models.changepoints import Knots, find_knots
+from tillcast.models.configs import ModelConfig
 from tillcast.models.design import Design, calendar_terms, hinge_terms
 from tillcast.models.penalties import best_penalties, leave_one_out_errors
 from tillcast.models.solvers import gamma, influence, least_squares
@@ -23,13 +23,13 @@ Found = TypeVar("Found")
 class History:
     """A series on its regular grid, NaN where it has no value. Splits are ranges of its positions.
 
+    `regressors` holds the weekly event marks and lag means, under the column names that the configs give them.
     `searches` keeps the changepoints and penalties found so far, for configs that would search for the same.
     """
 
     first_day: int
     y: np.ndarray
-    holiday_bits: np.ndarray
-    lag_mean: np.ndarray | None = None
+    regressors: Mapping[str, np.ndarray]
     searches: dict = field(default_factory=dict)
 
     def day(self, position: np.ndarray) -> np.ndarray:
@@ -39,11 +39,13 @@ class History:
     def usable_weeks(self, config: ModelConfig) -> np.ndarray:
         """The positions of the weeks that a config can learn from."""
         is_usable = self.y > 0 if config.algorithm == "gamma" else np.isfinite(self.y)
-        return np.flatnonzero(is_usable & np.isfinite(self.lag_mean) if config.lag_mean else is_usable)
+        if config.lag_mean:
+            is_usable &= np.isfinite(self.regressors[config.lags_column])
+        return np.flatnonzero(is_usable)
 
-    def recent(self, stop: np.ndarray) -> np.ndarray:
+    def recent(self, stop: np.ndarray, config: ModelConfig) -> np.ndarray:
         """By split, the last values before its `stop`, from which the lag mean of the next week follows."""
-        weeks = stop[:, None] + np.arange(-LAG_WEEKS, 0)
+        weeks = stop[:, None] + np.arange(-max(config.lags), 0)
         return np.where(weeks < 0, np.nan, self.y[weeks.clip(0)])
 
 
@@ -52,22 +54,22 @@ class Fits:
 
     def __init__(self, history: History, config: ModelConfig, start: np.ndarray, stop: np.ndarray) -> None:
         self.history, self.config, self.start, self.stop = history, config, start, stop
-        self.knot_days, self.keeps_knot = self._search_once(config.changepoints, self._search_knots)
+        self.knot_days, self.keeps_knot, self.is_converged = self._search_once(config.changepoints, self._search_knots)
         weeks = history.usable_weeks(config)
         weeks = weeks[(weeks >= start.min()) & (weeks < stop.max())]
-        terms = self._terms(weeks, history.lag_mean[weeks] if config.lag_mean else None)
+        terms = self._terms(weeks, history.regressors[config.lags_column][weeks] if config.lag_mean else None)
         self.n_named = terms.shape[1] - len(self.knot_days)
         uses = np.column_stack([np.ones((len(stop), self.n_named), dtype=bool), self.keeps_knot])
         self.design = Design(terms, np.searchsorted(weeks, start), np.searchsorted(weeks, stop), uses)
         self.y = history.y[weeks]
 
         self.penalty = self.loo_rmse = None
-        self.is_converged = np.ones(len(stop), dtype=bool)
         if config.algorithm == "ridge":
-            self.loo_rmse = self._search_once(tuple(config.terms), self._search_penalties)
+            self.loo_rmse = self._search_once((*config.terms, config.events, config.lags), self._search_penalties)
             self.penalty = best_penalties(self.loo_rmse)
         if config.algorithm == "gamma":
-            self.coef, self.is_converged = gamma(self.design, self.y)
+            self.coef, has_maximum = gamma(self.design, self.y)
+            self.is_converged = self.is_converged & has_maximum
         else:
             self.coef = least_squares(self.design, self.y, self.penalty)
         if not np.isfinite(self.coef).all():
@@ -80,11 +82,12 @@ class Fits:
         predictors = np.take_along_axis(without_lag, self.stop[:, None] - weeks[0] + steps, axis=1)
         if not self.config.lag_mean:
             return self._expected(predictors)
-        known, lag_coef = self.history.recent(self.stop), self.coef[:, self.n_named - 1]
+        known, lag_coef = self.history.recent(self.stop, self.config), self.coef[:, self.n_named - 1]
         for step in steps:
-            lag_mean = np.nansum(known[:, step:], axis=1) / np.isfinite(known[:, step:]).sum(axis=1)
+            lagged = known[:, np.sort(np.negative(self.config.lags))]
+            lag_mean = np.nansum(lagged, axis=1) / np.isfinite(lagged).sum(axis=1)
             known = np.column_stack([known, self._expected(predictors[:, step] + lag_coef * lag_mean)])
-        return known[:, LAG_WEEKS:]
+        return known[:, max(self.config.lags) :]
 
     def train_rmse(self) -> np.ndarray:
         """By split, the root mean square error over the training weeks."""
@@ -144,10 +147,10 @@ class Fits:
             self.history.searches[key] = search()
         return self.history.searches[key]
 
-    def _search_knots(self) -> tuple[np.ndarray, np.ndarray]:
+    def _search_knots(self) -> Knots:
         history, how = self.history, self.config.changepoints
         if how is None:
-            return np.zeros(0, dtype=np.int64), np.zeros((len(self.stop), 0), dtype=bool)
+            return Knots.none(len(self.stop))
         weeks = np.flatnonzero(np.isfinite(history.y[: self.stop.max()]))
         train_start, train_end = history.day(self.start), history.day(self.stop - 1)
         return find_knots(history.day(weeks), history.y[weeks], history.first_day, train_start, train_end, how)
@@ -157,12 +160,13 @@ class Fits:
         return leave_one_out_errors(self.design.terms[:, : self.n_named], self.y, self.design.start, self.design.stop)
 
     def _terms(self, weeks: np.ndarray, lag_mean: np.ndarray | None) -> np.ndarray:
-        days = self.history.day(weeks)
-        by_date = calendar_terms(self.config, days, self.history.first_day, self.history.holiday_bits[weeks])
+        days, holiday_bits = self.history.day(weeks), self.history.regressors[self.config.events_column][weeks]
+        by_date = calendar_terms(self.config, days, self.history.first_day, holiday_bits)
         return np.column_stack([by_date, *([] if lag_mean is None else [lag_mean]), hinge_terms(days, self.knot_days)])
 
     def _expected(self, predictor: np.ndarray) -> np.ndarray:
-        return np.where(predictor <= 0, 0, 1 / predictor if self.config.algorithm == "gamma" else predictor)
+        mean = np.where(predictor <= 0, 0, 1 / predictor) if self.config.algorithm == "gamma" else predictor
+        return np.where(mean <= self.config.floor, self.config.floor, mean)
 
     def _penalty_of(self, split: int) -> float:
         return 0.0 if self.penalty is None else self.penalty[split]

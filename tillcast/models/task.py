@@ -12,6 +12,7 @@ from tillcast.models.configs import ModelConfig
 from tillcast.models.fits import Fits, History
 
 NUMBER, NUMBERS = pa.float64(), pa.list_(pa.float64())
+EVENT = pa.struct({"name": pa.string(), "shift": pa.int32()})
 
 # What is told of every split, whether or not it could be fitted.
 SPLIT_COLUMNS = {
@@ -28,7 +29,10 @@ SPLIT_COLUMNS = {
 FIGURES = {
     "forecast": (NUMBERS, lambda fits, task: fits.forecasts(task.gap + task.horizon)[:, task.gap :]),
     "algorithm": (pa.string(), lambda fits, task: [fits.config.algorithm] * len(fits.stop)),
-    "recent": (NUMBERS, lambda fits, task: fits.history.recent(fits.stop)),
+    "recent": (NUMBERS, lambda fits, task: fits.history.recent(fits.stop, fits.config)),
+    "events": (pa.list_(EVENT), lambda fits, task: [list(fits.config.events)] * len(fits.stop)),
+    "lags": (pa.list_(pa.int32()), lambda fits, task: [fits.config.lags] * len(fits.stop)),
+    "floor": (NUMBER, lambda fits, task: [fits.config.floor] * len(fits.stop)),
     "knots": (pa.list_(pa.date32()), lambda fits, task: [fits.knots(i) for i in range(len(fits.stop))]),
     "penalty": (NUMBER, lambda fits, task: fits.penalty),
     "loo_rmse": (NUMBERS, lambda fits, task: fits.loo_rmse),
@@ -58,8 +62,8 @@ DEFAULT_COVERAGE = 0.95
 class FitTask:
     """A function for `mapInArrow` that fits configs to the splits of series and returns a row per fit.
 
-    An input row has the struct `series`, which is copied to its fits; `first_day`; the weekly arrays `y_adj`,
-    `holiday_bits` and, if needed, `lag_mean`; and `train_stops`, the position after each split's training.
+    An input row has the struct `series`, which is copied to its fits; `first_day`; weekly arrays of `y_adj` and
+    of the configs' events and lag means; and `train_stops`, the position after each split's training.
     It may also have a `config_name` to which it is limited, a number of `train_weeks` to which its splits are
     limited, and weekly `actuals` to be scored against in place of `y_adj`.
 
@@ -75,8 +79,7 @@ class FitTask:
     summarised_split: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.coverage < 1:
-            raise ValueError(f"The coverage is a share between 0 and 1, not {self.coverage}")
+        require_coverage(self.coverage)
 
     @property
     def columns(self) -> dict[str, pa.DataType]:
@@ -104,7 +107,7 @@ class FitTask:
         return pa.record_batch({"series": batch["series"].take(sources), **columns})
 
     def _fit_series(self, series: dict) -> Iterator[dict]:
-        history = History(series["first_day"], series["y_adj"], series["holiday_bits"], series.get("lag_mean"))
+        history = History(series["first_day"], series["y_adj"], series)
         stop = series["train_stops"]
         start = stop - (series.get("train_weeks") or stop)
         actual = series.get("actuals", history.y)[stop[:, None] + self.gap + np.arange(self.horizon)]
@@ -152,6 +155,12 @@ class FitTask:
         return outcome
 
 
+def require_coverage(coverage: float) -> None:
+    """Refuse a coverage that no interval can have."""
+    if not 0 < coverage < 1:
+        raise ValueError(f"The coverage is a share between 0 and 1, not {coverage}")
+
+
 def _unpack(column: pa.Array) -> Sequence:
     """A column's values by row; lists become NumPy arrays with NaN for null."""
     return column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()

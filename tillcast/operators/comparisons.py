@@ -8,10 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import array_sum
+from tillcast.functions.splits import split_count
 from tillcast.models.configs import ModelConfig
 from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import with_test_metrics
-from tillcast.operators.selection import NEAR_TIE, mark_best
+from tillcast.operators.selection import NEAR_TIE, SELECTION_METRICS, mark_best
 from tillcast.session import broadcast_if_few, checkpointed
 from tillcast.settings import SERIES_KEY, SplitPlan
 
@@ -145,3 +147,34 @@ def compare_variants(
         F.count_if("is_shared").cast("int").alias("n_splits"),
         *(F.avg(F.when(F.col("is_shared"), F.col(name))).alias(f"{name}_mape") for name in variants),
     )
+
+
+def picks_by_metric(
+    histories: DataFrame, configs: Sequence[ModelConfig], plan: SplitPlan, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """Per series, config and `metric`: its `score`, whether that `is_chosen`, and its `holdout_error`.
+
+    The last split is held out, and scores are means over the splits whose test weeks all precede it. A series
+    without any gives no rows. The holdout error is the absolute error in per cent of the absolute actual values.
+    """
+    n_choosing = split_count("n_weeks", plan) + -plan.horizon // plan.step
+    choosing = histories.withColumn("n_choosing", n_choosing).where("n_choosing > 0")
+    folds = with_test_metrics(backtest(choosing, configs, plan, keys, carry=["n_choosing"]))
+    volume = array_sum(F.expr("array_compact(zip_with(actual, forecast, (a, f) -> if(f IS NULL, NULL, abs(a))))"))
+    holdout_error = F.when(F.col("is_latest"), F.try_divide(F.expr("100 * mae * n_scored"), volume))
+    scores = (
+        f"struct('{name.removeprefix('test_')}' AS metric, avg(if(split_num < n_choosing, {name}, NULL)) AS score)"
+        for name in SELECTION_METRICS
+    )
+    means = folds.groupBy(*keys, "config_name").agg(
+        F.array(*map(F.expr, scores)).alias("scores"), F.max(holdout_error).alias("error")
+    )
+    picks = mark_best(means.select("*", F.inline("scores")), "score", [*keys, "metric"], flag="is_chosen")
+    return picks.selectExpr(*keys, "config_name", "metric", "score", "is_chosen", "error AS holdout_error")
+
+
+def metric_summary(picks: DataFrame) -> DataFrame:
+    """Per metric and config its `n_wins`, and the exact `median_holdout_error` of all that metric's picks."""
+    wins = picks.groupBy("metric", "config_name").agg(F.count_if("is_chosen").alias("n_wins"))
+    medians = exact_medians(picks.where("is_chosen"), "metric", "holdout_error")
+    return wins.join(medians.withColumnRenamed("median", "median_holdout_error"), "metric", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,30 +12,26 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import counting_numbers
 from tillcast.functions.terms import season_angle, wave
 from tillcast.functions.weeks import add_weeks, is_saturday
-from tillcast.models.configs import DAYS_PER_YEAR, HOLIDAYS, Changepoints
+from tillcast.models.configs import DAYS_PER_YEAR, HOLIDAYS, Changepoints, Event
 
 # The suffix of an event's column, and how many weeks after the event that column is 1.
 LEAD_AND_LAG = {"_before": -1, "": 0, "_after": 1}
 
 
-def holiday_weeks(events: DataFrame) -> DataFrame:
-    """The Saturdays `ts` that have a modelled holiday, with a bit for each of `HOLIDAYS` in `holiday_bits`.
-
-    There is at most one row per week of the calendar, however long the list of events, so it may be broadcast.
-    """
-    return (
+def with_holiday_bits(
+    weeks: DataFrame, events: DataFrame, modelled: Sequence[Event] = HOLIDAYS, name: str = "holiday_bits"
+) -> DataFrame:
+    """Add to rows with a week `ts` a column with a bit for each of the `modelled` events; 0 for an ordinary week."""
+    terms = json.dumps([{**event._asdict(), "bit": 1 << place} for place, event in enumerate(modelled)])
+    # At most one row per week of the calendar, however long the list of events.
+    marks = (
         events.where(is_saturday("event_date"))
-        .selectExpr("event_date AS ts", f"int(array_position(array{HOLIDAYS}, event_name)) - 1 AS bit")
-        .where("bit >= 0")
-        .groupBy("ts")
-        .agg(F.expr("bit_or(shiftleft(1, bit)) AS holiday_bits"))
+        .select("*", F.inline(F.from_json(F.lit(terms), "array<struct<name string, shift int, bit long>>")))
+        .where("event_name = name")
+        .groupBy(F.expr("event_date + 7 * shift AS ts"))
+        .agg(F.expr(f"bit_or(bit) AS {name}"))
     )
-
-
-def with_holiday_bits(weeks: DataFrame, events: DataFrame) -> DataFrame:
-    """Add `holiday_bits` to rows with a week `ts`; 0 for an ordinary week."""
-    marked = weeks.join(F.broadcast(holiday_weeks(events)), "ts", "left")
-    return marked.selectExpr(*weeks.columns, "ifnull(holiday_bits, 0) AS holiday_bits")
+    return weeks.join(F.broadcast(marks), "ts", "left").selectExpr(*weeks.columns, f"ifnull({name}, 0) AS {name}")
 
 
 def with_event_flags(

@@ -10,7 +10,7 @@ and `forecast` as arrays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,38 +23,46 @@ from tillcast.functions.weeks import add_weeks
 from tillcast.models.configs import ModelConfig
 from tillcast.models.task import DEFAULT_COVERAGE, FitTask
 from tillcast.operators.features import with_holiday_bits
-from tillcast.operators.series import by_series, with_lag_mean
+from tillcast.operators.series import by_series, lag_mean
 from tillcast.settings import SERIES_KEY, SUMMARY_SPLIT, SplitPlan
 
 HAS_FIT = "status IN ('fitted', 'not_converged')"
 HAS_TROUBLE = "status IN ('not_converged', 'failed')"
 
 # The figures that make up a stored model.
-MODEL_FIGURES = ("algorithm", "recent", "terms", "coef", "knots", "penalty")
+MODEL_FIGURES = ("algorithm", "events", "lags", "floor", "recent", "terms", "coef", "knots", "penalty")
 
 # The columns of a history that tasks read if it has them; see `FitTask`.
-OPTIONAL_INPUTS = ("lag_mean", "config_name", "train_weeks", "actuals")
+OPTIONAL_INPUTS = ("config_name", "train_weeks", "actuals")
 
 
-def history_extras(configs: Iterable[ModelConfig]) -> list[str]:
-    """What histories must hold for these configs beside values and holidays."""
-    return ["lag_mean"] if any(config.lag_mean for config in configs) else []
+def history_extras(configs: Sequence[ModelConfig]) -> list[str]:
+    """The columns that histories must hold for these configs, beside values and the usual holidays."""
+    needed = {config.events_column for config in configs} | {each.lags_column for each in configs if each.lag_mean}
+    return sorted(needed - {"holiday_bits"})
 
 
 def collect_histories(
-    weeks: DataFrame, events: DataFrame, keys: Sequence[str] = SERIES_KEY, also: Sequence[str] = ()
+    weeks: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str] = SERIES_KEY,
+    also: Sequence[str] = (),
+    configs: Sequence[ModelConfig] = (),
 ) -> DataFrame:
     """Pack an adjusted grid into one row per series: `first_ts`, `n_weeks`, and arrays `y_adj` and `holiday_bits`.
 
-    `also` names further columns to pack; 'lag_mean', which configs with lags need, is computed here.
+    `also` names further columns to pack. The lag means and the own events of any `configs` are added here.
     The grid has one row per week, so the arrays are bounded by the calendar.
     """
-    packed = ["y_adj", "holiday_bits", *also]
-    if "lag_mean" in also:
-        weeks = with_lag_mean(weeks, keys)
+    packed = ["y_adj", "holiday_bits", *also, *history_extras(configs)]
+    weeks = with_holiday_bits(weeks, events)
+    for config in configs:
+        if config.events_column not in weeks.columns:
+            weeks = with_holiday_bits(weeks, events, config.events, config.events_column)
+        if config.lag_mean and config.lags_column not in weeks.columns:
+            weeks = weeks.withColumn(config.lags_column, lag_mean(config.lags, keys))
     return (
-        with_holiday_bits(weeks, events)
-        .groupBy(*keys)
+        weeks.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("ts", *packed))).alias("weeks"))
         .selectExpr(*keys, "weeks[0].ts AS first_ts", "size(weeks) AS n_weeks", *(f"weeks.{name}" for name in packed))
     )
@@ -90,25 +98,32 @@ def fit_whole_series(
     keys: Sequence[str] = SERIES_KEY,
     figures: Sequence[str] = (),
     carry: Sequence[str] = (),
+    coverage: float = DEFAULT_COVERAGE,
 ) -> DataFrame:
     """One model per series and config, fitted to all weeks. A row holds all that is needed to score it."""
     whole = histories.withColumn("train_stops", F.array("n_weeks"))
     return (
-        _fit(whole, FitTask(configs, [*MODEL_FIGURES, *figures]), keys, [*carry, "first_ts"])
+        _fit(whole, FitTask(configs, [*MODEL_FIGURES, *figures], coverage=coverage), keys, [*carry, "first_ts"])
         .withColumnsRenamed({"train_end_date": "last_ts", "n_train": "n_weeks"})
         .drop("split_num", "is_latest", "actual")
     )
 
 
 def train_chosen(
-    histories: DataFrame, registry: DataFrame, configs: Sequence[ModelConfig], keys: Sequence[str] = SERIES_KEY
+    histories: DataFrame,
+    registry: DataFrame,
+    configs: Sequence[ModelConfig],
+    keys: Sequence[str] = SERIES_KEY,
+    coverage: float | None = None,
 ) -> DataFrame:
     """Fit the config that the registry names for a series to all its weeks; series without a fit give no row.
 
-    The choice stands even if restatements have since left fewer weeks than a backtest would ask for.
+    The choice stands even if restatements have since left fewer weeks than a backtest would ask for. Given a
+    `coverage`, the models also have the `error_quantiles` for intervals.
     """
     chosen = histories.join(registry.select(*keys, "config_name"), list(keys))
-    return fit_whole_series(chosen, [replace(config, min_weeks=1) for config in configs], keys).where(HAS_FIT)
+    spread = {} if coverage is None else {"figures": ["error_quantiles"], "coverage": coverage}
+    return fit_whole_series(chosen, [replace(each, min_weeks=1) for each in configs], keys, **spread).where(HAS_FIT)
 
 
 def coefficient_rows(fits: DataFrame) -> DataFrame:
@@ -126,6 +141,7 @@ def _fit(histories: DataFrame, task: FitTask, keys: Sequence[str], carry: Sequen
         "y_adj",
         "holiday_bits",
         "train_stops",
+        *history_extras(task.configs),
         *(name for name in OPTIONAL_INPUTS if name in histories.columns),
     )
     results = [StructField(name, from_arrow_type(kind)) for name, kind in task.columns.items()]

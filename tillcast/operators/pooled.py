@@ -31,7 +31,8 @@ def pooled_gamma_model(weeks: DataFrame, events: DataFrame, keys: Sequence[str]
 
     def solve(patterns: pa.Table) -> pa.Table:
         days, bits, totals, counts = (patterns[name].to_numpy() for name in ("day", "holiday_bits", "total", "n_weeks"))
-        matrix = np.column_stack([np.ones(len(days)), holiday_terms(bits), season_terms(days, GAMMA.yearly_order)])
+        holidays, season = holiday_terms(bits, len(GAMMA.events)), season_terms(days, GAMMA.yearly_order)
+        matrix = np.column_stack([np.ones(len(days)), holidays, season])
         with np.errstate(all="ignore"):
             coef, is_converged = gamma(Design(matrix, np.array([0]), np.array([len(days)])), totals / counts, counts)
         if not is_converged.all():
@@ -61,9 +62,12 @@ def pooled_forecasts(
     A series without any value gives no rows.
     """
     coef = dict(model.select("term", "coef").collect())
+    modelled = [F.struct(F.lit(name).alias("name"), F.lit(shift).alias("shift")) for name, shift in GAMMA.events]
     as_models = histories.drop("holiday_bits").withColumns(
         {
             "algorithm": F.lit(GAMMA.algorithm),
+            "events": F.array(*modelled),
+            "floor": F.lit(GAMMA.floor),
             "terms": F.lit(GAMMA.terms),
             "coef": F.lit([coef.get(term, 0.0) for term in GAMMA.terms]),
             "knots": F.array().cast("array<date>"),

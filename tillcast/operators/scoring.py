@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import array_sum
 from tillcast.functions.terms import expected_sales, hinge, recursive_forecasts, season_angle, wave, years_since
-from tillcast.functions.weeks import add_weeks, saturdays
-from tillcast.models.configs import HOLIDAYS, SEASONS
-from tillcast.operators.features import holiday_weeks, with_holiday_bits
+from tillcast.functions.weeks import add_weeks, is_saturday, saturdays
+from tillcast.models.configs import SEASONS
+from tillcast.operators.metrics import with_interval
 from tillcast.settings import SERIES_KEY
 
-# The groups of terms that are scored together, by the pattern of their names.
+# The groups of terms that are scored together, by the pattern of their names. Events may be called anything,
+# and are told by their place after the line's two terms.
 TERM_GROUPS = {
     "line": "intercept|growth",
     "hinge": "hinge_.*",
-    "holiday": "|".join(HOLIDAYS),
     "lag": "lag_mean",
     **{name: f"{season.prefix}(sin|cos)_.*" for name, season in SEASONS.items()},
 }
@@ -33,39 +33,27 @@ def score_weeks(models: DataFrame, weeks: Column, events: DataFrame) -> DataFram
     `quarterly` and `monthly` of the linear predictor, and `forecast`. That is null for a model with a lag
     mean, whose value the date alone doesn't give.
     """
-    rows = with_holiday_bits(_with_coefficient_groups(models).select("*", F.inline(weeks)), events)
-    components = _components(F.col("ts"), F.col("holiday_bits"))
-    forecast = expected_sales(reduce(add, map(F.col, components)), F.col("algorithm"))
+    rows = _ready_to_score(models, events).select("*", F.inline(weeks))
+    components = _components(F.col("ts"))
+    forecast = expected_sales(reduce(add, map(F.col, components)), F.col("algorithm"), F.col("floor"))
     return rows.withColumns(components).withColumn("forecast", F.when(F.array_size("lag_coefs") == 0, forecast))
 
 
 def forecast_ahead(
     models: DataFrame, events: DataFrame, horizon: int, keys: Sequence[str] = SERIES_KEY
 ) -> DataFrame:
-    """Each model's forecasts for the `horizon` weeks after its last week."""
-    steps = F.sequence(F.lit(1), F.lit(horizon))
-    # At most one row per week of the calendar, with at most `horizon` entries.
-    upcoming = (
-        holiday_weeks(events)
-        .withColumn("step", F.explode(steps))
-        .groupBy(add_weeks("ts", -F.col("step")).alias("last_ts"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("step", "holiday_bits"))).alias("upcoming"))
-    )
-
-    def predictor(step: Column) -> Column:
-        bits = F.coalesce(F.try_element_at("upcoming", step), F.lit(0))
-        return reduce(add, _components(add_weeks("last_ts", step), bits).values())
-
-    lag_coef = F.get("lag_coefs", 0)
+    """Each model's forecasts for the `horizon` weeks after its last week, with bounds if it has `error_quantiles`."""
+    steps, step = F.sequence(F.lit(1), F.lit(horizon)), F.col("index") + 1
+    predictors = F.transform(steps, lambda ahead: reduce(add, _components(add_weeks("last_ts", ahead)).values()))
+    lag_coef, floor = F.get("lag_coefs", 0), F.col("floor")
     forecasts = F.when(
-        lag_coef.isNull(), F.transform("predictors", lambda value: expected_sales(value, F.col("algorithm")))
-    ).otherwise(recursive_forecasts(F.col("predictors"), lag_coef, F.col("recent")))
-    step = F.col("index") + 1
-    return (
-        _with_coefficient_groups(models)
-        .join(F.broadcast(upcoming), "last_ts", "left")
-        .withColumn("predictors", F.transform(steps, predictor))
-        .select(*keys, "config_name", "last_ts", F.posexplode(forecasts).alias("index", "forecast"))
+        lag_coef.isNull(), F.transform("predictors", lambda value: expected_sales(value, F.col("algorithm"), floor))
+    ).otherwise(recursive_forecasts(F.col("predictors"), lag_coef, F.col("recent"), F.col("lags"), floor))
+    spread = ["error_quantiles"] if "error_quantiles" in models.columns else []
+    weeks = (
+        _ready_to_score(models, events)
+        .withColumn("predictors", predictors)
+        .select(*keys, "config_name", "last_ts", *spread, F.posexplode(forecasts).alias("index", "forecast"))
         .select(
             *keys,
             "config_name",
@@ -73,8 +61,17 @@ def forecast_ahead(
             step.alias("forecast_step"),
             add_weeks("last_ts", step).alias("ts"),
             "forecast",
+            *spread,
         )
     )
+    return with_interval(weeks) if spread else weeks
+
+
+def coming_weeks(histories: DataFrame, horizon: int, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """The `forecast_step` and `ts` of the weeks after each history, whether or not it gets a model."""
+    steps = histories.withColumn("forecast_step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    week = add_weeks("first_ts", F.expr("n_weeks - 1 + forecast_step"))
+    return steps.select(*keys, "forecast_step", week.alias("ts"))
 
 
 def every_week(first: Column, last: Column) -> Column:
@@ -82,15 +79,25 @@ def every_week(first: Column, last: Column) -> Column:
     return F.arrays_zip(saturdays(first, last).alias("ts"))
 
 
-def _with_coefficient_groups(models: DataFrame) -> DataFrame:
-    groups = [
-        f"filter(coef, (value, i) -> terms[i] RLIKE '^({pattern})$') AS {name}_coefs"
-        for name, pattern in TERM_GROUPS.items()
-    ]
-    return models.selectExpr("*", *groups)
+def _ready_to_score(models: DataFrame, events: DataFrame) -> DataFrame:
+    """Add a model's coefficients by group, and for each of its events the weeks that it marks."""
+    # An event has at most one date per week of the calendar.
+    by_name = events.where(is_saturday("event_date") & F.isnotnull("event_name")).groupBy("event_name")
+    dates = by_name.agg(F.expr("collect_set(event_date) AS dates"))
+    listed = dates.agg(F.expr("map_from_entries(collect_list(struct(event_name, dates)))")).scalar()
+    is_event = "i BETWEEN 2 AND size(events) + 1"
+    return models.withColumn("listed", listed).selectExpr(
+        *models.columns,
+        "slice(coef, 3, size(events)) AS event_coefs",
+        "transform(events, event -> transform(listed[event.name], day -> day + 7 * event.shift)) AS event_weeks",
+        *(
+            f"filter(coef, (value, i) -> NOT {is_event} AND terms[i] RLIKE '^({pattern})$') AS {name}_coefs"
+            for name, pattern in TERM_GROUPS.items()
+        ),
+    )
 
 
-def _components(day: Column, holiday_bits: Column) -> dict[str, Column]:
+def _components(day: Column) -> dict[str, Column]:
     def seasonal(season: str) -> Column:
         # The angle goes in as the array's element; inside the lambda it would be worked out for every term.
         coefs = F.col(f"{season}_coefs")
@@ -99,8 +106,9 @@ def _components(day: Column, holiday_bits: Column) -> dict[str, Column]:
 
     line = F.col("line_coefs")[0] + F.col("line_coefs")[1] * years_since("first_ts", day)
     bends = array_sum(F.zip_with("hinge_coefs", "knots", lambda coef, knot: coef * hinge(knot, day)))
+    effects = F.zip_with("event_coefs", "event_weeks", lambda coef, weeks: F.when(F.array_contains(weeks, day), coef))
     return {
         "trend": line + bends,
-        "holiday": array_sum(F.transform("holiday_coefs", lambda coef, i: coef * F.bit_get(holiday_bits, i))),
+        "holiday": array_sum(F.array_compact(effects)),
         **{f"{season}ly": seasonal(season) for season in SEASONS},
     }

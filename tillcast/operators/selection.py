@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.models.configs import ModelConfig
+from tillcast.models.configs import ModelConfig, enabled_configs
 from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import WORSENING_RATIO, mean_errors, with_test_metrics
-from tillcast.settings import SERIES_KEY, TWELVE_WEEKS
+from tillcast.settings import SERIES_KEY, TWELVE_WEEKS, SplitPlan
 
 SELECTION_METRICS = ("test_mape", "test_rmse", "mae", "medae", "medape")
 
@@ -21,6 +22,21 @@ SELECTION_METRICS = ("test_mape", "test_rmse", "mae", "medae", "medape")
 NEAR_TIE = 1e-9
 
 
+@dataclass(frozen=True)
+class Selection:
+    """How a series' config is chosen: among which, by which metric's column, on which splits, and what is a tie."""
+
+    configs: tuple[ModelConfig, ...]
+    metric: str = "test_mape"
+    plan: SplitPlan = TWELVE_WEEKS
+    tie: float = 0.0
+
+    @classmethod
+    def of(cls, configs: Iterable, metric: str = "mape", plan: SplitPlan = TWELVE_WEEKS, tie: float = 0.0) -> Selection:
+        """A selection from a job's options, which are checked."""
+        return cls(tuple(enabled_configs(configs)), selection_metric(metric), plan, tie)
+
+
 def selection_metric(name: str) -> str:
     """The column of a metric to select by; 'mape' and 'rmse' mean the test metrics."""
     column = f"test_{name.lower()}" if name.lower() in ("mape", "rmse") else name.lower()
@@ -72,16 +88,30 @@ def registry_rows(
     )
 
 
-def choose_configs(histories: DataFrame, configs: Sequence[ModelConfig], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Registry rows by least mean MAPE twelve weeks ahead, without keeping the backtest behind them."""
-    folds = with_test_metrics(backtest(histories, configs, TWELVE_WEEKS, keys))
-    return registry_rows(mean_errors(folds, keys), keys, tie=NEAR_TIE)
+def choose_configs(histories: DataFrame, selection: Selection, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Registry rows, without keeping the backtest behind them."""
+    folds = with_test_metrics(backtest(histories, selection.configs, selection.plan, keys))
+    return registry_rows(mean_errors(folds, keys), keys, selection.metric, selection.tie)
+
+
+def config_table(spark: SparkSession, selection: Selection, choice: str) -> DataFrame:
+    """A selection under the label `choice`, as a row per config with its `settings` and the `plan` in JSON."""
+    how = {"metric": selection.metric, "plan": json.dumps(asdict(selection.plan)), "tie": float(selection.tie)}
+    rows = [
+        {"choice": choice, "config_name": config.name, "settings": json.dumps(asdict(config)), **how}
+        for config in selection.configs
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
-def config_table(spark: SparkSession, configs: Sequence[ModelConfig]) -> DataFrame:
-    """The configs of a selection with their `settings` as JSON, as a record of what their names stood for."""
-    settings = [json.dumps(asdict(config)) for config in configs]
-    return spark.createDataFrame(pa.table({"config_name": [config.name for config in configs], "settings": settings}))
+def selections_in(config_rows: DataFrame) -> dict[str, Selection]:
+    """The selections that rows of `config_table` describe, by their labels."""
+    rows = sorted(config_rows.select("choice", "metric", "plan", "tie", "config_name", "settings").collect())
+    selections = {}
+    for (choice, metric, plan, tie), own_rows in groupby(rows, key=lambda row: row[:4]):
+        configs = tuple(ModelConfig.from_settings(json.loads(row.settings)) for row in own_rows)
+        selections[choice] = Selection(configs, metric, SplitPlan(**json.loads(plan)), tie)
+    return selections
 
 
 def winning_folds(scored_folds: DataFrame, metric: str, keys: Sequence[str] = SERIES_KEY) -> DataFrame:

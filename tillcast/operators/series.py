@@ -7,18 +7,22 @@ series is bounded by the calendar, at 52 rows a year, and not by the size of the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite
 from tillcast.functions.weeks import is_saturday, saturday_on_or_after, saturday_on_or_before
-from tillcast.models.configs import LAG_WEEKS
+from tillcast.models.configs import LAGS
 from tillcast.session import task_count
-from tillcast.settings import SERIES_KEY
+from tillcast.settings import SERIES_KEY, SURGE_WEEKS
+
+# What running sums are taken of. Deltas are decimals, so that a window which has ended leaves no trace.
+EXACT_DELTA = "try_cast(adjustment_delta AS decimal(28, 12))"
+WINDOW_FIGURES = {"n_windows": "1", "n_masks": "int(adjustment_delta IS NULL)", "delta": f"ifnull({EXACT_DELTA}, 0)"}
 
 
 def by_series(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -78,41 +82,59 @@ def sales_values(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.selectExpr(*keys, "week_end_dt AS ts", "double(sales) AS y")
 
 
-def apply_anomaly_windows(weeks: DataFrame, windows: DataFrame, metric: str = "sales") -> DataFrame:
-    """Add `y_adj` and `n_windows` to weeks with a `series_id`, a Saturday `ts` and a `y`.
+def apply_anomaly_windows(
+    weeks: DataFrame, windows: DataFrame, keys: Sequence[str] = SERIES_KEY, metric: str = "sales"
+) -> DataFrame:
+    """Add `y_adj` and `n_windows` to weeks with their series' `keys`, a Saturday `ts` and a `y`.
+
+    A window covers the weeks between its dates, for its series or, if its keys are null, for all. `y_adj` is `y`
+    plus the deltas of all covering windows, and null if one of them has no finite delta.
 
-    A window covers the weeks between its dates, for its series or else for all. `y_adj` is `y` plus the
-    deltas of all covering windows, and null if one of them has no finite delta. Both kinds of window are
-    reduced to one row per join key, so overlaps multiply no week and the weeks need no regrouping.
+    Each window becomes a mark where it starts and a negative one after it ends. Marks are summed per series and
+    week on the map side, and running sums over them give what covers each week. However many windows a series
+    has, a task sorts at most one mark per week of the calendar.
     """
-    spans = _window_spans(windows, metric)
-    # However many windows a series has, its distinct runs of Saturdays are bounded by the calendar.
-    own = (
-        spans.where("series_id IS NOT NULL")
-        .groupBy("series_id")
-        .agg(F.expr("sort_array(collect_list(struct(first_week, last_week, n_windows, delta))) AS own_spans"))
-    )
+    marks, is_shared = _window_marks(windows, keys, metric), F.isnull(keys[0])
+    in_order = Window.partitionBy(*keys).orderBy("ts")
+    running = {name: F.zeroifnull(F.sum(name).over(in_order)) for name in WINDOW_FIGURES}
+    running["huge_delta"] = F.zeroifnull(F.sum("huge_delta").over(in_order.rangeBetween(0, 0)))
     # At most one row per Saturday of the calendar.
     shared = (
-        spans.where("series_id IS NULL")
-        .selectExpr("explode(sequence(first_week, last_week, INTERVAL 7 DAYS)) AS ts", "n_windows", "delta")
-        .groupBy("ts")
-        .agg(F.expr("sum(n_windows) AS shared_n_windows"), F.expr("sum(delta) AS shared_delta"))
+        marks.where(is_shared)
+        .withColumns({**running, "next_ts": F.lead("ts").over(in_order)})
+        .where("n_windows > 0")
+        .select(F.expr("explode(sequence(ts, next_ts - 7, INTERVAL 7 DAYS)) AS ts"), F.struct(*running).alias("shared"))
+    )
+    rows = by_series(weeks, keys).withColumn("is_week", F.lit(True))
+    rows = rows.unionByName(by_series(marks.where(~is_shared), keys), allowMissingColumns=True)
+    covered = rows.withColumns(running).where("is_week").join(F.broadcast(shared), "ts", "left")
+    return covered.withColumns({name: F.expr(f"{name} + ifnull(shared.{name}, 0)") for name in running}).selectExpr(
+        *weeks.columns,
+        "if(n_masks = 0, nanvl(y + double(delta) + huge_delta, NULL), NULL) AS y_adj",
+        "int(n_windows) AS n_windows",
     )
 
-    def covering(figure: str) -> str:
-        add_span = f"(total, span) -> total + if(ts BETWEEN span.first_week AND span.last_week, span.{figure}, 0)"
-        return f"aggregate(ifnull(own_spans, array()), ifnull(shared_{figure}, 0), {add_span})"
 
-    return (
-        weeks.join(F.broadcast(shared), "ts", "left")
-        .join(own, "series_id", "left")
-        .selectExpr(
-            *weeks.columns,
-            f"nanvl(y + {covering('delta')}, NULL) AS y_adj",
-            f"int({covering('n_windows')}) AS n_windows",
-        )
-    )
+def adjust_sales(weeks: DataFrame, windows: DataFrame | None, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Add `y_adj` to series summed from sales: by a table of `windows`, or without one by masking the surge of 2020.
+
+    A window has a `start_date`, an `end_date` and an `adjustment_delta`, and may have a `metric`. It holds for the
+    series that match it in all `keys` that it has and that are not null. Where it names a series only in part,
+    `weeks` is read twice.
+    """
+    if windows is None:
+        return mask_period(weeks, SURGE_WEEKS)
+    types = {"metric": "string", **{key: weeks.schema[key].dataType for key in keys}}
+    windows = windows.withColumns({n: F.lit(None).cast(kind) for n, kind in types.items() if n not in windows.columns})
+    n_named = sum(F.isnotnull(key).cast("int") for key in keys)
+    resolved = windows.where(n_named.isin(0, len(keys)))
+    if len(keys) > 1:
+        choices = product((True, False), repeat=len(keys))
+        namings = (F.struct(*(F.when(F.lit(on), F.col(k)).alias(k) for k, on in zip(keys, ons))) for ons in choices)
+        series = weeks.select(*keys).distinct().withColumn("naming", F.explode(F.array(*namings)))
+        partial = windows.where(~n_named.isin(0, len(keys))).withColumn("naming", F.struct(*keys)).drop(*keys)
+        resolved = resolved.unionByName(partial.join(series, "naming").drop("naming"))
+    return apply_anomaly_windows(weeks, resolved, keys).drop("n_windows")
 
 
 def mask_period(weeks: DataFrame, period: tuple[date, date], value: str = "y") -> DataFrame:
@@ -130,30 +152,38 @@ def scale_to_peak(weeks: DataFrame, keys: Sequence[str] = SERIES_KEY, through: d
     return scaled.withColumn("y_scaled", F.try_divide("y", "scale"))
 
 
+def lag_mean(lags: Sequence[int], keys: Sequence[str] = SERIES_KEY) -> Column:
+    """On a regular grid, the mean of the known `y_adj` so many weeks earlier; null until the longest lag is reached."""
+    earlier = [F.lag("y_adj", lag).over(Window.partitionBy(*keys).orderBy("ts")) for lag in sorted(lags, reverse=True)]
+    mean = F.try_divide(sum(map(F.zeroifnull, earlier)), sum(F.isnotnull(value).cast("int") for value in earlier))
+    return F.when(F.col("pos") >= max(lags), mean)
+
+
 def with_lag_mean(weeks: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Add `n_lags` and `lag_mean` over `y_adj` in the four weeks before each week of a regular grid."""
-    before = Window.partitionBy(*keys).orderBy("ts").rowsBetween(-LAG_WEEKS, -1)
-    return weeks.select(
-        "*",
-        F.count("y_adj").over(before).cast("int").alias("n_lags"),
-        F.when(F.col("pos") >= LAG_WEEKS, F.avg("y_adj").over(before)).alias("lag_mean"),
-    )
+    before = Window.partitionBy(*keys).orderBy("ts").rowsBetween(-max(LAGS), -1)
+    return weeks.withColumns({"n_lags": F.count("y_adj").over(before).cast("int"), "lag_mean": lag_mean(LAGS, keys)})
 
 
-def _window_spans(windows: DataFrame, metric: str) -> DataFrame:
-    """The windows for a metric as runs of Saturdays, those with the same series and run summed into one.
+def _window_marks(windows: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
+    """By series and Saturday `ts`, how the `WINDOW_FIGURES` change from the week before.
 
-    A window that masks its weeks gets the `delta` NaN, which no sum skips.
+    A `huge_delta`, which no decimal holds, would swallow others in a running sum, and is put on each of its weeks.
     """
+    is_huge = f"adjustment_delta IS NOT NULL AND {EXACT_DELTA} IS NULL"
+    each_week = f"if({is_huge}, sequence(first_week, last_week, INTERVAL 7 DAYS), array())"
+    marked = f"posexplode(concat(array(first_week, last_week + 7), {each_week})) AS (mark, ts)"
+    changes = [f"sum(CASE mark WHEN 0 THEN {x} WHEN 1 THEN -{x} END) AS {name}" for name, x in WINDOW_FIGURES.items()]
     span = {
         "first_week": saturday_on_or_after("start_date"),
         "last_week": saturday_on_or_before("end_date"),
-        "delta": F.coalesce(finite("adjustment_delta"), F.lit(math.nan)),
+        "adjustment_delta": finite("double(adjustment_delta)"),
     }
     return (
         windows.where(F.isnull("metric") | (F.col("metric") == metric))
         .withColumns(span)
         .where("first_week <= last_week")
-        .groupBy("series_id", "first_week", "last_week")
-        .agg(F.expr("count(*) AS n_windows"), F.expr("sum(delta) AS delta"))
+        .selectExpr(*keys, "adjustment_delta", marked)
+        .groupBy(*keys, "ts")
+        .agg(*map(F.expr, changes), F.expr("sum(if(mark > 1, adjustment_delta, 0)) AS huge_delta"))
     )

@@ -53,7 +53,7 @@ def gamma_changepoint_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-week forecasts of the seasonal model with the four-week lag mean, each step feeding the next."""
-    histories = Inputs(spark, data_dir).histories(also=["lag_mean"])
+    histories = Inputs(spark, data_dir).histories(configs=[SEASONAL_WITH_LAGS])
     return rolling_forecasts(backtest(histories, [SEASONAL_WITH_LAGS], EIGHT_WEEKS))
 
 
@@ -61,8 +61,9 @@ def ridge_lag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive eight-week forecasts of the ridge model with changepoints and lag mean, on scaled series."""
     inputs, learned = Inputs(spark, data_dir), ["knots", "penalty"]
     scaled = scale_to_peak(inputs.adjusted_grid()).withColumn("y_adj", F.try_divide("y_adj", "scale"))
-    histories = collect_histories(scaled, inputs.events(), also=["lag_mean"])
-    folds = backtest(histories, [DISCOUNT_CONFIGS["SK5"]], EIGHT_WEEKS, figures=learned)
+    configs = [DISCOUNT_CONFIGS["SK5"]]
+    histories = collect_histories(scaled, inputs.events(), configs=configs)
+    folds = backtest(histories, configs, EIGHT_WEEKS, figures=learned)
     return rolling_forecasts(folds, also=learned)
 
 

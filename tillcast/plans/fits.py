@@ -8,8 +8,9 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import array_mean
 from tillcast.functions.weeks import add_weeks
-from tillcast.models.configs import LEAST_SQUARES_MODELS, LIGHT, LOG_PENALTIES, NORMAL, SEASONAL, ModelConfig
+from tillcast.models.configs import LEAST_SQUARES_MODELS, LIGHT, LOG_PENALTIES, NORMAL, SEASONAL, Event, ModelConfig
 from tillcast.operators.features import candidate_count
 from tillcast.operators.fitting import HAS_FIT, backtest, coefficient_rows, fit_whole_series
 from tillcast.operators.metrics import with_test_metrics
@@ -110,6 +111,33 @@ def anomaly_excess_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every listed event, and the week before it, adds to each series' sales beside trend and season.
+
+    Events whose name ends in 'lead' are weeks after a holiday, and get no week before. The `effect` of an event
+    that marks none of a series' weeks is null; `lift` is the effect as a share of the series' mean.
+    """
+    inputs = Inputs(spark, data_dir)
+    names = sorted(name for (name,) in inputs.events().select("event_name").distinct().collect())
+    events = [Event(name, shift) for name in names for shift in ((0,) if name.endswith("lead") else (0, -1))]
+    config = ModelConfig("every_event", events=events)
+    histories = inputs.histories(configs=[config]).withColumns(
+        {
+            "marks": F.expr(f"filter({config.events_column}, (bits, i) -> bits > 0 AND y_adj[i] IS NOT NULL)"),
+            "level": array_mean(F.array_compact("y_adj")),
+        }
+    )
+    models = fit_whole_series(histories, [config], carry=["marks", "level"]).where(HAS_FIT)
+    return models.selectExpr("*", "posexplode(events) AS (bit, event)").selectExpr(
+        "series_id",
+        "event.name AS event_name",
+        "event.shift AS week_shift",
+        "size(filter(marks, bits -> bit_get(bits, bit) = 1)) AS n_event_weeks",
+        "if(n_event_weeks > 0, coef[bit + 2], NULL) AS effect",
+        "if(level > 0, effect / level, NULL) AS lift",
+    )
+
+
 def _winner_terms(inputs: Inputs, configs: Sequence[ModelConfig], split_num: int, more: Sequence[str]) -> DataFrame:
     figures = ["terms", "coef", "std_err", *more]
     folds = backtest(inputs.histories(), configs, TWELVE_WEEKS, figures=figures, summarised_split=split_num)

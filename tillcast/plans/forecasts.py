@@ -13,7 +13,7 @@ from tillcast.operators.fitting import collect_histories, train_chosen
 from tillcast.operators.pooled import pooled_forecasts, pooled_gamma_model
 from tillcast.operators.sales import weekly_totals
 from tillcast.operators.scoring import forecast_ahead
-from tillcast.operators.selection import choose_configs
+from tillcast.operators.selection import NEAR_TIE, Selection, choose_configs
 from tillcast.operators.series import apply_anomaly_windows, current_values, mask_period, regular_grid, sales_values
 from tillcast.operators.trend import trend_forecasts
 from tillcast.plans.inputs import Inputs
@@ -51,6 +51,6 @@ def csv_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, keys = Inputs(spark, data_dir), ["file_id"]
     weeks = regular_grid(weekly_means(inputs.csv_points()), keys).withColumnRenamed("y", "y_adj")
     histories = checkpointed(collect_histories(weeks, inputs.events(), keys))
-    choices = checkpointed(choose_configs(histories, LEAST_SQUARES_MODELS, keys))
+    choices = checkpointed(choose_configs(histories, Selection(LEAST_SQUARES_MODELS, tie=NEAR_TIE), keys))
     models = train_chosen(histories, choices, LEAST_SQUARES_MODELS, keys)
     return forecast_ahead(models, inputs.events(), TWELVE_WEEKS.horizon, keys)

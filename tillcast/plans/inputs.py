@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.configs import ModelConfig
 from tillcast.operators.csv_series import good_lines, parse_lines
 from tillcast.operators.fitting import collect_histories
 from tillcast.operators.products import Products
@@ -52,6 +53,8 @@ class Inputs(InputFolder):
         """The grid with the anomaly windows applied."""
         return apply_anomaly_windows(self.grid(loaded_before), self.read("anomaly_windows"))
 
-    def histories(self, loaded_before: datetime | None = None, also: Sequence[str] = ()) -> DataFrame:
+    def histories(
+        self, loaded_before: datetime | None = None, also: Sequence[str] = (), configs: Sequence[ModelConfig] = ()
+    ) -> DataFrame:
         """The adjusted grid packed into one row per series, ready to be fitted."""
-        return collect_histories(self.adjusted_grid(loaded_before), self.events(), also=also)
+        return collect_histories(self.adjusted_grid(loaded_before), self.events(), also=also, configs=configs)
