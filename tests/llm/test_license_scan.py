@@ -40,7 +40,7 @@ def labels_of(spark, texts, rules=RULES):
 def pinned_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     phrases = [(phrase.split(), label) for phrase, label in PINNED_PHRASES.items()]
-    places = [(i, label) for phrase, label in phrases for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
+    places = [(i, label) for run, label in phrases for i in range(len(words)) if words[i : i + len(run)] == run]
     starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -73,7 +73,8 @@ def test_every_match_of_a_rule_contains_its_keyword():
 
 
 def test_the_report_on_sample_and_odd_documents(spark, tmp_path):
-    texts = [None, "", "...", "cc by nc_CC-BY\nNC", "cc by ncé cc\xa0by nc", "😀 apache license version 2.1 under the mit"]
+    texts = [None, "", "...", "cc by nc_CC-BY\nNC", "cc by ncé cc\xa0by nc"]
+    texts += ["😀 apache license version 2.1 under the mit"]
     texts += ["not released under the MIT license", f"{prose('long', 100_000)} cc by nc", "cc by nc " * 20_000]
     rows = [*((-1 - number, text) for number, text in enumerate(texts)), (-4, texts[3]), (None, texts[5])]
     rows += [(row["doc_id"], row["text"]) for row in sample_rows("documents")]

@@ -52,7 +52,8 @@ def test_references_show_each_language_and_not_its_most_copied_text(references):
 
 def test_measures_of_odd_and_random_texts(spark, references, assert_no_python):
     rng = random.Random(0)
-    texts = [None, "", " \n ", "a a a", "a a a a", "ab c d a bc d", "é😀\x0b#\xa0<\r\n\n\né😀\x0b#\xa0<\r", "x " * 100_000]
+    texts = [None, "", " \n ", "a a a", "a a a a", "ab c d a bc d", "é😀\x0b#\xa0<\r\n\n\né😀\x0b#\xa0<\r"]
+    texts += ["x " * 100_000]
     texts += ["".join(rng.choices(["a ", "b ", "c\n", "A|", "\t"], k=rng.randint(1, 150))) for _ in range(200)]
     texts += [" ".join(f"w{number % 15 if number < 30 else number}" for number in range(n)) for n in (49, 50, 59, 60)]
     rows = [*enumerate(texts), (5, texts[5]), (None, prose("long", 60_000))]

@@ -31,9 +31,10 @@ def components_with_groups(
     `members` are distinct rows of `group`, `set_id`, `doc_id` and `size`, and `sets` gives the `shared` shingles
     of each `set_id`.
     """
+    contents = sets.select("set_id", "doc_id", "size", "shared")
 
     def linked(tiled: DataFrame) -> DataFrame:
-        filled = tiled.select("group", "tile", "set_id").join(sets.select("set_id", "doc_id", "size", "shared"), "set_id")
+        filled = tiled.select("group", "tile", "set_id").join(contents, "set_id")
         tiles = filled.repartition(task_count(sets.sparkSession), "group", "tile").groupBy("group", "tile")
         return tiles.applyInArrow(lambda tile: _spanning_links(tile, min_percent), "doc_id long, other_id long")
 
@@ -47,7 +48,8 @@ def components_with_groups(
         return components
     labelled = members.where(is_large).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = scratch.store(labelled.selectExpr("group", "set_id", "load", "coalesce(component_id, doc_id) AS label"))
-    return connected_components(components.union(linked(_outsiders_with_all(labelled, tile_shingles, scratch))), scratch)
+    further_links = linked(_outsiders_with_all(labelled, tile_shingles, scratch))
+    return connected_components(components.union(further_links), scratch)
 
 
 def _n_blocks(load: Column, n_sets: Column, block_shingles: float) -> Column:

@@ -143,7 +143,8 @@ def _scan(text: str, compressor: zstandard.ZstdCompressor, min_novelty: float) -
 def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
     """Repeats of the candidate are taken out of its surroundings, since a key used twice is no less a key."""
     candidate = text[start:end]
-    surroundings = (text[end : end + CONTEXT_CHARS] + text[max(0, start - CONTEXT_CHARS) : start]).replace(candidate, "")
+    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+    surroundings = (after + before).replace(candidate, "")
     with_it, without = (len(compressor.compress(part.encode())) for part in (surroundings + candidate, surroundings))
     alphabet = next(size for pattern, size in ALPHABETS if pattern.fullmatch(candidate))
     return 8 * (with_it - without - ROUNDING_BYTES) / (len(candidate) * math.log2(alphabet))

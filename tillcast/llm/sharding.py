@@ -76,7 +76,8 @@ def assign_shards(
             cuts = _median_cuts(points, whole.spreads, group_slack, scratch)
             points, placed = _descend(points, cuts), _descend(placed, cuts)
     n_runs = max(whole.n_rows // ROWS_PER_RUN, 4 * task_count(rows.sparkSession)) // n_shards + 1
-    slotted = numbered(placed.withColumn("run", F.pmod(F.hash("tie"), F.lit(n_runs))), "slot", ["shard"], "run", ["tie"])
+    in_runs = placed.withColumn("run", F.pmod(F.hash("tie"), F.lit(n_runs)))
+    slotted = numbered(in_runs, "slot", ["shard"], "run", ["tie"])
     return restored(slotted, rows, shard=F.col("shard"), slot=F.col("slot"))
 
 
