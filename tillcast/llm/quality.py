@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.scratch import Scratch
 from tillcast.llm.text import WHITE_SPACE, WORD, computed_once, let, lines_of, or_empty, restored, set_aside, words_of
 
-PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 SYMBOLS = "#*$%&|<>"
 
 # The classes beside plain letters, white space and all the rest: capitals, digits, pauses, outcries and symbols.
@@ -72,7 +73,8 @@ def learn_references(
         texts = texts.join(F.broadcast(most_copied), "content", "left").where("n IS NULL OR doc_id <=> first_id")
         languages = _median_class_shares(texts).where(F.col("n_docs") >= min_docs)
         largest = languages.orderBy(F.desc("n_docs"), "lang").limit(max_languages)
-        common = _commonest_words(texts, n_words, max_word_chars).withColumnRenamed("lang", "of_lang")
+        word_counts = scratch.store(_short_word_counts(texts, max_word_chars))
+        common = _commonest_words(word_counts, n_words).withColumnRenamed("lang", "of_lang")
         found = largest.join(common, F.expr("lang <=> of_lang")).collect()
     return [_reference(row) for row in sorted(found, key=lambda row: (-row.n_docs, row.lang or ""))]
 
@@ -146,7 +148,9 @@ def _nearest(references: Column, rules: QualityRules) -> Column:
         )
 
     def strain_first(fit: Column) -> Column:
-        strain = F.hypot(fit["class_distance"] / rules.max_class_distance, fit["word_distance"] / rules.max_word_distance)
+        strain = F.hypot(
+            fit["class_distance"] / rules.max_class_distance, fit["word_distance"] / rules.max_word_distance
+        )
         fields = (fit[name].alias(name) for name in ("judged_as", "class_distance", "word_distance"))
         return F.struct(strain.alias("strain"), *fields)
 
@@ -160,7 +164,10 @@ def _word_counts(vocabulary: Column) -> Column:
         counts = F.transform(vocabulary, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
         return F.concat(counts, F.array(F.size("words") - F.size(found)))
 
-    return let(F.filter("words", lambda word: F.array_contains(vocabulary, word)), histogram)
+    def common_words(longest: Column) -> Column:
+        return F.filter("words", lambda word: (F.octet_length(word) <= longest) & F.array_contains(vocabulary, word))
+
+    return let(let(F.array_max(F.transform(vocabulary, lambda word: F.octet_length(word))), common_words), histogram)
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:
@@ -179,31 +186,32 @@ def _with_measures(rows: DataFrame) -> DataFrame:
 def _repeated_words(words: Column) -> Column:
     """Sorted by 64-bit hash, equal windows lie side by side. Each adds the words up to the next repeated one."""
 
-    def window(start: Column) -> Column:
-        phrase = F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
-
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(this: Column, i: Column) -> Column:
-            before, after = F.get(windows, i - 1), F.get(windows, i + 1)
-            return (this["phrase"] == before["phrase"]) | (this["phrase"] == after["phrase"])
+    def repeated_starts(in_order: Column) -> Column:
+        twins = let(in_order["phrase"], lambda each: F.filter(starts, lambda i: each[i] == F.get(each, i + 1)))
+        both_starts = F.transform(twins, lambda i: F.array(in_order[i]["start"], in_order[i + 1]["start"]))
+        return F.sort_array(F.array_distinct(F.flatten(both_starts)))
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def covered(repeats: Column) -> Column:
+        return _sum(F.transform(repeats, lambda at, i: F.least(F.get(repeats, i + 1) - at, F.lit(REPEAT_WINDOW))))
 
-    def covered(starts: Column) -> Column:
-        return _sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
+    def count(phrases: Column) -> Column:
+        windows = F.zip_with(phrases, starts, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("start")))
+        has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
+        return F.when(has_repeats, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(let(in_order, repeated_starts), covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda i: F.xxhash64(words[i], *(words[i + step] for step in range(1, REPEAT_WINDOW))))
+    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
 
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:
     """Add `n_chars`, `n_spaces` and `class_counts`. The rare classes are counted in the little that is `marked`."""
-    rows = computed_once(rows, n_chars=F.length("text"), unlettered=F.regexp_replace("text", f"[{PLAIN_LETTERS}]+", ""))
-    rows = computed_once(rows, marked=F.regexp_replace("unlettered", f"[{WHITE_SPACE}]+", ""))
-    rows = rows.withColumn("n_spaces", F.length("unlettered") - F.length("marked"))
-    letters = F.col("n_chars") - F.length("unlettered")
-    others = F.length("marked") - _count_of("".join(MARKED_CLASSES))
+    rare = F.regexp_replace(F.regexp_replace("text", f"[ {string.ascii_lowercase}]+", ""), f"[{PLAIN_LETTERS}]+", "")
+    n_blanks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    rows = computed_once(rows, n_chars=F.length("text"), n_blanks=n_blanks, marked=rare)
+    rows = rows.withColumn("n_spaces", F.col("n_blanks") + _count_of(WHITE_SPACE))
+    letters = F.expr("n_chars - n_blanks - length(marked)")
+    others = F.length("marked") - _count_of("".join((WHITE_SPACE, *MARKED_CLASSES)))
     return computed_once(rows, class_counts=F.array(letters, "n_spaces", *map(_count_of, MARKED_CLASSES), others))
 
 
@@ -222,10 +230,14 @@ def _median_class_shares(texts: DataFrame) -> DataFrame:
     return _with_class_counts(texts).groupBy("lang").agg(F.count("*").alias("n_docs"), medians.alias("medians"))
 
 
-def _commonest_words(texts: DataFrame, n_words: int, max_word_chars: int) -> DataFrame:
-    """Per language its `n_total` words, and the `commonest` with their counts; longer words count as one null word."""
+def _short_word_counts(texts: DataFrame, max_word_chars: int) -> DataFrame:
+    """The `count` of each `lang` and `word`; all longer words count as one null word."""
     words = texts.select("lang", F.explode(words_of("text")).alias("word"))
-    counts = words.groupBy("lang", F.when(F.length("word") <= max_word_chars, F.col("word")).alias("word")).count()
+    return words.groupBy("lang", F.when(F.length("word") <= max_word_chars, F.col("word")).alias("word")).count()
+
+
+def _commonest_words(counts: DataFrame, n_words: int) -> DataFrame:
+    """Per language its `n_total` words, and the `commonest` with their counts."""
     totals = counts.groupBy("lang").agg(F.sum("count").alias("n_total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.isnull("word"), F.desc("count"), "word"))
     leaders = counts.withColumn("rank", rank).where(F.col("rank") <= n_words)

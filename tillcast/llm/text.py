@@ -18,8 +18,8 @@ def or_empty(text: Column | str) -> Column:
 
 
 def words_of(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    """The runs of characters between ASCII white space. Splitting at one character is faster than matching words."""
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_count(text: Column | str) -> Column:
