@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column
         raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
 
     def characters(pair: Column) -> Column:
-        return _pair(*(F.regexp_extract_all(pair[side], F.lit("(?s)."), 0) for side in ("left", "right")))
+        return _pair(*(F.array_remove(F.split(pair[side], ""), "") for side in ("left", "right")))
 
     differing = let(let(_pair(left, right), _stripped_and_reversed), _stripped_and_reversed)
     return let(let(differing, characters), lambda pair: _banded_distance(pair["left"], pair["right"], max_edits))
@@ -32,7 +34,7 @@ def _stripped_and_reversed(pair: Column) -> Column:
     sides = pair["left"], pair["right"]
 
     def advanced(start: Column, power: Column) -> Column:
-        step = F.pow(2, power).cast("int")
+        step = F.call_function("shiftleft", F.lit(1), power)
         return F.when(F.substr(sides[0], start, step) == F.substr(sides[1], start, step), start + step).otherwise(start)
 
     powers = F.sequence(F.log2(F.length(sides[0]) + 1).cast("int"), F.lit(0), F.lit(-1))
@@ -54,10 +56,9 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
 
     def next_column(last: Column, character: Column) -> Column:
         rises, falls = last["rises"], last["falls"]
-        equal = sum(
-            F.get(rows, last["column"] + (bit - max_edits)).eqNullSafe(character).cast("long") * 2**bit
-            for bit in range(2 * max_edits + 1)
-        )
+        in_band = (F.get(rows, last["column"] + offset) for offset in range(-max_edits, max_edits + 1))
+        bits = (F.shiftleft(other.eqNullSafe(character).cast("long"), bit) for bit, other in enumerate(in_band))
+        equal = reduce(lambda lower, higher: lower.bitwiseOR(higher), bits)
 
         def level_cells(matches: Column) -> Column:
             carried = (matches.bitwiseAND(rises) + rises).bitwiseXOR(rises)

@@ -5,15 +5,14 @@ its segments, and probes the index with the few substrings where a line of nearl
 Lines that meet in a bucket are verified by banded bit-parallel edit distance. A probe stops at its first match,
 so pairs are never written out.
 
-Templates and near copies crowd a bucket. Its probes then try a tile of its lines only, and those still without
-a match go on to smaller buckets, formed by the trigrams in which the lines differ. Each level tries more tiles
-than the one before, until all are tried. No pair within the distance is ever parted on the way.
+Templates and near copies crowd a bucket. It is then split by the trigrams in which its lines differ, level by
+level, and lines that have found a match stop probing. Lines too alike to be split try a tile of their bucket, then
+more and more tiles until all are tried. No pair within the distance is ever parted on the way.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +41,11 @@ def later_near_copies(lines: DataFrame, max_edits: int, scratch: Scratch, tile_l
     is_match = _is_match(max_edits)
     meeting = _in_live_buckets(_segment_entries(lines, max_edits), scratch).join(lines, "line_id")
     entries, found = _with_grams(meeting, max_edits, tile_lines), []
-    for level in count():
+    is_crowded = (F.col("n_tiles") > F.greatest("n_tries", F.lit(1))) & (F.col("n_probing") > tile_lines)
+    n_tried = F.when(is_crowded, F.col("n_tries")).otherwise(F.col("n_tiles"))
+    while True:
         entries = scratch.store(entries.withColumn("n_tiles", F.ceil(F.col("n_indexed") / tile_lines)))
-        is_crowded = (F.col("n_tiles") > TILE_GROWTH**level) & (F.col("n_probing") > tile_lines)
-        n_tried = F.when(is_crowded, TILE_GROWTH**level).otherwise(F.col("n_tiles"))
-        found.append(scratch.store(_matched(entries, n_tried, is_match)))
+        found.append(scratch.store(_matched(entries.withColumn("n_tried", n_tried), is_match, tile_lines)))
         crowded = entries.where(is_crowded).drop("n_rows", "n_indexed", "n_probing", "n_tiles")
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
@@ -94,19 +93,29 @@ def _in_live_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_grams(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """Add a line's hashed trigrams where its bucket may have to be split, and their parities as a 64-bit `sketch`.
+    """Add a line's hashed trigrams where its bucket may have to be split, and two sketches of 64 parity bits.
 
-    An edit takes away and brings three trigrams at most. The `slack` is how many of its own a match may lack.
+    An edit takes away and brings one character and three trigrams at most, so it flips few bits of a sketch of
+    either. The `slack` is how many of its trigrams a match of the line may lack.
     """
+
+    def parities(numbers: Column) -> Column:
+        def flipped(bits: Column, number: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63)))
+
+        return F.when(is_sketched, F.aggregate(numbers, F.lit(0).cast("long"), flipped)).otherwise(0)
+
+    is_sketched = F.col("n_rows") >= min(MIN_SKETCHED_BUCKET, tile_lines)
     trigrams = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1)
     hashed = F.array_distinct(F.transform(trigrams, lambda gram: F.hash(gram)))
-    entries = computed_once(entries, grams=F.when(F.col("n_rows") >= min(MIN_SKETCHED_BUCKET, tile_lines), hashed))
-    return entries.withColumns(
+    return computed_once(entries, grams=F.when(is_sketched, hashed)).withColumns(
         {
-            "sketch": F.expr("coalesce(aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, gram & 63)), 0)"),
+            "gram_sketch": parities(F.col("grams")),
+            "char_sketch": parities(F.transform(F.split("line", ""), lambda character: F.ascii(character))),
             "grams": F.when(F.col("n_indexed") > tile_lines, F.sort_array("grams")),
             "slack": F.lit(GRAM * max_edits),
             "length": F.length("line"),
+            "n_tries": F.lit(0).cast("long"),
         }
     )
 
@@ -114,29 +123,41 @@ def _with_grams(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFram
 def _is_match(max_edits: int) -> Column:
     """The cheap tests come first."""
     return (
-        (F.expr("abs(length - other.length)") <= max_edits)
-        & (F.expr("bit_count(sketch ^ other.sketch)") <= 2 * GRAM * max_edits)
-        & F.expr("other.place < place")
-        & (bounded_edit_distance(F.col("line"), F.col("other.line"), max_edits) <= max_edits)
+        (F.expr("abs(length - other_length)") <= max_edits)
+        & (F.expr("bit_count(char_sketch ^ other_char_sketch)") <= 2 * max_edits)
+        & (F.expr("bit_count(gram_sketch ^ other_gram_sketch)") <= 2 * GRAM * max_edits)
+        & F.expr("other_place < place")
+        & (bounded_edit_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits)
     )
 
 
-def _matched(entries: DataFrame, n_tried: Column, is_match: Column) -> DataFrame:
-    """The lines with a match in the first `n_tried` tiles of one of their buckets."""
-    compared = ("place", "line", "length", "sketch")
-    own_tile = F.pmod(F.xxhash64("line_id", "bucket"), "n_tiles").alias("tile")
-    tiles = entries.where("indexed").select(F.struct("bucket", own_tile, *compared).alias("other"))
-    tried_tile = F.explode(F.sequence(F.lit(0), n_tried - 1)).alias("tile")
-    probes = entries.where("probing").select("bucket", tried_tile, "line_id", *compared)
-    in_tile = F.expr("bucket = other.bucket AND tile = other.tile")
-    return probes.join(tiles.hint("merge"), in_tile & is_match, "semi").select("line_id").distinct()
+def _matched(entries: DataFrame, is_match: Column, tile_lines: int) -> DataFrame:
+    """The lines with a match in the first `n_tried` tiles of one of their buckets.
+
+    Probes are dealt into lanes as the indexed lines are into tiles, so that no join key has many of either.
+    """
+
+    def one_of(n: str) -> Column:
+        return F.pmod(F.xxhash64("line_id", "bucket"), n)
+
+    def each_of(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    compared = ("bucket", "tile", "lane", "place", "line", "length", "char_sketch", "gram_sketch")
+    trying = entries.where("n_tried > 0").withColumn("n_lanes", F.ceil(F.col("n_probing") / tile_lines))
+    tiles = trying.withColumn("tile", one_of("n_tiles")).where("indexed AND tile < n_tried")
+    tiles = tiles.withColumn("lane", each_of("n_lanes")).selectExpr(*(f"{name} AS other_{name}" for name in compared))
+    probes = trying.where("probing").withColumn("lane", one_of("n_lanes")).withColumn("tile", each_of("n_tried"))
+    meet = F.expr("bucket = other_bucket AND tile = other_tile AND lane = other_lane")
+    return probes.join(tiles.hint("merge"), meet & is_match, "semi").select("line_id").distinct()
 
 
 def _split(crowded: DataFrame, matched: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal a bucket's lines by the trigrams that one of them, the pivot, doesn't have.
 
     Two lines within the distance either share a first such trigram, with no more before it than their slack, or
-    share none and so have no more than their slack. A line goes to a bucket for each of these possibilities.
+    share none and so have no more than their slack. A line goes to a bucket for each of these possibilities. The
+    last one has no trigrams left to be split by, and gets `n_tries` at its tiles instead.
     """
     pivots = crowded.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min_by("grams", "line_id").alias("pivot"))
     marked = crowded.join(matched.withColumn("matched", F.lit(True)), "line_id", "left")
@@ -147,6 +168,7 @@ def _split(crowded: DataFrame, matched: DataFrame, scratch: Scratch) -> DataFram
         "bucket": F.expr("xxhash64(bucket, get(novel, skipped))"),
         "grams": F.expr("slice(novel, skipped + 2, size(novel))"),
         "slack": F.expr("slack - skipped"),
+        "n_tries": F.expr(f"if(skipped = size(novel), greatest(n_tries * {TILE_GROWTH}, 1), 0)"),
     }
     rows = rows.withColumn("skipped", F.expr("explode(sequence(0, least(slack, size(novel))))"))
     return rows.withColumns(child).select(*crowded.columns)

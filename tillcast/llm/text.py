@@ -48,7 +48,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value evaluated once, for the inside of an expression."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array().cast("array<int>"), value, lambda held, _: held, use)
 
 
 def set_aside(given: DataFrame) -> list[Column]:
