@@ -21,7 +21,7 @@ from tillcast.operators.series import apply_anomaly_windows
 from tillcast.operators.sizing import estimate_series_counts
 from tillcast.plans import backtests, evaluation, sales, series
 from tillcast.plans.inputs import Inputs
-from tillcast.settings import TWELVE_WEEKS, SalesScope
+from tillcast.settings import TWELVE_WEEKS, SalesScope, market_scope
 
 QUERIES = {name: function for name, function in cli.commands().items() if ".plans." in function.__module__}
 
@@ -69,6 +69,13 @@ def test_sales_queries_give_the_same_rows_without_broadcasts(spark, awkward_dir,
     assert_same_rows(result, run_sql(awkward_dir, STATEMENTS[query]))
 
 
+def test_one_department_of_a_large_article_master_is_still_broadcast(spark, awkward_dir, nothing_is_small, plan_of):
+    inputs = Inputs(spark, awkward_dir)
+    dims = replace(inputs.dimensions(), products=replace(inputs.products(), max_broadcast_rows=6))
+    assert "BroadcastExchange" in plan_of(weekly_totals(inputs.sales(), dims, market_scope()))
+    assert "BroadcastExchange" not in plan_of(weekly_totals(inputs.sales(), dims, SalesScope()))
+
+
 @pytest.mark.parametrize("hot_code", ["7", "NULL"])
 def test_copies_of_one_sale_are_spread_over_all_tasks(spark, nothing_is_small, hot_code):
     rows = spark.range(90_000).selectExpr(f"IF(id < 30000, {hot_code}, id) AS scan_num")

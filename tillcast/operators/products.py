@@ -1,8 +1,8 @@
 """Joining sales to the article master, the one dimension that grows with the business.
 
-It is broadcast only while a count shows it to be small. Beyond that the join shuffles, and a best seller
-must not land on one task: sales that will be summed are summed per code first, and sales that must stay
-apart are salted.
+It is broadcast only while a count shows it, or the part of it that a query needs, to be small. Beyond that the
+join shuffles, and a best seller must not land on one task: sales that will be summed are summed per code first,
+and sales that must stay apart are salted.
 """
 
 from __future__ import annotations
@@ -48,17 +48,15 @@ class Products:
 
         Rows that agree in all other columns may come back as one.
         """
-        if not self.can_broadcast:
-            grain = [name for name in amounts.columns if name not in ("amt", "n_rows")]
-            amounts = amounts.groupBy(grain).agg(money_sum("amt").alias("amt"), F.sum("n_rows").alias("n_rows"))
-        return self.join_totals(amounts, lookup, how)
+        if self._is_small(lookup):
+            return _join_by_code(amounts, F.broadcast(lookup), how)
+        grain = [name for name in amounts.columns if name not in ("amt", "n_rows")]
+        totals = amounts.groupBy(grain).agg(money_sum("amt").alias("amt"), F.sum("n_rows").alias("n_rows"))
+        return _join_by_code(totals, lookup, how)
 
     def join_totals(self, totals: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a lookup made from the listings to rows that are summed already, so that no code has many."""
-        listed = lookup.where("scan_num >= 0").withColumnRenamed("scan_num", "listed_num")
-        # From a plain equality Spark would derive a null check at the scan, and so parse every code twice.
-        same_code = F.expr("ifnull(scan_num, -1) = listed_num")
-        return totals.join(F.broadcast(listed) if self.can_broadcast else listed, same_code, how).drop("listed_num")
+        return _join_by_code(totals, F.broadcast(lookup) if self._is_small(lookup) else lookup, how)
 
     def join_rows(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Left-join a lookup made from the listings to rows straight from a scan, keeping them apart."""
@@ -76,6 +74,15 @@ class Products:
             .drop("salt")
         )
 
+    def _is_small(self, lookup: DataFrame) -> bool:
+        return self.can_broadcast or lookup.count() <= self.max_broadcast_rows
+
+
+def _join_by_code(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    listed = lookup.where("scan_num >= 0").withColumnRenamed("scan_num", "listed_num")
+    # From a plain equality Spark would derive a null check at the scan, and so parse every code twice.
+    return rows.join(listed, F.expr("ifnull(scan_num, -1) = listed_num"), how).drop("listed_num")
+
 
 def _frequent_codes(rows: DataFrame) -> list[int]:
     counts = rows.sample(SAMPLED_SHARE, seed=0).dropna(subset="scan_num").groupBy("scan_num").count()

@@ -7,7 +7,7 @@ stays decimal until it is reported, so totals don't depend on the order of the r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -53,7 +53,8 @@ class SalesLookups:
         days = selling_days(dims.calendar).where(is_counted_day(dims.calendar, scope))
         sites = eligible_site_rows(dims, scope).groupBy(site_grain(needed)).agg(F.expr("count(*) AS n_site_rows"))
         first_day = first_counted_day(dims.calendar, scope).scalar()
-        return cls(scope, columns, dims, first_day, days, sites, _product_matches(dims.products, needed))
+        listings = _product_matches(dims.products, needed)
+        return cls(scope, columns, dims, first_day, days, sites, _narrowed(listings, scope, PRODUCT_ATTRIBUTES))
 
     def computed_once(self) -> SalesLookups:
         """The same lookups from the shared folder, for a job that matches many batches of sales to them."""
@@ -70,13 +71,8 @@ class SalesLookups:
 
     def match(self, sales: DataFrame) -> DataFrame:
         """The sales in scope with their listings, and `amt` and `n_rows` to be summed."""
-        return self.narrowed(_with_products(self.at_sites(sales), self.dims.products, self.listings))
-
-    def narrowed(self, rows: DataFrame) -> DataFrame:
-        """The rows with the store and product attributes that the scope is limited to."""
-        for name, values in self.scope.only.items():
-            rows = rows.where(F.col(name).isin(*values))
-        return rows
+        rows = _with_products(self.at_sites(sales), self.dims.products, self.listings)
+        return _narrowed(rows, self.scope, self.scope.only)
 
     def totals(self, sales: DataFrame) -> DataFrame:
         """Exact decimal `sales`, and `n_rows`, of the sales in scope by the columns."""
@@ -133,7 +129,7 @@ def weeks_in_scope(
 ) -> DataFrame:
     """The `weekly_totals` of the sales behind some `store_day_totals`, and their `n_amounts`."""
     lookups = SalesLookups.of(dims, scope, keys)
-    rows = lookups.narrowed(store_days.join(lookups.days, "trans_dt").join(lookups.sites, "site_num"))
+    rows = _narrowed(store_days.join(lookups.days, "trans_dt").join(lookups.sites, "site_num"), scope, scope.only)
     counts = (F.expr(f"sum({name} * n_site_rows) AS {name}") for name in ("n_rows", "n_amounts"))
     weighted = rows.dropna(subset=list(keys)).withColumn("amt", money_times("amt", "n_site_rows"))
     return weighted.groupBy(*keys, "week_end_dt").agg(money_sum("amt").alias("sales"), *counts)
@@ -147,17 +143,22 @@ def as_reported(totals: DataFrame) -> DataFrame:
 def article_weeks(sales: DataFrame, dims: Dimensions, scope: SalesScope) -> DataFrame:
     """Sales per article and week, with the exact numbers of stores and days that had any.
 
-    Two `count_distinct` would triple the rows to shuffle. Here days are bits of a mask and stores are counted
-    by grouping twice. An article has one code, so the master is joined last, to the weekly totals.
+    Two `count_distinct` would triple the rows to shuffle. Here days and stores are bits of masks, so one shuffle
+    of a row per code and week is enough. An article has one code, so the master is joined last.
     """
     day_bit = F.expr("shiftleft(1L, pmod(unix_date(trans_dt), 64))")
-    lookups = SalesLookups.of(dims, scope, ["article_num", "week_end_dt", "site_num", "trans_dt"])
+    lookups = SalesLookups.of(dims, scope, ["article_num", "week_end_dt", "site_bit", "trans_dt"])
+    numbered = lookups.sites.withColumn("site_bit", F.row_number().over(Window.orderBy("site_num")) - 1)
+    site_counts = (
+        f"bit_count(bit_or(if(shiftright(site_bit, 6) = {word}, shiftleft(1L, site_bit & 63), 0)))"
+        for word in range(dims.sites.count() // 64 + 1)
+    )
+    n_sites = F.expr(f"bigint({' + '.join(site_counts)}) AS n_sites")
     per_code = (
-        lookups.at_sites(sales)
-        .groupBy("scan_num", "week_end_dt", "site_num")
-        .agg(F.sum("amt").alias("amt"), F.bit_or(day_bit).alias("days"))
+        replace(lookups, sites=numbered)
+        .at_sites(sales)
         .groupBy("scan_num", "week_end_dt")
-        .agg(F.sum("amt").alias("amt"), F.count("*").alias("n_sites"), F.bit_or("days").alias("days"))
+        .agg(F.sum("amt").alias("amt"), n_sites, F.bit_or(day_bit).alias("days"))
     )
     return dims.products.join_totals(per_code, lookups.listings).select(
         "article_num",
@@ -268,6 +269,13 @@ def _needed_columns(scope: SalesScope, columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*columns, *scope.only]))
 
 
+def _narrowed(rows: DataFrame, scope: SalesScope, attributes: Collection[str]) -> DataFrame:
+    """The rows that have, in these attributes, the values that the scope is limited to."""
+    for name, values in scope.only.items():
+        rows = rows.where(F.col(name).isin(*values)) if name in attributes else rows
+    return rows
+
+
 def _weighted_by_site(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(
         *(name for name in columns if name not in PRODUCT_ATTRIBUTES),
