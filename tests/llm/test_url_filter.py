@@ -40,7 +40,7 @@ def test_odd_urls_under_rules_alone(spark):
 
 
 def test_reputation_is_inherited_until_a_host_has_evidence_of_its_own(spark, without_broadcasts, assert_no_python):
-    outcomes = [row for n in range(12) for row in outcomes_of(f"h{n}.farm.co.uk", 20, n % 2)]
+    outcomes = [row for n in range(60) for row in outcomes_of(f"h{n}.farm.co.uk", 20, n % 2)]
     outcomes += [row for n in range(60) for row in outcomes_of(f"h{n}.shop{n % 12}.co.uk", n % 4, 20)]
     outcomes += outcomes_of("honest.farm.co.uk", 1, 300) + outcomes_of("giant.shop0.co.uk", 3000, 0)
     outcomes += [*outcomes_of("once.shop1.co.uk", 1, 0), ("http://once.shop1.co.uk/", None), (None, True)]
@@ -75,10 +75,10 @@ def test_the_strength_of_a_planted_prior_is_recovered(spark, strength):
 
 
 def test_the_bound_is_near_the_beta_quantile(spark):
-    shapes = [(3.0, 9.0), (20.0, 2.0), (50.0, 50.0), (400.0, 10.0)]
+    shapes = [(3.0, 9.0), (20.0, 2.0), (50.0, 50.0), (400.0, 10.0), (2.4, 0.6), (0.05, 2.0), (2.0, 0.005)]
     bounds = spark.range(1).select(*(lower_bound(F.lit(a), F.lit(b), 0.95) for a, b in shapes)).first()
     quantiles = [np.quantile(np.random.default_rng(0).beta(a, b, 100_000), 0.05) for a, b in shapes]
-    assert list(bounds) == pytest.approx(quantiles, abs=0.04)
+    assert list(bounds) == pytest.approx(quantiles, abs=0.02)
 
 
 def test_content_labels_see_only_visible_text(spark):

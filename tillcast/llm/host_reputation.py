@@ -79,9 +79,16 @@ def prior_strength(evidence: DataFrame, parent: str) -> float:
 
 
 def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The rate that a beta distribution exceeds with the given probability, in Wilson's score approximation."""
-    mean, spread = alpha / (alpha + beta), NormalDist().inv_cdf(confidence) ** 2 / (alpha + beta + 1)
-    return (mean + spread / 2 - F.sqrt(spread * (mean * (1 - mean) + spread / 4))) / (1 + spread)
+    """The rate that a beta distribution exceeds with the given probability.
+
+    The cube root of its odds is nearly a ratio of two normal variables (Paulson, 1942). Where alpha or beta is
+    so small that this breaks down, almost all mass lies at 0 or at 1, and that is the bound.
+    """
+    z, a, b = NormalDist().inv_cdf(confidence), 1 / (9 * alpha), 1 / (9 * beta)
+    above = F.pow(1 - a, 2) - a * z**2
+    below = (1 - a) * (1 - b) + z * F.sqrt(a * F.pow(1 - b, 2) + b * above)
+    bad, good = alpha * F.pow(above, 3), beta * F.pow(F.greatest(below, F.lit(0.0)), 3)
+    return F.when((a < 1) & (above > 0), bad / (bad + good)).otherwise(0.0)
 
 
 def _with_parents(counts: DataFrame, suffixes: Collection[str]) -> DataFrame:
