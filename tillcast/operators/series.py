@@ -94,24 +94,32 @@ def apply_anomaly_windows(
     week on the map side, and running sums over them give what covers each week. However many windows a series
     has, a task sorts at most one mark per week of the calendar.
     """
-    marks, is_shared = _window_marks(windows, keys, metric), F.isnull(keys[0])
-    in_order = Window.partitionBy(*keys).orderBy("ts")
-    running = {name: F.zeroifnull(F.sum(name).over(in_order)) for name in WINDOW_FIGURES}
-    running["huge_delta"] = F.zeroifnull(F.sum("huge_delta").over(in_order.rangeBetween(0, 0)))
+    marks, in_order = _window_marks(windows, keys, metric), f"PARTITION BY {', '.join(keys)} ORDER BY ts"
+    running = [f"sum({name}) OVER ({in_order}) AS {name}" for name in WINDOW_FIGURES]
+    covering = f"struct({', '.join(running)}, sum(huge_delta) OVER ({in_order} RANGE CURRENT ROW) AS huge_delta)"
     # At most one row per Saturday of the calendar.
     shared = (
-        marks.where(is_shared)
-        .withColumns({**running, "next_ts": F.lead("ts").over(in_order)})
-        .where("n_windows > 0")
-        .select(F.expr("explode(sequence(ts, next_ts - 7, INTERVAL 7 DAYS)) AS ts"), F.struct(*running).alias("shared"))
+        marks.where(f"{keys[0]} IS NULL")
+        .selectExpr("ts", f"lead(ts) OVER ({in_order}) AS next_ts", f"{covering} AS shared")
+        .where("shared.n_windows > 0")
+        .selectExpr("explode(sequence(ts, next_ts - 7, INTERVAL 7 DAYS)) AS ts", "shared")
     )
-    rows = by_series(weeks, keys).withColumn("is_week", F.lit(True))
-    rows = rows.unionByName(by_series(marks.where(~is_shared), keys), allowMissingColumns=True)
-    covered = rows.withColumns(running).where("is_week").join(F.broadcast(shared), "ts", "left")
-    return covered.withColumns({name: F.expr(f"{name} + ifnull(shared.{name}, 0)") for name in running}).selectExpr(
-        *weeks.columns,
-        "if(n_masks = 0, nanvl(y + double(delta) + huge_delta, NULL), NULL) AS y_adj",
-        "int(n_windows) AS n_windows",
+
+    def both(figure: str) -> str:
+        return f"ifnull(own.{figure}, 0) + ifnull(shared.{figure}, 0)"
+
+    adjusted = f"if({both('n_masks')} = 0, nanvl(y + double({both('delta')}) + {both('huge_delta')}, NULL), NULL)"
+    return (
+        by_series(weeks.selectExpr("*", "true AS is_week"), keys)
+        .unionByName(by_series(marks.where(f"{keys[0]} IS NOT NULL"), keys), allowMissingColumns=True)
+        .selectExpr("*", f"{covering} AS own")
+        .where("is_week")
+        .join(F.broadcast(shared), "ts", "left")
+        .selectExpr(
+            *weeks.columns,
+            f"if({both('n_windows')} = 0, y, {adjusted}) AS y_adj",
+            f"int({both('n_windows')}) AS n_windows",
+        )
     )
 
 
