@@ -1,4 +1,4 @@
-"""Quality rules, against plain counting and against labels that they never see."""
+"""Quality rules, against plain counting and against the sample labels."""
 
 from __future__ import annotations
 
