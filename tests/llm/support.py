@@ -37,8 +37,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing(rows: DataFrame, names: str) -> DataFrame:
-    """Add string columns with the given names, which an operator uses for something else."""
-    return rows.withColumns({name: F.lit("clash") for name in names.split()})
+    """Add string columns with the given names, which an operator uses for something else, and two odd ones."""
+    return rows.withColumns({name: F.lit("clash") for name in (*names.split(), "text.origin", "odd`name")})
 
 
 def words(text: str | None) -> list[str]:

@@ -53,7 +53,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def set_aside(given: DataFrame) -> list[Column]:
     """The caller's columns under names by position, with which no working column can clash."""
-    return [given[place].alias(f"given_{place}") for place in range(len(given.columns))]
+    escaped = (name.replace("`", "``") for name in given.columns)
+    return [F.col(f"`{name}`").alias(f"given_{place}") for place, name in enumerate(escaped)]
 
 
 def restored(rows: DataFrame, given: DataFrame, /, **columns: Column) -> DataFrame:
