@@ -90,6 +90,16 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "component_id"), [(doc_id, "clash") for doc_id in (2, 4, 5, 6)])
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_ids_that_most_rows_share_lose_only_their_repeats(spark, request, salted):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+    text = prose("copied", 100)
+    staying = [(1, text), (3, None), (4, "alone"), *((i, f"{i} {n}") for i in (5, None) for n in range(40))]
+    rows = [*staying, *[(1, text), (2, text), (3, None), (5, "5 0"), (None, "None 0")] * 200]
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id", "text"), staying)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

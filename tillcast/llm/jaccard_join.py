@@ -24,7 +24,7 @@ from tillcast.llm.jaccard_tiles import TILE_SHINGLES, components_with_groups
 from tillcast.llm.scratch import Scratch, stored
 from tillcast.llm.shingles import shingle_sets
 from tillcast.llm.skew import look_up
-from tillcast.llm.text import ids_and_texts
+from tillcast.llm.text import ids_and_texts, restored, set_aside
 
 SUBSET_SIZE = 2
 LARGEST_LIGHT_SET = 1024
@@ -84,9 +84,17 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 7
 
     Rows equal in id and text stay once. Apart from that, rows with a null id or without words all stay.
     """
-    later = near_duplicate_groups(docs, n_words, min_percent).where("doc_id > component_id").select("doc_id")
-    staying = docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
-    return staying.dropDuplicates(["doc_id", "text"])
+    # Inside a struct, the null id equals itself in a join.
+    same_id = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
+    by_id = near_duplicate_groups(docs, n_words, min_percent).groupBy(same_id)
+    ids = by_id.agg(F.count("*").alias("n_rows"), F.expr("count_if(doc_id > component_id) > 0 AS is_later"))
+    exceptions = stored(ids.where("is_later OR n_rows > 1"), "later-or-repeated-ids")
+
+    # Equal rows differ only in where they were read, so that is what spreads the rows of a heavy id.
+    rows = docs.select(*set_aside(docs), same_id, "text", F.spark_partition_id().alias("read_in"))
+    single = look_up(rows, exceptions, "id", "read_in", "anti")
+    repeated = look_up(rows, exceptions.where("NOT is_later"), "id", "read_in", "semi")
+    return restored(single.unionByName(repeated.dropDuplicates(["id", "text"])), docs)
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
