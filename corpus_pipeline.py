@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Results are written between stages, so a lost executor costs part of
-one stage at most. An empty table passes through every stage as an empty table.
+one stage at most, and each is removed when the next is complete, so at most two copies of the corpus are held.
+An empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -65,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (last_name, last_stage) = STAGES
     with Scratch(spark, "corpus-pipeline") as scratch:
         for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            docs = scratch.store_instead(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir), last_name)

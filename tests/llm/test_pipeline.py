@@ -6,6 +6,9 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark.errors import ArithmeticException
+
 import corpus_pipeline
 from tests.llm.support import documents, prose, with_clashing
 from tillcast.llm.scratch import Scratch
@@ -55,3 +58,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_run(spark):
         with Scratch(spark, "passing") as scratch:
             assert scratch.store(spark.range(3)).count() == 3 and list(shared.glob("*/passing-*"))
         assert not list(shared.glob("*/passing-*")) and staying.count() == 2
+
+
+def test_a_table_goes_only_when_the_one_in_its_stead_is_complete(spark):
+    with Scratch(spark, "stages") as scratch:
+        first = scratch.store_instead(spark.range(3))
+        files = [Path(urlparse(name).path) for name in first.inputFiles()]
+        with pytest.raises(ArithmeticException):
+            scratch.store_instead(first.selectExpr("id DIV 0 AS id"))
+        assert files and all(file.exists() for file in files)
+        second = scratch.store_instead(first.where("id > 0"))
+        assert not any(file.exists() for file in files) and second.count() == 2

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import new_work_folder
@@ -23,18 +21,29 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._folder = new_work_folder(spark, purpose)
-        self._numbers = count()
+        self._n_tables = 0
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and return them without their lineage."""
-        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
+        self._n_tables += 1
+        return _write_and_read(rows, f"{self._folder}/{self._n_tables}")
+
+    def store_instead(self, rows: DataFrame) -> DataFrame:
+        """Store rows, and once they are written whole remove the earlier tables, which must have no other readers."""
+        table = self.store(rows)
+        for number in range(1, self._n_tables):
+            self._remove(f"{self._folder}/{number}")
+        return table
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._remove(self._folder)
+
+    def _remove(self, own_folder: str) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
