@@ -13,6 +13,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,37 +172,45 @@ def _word_counts(vocabulary: Column) -> Column:
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:
+    rows = _with_sorted_windows(computed_once(_with_class_counts(rows), words=words_of("text")))
     worded_lines = F.filter(lines_of("text"), lambda line: line.rlike(WORD))
-    rows = computed_once(_with_class_counts(rows), words=words_of("text"), lines=worded_lines)
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.col("n_chars") - F.col("n_spaces"),
         "n_symbols": _count_of(SYMBOLS),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_dup_lines": let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": F.coalesce(_repeated_words(F.col("windows")), F.lit(0)),
     }
     return computed_once(rows, **{name: value.cast("long") for name, value in measures.items()})
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorted by 64-bit hash, equal windows lie side by side. Each adds the words up to the next repeated one."""
+def _with_sorted_windows(rows: DataFrame) -> DataFrame:
+    """Add the `windows` of the `words`, sorted by the 64-bit hash of their `phrase`; null if no two are equal.
+
+    Spark compiles no expression that holds a lambda, so hashing and sorting are steps of their own.
+    """
+    n_windows = F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0))
+
+    def phrases(hashes: Column) -> Column:
+        places = (F.slice(hashes, place + 1, n_windows) for place in range(REPEAT_WINDOW))
+        return reduce(partial(F.zip_with, f=lambda so_far, word: F.xxhash64(so_far, word)), places)
+
+    rows = computed_once(rows, phrase=let(F.transform("words", lambda word: F.xxhash64(word)), phrases))
+    windows = F.arrays_zip("phrase", F.sequence(F.lit(0), n_windows - 1).alias("start"))
+    return computed_once(rows, windows=F.when(F.size(F.array_distinct("phrase")) < n_windows, F.sort_array(windows)))
 
-    def repeated_starts(in_order: Column) -> Column:
-        twins = let(in_order["phrase"], lambda each: F.filter(starts, lambda i: each[i] == F.get(each, i + 1)))
-        both_starts = F.transform(twins, lambda i: F.array(in_order[i]["start"], in_order[i + 1]["start"]))
-        return F.sort_array(F.array_distinct(F.flatten(both_starts)))
+
+def _repeated_words(windows: Column) -> Column:
+    """Once sorted, equal windows lie side by side. Each adds the words up to the next repeated one."""
+
+    def repeated_starts(phrases: Column) -> Column:
+        has_twin = F.zip_with(phrases, F.slice(phrases, 2, F.size(phrases)), lambda own, next_one: own == next_one)
+        return let(has_twin, lambda twins: F.filter(windows["start"], lambda _, i: twins[i] | F.get(twins, i - 1)))
 
     def covered(repeats: Column) -> Column:
         return _sum(F.transform(repeats, lambda at, i: F.least(F.get(repeats, i + 1) - at, F.lit(REPEAT_WINDOW))))
 
-    def count(phrases: Column) -> Column:
-        windows = F.zip_with(phrases, starts, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(has_repeats, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
-
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda i: F.xxhash64(words[i], *(words[i + step] for step in range(1, REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
+    return let(F.sort_array(let(windows["phrase"], repeated_starts)), covered)
 
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:
