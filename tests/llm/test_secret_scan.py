@@ -20,7 +20,7 @@ def fixed_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,32 @@ def test_the_report_on_sample_and_odd_documents(spark, tmp_path):
     assert_same_rows(report, expected)
 
 
+def test_the_report_marks_an_assignment_from_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ("token=12345678", (1, 0, 0), "assign:0:14"),
+        ("password = '1234567'", (0, 0, 0), ""),
+        (f'😀é "Api_Key": "AKIA{"X" * 12}"', (1, 1, 0), "assign:4:31,access:15:31"),
+        (f"secret = {'ab' * 16}", (1, 0, 1), "assign:0:41,hex:9:41"),
+        (f"AKIA{'X' * 12}TOKEN:12345678", (1, 1, 0), "access:0:21,assign:16:30"),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_same_rows(secret_report(spark, tmp_path), expected)
+
+
+def test_an_assignment_is_marked_by_its_value_or_as_a_whole(spark):
+    # The password is made up for the test.
+    text = "db_password: 'made-up-1'"
+    docs = documents(spark, [(1, text)])
+    scans = (find_secrets(docs), find_secrets(docs, whole_assignments=True))
+    marked = [[text[f.start : f.end] for f in scan.first().findings] for scan in scans]
+    assert marked == [["made-up-1"], ["password: 'made-up-1"]]
+
+
 def test_random_keys_in_a_sensitive_context_are_found(spark):
     rng = random.Random(0)
     alphabets = (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF")

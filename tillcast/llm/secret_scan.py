@@ -90,17 +90,21 @@ def common_identifiers(docs: DataFrame, n_identifiers: int = 2000) -> list[str]:
     return [row.name for row in commonest.collect()]
 
 
-def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = 1.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = 1.0, whole_assignments: bool = False
+) -> DataFrame:
     """For every row its `doc_id` and `findings`: `kind`, `start`, `end` and `novelty`, by start and then by `KINDS`.
 
-    Places are code points, the end exclusive, and of an assignment they mark the value. Matches of the fixed
-    patterns are always reported. A string of 16 characters or more that they don't cover is reported as 'novel'
-    if it closely follows a cue on its line and reaches `min_novelty`, with `identifiers` priming the compressor.
+    Places are code points, the end exclusive. Of an assignment they mark the value, or with `whole_assignments`
+    the whole match, from the name to the end of the value. Matches of the fixed patterns are always reported.
+    A string of 16 characters or more that their secrets don't cover is reported as 'novel' if it closely follows
+    a cue on its line and reaches `min_novelty`, with `identifiers` priming the compressor.
 
     A null or empty text has no findings. Repeated rows and null ids each get their row, and other columns are
     ignored. Texts of any length are scanned whole, in linear time and without a shuffle.
     """
-    task = partial(_scan_batches, dictionary=_dictionary(identifiers), min_novelty=min_novelty)
+    dictionary = _dictionary(identifiers)
+    task = partial(_scan_batches, dictionary=dictionary, min_novelty=min_novelty, whole_assignments=whole_assignments)
     return ids_and_texts(docs).mapInArrow(task, from_arrow_schema(RESULT))
 
 
@@ -110,25 +114,30 @@ def _dictionary(identifiers: Sequence[str]) -> bytes:
     return f"{'_'.join(spellings)} {' '.join(reversed(identifiers))}".encode()
 
 
-def _scan_batches(batches: Iterable[pa.RecordBatch], dictionary: bytes, min_novelty: float) -> Iterator[pa.RecordBatch]:
+def _scan_batches(
+    batches: Iterable[pa.RecordBatch], dictionary: bytes, min_novelty: float, whole_assignments: bool
+) -> Iterator[pa.RecordBatch]:
     primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(19, source_size=2**16, dict_size=len(dictionary))
     primer.precompute_compress(compression_params=settings)
     compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=settings)
+    scan = partial(_scan, compressor=compressor, min_novelty=min_novelty, whole_assignments=whole_assignments)
     for batch in batches:
         has_sign = pc.match_substring_regex(batch["text"], ANY_SIGN, ignore_case=True)
         texts = utf8_texts(pc.if_else(has_sign, batch["text"], ""))
-        findings = [_scan(text.decode(errors="replace"), compressor, min_novelty) if text else [] for text in texts]
+        findings = [scan(text.decode(errors="replace")) if text else [] for text in texts]
         yield pa.record_batch([batch["doc_id"], pa.array(findings, pa.list_(FINDING))], schema=RESULT)
 
 
-def _scan(text: str, compressor: zstandard.ZstdCompressor, min_novelty: float) -> list[Finding]:
+def _scan(
+    text: str, compressor: zstandard.ZstdCompressor, min_novelty: float, whole_assignments: bool
+) -> list[Finding]:
     found, covered = [], bytearray(len(text))
     for kind, (pattern, least) in FIXED_PATTERNS.items():
         for match in pattern.finditer(text):
             start, end = match.span(pattern.groups)
             if end - start >= least:
-                found.append(Finding(kind, start, end))
+                found.append(Finding(kind, match.start() if whole_assignments else start, end))
                 covered[start:end] = b"\1" * (end - start)
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
