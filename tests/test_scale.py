@@ -143,6 +143,13 @@ def test_sales_before_the_scope_are_skipped_by_the_scan(spark, awkward_dir, tmp_
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trans_dt", in_one_file)
 
 
+def test_sales_are_combined_and_shuffled_once_for_their_article_weeks(spark, awkward_dir, plan_of):
+    plan = plan_of(sales.article_weekly_sales(spark, awkward_dir))
+    shuffled_sales = re.findall(r"^\(\d+\) Exchange\nInput .*week_end_dt.*", plan, re.MULTILINE)
+    assert len(shuffled_sales) == 1 and "site_" not in shuffled_sales[0]
+    assert count_steps(plan, "(ObjectHash|Sort)Aggregate") == 0
+
+
 @pytest.mark.parametrize(
     ("query", "n_shuffles", "n_python_steps"),
     [(backtests.trend_backtest, 2, 0), (backtests.ridge_lag_backtest, 2, 1), (evaluation.report_by_step, 3, 1)],

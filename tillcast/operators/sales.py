Shuffle the sales once in article_weekly_sales

Symptom: article_weekly_sales wrote and read 238 MB of shuffle for 0.07 GB of input.
Evidence: Grouping by code, week and store shuffled 6.8 million rows (129 MB), and counting the stores shuffled 6.3 million of them again (108 MB).
Fix: Count stores with bit_or and bit_count, as days already are, so one grouping by code and week is enough and hot codes still combine on the map side. Beyond 512 stores the rows would get too wide, and the two groupings stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 484 s, shuffle 2.67 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 839 -> 604 MB; at 6 GB of input CPU 3029 -> 2178 s, shuffle 23.75 -> 13.90 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 572 -> 459 s, shuffle 2.25 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 906 -> 597 MB.

@@ -33,6 +33,9 @@ QUARTERS_PER_YEAR = 4
 
 STORE_DAY_SUMS = ("amt", "n_rows", "n_amounts")
 
+# A code's weekly total takes 64 bytes. Masks that are any larger could cost more than the shuffle that they save.
+MAX_MASKED_SITES = 64 * 8
+
 
 @dataclass(frozen=True)
 class SalesLookups:
@@ -143,18 +146,22 @@ def as_reported(totals: DataFrame) -> DataFrame:
 def article_weeks(sales: DataFrame, dims: Dimensions, scope: SalesScope) -> DataFrame:
     """Sales per article and week, with the exact numbers of stores and days that had any.
 
-    Two `count_distinct` would triple the rows to shuffle. Here days are bits of a mask and stores are counted
-    by grouping twice. An article has one code, so the master is joined last, to the weekly totals.
+    Two `count_distinct` would triple the rows to shuffle. Here days and stores are bits of masks, so sales are
+    combined on the map side and shuffled once. Stores too many for that are counted by grouping twice. An article
+    has one code, so the master is joined last, to the weekly totals.
     """
     day_bit = F.expr("shiftleft(1L, pmod(unix_date(trans_dt), 64))")
-    lookups = SalesLookups.of(dims, scope, ["article_num", "week_end_dt", "site_num", "trans_dt"])
-    per_code = (
-        lookups.at_sites(sales)
-        .groupBy("scan_num", "week_end_dt", "site_num")
-        .agg(F.sum("amt").alias("amt"), F.bit_or(day_bit).alias("days"))
-        .groupBy("scan_num", "week_end_dt")
-        .agg(F.sum("amt").alias("amt"), F.count("*").alias("n_sites"), F.bit_or("days").alias("days"))
-    )
+    lookups = SalesLookups.of(dims, scope, ["article_num", "week_end_dt", "site_num", "site_pos", "trans_dt"])
+    numbered = lookups.sites.withColumn("site_pos", F.dense_rank().over(Window.orderBy("site_num")) - 1)
+    rows = replace(lookups, sites=numbered).at_sites(sales).withColumn("days", day_bit)
+    sums = [F.sum("amt").alias("amt"), F.bit_or("days").alias("days")]
+    n_eligible = lookups.sites.count()
+    if n_eligible <= MAX_MASKED_SITES:
+        n_sites = _count_positions("site_pos", n_eligible)
+    else:
+        rows = rows.groupBy("scan_num", "week_end_dt", "site_num").agg(*sums)
+        n_sites = F.count("*")
+    per_code = rows.groupBy("scan_num", "week_end_dt").agg(*sums, n_sites.alias("n_sites"))
     return dims.products.join_totals(per_code, lookups.listings).select(
         "article_num",
         "week_end_dt",
@@ -260,6 +267,18 @@ def enrich_sales(sales: DataFrame, calendar: DataFrame, products: Products, site
     )
 
 
+def _count_positions(position: str, n_positions: int) -> Column:
+    """The exact distinct count of a column whose values run from 0 to below `n_positions`.
+
+    With `collect_set`, a task would sort all the rows that it reads instead of keeping one per group.
+    """
+    masks = [
+        F.expr(f"bit_or(if({position} BETWEEN {first} AND {first + 63}, shiftleft(1L, {position} - {first}), 0))")
+        for first in range(0, n_positions, 64)
+    ]
+    return sum(map(F.bit_count, masks), F.lit(0)).cast("bigint")
+
+
 def _needed_columns(scope: SalesScope, columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*columns, *scope.only]))
 
