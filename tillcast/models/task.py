@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -69,6 +70,8 @@ class FitTask:
 
     A fit's status is 'fitted', 'not_converged', 'too_few_weeks' or 'failed'; with the last two it has no knots
     and its other figures are null. The figures by term are given only for the `summarised_split`.
+
+    With a `mape_margin`, all configs are fitted, but only a series' `contenders` are returned.
     """
 
     configs: Sequence[ModelConfig]
@@ -77,6 +80,7 @@ class FitTask:
     horizon: int = 0
     coverage: float = DEFAULT_COVERAGE
     summarised_split: int = 0
+    mape_margin: float | None = None
 
     def __post_init__(self) -> None:
         require_coverage(self.coverage)
@@ -98,7 +102,10 @@ class FitTask:
         inputs = {name: _unpack(batch[name]) for name in batch.schema.names if name != "series"}
         sources, outputs = [], {name: [] for name in self.columns}
         for row in range(batch.num_rows):
-            for result in self._fit_series({name: values[row] for name, values in inputs.items()}):
+            results = self._fit_series({name: values[row] for name, values in inputs.items()})
+            if self.mape_margin is not None:
+                results = contenders(list(results), self.mape_margin)
+            for result in results:
                 nulls = [None] * len(result["split_num"])
                 sources += [row] * len(nulls)
                 for name, values in outputs.items():
@@ -155,12 +162,34 @@ class FitTask:
         return outcome
 
 
+def contenders(results: Sequence[dict], margin: float) -> list[dict]:
+    """One series' results, without the configs whose mean test MAPE is over `margin` above the least, relatively.
+
+    A config without a MAPE stays, and all do if a MAPE is NaN.
+    """
+    mapes = defaultdict(list)
+    for result in results:
+        if "forecast" in result:
+            mapes[result["config_name"][0]].extend(_test_mapes(result["actual"], result["forecast"]))
+    means = {name: np.mean(values) for name, values in mapes.items() if values}
+    limit = np.min([*means.values(), np.inf]) * (1 + margin)
+    beaten = {name for name, mean in means.items() if mean > limit}
+    return [result for result in results if beaten.isdisjoint(result["config_name"])]
+
+
 def require_coverage(coverage: float) -> None:
     """Refuse a coverage that no interval can have."""
     if not 0 < coverage < 1:
         raise ValueError(f"The coverage is a share between 0 and 1, not {coverage}")
 
 
+def _test_mapes(actual: np.ndarray, forecast: np.ndarray) -> np.ndarray:
+    """The MAPEs of the splits that have one. They must agree with the `test_mape` of `with_test_metrics`."""
+    counts = ~np.isnan(actual) & ~np.isnan(forecast) & (actual != 0)
+    totals, n_weeks = np.abs((actual - forecast) / actual).sum(axis=1, where=counts), counts.sum(axis=1)
+    return 100 * (totals[n_weeks > 0] / n_weeks[n_weeks > 0])
+
+
 def _unpack(column: pa.Array) -> Sequence:
     """A column's values by row; lists become NumPy arrays with NaN for null."""
     return column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()

@@ -77,18 +77,22 @@ def backtest(
     carry: Sequence[str] = (),
     coverage: float = DEFAULT_COVERAGE,
     summarised_split: int = SUMMARY_SPLIT,
+    mape_margin: float | None = None,
 ) -> DataFrame:
     """The folds of every config on every series, with any further `figures` of the fits.
 
     Histories that have a `config_name` are limited to that config, and their columns named in `carry` are
     copied to their folds. A fold without a fit keeps its row, with a null `forecast`. Figures by term, such
     as `coef`, are given for the `summarised_split` only.
+
+    A caller that goes on to pick the least mean test MAPE can give a `mape_margin`. A config that exceeds its
+    series' least by more than this share gives no folds, so they are not shuffled only to be dropped.
     """
     long_enough = histories.where(f"n_weeks >= {plan.shortest_series}")
     split = long_enough.withColumn("train_stops", train_stops("n_weeks", plan))
     if not plan.expanding:
         split = split.withColumn("train_weeks", F.lit(plan.min_train))
-    task = FitTask(configs, ["forecast", *figures], plan.gap, plan.horizon, coverage, summarised_split)
+    task = FitTask(configs, ["forecast", *figures], plan.gap, plan.horizon, coverage, summarised_split, mape_margin)
     return _fit(split, task, keys, carry).withColumn("test_start_date", add_weeks("train_end_date", plan.gap + 1))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.models.configs import ModelConfig, enabled_configs
 from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import WORSENING_RATIO, mean_errors, with_test_metrics
+from tillcast.operators.series import by_series
 from tillcast.settings import SERIES_KEY, TWELVE_WEEKS, SplitPlan
 
 SELECTION_METRICS = ("test_mape", "test_rmse", "mae", "medae", "medape")
@@ -116,7 +117,7 @@ def selections_in(config_rows: DataFrame) -> dict[str, Selection]:
 
 def winning_folds(scored_folds: DataFrame, metric: str, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The folds of each series' best config. Windows pick them, so the fits are not computed twice for a join."""
-    means = scored_folds.repartition(*keys).withColumn(
+    means = by_series(scored_folds, keys).withColumn(
         "mean_error", F.avg(metric).over(Window.partitionBy(*keys, "config_name"))
     )
     return mark_best(means, "mean_error", keys, NEAR_TIE).where("is_best").drop("mean_error", "is_best")

@@ -10,7 +10,7 @@ from tillcast.models.configs import LEAST_SQUARES_MODELS
 from tillcast.operators import reports
 from tillcast.operators.fitting import backtest
 from tillcast.operators.metrics import mean_errors, rolling_forecasts, with_errors, with_test_metrics
-from tillcast.operators.selection import best_configs, winning_folds, worsened_accuracy
+from tillcast.operators.selection import NEAR_TIE, best_configs, winning_folds, worsened_accuracy
 from tillcast.operators.trend import trend_folds
 from tillcast.plans.inputs import Inputs
 from tillcast.settings import TWELVE_WEEKS
@@ -19,6 +19,9 @@ TRAIN_METRICS = ("train_mape", "train_rmse")
 MAIN_METRICS = ("test_mape", "test_rmse", *TRAIN_METRICS)
 REPORT_SPLIT = ("series_id", "split_num", "config_name", "train_end_date")
 
+# An error this far above the least, relatively, is no near tie, in whatever order its weeks were summed.
+CLEAR_LOSS = 1000 * NEAR_TIE
+
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAPE and RMSE of SK0 and SK1 for every series and split, on its test and on its training weeks."""
@@ -45,7 +48,7 @@ def best_config_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_rolling_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rolling forecasts of each series' least-MAPE model, with error `e` and relative error `pe`."""
-    winners = winning_folds(_scored_folds(spark, data_dir), "test_mape")
+    winners = winning_folds(_scored_folds(spark, data_dir, mape_margin=CLEAR_LOSS), "test_mape")
     return with_errors(rolling_forecasts(winners, also=["config_name"]))
 
 
@@ -69,6 +72,9 @@ def accuracy_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return worsened_accuracy(mean_errors(_scored_folds(spark, data_dir)))
 
 
-def _scored_folds(spark: SparkSession, data_dir: str, figures: Sequence[str] = ()) -> DataFrame:
+def _scored_folds(
+    spark: SparkSession, data_dir: str, figures: Sequence[str] = (), mape_margin: float | None = None
+) -> DataFrame:
     histories = Inputs(spark, data_dir).histories()
-    return with_test_metrics(backtest(histories, LEAST_SQUARES_MODELS, TWELVE_WEEKS, figures=figures))
+    folds = backtest(histories, LEAST_SQUARES_MODELS, TWELVE_WEEKS, figures=figures, mape_margin=mape_margin)
+    return with_test_metrics(folds)
