@@ -41,9 +41,10 @@ def odd_histories(spark, tmp_path_factory):
     return Inputs(spark, write_tables(tmp_path_factory.mktemp("odd"), tables)).histories()
 
 
-def test_the_period_report_shuffles_only_the_folds_that_it_shows(spark, tmp_path):
+@pytest.mark.parametrize("query", [evaluation.report_by_period, evaluation.report_by_step])
+def test_a_report_shuffles_only_the_folds_that_it_shows(spark, tmp_path, query):
     data_dir = write_tables(tmp_path, {"weekly_series": reports_of({key: VALUES[key] for key in (1, 2, 3)})})
-    report = evaluation.report_by_period(spark, data_dir)
+    report = query(spark, data_dir)
     assert {row.config_name for row in report.collect()} == {"SK0", "SK1"}
     assert rows_in_last_shuffle(report) == 3 * TWELVE_WEEKS.max_splits
     assert report.rdd.getNumPartitions() == task_count(spark)
